@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from millrace.functions import ColumnOrName
 from millrace.functions.numeric import total
 from millrace.operators.filters import keep_present
+from millrace.operators.skew import salted_join
 
 
 def group_sum(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -32,6 +33,12 @@ def group_time_span(df: DataFrame, keys: Sequence[str], timestamp: str) -> DataF
     return present.groupBy(*keys).agg(F.min(timestamp).alias("first_ts"), F.max(timestamp).alias("last_ts"))
 
 
+def join_mean_with_fallback(df: DataFrame, other: DataFrame, key: str, value: str, fallback: str) -> DataFrame:
+    """Add to each row its key's mean ``value`` in ``other``, or its own ``fallback`` column if there is none."""
+    joined = salted_join(df, group_mean(other, [key], value), [key], "left")
+    return joined.select(*df.columns, F.coalesce(value, fallback).alias(value))
+
+
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The whole row that comes first in ``order`` for each key. Null is a key like any other."""
     return _keep(df, keys, order, F.min_by)

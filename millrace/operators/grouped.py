@@ -6,10 +6,15 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+import millrace
 from millrace.operators.skew import GROUP_ROWS_SETTING, HotKeys, Transform, find_hot_keys
 
+# The library's own rules travel with their tasks, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(millrace)
+
 
 @dataclass(frozen=True)
 class GroupRule:
