@@ -17,6 +17,7 @@ ASSEMBLY_COSTS = "assembly_costs"
 BOM_EXPLOSION, LOOPING_ASSEMBLIES = "bom_explosion", "looping_assemblies"
 LABOR_LISTING = "labor_in_period_order"
 ORDER_SKETCHES = "order_sketches"
+PROFIT_AND_LOSS = "profit_and_loss"
 
 _FIGURE_MARTS = ("material_actual_cost", "ovs_current_cost", "planned_hours")
 
@@ -50,6 +51,12 @@ def publish_order_sketches(extracts: Extracts, results: Store) -> DataFrame:
     return sketches.approx_distinct_orders(results.table(ORDER_SKETCHES).replace(sketches.order_sketches(extracts.labor)))
 
 
+def publish_profit_and_loss(extracts: Extracts, results: Store) -> DataFrame:
+    """Revenue, cost and profit per customer and quarter."""
+    tables = extracts.open("sales_orders", "labor", "routing", "burden_rates", "ovs_orders", "purchase_history", "bom_lines")
+    return results.table(PROFIT_AND_LOSS).replace(costing.customer_profit_and_loss(*tables))
+
+
 def _marts(extracts: Extracts, *names: str) -> list[DataFrame]:
     extracts.open(*inputs_of(names))
     return concurrently(extracts.spark, *(partial(build_mart, extracts, name) for name in names))

@@ -8,6 +8,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +19,7 @@ from millrace.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_saved_tables: list[Location] = []
+_tables_in_scope: ContextVar[list[Location]] = ContextVar("tables_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -77,16 +80,23 @@ class Layers:
         return self._folder.spark.read.schema(self._schema).parquet(self._folder.path)
 
 
-def drop_saved_tables() -> None:
-    """Remove the tables that this process saved. DataFrames built on them stop working."""
-    while _saved_tables:
-        file_system, path = _saved_tables.pop().resolve()
-        file_system.delete(path, True)
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """When the block ends, remove the tables that it saved. DataFrames built on them stop working."""
+    tables: list[Location] = []
+    token = _tables_in_scope.set(tables)
+    try:
+        yield
+    finally:
+        _tables_in_scope.reset(token)
+        for table in tables:
+            file_system, path = table.resolve()
+            file_system.delete(path, True)
 
 
 def _new_table(spark: SparkSession) -> Location:
     table = Location(spark, scratch_path(spark, "saved"))
-    _saved_tables.append(table)
+    _tables_in_scope.get([]).append(table)
     return table
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.operators.columns import union_all
+from millrace.scratch import scratch_scope
 from millrace.sources.store import Store, Table
 
 
@@ -33,7 +34,8 @@ def start_batches(
             # Spark's own state only advances if the batch is run.
             batch.write.format("noop").mode("append").save()
         else:
-            write(batch, label)
+            with scratch_scope():
+                write(batch, label)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)

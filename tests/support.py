@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -15,9 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from millrace.operators.skew import GROUP_ROWS_SETTING
 from millrace.sources import schemas
 from millrace.sources.schemas import Layout
 
+# Makes groups of a few dozen rows hot, and keeps Spark from merging their ranges into one.
+SPLIT_SMALL_GROUPS = {GROUP_ROWS_SETTING: "25", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 # What a column holds when a test does not care.
 DEFAULTS = {
     "fiscal_period": "Period 01 2023",
@@ -104,6 +109,18 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def run_queries(spark: SparkSession, queries: dict[str, Callable], folder: str) -> dict[str, Future]:
+    """Run queries side by side, which on small tables is several times faster than one by one."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda run=query: run(spark, folder).toArrow()) for name, query in queries.items()}
+
+
+def selected_names(request) -> set[str]:
+    """The values of the parameter ``name`` among the tests of this module that are going to run."""
+    tests = (item for item in request.session.items if item.module is request.module and hasattr(item, "callspec"))
+    return {item.callspec.params.get("name") for item in tests}
+
+
 def _same(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, (int, float)):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(left) and math.isnan(right))
