@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.jobs.marts import MARTS
+from millrace.operators.aggregates import keep_first
 from millrace.plans.labor_hours import add_up_parts, hours_from_parts, order_parts
 from millrace.plans.prices import COST_PERIODS, material_actual_cost
-from millrace.plans.vendors import main_vendors, vendor_tenures
+from millrace.plans.vendors import main_vendors, supply_rows, vendor_tenures
 from millrace.scratch import save, save_counting
 from millrace.sources.extracts import Extracts, period_names, stack_periods
 from millrace.sources.schemas import PERIOD_PRICES, PURCHASE_HISTORY
@@ -109,7 +110,9 @@ def merge_vendor_periods(vendor_rows: DataFrame, store: Store) -> Table:
     mains, tenures = store.table(MAIN_VENDORS), store.table(VENDOR_TENURES)
     if mains.exists():
         known = mains.read(matching=vendor_rows.select("material").distinct()).withColumn("is_new", F.lit(False))
-        merged, news = save_counting(main_vendors(known.unionByName(vendor_rows.withColumn("is_new", F.lit(True)))), F.col("is_new"))
+        candidates = known.unionByName(supply_rows(vendor_rows).withColumn("is_new", F.lit(True)))
+        firsts = keep_first(candidates, ["material", "period_key"], ["row_seq", "is_new"])
+        merged, news = save_counting(firsts, F.col("is_new"))
         if not news:
             return tenures
         changed = merged.join(merged.where("is_new").select("material"), "material", "left_semi").drop("is_new")

@@ -1,7 +1,10 @@
+from pathlib import Path
+
 import pytest
 
 from millrace.session import build_session
-from millrace.sources.store import Store
+from millrace.sources.database import Database
+from millrace.sources.store import Store, Table
 from tests.awkward import write_awkward_extracts
 
 
@@ -40,3 +43,30 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_awkward_extracts(tmp_path_factory.mktemp("empty"), empty=True)
+
+
+@pytest.fixture
+def database(spark, tmp_path):
+    """An in-memory database inside Spark's own process; there is no server."""
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return Database(spark, f"jdbc:derby:memory:{tmp_path.name};create=true", {"pushDownPredicate": "false"}, connections=2)
+
+
+@pytest.fixture
+def stop_after(monkeypatch):
+    """``stop_after(name)`` makes the next write to that table land and the job then die, once."""
+    doomed = set()
+
+    def dying(write):
+        def write_and_die(table, *arguments, **options):
+            write(table, *arguments, **options)
+            name = Path(table.location.path).name
+            if name in doomed:
+                doomed.remove(name)
+                raise OSError("power cut")
+
+        return write_and_die
+
+    for method in ("append", "merge"):
+        monkeypatch.setattr(Table, method, dying(getattr(Table, method)))
+    return doomed.add
