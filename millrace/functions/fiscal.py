@@ -58,12 +58,12 @@ def period_key_of(order: ColumnOrName) -> Column:
     return F.format_string("%02d%04d", column(order) % 100, F.floor(column(order) / 100))
 
 
-def quarter_number(month: Column) -> Column:
+def quarter_number(month: ColumnOrName) -> Column:
     """1 to 4 for months 1 to 12; null for any other, such as the year-end period 13."""
-    return F.when(month.between(1, 12), F.ceil(month / 3).cast("int"))
+    return F.get(F.lit([1, 1, 1, 2, 2, 2, 3, 3, 3, 4, 4, 4]), column(month).try_cast("int") - 1)
 
 
-def month_to_quarter(month: Column) -> Column:
+def month_to_quarter(month: ColumnOrName) -> Column:
     """``'Q1'`` to ``'Q4'``, or null."""
     return F.concat(F.lit("Q"), quarter_number(month).cast("string"))
 
@@ -74,7 +74,6 @@ def month_label(text: ColumnOrName) -> Column:
     return F.concat(month, F.lit(" "), year)
 
 
-def quarter_label(text: ColumnOrName) -> Column:
-    """``'Q1 23'`` by the short reading; null without a month. Period 13 gives ``'nan 23'``."""
-    year, month = parse_fiscal_short(text)
-    return F.when(month.isNotNull(), concat_label(month_to_quarter(month.try_cast("int")), " ", year))
+def quarter_label(short_year: ColumnOrName, month: ColumnOrName) -> Column:
+    """``'Q1 23'`` from the parts of the short reading; null without a month. Period 13 gives ``'nan 23'``."""
+    return F.when(column(month).isNotNull(), concat_label(month_to_quarter(month), " ", column(short_year)))

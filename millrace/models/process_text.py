@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.text import ascii_lower, process_family
+from millrace.operators.columns import with_parsed
 from millrace.operators.filters import LOOKBACK_DAYS, is_recent, keep_present
 from millrace.scratch import save
 
@@ -41,8 +42,9 @@ def predict_process(bookings: DataFrame, model_path: str) -> DataFrame:
 
 def text_key_imputation(labor: DataFrame, model_path: str, test_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Train on the older labelled bookings, store the model at a new path, and predict all the others."""
-    bookings = keep_present(labor, "end_ts", "operation_text").withColumn("known_process", process_family("std_text_key"))
-    is_training = F.col("known_process").isNotNull() & ~is_recent(bookings, "end_ts", test_days)
+    described = keep_present(labor, "end_ts", "operation_text")
+    bookings = with_parsed(described, known_process=process_family("std_text_key"))
+    is_training = F.col("known_process").isNotNull() & ~is_recent(described, "end_ts", test_days)
     others = bookings.where(~is_training)
     model = train_process_model(bookings.where(is_training))
     if model is None:

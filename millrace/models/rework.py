@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.fiscal import parse_fiscal_strict
 from millrace.functions.numeric import or_zero, total
-from millrace.functions.text import OUTSIDE_PREFIX, REWORK_MARK, UNASSIGNED, contains, step_number
+from millrace.functions.text import OUTSIDE_PREFIX, UNASSIGNED
 from millrace.operators.filters import keep_assigned, keep_present
 from millrace.operators.skew import salted_join
-from millrace.plans.outside_processing import STEP
+from millrace.plans.outside_processing import STEP, dated_lines
 from millrace.scratch import save
 
 # How many lines of its own a process, and then a step, needs before they weigh as much as the wider rate.
@@ -24,13 +23,11 @@ def ovs_rework_risk(ovs_orders: DataFrame, routing: DataFrame) -> DataFrame:
     Most steps have few lines. So a step's rate is drawn toward that of its process, the routing's
     text key, and that toward the plant's. A step never seen before gets its process's rate.
     """
-    year, _ = parse_fiscal_strict("fiscal_period")
-    lines = keep_assigned(ovs_orders, "material").withColumns({"year": year, "operation": step_number("operation")})
-    yearly = keep_present(lines, "year", "operation").groupBy(*STEP, "year").agg(
-        F.count("*").alias("lines"), F.count_if(contains("operation_desc", REWORK_MARK)).alias("rework")
-    )
-    held_out = F.col("held_out")
-    steps = yearly.withColumn("held_out", F.col("year") == yearly.agg(F.max("year")).scalar()).groupBy(*STEP).agg(
+    lines = keep_present(dated_lines(keep_assigned(ovs_orders, "material")), "fiscal_year", "operation")
+    counts = F.count("*").alias("lines"), F.count_if("is_rework").alias("rework")
+    yearly = save(lines.groupBy(*STEP, "fiscal_year").agg(*counts))
+    held_out = F.col("fiscal_year") == yearly.agg(F.max("fiscal_year")).first()[0]
+    steps = yearly.groupBy(*STEP).agg(
         total(F.when(held_out, F.col("lines"))).alias("line_count"),
         total(F.when(held_out, F.col("rework"))).alias("rework_lines"),
         total(F.when(~held_out, F.col("lines"))).alias("past_lines"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numeric import MINUTES_PER_HOUR, or_zero
 from millrace.functions.text import ascii_lower, process_family
+from millrace.operators.columns import with_parsed
 from millrace.operators.filters import keep_assigned, keep_present
 from millrace.operators.similarity import most_similar_sets
 from millrace.operators.skew import salted_join
@@ -52,7 +53,8 @@ def similar_routing_donor(routing: DataFrame, labor: DataFrame, min_similarity:
 
 def material_families(routing: DataFrame, families: int = FAMILIES) -> DataFrame:
     """Cluster the materials by each process's share of their routing rows, with k-means."""
-    steps = keep_present(keep_assigned(routing, "material").withColumn("process", process_family("std_text_key")), "process")
+    parsed = with_parsed(keep_assigned(routing, "material"), process=process_family("std_text_key"))
+    steps = keep_present(parsed, "process")
     # A process is two digits, so there are at most a hundred.
     processes = sorted(row.process for row in steps.select("process").distinct().collect()) or ["00"]
     counts = F.array(*(F.count_if(F.col("process") == process) for process in processes))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.text import whole_number
+from millrace.operators.columns import with_parsed
 from millrace.operators.filters import keep_assigned, keep_present
 from millrace.operators.ordered import running_sum, scan_groups
 from millrace.operators.skew import find_hot_keys
@@ -34,7 +35,7 @@ def learning_curves(labor: DataFrame) -> DataFrame:
 
 def fitted_routing_standards(labor: DataFrame) -> DataFrame:
     """The setup hours and run hours per unit, neither negative, that best explain each operation's orders."""
-    bookings = keep_assigned(labor, "material", "order_id").withColumn("operation", whole_number("operation"))
+    bookings = with_parsed(keep_assigned(labor, "material", "order_id"), operation=whole_number("operation"))
     observations = keep_present(bookings, "operation").groupBy("material", "operation", "order_id").agg(
         F.sum("hours_worked").alias("hours"), F.max("operation_qty").alias("quantity")
     )

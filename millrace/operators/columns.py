@@ -1,4 +1,4 @@
-"""Operators on the shape of a table: its headers, column positions and types."""
+"""Operators on the shape of a table: its headers, columns and types."""
 
 from __future__ import annotations
 
@@ -24,6 +24,16 @@ def select_by_position(df: DataFrame, start: int, stop: int | None = None) -> Da
     return df.select(*map(header, df.columns[start:stop]))
 
 
+def with_parsed(df: DataFrame, **columns: Column) -> DataFrame:
+    """Like ``withColumns``, for costly expressions such as regular expressions: each runs once per row.
+
+    The optimizer copies a plain projection into every filter on it, which triples the cost of parsing.
+    It leaves a one-row generator alone, and still pushes other filters through to the scan.
+    """
+    parsed = F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+    return df.select(*(header(name) for name in df.columns if name not in columns), parsed)
+
+
 def union_all(tables: Sequence[DataFrame]) -> DataFrame:
     """Stack tables by column name, keeping repeats. A column that a table lacks is null there."""
     if len(tables) <= 1:

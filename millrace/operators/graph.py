@@ -7,7 +7,7 @@ tables, which Spark can broadcast when small and split when one node has too man
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +16,15 @@ from millrace.operators.columns import union_all
 from millrace.scratch import Layers, save, save_counting
 
 
-def nodes_of(edges: DataFrame) -> DataFrame:
-    return edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+def sources(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that has edges."""
+    return edges.select(F.col("source").alias("node")).distinct()
+
+
+def leaves(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that edges lead to but none leaves."""
+    ends = edges.unpivot([], ["source", "target"], "end", "node").groupBy("node")
+    return ends.agg(F.every(F.col("end") == "target").alias("is_leaf")).where("is_leaf").select("node")
 
 
 def reverse(edges: DataFrame) -> DataFrame:
@@ -105,23 +112,27 @@ def path_totals(edges: DataFrame) -> DataFrame:
     return layers.read().drop("layer")
 
 
-def fold_up(edges: DataFrame, leaves: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Compute a ``value`` for every ``node`` from the values of the nodes that it leads to.
+def fold_up(edges: DataFrame, facts: DataFrame, leaf: Column, below: Mapping[str, Column], inner: Column) -> DataFrame:
+    """Compute a ``value`` for every ``node`` that has edges, from the values of the nodes they lead to.
 
-    ``leaves`` has the values of the nodes without edges. ``combine`` gets all edges of some sources,
-    each with its target's ``value``, and returns a ``node`` and a ``value`` for each of those sources.
-    The result lacks the leaves and the nodes on or above a cycle.
+    ``facts`` is a stored table with at most one row per ``node``. ``leaf`` gives the value of a node
+    without edges from its facts. For any other node, ``below`` names aggregates over its edges, each
+    with its target's ``value``, and ``inner`` gives the value from those and the facts. Values must not
+    be null. Nodes on or above a cycle never get one and are absent.
     """
     layers = Layers(edges.sparkSession)
-    pending, count = save_counting(edges.join(leaves.toDF("target", "value"), "target", "left"))
+    aggregates = [aggregate.alias(name) for name, aggregate in below.items()]
+    leaf_values = leaves(edges).join(facts, "node", "left").select(F.col("node").alias("target"), leaf.alias("value"))
+    pending = save(edges.join(save(leaf_values), "target", "left"))
     while True:
-        waiting = pending.where(F.col("value").isNull()).select("source")
-        finished, progress = layers.add(combine(pending.join(waiting.distinct(), "source", "left_anti")))
-        if progress:
+        nodes = pending.groupBy(F.col("source").alias("node"))
+        ready = nodes.agg(F.every(F.col("value").isNotNull()).alias("_ready"), *aggregates).where("_ready")
+        finished, count = layers.add(ready.join(facts, "node", "left").select("node", inner.alias("value")))
+        if count:
             rest = pending.join(finished.select(F.col("node").alias("source")), "source", "left_anti")
-            informed = rest.join(finished.toDF("target", "news"), "target", "left")
-            pending, count = save_counting(informed.withColumn("value", F.coalesce("value", "news")).drop("news"))
-        if not (progress and count):
+            informed = rest.join(finished.toDF("target", "_news"), "target", "left")
+            pending, count = save_counting(informed.withColumn("value", F.coalesce("value", "_news")).drop("_news"))
+        if not count:
             return layers.read().drop("layer")
 
 

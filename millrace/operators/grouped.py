@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 import millrace
 from millrace.operators.skew import GROUP_ROWS_SETTING, HotKeys, Transform, find_hot_keys
+from millrace.session import shuffle_partitions
 
 # The library's own rules travel with their tasks, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(millrace)
@@ -43,8 +49,29 @@ def grouped_map(df: DataFrame, keys: Sequence[str], rule: GroupRule, hot: HotKey
         )
 
     def ordinary(rows: DataFrame) -> DataFrame:
+        schema = StructType.fromDDL(rule.columns)
+        apply = partial(_apply_to_runs, keys=keys, on_table=rule.on_table, schema=to_arrow_schema(schema))
         # Python's cost goes by groups, not bytes, so the partitions must not be merged for being small.
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return rows.repartition(partitions, *keys).groupBy(*keys).applyInArrow(rule.on_table, rule.columns)
+        runs = rows.repartition(shuffle_partitions(rows.sparkSession), *keys).sortWithinPartitions(*keys)
+        return runs.mapInArrow(apply, schema)
 
     return hot.route(df, ordinary, rule.on_hot_groups)
+
+
+def _apply_to_runs(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str], on_table: Callable, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """Cut a sorted partition into its groups.
+
+    ``applyInArrow`` sends every group on its own, which for a dozen rows costs far more than the rule.
+    """
+    unfinished = []
+    for batch in batches:
+        table = pa.concat_tables([*unfinished, pa.table(batch)]).combine_chunks()
+        codes = [table[key].dictionary_encode("encode").chunk(0).indices.to_numpy() for key in keys]
+        starts = [0, *np.flatnonzero(np.diff(codes).any(axis=0)) + 1]
+        unfinished = [table[starts[-1] :]]
+        if results := [on_table(table[start:end]) for start, end in pairwise(starts)]:
+            yield from pa.concat_tables(results).combine_chunks().select(schema.names).cast(schema).to_batches()
+    for group in unfinished:
+        yield from on_table(group).select(schema.names).cast(schema).to_batches()

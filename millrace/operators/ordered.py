@@ -17,6 +17,7 @@ from millrace.functions import ColumnOrName, column
 from millrace.operators.joins import join_null_safe
 from millrace.operators.skew import HotKeys, find_hot_keys
 from millrace.scratch import checkpoint
+from millrace.session import shuffle_partitions
 
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
 _ROWS_PER_RANGE = 1 << 33
@@ -117,7 +118,9 @@ def scan_ranges(hot_rows: DataFrame, keys: Sequence[str], order: Sequence[Column
         results[name] = scan.finish(scan.combine(scan.within(within), F.col(carried)))
     is_split = F.coalesce(F.lag("_range").over(across), F.lead("_range").over(across)).isNotNull()
     pieces = ranged.groupBy(*piece).agg(*summaries).withColumns({**carries, "_split": is_split}).where("_split")
-    joined = join_null_safe(ranged, F.broadcast(pieces), piece)
+    # Hashing the few range numbers would put several ranges in one task and none in others.
+    placed = ranged.repartitionById(shuffle_partitions(ranged.sparkSession), "_range")
+    joined = join_null_safe(placed, F.broadcast(pieces), piece)
     return joined.withColumns(results).drop("_range", "_position", "_split", *carries)
 
 

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from millrace.functions.fiscal import is_period_key, period_order
+from millrace.functions.fiscal import is_period_key, parse_fiscal_short, period_order, quarter_label
+from millrace.operators.columns import with_parsed
 
 
 def list_periods(df: DataFrame) -> DataFrame:
@@ -37,6 +38,13 @@ def take_periods(df: DataFrame, count: int, newest: bool = True, listed_in: Data
     return df.where(F.col("period_key").isin(pick_periods(df if listed_in is None else listed_in, count, newest)))
 
 
+def with_quarter_label(df: DataFrame) -> DataFrame:
+    """Add the ``quarter_label`` of ``fiscal_period``."""
+    year, month = parse_fiscal_short("fiscal_period")
+    parsed = with_parsed(df, _year=year, _month=month)
+    return parsed.withColumn("quarter_label", quarter_label("_year", "_month")).drop("_year", "_month")
+
+
 def with_calendar_order(df: DataFrame, quarter_calendar: DataFrame) -> DataFrame:
     """Add ``calendar_order``, which sorts ``quarter_label`` by its earliest month in the calendar.
 

@@ -11,8 +11,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.operators.filters import keep_present
 from millrace.operators.ordered import group_total, running_sum, scan_ranges
 from millrace.operators.skew import HotKeys, find_hot_keys
+from millrace.scratch import Layers, save
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
 FENCE_WIDTH = 1.5
@@ -32,7 +34,7 @@ def group_quantiles(
     df: DataFrame, keys: Sequence[str], column: str, quantiles: Mapping[str, float], hot: HotKeys | None = None
 ) -> DataFrame:
     """One row per group, with a column for each named quantile. Null keys and values are left out."""
-    values = df.select(*keys, column).dropna()
+    values = keep_present(df, *keys, column).select(*keys, column)
 
     def ordinary(rows: DataFrame) -> DataFrame:
         groups = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(column)).alias("_sorted"))
@@ -44,7 +46,7 @@ def group_quantiles(
 
 def with_quartiles(df: DataFrame, keys: Sequence[str], column: str, hot: HotKeys | None = None) -> DataFrame:
     """Put the group's ``q1`` and ``q3`` on each of its rows. Null keys and values are left out."""
-    values = df.dropna(subset=[*keys, column])
+    values = keep_present(df, *keys, column)
 
     def ordinary(rows: DataFrame) -> DataFrame:
         both = F.percentile(column, list(QUARTILES.values())).over(Window.partitionBy(*keys))
@@ -86,14 +88,55 @@ def group_robust_mean(
     return inliers.groupBy(*keys).agg(F.avg(column).alias(column))
 
 
+def converge_hot_groups(hot_rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Remove the outliers of hot groups again and again until none is left.
+
+    Returns each group's ``size`` at the start, the values ``kept``, their ``mean``, and the ``passes``
+    that removed any. What remains is always a run of the sorted values, so they are ranked only once
+    and a pass just narrows each group's run.
+    """
+    ranked = save(_rank_values(hot_rows, keys, column).withColumnRenamed("_through", "_rank").drop("_size"))
+    layers = Layers(hot_rows.sparkSession)
+
+    def add_runs(values: DataFrame, is_open: Column) -> tuple[DataFrame, int]:
+        runs = values.groupBy(*keys).agg(
+            F.min(F.col("_rank") - F.col("_copies")).alias("_skipped"),
+            F.sum("_copies").alias("_size"),
+            (F.sum(F.col(column) * F.col("_copies")) / F.sum("_copies")).alias("mean"),
+            is_open.alias("_open"),
+        )
+        return layers.add(runs.where("_open"))
+
+    runs, narrowed = add_runs(ranked, F.lit(True))
+    while narrowed:
+        placed = ranked.join(F.broadcast(runs), list(keys)).withColumn("_through", F.col("_rank") - F.col("_skipped"))
+        remaining = placed.where(F.col("_through").between(1, F.col("_size")))
+        quartiles = F.broadcast(_of_ranked(remaining, keys, column, QUARTILES))
+        inliers = remaining.join(quartiles, list(keys)).where(is_inlier(column))
+        runs, narrowed = add_runs(inliers, F.sum("_copies") < F.max("_size"))
+    return layers.read().groupBy(*keys).agg(
+        F.max("_size").alias("size"),
+        F.min("_size").alias("kept"),
+        F.max("layer").alias("passes"),
+        F.max_by("mean", "layer").alias("mean"),
+    )
+
+
 def _between(low: Column, high: Column, position: Column) -> Column:
     return F.when(low == high, low).otherwise(low + (high - low) * (position - F.floor(position)))
 
 
 def _by_rank(rows: DataFrame, keys: Sequence[str], column: str, quantiles: Mapping[str, float]) -> DataFrame:
+    return _of_ranked(_rank_values(rows, keys, column), keys, column, quantiles)
+
+
+def _rank_values(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Each distinct value with its ``_copies``, the rows up ``_through`` it, and its group's ``_size``."""
     counts = rows.groupBy(*keys, column).agg(F.count("*").alias("_copies"))
-    ranked = scan_ranges(counts, keys, [column], _through=running_sum("_copies"), _size=group_total("_copies"))
+    return scan_ranges(counts, keys, [column], _through=running_sum("_copies"), _size=group_total("_copies"))
+
 
+def _of_ranked(ranked: DataFrame, keys: Sequence[str], column: str, quantiles: Mapping[str, float]) -> DataFrame:
     def value_at(index: Column) -> Column:
         return F.min(F.when(F.col("_through") > index, F.col(column)))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.fiscal import is_period_key, period_order, quarter_label
+from millrace.functions.fiscal import is_period_key, period_order
 from millrace.functions.numeric import relative_change
 from millrace.functions.temporal import elapsed_days
 from millrace.operators import aggregates, periods
@@ -138,7 +138,7 @@ FROM @period_purchases
 def sort_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases from the oldest period to the newest."""
     purchases = Extracts(spark, data_dir).purchase_history.where(is_period_key())
-    return with_position(purchases, [period_order(), "row_seq"], "line_no")
+    return with_position(purchases.withColumn("order", period_order()), ["order", "row_seq"], "line_no").drop("order")
 
 
 SORT_BY_CALENDAR_SQL = r"""
@@ -160,9 +160,9 @@ FROM spend LEFT JOIN calendar USING (quarter_label)
 def sort_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outside-processing spend per quarter and material, in the order of the quarter calendar."""
     lines, calendar = read_extracts(spark, data_dir, "ovs_orders", "quarter_calendar")
-    labelled = lines.withColumn("quarter_label", quarter_label("fiscal_period"))
-    spend = periods.with_calendar_order(aggregates.group_sum(labelled, ["quarter_label", "material"], "po_amount"), calendar)
-    return with_position(spend, ["calendar_order", "material"], "line_no").drop("calendar_order")
+    spend = aggregates.group_sum(periods.with_quarter_label(lines), ["quarter_label", "material"], "po_amount")
+    ordered = with_position(periods.with_calendar_order(spend, calendar), ["calendar_order", "material"], "line_no")
+    return ordered.drop("calendar_order")
 
 
 TAKE_PERIODS_SQL = "SELECT row_seq, period_key, material, price_text FROM @period_purchases WHERE from_newest <= 5"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.numeric import infinity_to_null, or_zero
@@ -12,6 +12,8 @@ from millrace.operators.skew import find_hot_keys, salted_join
 from millrace.plans.vendors import current_vendors
 from millrace.scratch import save
 
+ROLLED_UP = ("material_cost", "ovs_cost", "labor_hours")
+
 
 def bill_edges(bom_lines: DataFrame) -> DataFrame:
     """The usable lines, as edges from an assembly to a component weighted by the quantity."""
@@ -59,64 +61,47 @@ def bom_cost_rollup(bom_lines: DataFrame, figures: DataFrame) -> DataFrame:
     leaves bring a purchase cost. An assembly with a loop gets nulls and is not ``fully_priced``.
     """
     edges = bill_edges(bom_lines)
-    own = save(figures.withColumnRenamed("material", "node"))
-    bought, outside, hours = (or_zero(infinity_to_null(name)) for name in ("actual_cost", "ovs_cost", "planned_hours_per_unit"))
-    leaf_value = F.struct(
-        bought.alias("material_cost"),
-        outside.alias("ovs_cost"),
-        hours.alias("labor_hours"),
-        F.col("actual_cost").isNotNull().alias("fully_priced"),
-    )
-
-    def add_up(lines: DataFrame) -> DataFrame:
-        measures = ("material_cost", "ovs_cost", "labor_hours")
-        sums = (F.sum(F.col("weight") * F.col("value")[name]).alias(f"{name}_below") for name in measures)
-        below = lines.groupBy(F.col("source").alias("node")).agg(*sums, F.every("value.fully_priced").alias("fully_priced"))
-        value = F.struct(
-            F.col("material_cost_below").alias("material_cost"),
-            (outside + F.col("ovs_cost_below")).alias("ovs_cost"),
-            (hours + F.col("labor_hours_below")).alias("labor_hours"),
-            "fully_priced",
-        )
-        return below.join(own, "node", "left").select("node", value.alias("value"))
 
-    leaves = _leaves(edges).join(own, "node", "left").select("node", leaf_value.alias("value"))
-    rolled = _assemblies(edges).join(graph.fold_up(edges, leaves, add_up), "node", "left")
-    return rolled.select(F.col("node").alias("material"), "value.*").fillna({"fully_priced": False})
+    def own(figure: str) -> Column:
+        return or_zero(infinity_to_null(figure))
+
+    def value(*measures: Column) -> Column:
+        return F.struct(*(measure.alias(name) for measure, name in zip(measures, (*ROLLED_UP, "fully_priced"))))
+
+    outside, hours = own("ovs_cost"), own("planned_hours_per_unit")
+    sums = {f"all_{name}": F.sum(F.col("weight") * F.col("value")[name]) for name in ROLLED_UP}
+    all_bought, all_outside, all_hours = map(F.col, sums)
+    rolled = graph.fold_up(
+        edges,
+        facts=save(figures.withColumnRenamed("material", "node")),
+        leaf=value(own("actual_cost"), outside, hours, F.col("actual_cost").isNotNull()),
+        below={**sums, "all_priced": F.every("value.fully_priced")},
+        inner=value(all_bought, outside + all_outside, hours + all_hours, F.col("all_priced")),
+    )
+    assemblies = graph.sources(edges).join(rolled, "node", "left")
+    return assemblies.select(F.col("node").alias("material"), "value.*").fillna({"fully_priced": False})
 
 
 def bom_critical_lead_time(bom_lines: DataFrame, lead_times: DataFrame) -> DataFrame:
     """The days it takes to build each assembly from nothing, and the component that it waits for longest."""
     edges = bill_edges(bom_lines).drop("weight")
-    own = save(lead_times.select(F.col("material").alias("node"), "lead_days"))
-    own_days = or_zero("lead_days")
-    leaf_value = F.struct(own_days.alias("total_days"), F.lit(None).cast("string").alias("critical_component"))
-
-    def slowest(lines: DataFrame) -> DataFrame:
-        below = lines.groupBy(F.col("source").alias("node")).agg(
-            F.max("value.total_days").alias("days_below"),
-            F.min_by("target", F.struct(-F.col("value.total_days"), "target")).alias("critical_component"),
-        )
-        value = F.struct((own_days + F.col("days_below")).alias("total_days"), "critical_component")
-        return below.join(own, "node", "left").select("node", value.alias("value"))
-
-    leaves = _leaves(edges).join(own, "node", "left").select("node", leaf_value.alias("value"))
-    assemblies = _assemblies(edges).join(own, "node", "left").join(graph.fold_up(edges, leaves, slowest), "node", "left")
+    facts = save(lead_times.select(F.col("material").alias("node"), "lead_days"))
+    own_days, days = or_zero("lead_days"), F.col("value.total_days")
+    slowest = graph.fold_up(
+        edges,
+        facts,
+        leaf=F.struct(own_days.alias("total_days"), F.lit(None).cast("string").alias("critical_component")),
+        below={"wait_days": F.max(days), "critical_component": F.min_by("target", F.struct(-days, "target"))},
+        inner=F.struct((own_days + F.col("wait_days")).alias("total_days"), "critical_component"),
+    )
+    assemblies = graph.sources(edges).join(facts, "node", "left").join(slowest, "node", "left")
     return assemblies.select(F.col("node").alias("material"), own_days.alias("own_days"), "value.*")
 
 
 def vendor_where_used(bom_lines: DataFrame, vendor_history: DataFrame) -> DataFrame:
     """Supply risk: the end products that contain, at any depth, materials that each vendor is current for."""
     edges = bill_edges(bom_lines)
-    contents = graph.shortest_distances(edges, _leaves(graph.reverse(edges))).where(F.col("depth") > 0)
+    contents = graph.shortest_distances(edges, graph.leaves(graph.reverse(edges))).where(F.col("depth") > 0)
     vendors = current_vendors(vendor_history).select(F.col("material").alias("node"), "vendor")
     supplied = salted_join(contents, vendors, ["node"]).groupBy("vendor", F.col("start").alias("end_product"))
     return supplied.agg(F.count("*").alias("components"), F.min("depth").alias("min_depth"))
-
-
-def _assemblies(edges: DataFrame) -> DataFrame:
-    return edges.select(F.col("source").alias("node")).distinct()
-
-
-def _leaves(edges: DataFrame) -> DataFrame:
-    return _assemblies(graph.reverse(edges)).join(_assemblies(edges), "node", "left_anti")

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.fiscal import parse_fiscal_strict, parse_period_key, period_order, quarter_number
+from millrace.functions.fiscal import parse_period_key, period_order
 from millrace.functions.numeric import infinity_to_null, or_zero, total
-from millrace.functions.text import REWORK_MARK, UNASSIGNED, step_number
+from millrace.functions.text import UNASSIGNED
 from millrace.operators.columns import union_all
-from millrace.operators.filters import exclude_substring, keep_assigned, keep_present
+from millrace.operators.filters import keep_assigned, keep_present
 from millrace.operators.joins import require_unique
 from millrace.operators.quantiles import group_quantiles
 from millrace.operators.skew import salted_join
 from millrace.plans.bookings import work_orders
-from millrace.plans.outside_processing import STEP, outside_steps
+from millrace.plans.outside_processing import STEP, dated_lines, outside_steps
 from millrace.plans.prices import price_levels
 from millrace.scratch import save
 
@@ -73,9 +73,8 @@ def component_unit_costs(orders: DataFrame, bom_lines: DataFrame, purchase_histo
 
 def outside_unit_costs(orders: DataFrame, routing: DataFrame, ovs_orders: DataFrame) -> DataFrame:
     """For each ``material`` and ``quarter`` of ``orders``, what the outside steps of one unit cost."""
-    year, month = parse_fiscal_strict("fiscal_period")
-    lines = exclude_substring(ovs_orders, "operation_desc", REWORK_MARK).where(F.col("po_price") > 0)
-    lines = lines.withColumns({"operation": step_number("operation"), "quarter": year * 100 + quarter_number(month)})
+    regular = dated_lines(ovs_orders.where(F.col("po_price") > 0)).where(~F.col("is_rework"))
+    lines = regular.withColumn("quarter", F.col("fiscal_year") * 100 + F.col("quarter_no"))
     levels = group_quantiles(lines, [*STEP, "quarter"], "po_price", {"level": 0.5})
     priced = _at_level_in_force(_in_ordered_quarters(outside_steps(routing), orders), levels, STEP)
     return priced.groupBy("material", "quarter").agg(F.sum("level").alias("outside_unit_cost"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.fiscal import parse_fiscal_long, parse_fiscal_strict
 from millrace.functions.numeric import is_finite, lot_hours, or_zero, ratio, total
+from millrace.operators.columns import with_parsed
 from millrace.operators.filters import drop_sentinel, keep_present
 from millrace.operators.joins import require
 from millrace.operators.quantiles import is_inlier, with_quartiles
@@ -111,7 +112,7 @@ def actual_vs_planned_hours(order_hours: DataFrame, planned: DataFrame) -> DataF
 def hours_per_unit_trend(order_hours: DataFrame) -> DataFrame:
     """Hours per unit for each material and fiscal period, against the last period it was built in."""
     year, period = parse_fiscal_strict("fiscal_period")
-    dated = keep_present(_built(order_hours).withColumns({"fiscal_year": year, "period_no": period}), "fiscal_year")
+    dated = keep_present(with_parsed(_built(order_hours), fiscal_year=year, period_no=period), "fiscal_year")
     periods = dated.groupBy("material", "fiscal_year", "period_no").agg(
         F.count("*").alias("orders"), (F.sum("hours_worked") / F.sum("operation_qty")).alias("hours_per_unit")
     )

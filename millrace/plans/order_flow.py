@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numeric import or_zero
 from millrace.functions.temporal import duration_days, elapsed_days, elapsed_hours
-from millrace.functions.text import whole_number
+from millrace.functions.text import concat_label, whole_number
 from millrace.operators.aggregates import group_mean, group_time_span
+from millrace.operators.columns import with_parsed
 from millrace.operators.filters import LOOKBACK_DAYS, drop_sentinel, filter_trailing_days, keep_present
 from millrace.operators.ordered import group_total, previous, rank_in_group, scan_groups
 from millrace.operators.periods import fill_days
@@ -27,8 +28,8 @@ def step_days(labor: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame
     recent = filter_trailing_days(direct, "end_ts", lookback_days)
     step = ["material", "order_id", "std_text_key", "operation"]
     numbers = {"order_number": whole_number("order_id"), "operation_number": whole_number("operation")}
-    steps = keep_present(group_time_span(recent, step, "end_ts").withColumns(numbers), *numbers)
-    hot = find_hot_keys(keep_present(recent.withColumns(numbers), "order_number"), ["order_number"])
+    steps = keep_present(with_parsed(group_time_span(recent, step, "end_ts"), **numbers), *numbers)
+    hot = find_hot_keys(recent.withColumns(numbers), ["order_number"])
     chained = scan_groups(steps, ["order_number"], ["operation_number", *step], hot, ready_ts=previous("last_ts"))
     return chained.select(
         *step,
@@ -50,7 +51,7 @@ def process_wait_days(labor: DataFrame, routing: DataFrame, lookback_days: int =
     routed = average_step_days(labor, lookback_days).join(routing.select("material", "operation"), ["material", "operation"])
     wide = routed.select(
         "material",
-        F.format_string("%s(%d)", "std_text_key", "operation").alias("op_label"),
+        concat_label(F.col("std_text_key"), "(", F.col("operation"), ")").alias("op_label"),
         "operation",
         F.col("process_days").alias(PROCESS_PHASE),
         F.col("wait_days").alias(WAIT_PHASE),
@@ -144,7 +145,8 @@ def routing_conformance(labor: DataFrame, routing: DataFrame) -> DataFrame:
     """Each order against its material's routing: skipped, unplanned and out-of-sequence steps."""
     order = ["order_id", "material"]
     bookings = dated_bookings(labor, *order)
-    steps = group_time_span(bookings.withColumn("operation", whole_number("operation")), [*order, "operation"], "end_ts")
+    numbered = with_parsed(bookings, operation=whole_number("operation"))
+    steps = group_time_span(numbered, [*order, "operation"], "end_ts")
     planned = keep_present(routing, "material", "operation").select("material", "operation").distinct()
     hot = find_hot_keys(bookings, ["material"])
     marked = salted_join(steps, planned.withColumn("is_planned", F.lit(True)), ["material", "operation"], "left", hot)

@@ -7,12 +7,13 @@ from typing import Literal
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from millrace.functions.fiscal import parse_fiscal_strict, quarter_label, quarter_number
+from millrace.functions.fiscal import parse_fiscal_strict, quarter_number
 from millrace.functions.numeric import infinity_to_null, relative_change, round_scaled
 from millrace.functions.text import OUTSIDE_PREFIX, REWORK_MARK, contains, is_assigned, step_number
 from millrace.operators.aggregates import group_mean, keep_last
+from millrace.operators.columns import with_parsed
 from millrace.operators.filters import exclude_substring, filter_spikes, keep_assigned, keep_present
-from millrace.operators.periods import circular_lag, with_calendar_order
+from millrace.operators.periods import circular_lag, with_calendar_order, with_quarter_label
 
 STEP = ["material", "operation"]
 
@@ -25,6 +26,18 @@ def outside_steps(routing: DataFrame, key_prefix: str = OUTSIDE_PREFIX) -> DataF
     return outside.groupBy(*STEP).agg(F.count("*").alias("routing_rows"))
 
 
+def dated_lines(ovs_orders: DataFrame) -> DataFrame:
+    """The lines with ``fiscal_year`` and ``quarter_no`` read strictly, a numeric ``operation``, and ``is_rework``."""
+    year, month = parse_fiscal_strict("fiscal_period")
+    return with_parsed(
+        ovs_orders,
+        fiscal_year=year,
+        quarter_no=quarter_number(month),
+        operation=step_number("operation"),
+        is_rework=contains("operation_desc", REWORK_MARK),
+    )
+
+
 def quarterly_costs(
     ovs_orders: DataFrame, routing: DataFrame, quarter_calendar: DataFrame, key_prefix: str = OUTSIDE_PREFIX
 ) -> DataFrame:
@@ -33,9 +46,11 @@ def quarterly_costs(
     It is the sum of the mean unit prices of the material's outside steps, rework aside. Each
     spelling of a step has a mean of its own, which counts once per routing row of the step.
     """
-    lines = exclude_substring(keep_present(keep_assigned(ovs_orders, "material"), "po_amount"), "operation_desc", REWORK_MARK)
-    means = group_mean(lines.withColumn("quarter_label", quarter_label("fiscal_period")), ["quarter_label", *STEP], "po_price")
-    routed = means.withColumn("operation", step_number("operation")).join(outside_steps(routing, key_prefix), STEP)
+    valued = keep_present(keep_assigned(ovs_orders, "material"), "po_amount")
+    lines = with_quarter_label(exclude_substring(valued, "operation_desc", REWORK_MARK))
+    means = with_parsed(group_mean(lines, ["quarter_label", *STEP], "po_price"), operation=step_number("operation"))
+    # One shuffle by material serves both the sum here and the windows over its quarters that follow.
+    routed = means.join(outside_steps(routing, key_prefix), STEP).repartition("material")
     # The few terms are added in sorted order, so that a sum on a half cent goes the same way in every run.
     terms = F.sort_array(F.collect_list(F.col("po_price") * F.col("routing_rows")))
     cost = round_scaled(F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term))
@@ -86,14 +101,11 @@ def ovs_current_cost(
 
 def ovs_spend_breakdown(ovs_orders: DataFrame, routing: DataFrame) -> DataFrame:
     """Quarterly spend on routed work, and on the rework, unassigned and unrouted lines that costs leave out."""
-    year, month = parse_fiscal_strict("fiscal_period")
-    quarter = quarter_number(month)
-    lines = keep_present(ovs_orders, "po_amount").groupBy(
-        F.when(quarter.isNotNull(), year).alias("fiscal_year"),
-        quarter.alias("quarter_no"),
-        "material",
-        step_number("operation").alias("operation"),
-        contains("operation_desc", REWORK_MARK).alias("is_rework"),
+    lines = dated_lines(keep_present(ovs_orders, "po_amount")).groupBy(
+        F.when(F.col("quarter_no").isNotNull(), F.col("fiscal_year")).alias("fiscal_year"),
+        "quarter_no",
+        *STEP,
+        "is_rework",
     )
     steps = lines.agg(F.count("*").alias("line_count"), F.sum("po_amount").alias("spend"))
     category = (
@@ -102,8 +114,10 @@ def ovs_spend_breakdown(ovs_orders: DataFrame, routing: DataFrame) -> DataFrame:
         .when(F.col("routing_rows").isNotNull(), "routed")
         .otherwise("unrouted")
     )
-    classed = steps.join(outside_steps(routing), STEP, "left").groupBy("fiscal_year", "quarter_no", category.alias("category"))
-    return classed.agg(F.sum("line_count").alias("line_count"), F.sum("spend").alias("spend"))
+    classed = steps.join(outside_steps(routing), STEP, "left").withColumn("category", category)
+    return classed.groupBy("fiscal_year", "quarter_no", "category").agg(
+        F.sum("line_count").alias("line_count"), F.sum("spend").alias("spend")
+    )
 
 
 def _quarters() -> WindowSpec:

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from millrace.operators.filters import keep_present
 from millrace.operators.grouped import GroupRule, grouped_map
 from millrace.operators.periods import take_periods
-from millrace.operators.quantiles import QUARTILES, fences, is_inlier, with_hot_quartiles
+from millrace.operators.quantiles import QUARTILES, converge_hot_groups, fences, is_inlier, with_hot_quartiles
 from millrace.operators.skew import find_hot_keys
 from millrace.plans.prices import COST_PERIODS, priced_purchases
-from millrace.scratch import Layers
 
 
 def _quartiles(ordered: np.ndarray) -> list[float]:
@@ -54,27 +53,15 @@ def _converge(group: pa.Table) -> pa.Table:
             "material": group["material"][:1],
             "prices": [len(group)],
             "kept": [len(kept)],
-            "passes": pa.array([passes], pa.int32()),
+            "passes": [passes],
             "actual_cost": [kept.mean()],
         }
     )
 
 
 def _hot_converge(rows: DataFrame) -> DataFrame:
-    layers = Layers(rows.sparkSession)
-    kept, count = layers.add(rows.select("material", "price"))
-    before = None
-    while count != before:
-        before = count
-        inliers = with_hot_quartiles(kept, ["material"], "price").where(is_inlier("price"))
-        kept, count = layers.add(inliers.select("material", "price"))
-    passes = layers.read().groupBy("material", "layer").agg(F.count("*").alias("size"), F.avg("price").alias("mean"))
-    return passes.groupBy("material").agg(
-        F.max("size").alias("prices"),
-        F.min("size").alias("kept"),
-        (F.count_distinct("size") - 1).cast("int").alias("passes"),
-        F.max_by("mean", "layer").alias("actual_cost"),
-    )
+    converged = converge_hot_groups(rows, ["material"], "price")
+    return converged.withColumnsRenamed({"size": "prices", "mean": "actual_cost"})
 
 
 REMOVE_OUTLIERS = GroupRule(_inliers, "row_seq bigint, material string, price double, q1 double, q3 double", _hot_inliers)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from millrace.functions.fiscal import is_period_key, period_order
 from millrace.functions.numeric import or_zero, relative_change, round_scaled
 from millrace.functions.text import parse_currency
+from millrace.operators.columns import with_parsed
 from millrace.operators.filters import keep_assigned, keep_present
 from millrace.operators.joins import exclude_listed, override_by_key
 from millrace.operators.ordered import following, previous, scan_groups
@@ -23,7 +24,7 @@ INDEX_BASE = 100
 
 def priced_purchases(purchase_history: DataFrame) -> DataFrame:
     """The purchases of real periods that name a material and have a readable ``price``."""
-    priced = purchase_history.where(is_period_key()).withColumn("price", parse_currency("price_text"))
+    priced = with_parsed(purchase_history.where(is_period_key()), price=parse_currency("price_text"))
     return keep_present(priced, "material", "price")
 
 
@@ -38,17 +39,17 @@ def price_changes(
     A missing price stays in the series as null; a malformed one is dropped. A change from 0 is infinite.
     """
     purchases = keep_present(purchase_history.where(is_period_key()), "material")
-    hot = find_hot_keys(purchases, ["material"])
+    hot = find_hot_keys(purchase_history, ["material"])
     firsts = purchases.groupBy("period_key", "material", "price_text").agg(F.min("row_seq").alias("row_seq"))
     listed = frames.toDF(exclude_on).distinct()
     if exclude_on == "material":
         firsts = salted_join(firsts, listed, ["material"], "left_anti", hot)
     else:
         firsts = firsts.join(F.broadcast(listed.where(is_period_key())), "period_key", "left_anti")
-    priced = firsts.withColumn("price", parse_currency("price_text"))
+    priced = with_parsed(firsts, price=parse_currency("price_text"), period_order=period_order())
     readable = priced.where(F.col("price").isNotNull() | F.col("price_text").isNull()).drop("price_text")
     neighbor = {"next": following, "previous": previous}[compare_to]("price")
-    series = scan_groups(readable, ["material"], [period_order(), "row_seq"], hot, neighbor_cost=neighbor)
+    series = scan_groups(readable, ["material"], ["period_order", "row_seq"], hot, neighbor_cost=neighbor)
     return series.select(
         "row_seq",
         "period_key",

@@ -10,6 +10,7 @@ from millrace.functions.numeric import is_finite, round_scaled, total
 from millrace.functions.temporal import month_start
 from millrace.functions.text import is_assigned
 from millrace.operators.aggregates import group_sum
+from millrace.operators.columns import with_parsed
 from millrace.operators.filters import drop_sentinel, keep_assigned, keep_present
 from millrace.operators.ordered import group_total, rank_in_group, running_sum, scan_table
 from millrace.operators.periods import fill_days
@@ -32,9 +33,8 @@ def work_center_load(labor: DataFrame, burden_rates: DataFrame) -> DataFrame:
     """
     # Summing by the raw text first leaves a few thousand periods to parse, not one per booking.
     by_text = group_sum(order_bookings(labor), ["work_center", "fiscal_period"], "hours_worked")
-    labelled = by_text.repartition("work_center").groupBy("work_center", month_label("fiscal_period").alias("month_label"))
-    months = labelled.agg(F.sum("hours_worked").alias("hours_worked"))
-    months = months.where(is_finite(F.when(F.col("month_label").isNotNull(), F.col("hours_worked"))))
+    labelled = with_parsed(by_text, month_label=month_label("fiscal_period")).repartition("work_center")
+    months = group_sum(labelled, ["work_center", "month_label"], "hours_worked").where(is_finite("hours_worked"))
     average = F.avg("hours_worked").over(Window.partitionBy("work_center"))
     rates = burden_rates.select("work_center", "burden_rate").distinct()
     return months.withColumn("average", average).join(rates, "work_center").select(

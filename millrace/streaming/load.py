@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.fiscal import month_label
 from millrace.functions.numeric import total
+from millrace.operators.columns import with_parsed
 from millrace.operators.filters import keep_present
 from millrace.plans.bookings import dated_bookings
 from millrace.plans.work_centers import order_bookings
@@ -25,7 +26,7 @@ def track_monthly_load(labor: DataFrame, burden_rates: DataFrame, store: Store,
     """Bookings and hours per fiscal month, for the work centers that the static ``burden_rates`` list."""
     key = ["work_center", "month_label"]
     rated = order_bookings(labor).join(burden_rates, "work_center", "left_semi")
-    months = keep_present(rated.withColumn("month_label", month_label("fiscal_period")), "month_label")
+    months = keep_present(with_parsed(rated, month_label=month_label("fiscal_period")), "month_label")
     return start_upserts(months.groupBy(*key).agg(*booking_totals()), store, MONTHLY_LOAD, key, interval)
 
 

@@ -10,7 +10,7 @@ from millrace.functions.fiscal import is_period_key
 from millrace.functions.numeric import exact_magnitude
 from millrace.functions.text import amount_text, parse_currency
 from millrace.operators.aggregates import keep_first, keep_last
-from millrace.operators.columns import union_all
+from millrace.operators.columns import union_all, with_parsed
 from millrace.operators.filters import keep_assigned, keep_present
 from millrace.operators.ordered import previous, scan_groups
 from millrace.operators.skew import find_hot_keys, salted_join
@@ -41,8 +41,8 @@ def alert_on_price_spikes(purchase_history: DataFrame, store: Store, interval: s
         last_prices.merge(keep_last(batch, ["material"], ["row_seq"]), ["material"], label)
         spikes.append(tenfold.select("row_seq", *_PURCHASE, *prices), label)
 
-    amounts = _usable(purchase_history).select("row_seq", *_PURCHASE, amount_text("price_text").alias("amount"))
-    return start_batches(amounts.where(F.col("amount").try_cast("double") > 0), store, PRICE_SPIKES, write, interval)
+    amounts = with_parsed(_usable(purchase_history), amount=amount_text("price_text")).drop("price_text")
+    return start_batches(amounts.where(F.col("amount").cast("double") > 0), store, PRICE_SPIKES, write, interval)
 
 
 def match_prices_with_vendors(

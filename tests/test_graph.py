@@ -72,12 +72,9 @@ def test_a_long_shuffled_chain_is_one_component(spark):
 
 def test_folding_reaches_everything_that_is_not_above_a_cycle(spark):
     edges = edge_table(spark, [*pairwise("abcd"), ("a", "d"), *pairwise("txyx"), ("y", "c")])
-
-    def count_chains(lines):
-        return lines.groupBy(F.col("source").alias("node")).agg(F.sum("value").alias("value"))
-
-    leaves = frame(spark, "node string, value bigint", [("d", 1)])
-    assert_rows(graph.fold_up(edges, leaves, count_chains), [("a", 2), ("b", 1), ("c", 1)])
+    facts = frame(spark, "node string, own bigint", [("d", 1), ("b", 10)])
+    below, inner = {"below": F.sum("value")}, F.col("below") + F.coalesce("own", F.lit(0))
+    assert_rows(graph.fold_up(edges, facts, F.col("own"), below, inner), [("a", 12), ("b", 11), ("c", 1)])
 
 
 def within_one_edit(a, b):

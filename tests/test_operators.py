@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import settings as examples
@@ -120,6 +121,13 @@ def test_a_callers_rule_sees_whole_groups_and_is_refused_a_hot_one(spark):
         grouped_map(numbered(spark, [("a", 1.0)] * 30), ["key"], cheapest)
 
 
+def test_groups_stay_whole_across_arrow_batches(spark):
+    rows = [(key, 1.0) for key, size in {None: 7, "": 1, "a": 12, "b": 3, "c": 1}.items() for _ in range(size)]
+    sizes = GroupRule(lambda group: pa.table({"size": [len(group)], "key": group["key"][:1]}), "key string, size int")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4", "spark.sql.shuffle.partitions": "2"}):
+        assert_rows(grouped_map(numbered(spark, rows), ["key", "value"], sizes), Counter(key for key, _ in rows).items())
+
+
 def test_one_to_one_join_fails_on_a_repeat_on_either_side(spark):
     once, twice = frame(spark, "k int, a int", [(1, 1), (2, 2)]), frame(spark, "k int, b int", [(1, 1), (1, 2)])
     assert_rows(joins.join_one_to_one(once, twice.where("b = 2"), ["k"]), [(1, 1, 2), (2, 2, None)])
