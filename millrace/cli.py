@@ -114,14 +114,17 @@ def ingest_labor(spark: SparkSession, options: Options) -> None:
 def merge_labor(spark: SparkSession, options: Options) -> None:
     """Merge a delivery of bookings into the work-order hours."""
     delivery = read_snapshot(spark, options.delivery, schemas.LABOR)
-    incremental.merge_labor_delivery(delivery, Extracts(spark, options.input).burden_rates, Store(spark, options.output))
+    rates = Extracts(spark, options.input).burden_rates
+    incremental.merge_labor_delivery(delivery, rates, Store(spark, options.output))
 
 
 def merge_prices(spark: SparkSession, options: Options) -> DataFrame:
     """Add a period's prices and merge the new material costs."""
     delivery = read_snapshot(spark, options.delivery, schemas.PERIOD_PRICES)
-    periods, lists, results = Store(spark, options.periods), Extracts(spark, options.input), Store(spark, options.output)
-    return incremental.merge_purchase_period(options.period_key, delivery, periods, lists, results).groupBy("action").count()
+    periods, results = Store(spark, options.periods), Store(spark, options.output)
+    lists = Extracts(spark, options.input)
+    report = incremental.merge_purchase_period(options.period_key, delivery, periods, lists, results)
+    return report.groupBy("action").count()
 
 
 def merge_vendors(spark: SparkSession, options: Options) -> None:
@@ -156,7 +159,8 @@ def build_parser() -> argparse.ArgumentParser:
         return sub
 
     command(mart, "input", "output", "quarantine").add_argument("names", nargs="+", choices=MARTS)
-    command(refresh, "input", "output", "quarantine").add_argument("--run-id", help="name of the run; repeat it to resume")
+    sub = command(refresh, "input", "output", "quarantine")
+    sub.add_argument("--run-id", help="name of the run; repeat it to resume")
     sub = command(validate, "input", "quarantine")
     sub.add_argument("--strict", action="store_true", help="fail on a malformed number")
     sub.add_argument("--unique-lookups", action="store_true", help="fail on a repeated rate or routing key")

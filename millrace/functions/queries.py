@@ -30,7 +30,9 @@ FROM labor
 def parse_fiscal_short(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each booking's year and month as the load table reads them."""
     year, month = fiscal.parse_fiscal_short("fiscal_period")
-    return Extracts(spark, data_dir).labor.select("row_seq", year.alias("short_year"), month.cast("int").alias("month_no"))
+    return Extracts(spark, data_dir).labor.select(
+        "row_seq", year.alias("short_year"), month.cast("int").alias("month_no")
+    )
 
 
 PARSE_FISCAL_LONG_SQL = r"""
@@ -202,4 +204,6 @@ DOWNCAST_NUMERIC_SQL = "SELECT material, component, qty_per::FLOAT AS qty_per FR
 def downcast_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bills of materials in narrower types."""
     lines = Extracts(spark, data_dir).bom_lines
-    return lines.withColumns({field.name: columns.downcast_numeric(F.col(field.name), field.dataType) for field in lines.schema})
+    return lines.withColumns(
+        {field.name: columns.downcast_numeric(F.col(field.name), field.dataType) for field in lines.schema}
+    )

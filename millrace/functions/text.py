@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,9 @@ AMOUNT = r"-?[0-9]+(\.[0-9]+)?"
 # How a missing part of a label is printed in the published tables.
 MISSING_LABEL = "nan"
 
+# What word processors turn a hyphen into: Unicode's hyphens and dashes, and the minus sign.
+OTHER_HYPHENS = "\u2010\u2011\u2012\u2013\u2014\u2212"
+
 
 def fully_matches(text: ColumnOrName, pattern: str) -> Column:
     """Whether all of ``text`` matches; unlike ``$``, this lets no final line break through."""
@@ -71,7 +76,12 @@ def process_family(text_key: ColumnOrName) -> Column:
 
 def ascii_lower(text: ColumnOrName) -> Column:
     """``text`` with A-Z in lower case and every other character as it is."""
-    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
+def standard_id(text: ColumnOrName) -> Column:
+    """An id as it should have been keyed: upper case, plain hyphens, no outer spaces."""
+    return F.translate(F.trim(text), ascii_lowercase + OTHER_HYPHENS, ascii_uppercase + "-" * len(OTHER_HYPHENS))
 
 
 def concat_label(*parts: Column | str) -> Column:

@@ -64,7 +64,9 @@ def _apply_bookings(bookings: DataFrame, burden_rates: DataFrame, store: Store,
     hours.merge(hours_from_parts(parts), ["order_id"], label, deleted=parts.select("order_id").distinct())
 
 
-def merge_purchase_period(period_key: str, purchases: DataFrame, periods: Store, lists: Extracts, results: Store) -> DataFrame:
+def merge_purchase_period(
+    period_key: str, purchases: DataFrame, periods: Store, lists: Extracts, results: Store
+) -> DataFrame:
     """Add one period's prices to the per-period store ``periods``, then `update_material_costs`."""
     if not period_names([period_key]):
         raise ValueError(f"{period_key!r} is not a period key (PPYYYY)")
@@ -81,10 +83,11 @@ def update_material_costs(periods: Store, lists: Extracts, results: Store) -> Da
     newest = {name: periods.table(name).read() for name in period_names(periods.names())[-COST_PERIODS:]}
     history = stack_periods(spark, newest, PURCHASE_HISTORY)
     costs = material_actual_cost(history, *lists.open("frames", "extra_exclusions", "cost_overrides"))
-    report = results.table(COST_CHANGES).replace(cost_changes(stored.read() if stored.exists() else costs.limit(0), costs))
+    old_costs = stored.read() if stored.exists() else costs.limit(0)
+    report = results.table(COST_CHANGES).replace(cost_changes(old_costs, costs))
     action = F.col("action")
     if not (stored.exists() and report.where(action != "keep").isEmpty()):
-        written = report.where(action.isin("insert", "update")).select("material", F.col("new_cost").alias("actual_cost"))
+        written = report.where(action.isin("insert", "update")).select("material", "new_cost").toDF(*costs.columns)
         stored.merge(written, ["material"], deleted=report.where(action == "delete"))
     return report
 
@@ -98,7 +101,7 @@ def cost_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         .when(F.abs(new_cost - old_cost) > COST_TOLERANCE, "update")
         .otherwise("keep")
     )
-    both = old.withColumnRenamed("actual_cost", "old_cost").join(new.withColumnRenamed("actual_cost", "new_cost"), "material", "full")
+    both = old.toDF("material", "old_cost").join(new.toDF("material", "new_cost"), "material", "full")
     return both.withColumn("action", action)
 
 

@@ -35,8 +35,12 @@ _PRICE_INPUTS = ("purchase_history", "frames", "extra_exclusions")
 MARTS = {
     "ovs_cost_trend": Mart("ovs_trend", outside_processing.ovs_cost_trend, _OVS_INPUTS, "ovs_orders"),
     "ovs_current_cost": Mart("ovs", outside_processing.ovs_current_cost, _OVS_INPUTS, "ovs_orders"),
-    "purchase_price_trend": Mart("TREND", prices.purchase_price_trend, ("purchase_history", "frames"), "purchase_history"),
-    "material_actual_cost": Mart("PH", prices.material_actual_cost, (*_PRICE_INPUTS, "cost_overrides"), "purchase_history"),
+    "purchase_price_trend": Mart(
+        "TREND", prices.purchase_price_trend, ("purchase_history", "frames"), "purchase_history"
+    ),
+    "material_actual_cost": Mart(
+        "PH", prices.material_actual_cost, (*_PRICE_INPUTS, "cost_overrides"), "purchase_history"
+    ),
     "last_vendor": Mart("LST_VENDOR", vendors.last_vendor, ("vendor_history", *_PRICE_INPUTS)),
     "process_wait_days": Mart("lbr_process_dys", order_flow.process_wait_days, ("labor", "routing"), "labor"),
     "work_center_load": Mart("lbr_wc_load", work_centers.work_center_load, ("labor", "burden_rates")),
@@ -62,20 +66,15 @@ def build_marts(extracts: Extracts, names: Sequence[str]) -> dict[str, DataFrame
 
     The current outside cost must agree with the trend, so asking for it builds both from one pass.
     """
-
-    def outside_processing_pair() -> dict[str, DataFrame]:
-        costs = save(outside_processing.quarterly_costs(*extracts.open(*_OVS_INPUTS)))
-        return dict(zip(OUTSIDE_PROCESSING, (outside_processing.cost_changes(costs), outside_processing.current_costs(costs))))
-
-    def single(name: str) -> dict[str, DataFrame]:
-        return {name: build_mart(extracts, name)}
-
     extracts.open(*inputs_of(names))
+    marts = {}
     if "ovs_current_cost" in names:
-        builders = [outside_processing_pair, *(partial(single, name) for name in names if name not in OUTSIDE_PROCESSING)]
-    else:
-        builders = [partial(single, name) for name in names]
-    return {MARTS[name].table: rows for built in concurrently(extracts.spark, *builders) for name, rows in built.items()}
+        costs = save(outside_processing.quarterly_costs(*extracts.open(*_OVS_INPUTS)))
+        marts["ovs_cost_trend"] = outside_processing.cost_changes(costs)
+        marts["ovs_current_cost"] = outside_processing.current_costs(costs)
+    others = [name for name in names if name not in marts]
+    marts.update(zip(others, concurrently(extracts.spark, *(partial(build_mart, extracts, name) for name in others))))
+    return {MARTS[name].table: rows for name, rows in marts.items()}
 
 
 def publish_marts(
@@ -85,7 +84,8 @@ def publish_marts(
 
     Rows skipped for a malformed number replace the table of their extract's name in ``quarantine``.
     """
-    writes = [partial(results.table(table).replace, rows, label) for table, rows in build_marts(extracts, names).items()]
+    marts = build_marts(extracts, names)
+    writes = [partial(results.table(table).replace, rows, label) for table, rows in marts.items()]
     for source in {MARTS[name].parses for name in names if quarantine and MARTS[name].parses}:
         rejected = rows_with_malformed_numbers(getattr(extracts, source), source)
         writes.append(partial(quarantine.table(source).replace, rejected, label))
@@ -97,5 +97,8 @@ def summarize_tables(
 ) -> DataFrame:
     """One row per table: its name, its ``row_count``, and the aggregates that ``more`` gives for that name."""
     return union_all(
-        [rows.agg(F.lit(name).alias(name_column), F.count("*").alias("row_count"), *more(name)) for name, rows in tables.items()]
+        [
+            rows.agg(F.lit(name).alias(name_column), F.count("*").alias("row_count"), *more(name))
+            for name, rows in tables.items()
+        ]
     )

@@ -9,7 +9,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.jobs.marts import LABOR_HOURS, MARTS, OUTSIDE_PROCESSING, PURCHASING, inputs_of, publish_marts, summarize_tables
+from millrace.jobs.marts import (
+    LABOR_HOURS,
+    MARTS,
+    OUTSIDE_PROCESSING,
+    PURCHASING,
+    inputs_of,
+    publish_marts,
+    summarize_tables,
+)
 from millrace.session import concurrently
 from millrace.sources.extracts import Extracts
 from millrace.sources.store import Store, checked_name
@@ -50,7 +58,9 @@ class RunRecord:
         return {task: int(attempt) for task, _, attempt in markers}
 
 
-def refresh_marts(extracts: Extracts, results: Store, quarantine: Store | None = None, run_id: str | None = None) -> DataFrame:
+def refresh_marts(
+    extracts: Extracts, results: Store, quarantine: Store | None = None, run_id: str | None = None
+) -> DataFrame:
     """Replace all nine marts. Returns each ``mart``, its ``row_count`` as read back, and the ``attempt`` that wrote it.
 
     All inputs are checked before anything is written. A failed task is retried once; if it fails

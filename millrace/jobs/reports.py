@@ -48,12 +48,15 @@ def publish_labor_listing(extracts: Extracts, results: Store) -> DataFrame:
 
 def publish_order_sketches(extracts: Extracts, results: Store) -> DataFrame:
     """One sketch of the orders per work center and month. Returns the estimates made from the stored sketches."""
-    return sketches.approx_distinct_orders(results.table(ORDER_SKETCHES).replace(sketches.order_sketches(extracts.labor)))
+    stored = results.table(ORDER_SKETCHES).replace(sketches.order_sketches(extracts.labor))
+    return sketches.approx_distinct_orders(stored)
 
 
 def publish_profit_and_loss(extracts: Extracts, results: Store) -> DataFrame:
     """Revenue, cost and profit per customer and quarter."""
-    tables = extracts.open("sales_orders", "labor", "routing", "burden_rates", "ovs_orders", "purchase_history", "bom_lines")
+    tables = extracts.open(
+        "sales_orders", "labor", "routing", "burden_rates", "ovs_orders", "purchase_history", "bom_lines"
+    )
     return results.table(PROFIT_AND_LOSS).replace(costing.customer_profit_and_loss(*tables))
 
 

@@ -51,7 +51,9 @@ CHECKS = (
     Check("labor", "operation", _matches(text.WHOLE_NUMBER), is_number=True),
     Check("labor", "fiscal_period", _matches(STRICT_PERIOD)),
     Check("ovs_orders", "fiscal_period", _matches(STRICT_PERIOD)),
-    Check("ovs_orders", "operation", _matches(text.STEP_NUMBER), is_number=True, unassigned_text=text.UNASSIGNED_OPERATION),
+    Check(
+        "ovs_orders", "operation", _matches(text.STEP_NUMBER), is_number=True, unassigned_text=text.UNASSIGNED_OPERATION
+    ),
     Check("purchase_history", "period_key", is_period_key),
     Check("purchase_history", "price_text", lambda column: text.amount_text(column).isNotNull(), is_number=True),
     Check("vendor_history", "period_key", is_period_key),
@@ -98,7 +100,9 @@ def _class_counts(rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
 
 def _malformed_values(rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
     def finding(check: Check) -> Column:
-        details = F.struct(*_subject(check), F.lit(check.is_number).alias("is_number"), F.col(check.column).alias("value"))
+        details = F.struct(
+            *_subject(check), F.lit(check.is_number).alias("is_number"), F.col(check.column).alias("value")
+        )
         return F.when(check.fails(), details)
 
     findings = list(map(finding, checks))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numeric import or_zero
 from millrace.functions.text import UNASSIGNED, whole_number
-from millrace.models.routings import step_standards
 from millrace.operators.skew import find_hot_keys, salted_join
+from millrace.plans.variances import step_standards
 from millrace.scratch import save
 from millrace.session import concurrently
 
@@ -75,12 +75,16 @@ def _with_signals(labor: DataFrame, routing: DataFrame) -> DataFrame:
 
 
 def _step_norms(bookings: DataFrame) -> DataFrame:
-    steps = bookings.groupBy(*_STEP, "is_planned").agg(_quartiles("pace").alias("step_pace"), F.count("pace").alias("peers"))
+    steps = bookings.groupBy(*_STEP, "is_planned").agg(
+        _quartiles("pace").alias("step_pace"), F.count("pace").alias("peers")
+    )
     return steps.where(F.col("peers") >= MIN_PEERS).drop("peers")
 
 
 def _center_norms(bookings: DataFrame) -> DataFrame:
-    return bookings.groupBy("center", "is_planned").agg(_quartiles("pace").alias("center_pace"), _quartiles("rate").alias("center_rate"))
+    return bookings.groupBy("center", "is_planned").agg(
+        _quartiles("pace").alias("center_pace"), _quartiles("rate").alias("center_rate")
+    )
 
 
 def _slot_scores(bookings: DataFrame) -> DataFrame:

@@ -40,7 +40,9 @@ def project_prices(levels: DataFrame, target_rank: Column) -> DataFrame:
     series = Window.partitionBy("material").orderBy("period_rank")
     rank, log_level = F.col("period_rank"), F.log("level")
     change = (log_level - F.lag(log_level).over(series)) / (rank - F.lag(rank).over(series))
-    points = levels.select("material", (target_rank - rank).alias("age"), log_level.alias("value"), change.alias("change"))
+    points = levels.select(
+        "material", (target_rank - rank).alias("age"), log_level.alias("value"), change.alias("change")
+    )
     # The lists have one entry per period, however often the material was bought.
     materials = points.groupBy("material").agg(
         F.count("*").cast("int").alias("history_periods"),
@@ -71,22 +73,24 @@ def project_load(history: DataFrame, first_month: Column, months: int) -> DataFr
     One center is too noisy to show a season, so the season is the whole plant's mean for each month
     of the year. A center gets its share of that, measured with more weight on recent months.
     """
-    season = F.month("month_start").alias("season")
+    season = F.month("month_start")
     weight = F.pow(0.5, F.months_between(first_month, "month_start") / HALF_LIFE_MONTHS)
-    plant = history.groupBy("month_start").agg(F.sum("hours_worked").alias("plant_hours"))
-    seasons = plant.groupBy(season).agg(F.avg("plant_hours").alias("usual_hours"))
-    usual_since = F.sum(weight * F.col("usual_hours")).over(Window.orderBy(F.desc("month_start")))
-    exposure = plant.select("month_start", season).join(seasons, "season").select("month_start", usual_since.alias("exposure"))
+    plant = history.groupBy("month_start").agg(F.sum("hours_worked").alias("plant_hours")).withColumn("season", season)
+    seasons = plant.groupBy("season").agg(F.avg("plant_hours").alias("usual_hours"))
+    usual_since = plant.join(seasons, "season").select(
+        F.col("month_start").alias("since"),
+        F.sum(weight * F.col("usual_hours")).over(Window.orderBy(F.desc("month_start"))).alias("plant_worked"),
+    )
     centers = history.groupBy("work_center").agg(
         F.min("month_start").alias("since"),
         F.avg("hours_worked").alias("baseline_hours"),
         F.sum(weight * F.col("hours_worked")).alias("worked"),
     )
     targets = F.explode(F.array(*(F.add_months(first_month, ahead) for ahead in range(months))))
-    future = centers.join(exposure.withColumnRenamed("month_start", "since"), "since").withColumn("month_start", targets)
-    seasonal = F.try_divide("worked", "exposure") * F.col("usual_hours")
+    future = centers.join(usual_since, "since").withColumn("month_start", targets).withColumn("season", season)
+    seasonal = F.try_divide("worked", "plant_worked") * F.col("usual_hours")
     forecast = F.greatest(F.coalesce(seasonal, "baseline_hours"), F.lit(0.0)).alias("forecast_hours")
-    return future.select("*", season).join(seasons, "season", "left").select("work_center", "month_start", "baseline_hours", forecast)
+    return future.join(seasons, "season", "left").select("work_center", "month_start", "baseline_hours", forecast)
 
 
 def _median(values: Column) -> Column:

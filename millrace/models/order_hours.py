@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.numeric import is_finite, or_zero
-from millrace.models.routings import step_standards
 from millrace.operators.filters import LOOKBACK_DAYS, is_recent
 from millrace.operators.skew import HotKeys, find_hot_keys, salted_join
 from millrace.plans.bookings import productive_orders
+from millrace.plans.variances import step_standards
 from millrace.scratch import save
 from millrace.sources.store import Store
 

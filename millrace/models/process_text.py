@@ -31,7 +31,9 @@ def train_process_model(labelled: DataFrame) -> PipelineModel | None:
     label = F.array_position(F.lit(labels), F.col("known_process")) - 1
     training = hashing.transform(examples.withColumns({"words": _words(), "label": label}))
     classifier = NaiveBayes(weightCol="weight", smoothing=SMOOTHING).fit(training)
-    return PipelineModel([hashing, classifier, IndexToString(inputCol="prediction", outputCol="predicted_process", labels=labels)])
+    return PipelineModel(
+        [hashing, classifier, IndexToString(inputCol="prediction", outputCol="predicted_process", labels=labels)]
+    )
 
 
 def predict_process(bookings: DataFrame, model_path: str) -> DataFrame:

@@ -39,7 +39,9 @@ def ovs_rework_risk(ovs_orders: DataFrame, routing: DataFrame) -> DataFrame:
 
     sums = F.sum("past_lines").alias("past_lines"), F.sum("past_rework").alias("past_rework")
     plant_rate = steps.agg(or_zero(F.try_divide(F.sum("past_rework"), F.sum("past_lines")))).scalar()
-    processes = steps.groupBy("process").agg(*sums).select("process", _drawn_toward(plant_rate, PROCESS_EVIDENCE).alias("rate"))
+    processes = steps.groupBy("process").agg(*sums).select(
+        "process", _drawn_toward(plant_rate, PROCESS_EVIDENCE).alias("rate")
+    )
     tested = salted_join(steps.where(F.col("line_count") > 0), processes, ["process"])
     return tested.select(*STEP, "line_count", "rework_lines", _drawn_toward(F.col("rate"), STEP_EVIDENCE).alias("risk"))
 

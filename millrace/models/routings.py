@@ -1,4 +1,4 @@
-"""What routings say about materials: their standard times, their families and their nearest relatives."""
+"""What routings say about materials: their families and their nearest relatives."""
 
 from __future__ import annotations
 
@@ -6,11 +6,10 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.numeric import MINUTES_PER_HOUR, or_zero
-from millrace.functions.text import ascii_lower, process_family
+from millrace.functions.text import process_family
 from millrace.operators.columns import with_parsed
 from millrace.operators.filters import keep_assigned, keep_present
 from millrace.operators.similarity import most_similar_sets
@@ -22,23 +21,10 @@ FAMILIES = 8
 CLUSTERING_STARTS = 4
 MIN_DONOR_SIMILARITY = 0.3
 
-# The routing's spellings of hours, in lower case. Any other unit is minutes.
-HOUR_UNITS = ("h", "hr")
 
-
-def step_standards(routing: DataFrame) -> DataFrame:
-    """``setup_hours`` and ``run_hours_per_unit`` per material and operation, with units read as meant."""
-
-    def hours(time: str, unit: str) -> Column:
-        return F.when(ascii_lower(unit).isin(*HOUR_UNITS), F.col(time)).otherwise(F.col(time) / MINUTES_PER_HOUR)
-
-    return routing.groupBy("material", "operation").agg(
-        or_zero(F.avg(hours("setup", "setup_unit"))).alias("setup_hours"),
-        or_zero(F.avg(F.try_divide(hours("labor_run", "labor_run_unit"), "base_qty"))).alias("run_hours_per_unit"),
-    )
-
-
-def similar_routing_donor(routing: DataFrame, labor: DataFrame, min_similarity: float = MIN_DONOR_SIMILARITY) -> DataFrame:
+def similar_routing_donor(
+    routing: DataFrame, labor: DataFrame, min_similarity: float = MIN_DONOR_SIMILARITY
+) -> DataFrame:
     """For each material never built, the built one whose routing shares the most of its operation types."""
     steps = keep_assigned(routing, "material", "std_text_key")
     profiles = steps.groupBy("material").agg(F.sort_array(F.collect_set("std_text_key")).alias("items"))
@@ -46,7 +32,9 @@ def similar_routing_donor(routing: DataFrame, labor: DataFrame, min_similarity:
     profiles = save(profiles.join(built, "material", "left"))
     unbuilt = profiles.where(F.col("is_built").isNull())
     donors = profiles.where("is_built").groupBy("items").agg(F.min("material").alias("donor"))
-    matches = most_similar_sets(unbuilt, donors, min_similarity).join(donors.withColumnRenamed("items", "match"), "match")
+    matches = most_similar_sets(unbuilt, donors, min_similarity).join(
+        donors.withColumnRenamed("items", "match"), "match"
+    )
     found = salted_join(unbuilt, matches, ["items"], "left")
     return found.select("material", F.size("items").alias("profile_size"), "donor", "similarity")
 
@@ -80,7 +68,9 @@ def _with_family(materials: DataFrame, families: int) -> DataFrame:
     features = array_to_vector(F.col("mix"))
 
     def fit(seed: int) -> KMeansModel:
-        means = KMeans(k=families, seed=seed, weightCol="weight", predictionCol="family", initSteps=5, maxIter=100, tol=1e-6)
+        means = KMeans(
+            k=families, seed=seed, weightCol="weight", predictionCol="family", initSteps=5, maxIter=100, tol=1e-6
+        )
         return means.fit(mixes.withColumn("features", features))
 
     fits = concurrently(materials.sparkSession, *(partial(fit, seed) for seed in range(CLUSTERING_STARTS)))

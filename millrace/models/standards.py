@@ -22,7 +22,9 @@ def learning_curves(labor: DataFrame) -> DataFrame:
     ``learning_rate`` is the factor on hours per unit for each doubling of output.
     """
     hot = find_hot_keys(keep_assigned(labor, "material"), ["material"])
-    orders = scan_groups(productive_orders(labor), ["material"], ["start_ts", "order_id"], hot, built=running_sum("quantity"))
+    orders = scan_groups(
+        productive_orders(labor), ["material"], ["start_ts", "order_id"], hot, built=running_sum("quantity")
+    )
     x, y = F.log("built"), F.log(F.col("hours") / F.col("quantity"))
     curves = orders.groupBy("material").agg(
         F.count("*").alias("orders"),

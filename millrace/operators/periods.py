@@ -52,7 +52,12 @@ def with_calendar_order(df: DataFrame, quarter_calendar: DataFrame) -> DataFrame
     """
 
     def nulls_last(year: Column, month: Column) -> list[Column]:
-        return [year.isNull().alias("no_year"), year.alias("year"), month.isNull().alias("no_month"), month.alias("month")]
+        return [
+            year.isNull().alias("no_year"),
+            year.alias("year"),
+            month.isNull().alias("no_month"),
+            month.alias("month"),
+        ]
 
     earliest = F.min(F.struct(*nulls_last(F.col("cal_year"), F.col("cal_month"))))
     starts = quarter_calendar.groupBy("quarter_label").agg(earliest.alias("_start"))

@@ -38,7 +38,9 @@ def group_quantiles(
 
     def ordinary(rows: DataFrame) -> DataFrame:
         groups = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(column)).alias("_sorted"))
-        return groups.select(*keys, *(quantile_of_sorted(F.col("_sorted"), p).alias(name) for name, p in quantiles.items()))
+        return groups.select(
+            *keys, *(quantile_of_sorted(F.col("_sorted"), p).alias(name) for name, p in quantiles.items())
+        )
 
     hot = find_hot_keys(values, keys) if hot is None else hot
     return hot.route(values, ordinary, lambda rows: _by_rank(rows, keys, column, quantiles))

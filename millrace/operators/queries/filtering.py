@@ -86,7 +86,9 @@ SELECT row_seq, order_id, end_ts FROM labor WHERE end_ts > (SELECT max(end_ts) F
 
 def filter_trailing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bookings of the last 210 days of the data."""
-    return filters.filter_trailing_days(Extracts(spark, data_dir).labor.select("row_seq", "order_id", "end_ts"), "end_ts")
+    return filters.filter_trailing_days(
+        Extracts(spark, data_dir).labor.select("row_seq", "order_id", "end_ts"), "end_ts"
+    )
 
 
 FILTER_SPIKES_SQL = """

@@ -105,7 +105,9 @@ GROUP_ROBUST_MEAN_SQL = "SELECT material, avg(price) AS price FROM @price_inlier
 
 def group_robust_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each material's mean price over the whole history, without outliers."""
-    return quantiles.group_robust_mean(priced_purchases(Extracts(spark, data_dir).purchase_history), ["material"], "price")
+    return quantiles.group_robust_mean(
+        priced_purchases(Extracts(spark, data_dir).purchase_history), ["material"], "price"
+    )
 
 
 GROUPED_MAP_SQL = """

@@ -83,7 +83,9 @@ OVERRIDE_BY_KEY_SQL = f"SELECT material, coalesce(actual_cost, price) AS actual_
 def override_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each material's mean price over the whole history, or its override."""
     purchases, overrides = read_extracts(spark, data_dir, "purchase_history", "cost_overrides")
-    return joins.override_by_key(_mean_prices(purchases).toDF("material", "actual_cost"), overrides, "material", "actual_cost")
+    return joins.override_by_key(
+        _mean_prices(purchases).toDF("material", "actual_cost"), overrides, "material", "actual_cost"
+    )
 
 
 JOIN_ANTI_SQL = "SELECT * FROM purchase_history ANTI JOIN @excluded_parts ON material = part_number"
@@ -117,7 +119,9 @@ FROM routing LEFT JOIN (SELECT material, avg(operation_qty) AS usual FROM labor
 def join_mean_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each routing step with its material's usual lot size, or its base quantity if it was never built."""
     routing, labor = read_extracts(spark, data_dir, "routing", "labor")
-    return aggregates.join_mean_with_fallback(routing.select(*STEP, "base_qty"), labor, "material", "operation_qty", "base_qty")
+    return aggregates.join_mean_with_fallback(
+        routing.select(*STEP, "base_qty"), labor, "material", "operation_qty", "base_qty"
+    )
 
 
 def _steps_with_prices(spark: SparkSession, data_dir: str, how: str) -> DataFrame:

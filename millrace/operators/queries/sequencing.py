@@ -60,7 +60,9 @@ FROM (SELECT *, lag(worked) OVER (PARTITION BY work_center ORDER BY month_start)
 def period_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change in each center's hours from its previous month with bookings."""
     before = F.lag("hours_worked").over(Window.partitionBy("work_center").orderBy("month_start"))
-    return monthly_hours(Extracts(spark, data_dir).labor).withColumn("delta_pct", relative_change("hours_worked", before))
+    return monthly_hours(Extracts(spark, data_dir).labor).withColumn(
+        "delta_pct", relative_change("hours_worked", before)
+    )
 
 
 WINDOW_GAP_DAYS_SQL = """
@@ -91,7 +93,8 @@ def window_group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 KEEP_LAST_SQL = """
-SELECT row_seq, order_id, fiscal_period, operation FROM labor QUALIFY row_seq = max(row_seq) OVER (PARTITION BY order_id)
+SELECT row_seq, order_id, fiscal_period, operation FROM labor
+QUALIFY row_seq = max(row_seq) OVER (PARTITION BY order_id)
 """
 
 
@@ -150,7 +153,8 @@ WITH line AS (
            material, coalesce(sum(po_amount), 0) AS po_amount
     FROM line WHERE mm IS NOT NULL AND material IS NOT NULL GROUP BY ALL
 ), calendar AS (
-    SELECT * FROM quarter_calendar QUALIFY row_number() OVER (PARTITION BY quarter_label ORDER BY cal_year, cal_month) = 1
+    SELECT * FROM quarter_calendar
+    QUALIFY row_number() OVER (PARTITION BY quarter_label ORDER BY cal_year, cal_month) = 1
 )
 SELECT spend.*, row_number() OVER (ORDER BY cal_year, cal_month, quarter_label, material) AS line_no
 FROM spend LEFT JOIN calendar USING (quarter_label)

@@ -37,7 +37,9 @@ RENAME_COLUMNS_SQL = "SELECT * RENAME (po_price AS unit_price, po_amount AS line
 
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outside-processing lines with their two amounts named for what they are."""
-    return Extracts(spark, data_dir).ovs_orders.withColumnsRenamed({"po_price": "unit_price", "po_amount": "line_value"})
+    return Extracts(spark, data_dir).ovs_orders.withColumnsRenamed(
+        {"po_price": "unit_price", "po_amount": "line_value"}
+    )
 
 
 RENAME_BY_POSITION_SQL = "SELECT * FROM bom_lines AS line(assembly, part, quantity)"
@@ -56,13 +58,17 @@ def tag_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     return Extracts(spark, data_dir).ovs_orders.withColumn("currency", F.lit("USD"))
 
 
-UPDATE_WHERE_SQL = "SELECT * REPLACE (if(labor_run_unit IN ('h', 'HR'), 'H', labor_run_unit) AS labor_run_unit) FROM routing"
+UPDATE_WHERE_SQL = """
+SELECT * REPLACE (if(labor_run_unit IN ('h', 'HR'), 'H', labor_run_unit) AS labor_run_unit) FROM routing
+"""
 
 
 def update_where(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routings with the stray spellings of hours put right, which the plan would take for minutes."""
     unit = F.col("labor_run_unit")
-    return Extracts(spark, data_dir).routing.withColumn("labor_run_unit", F.when(unit.isin("h", "HR"), "H").otherwise(unit))
+    return Extracts(spark, data_dir).routing.withColumn(
+        "labor_run_unit", F.when(unit.isin("h", "HR"), "H").otherwise(unit)
+    )
 
 
 UNION_ALL_SQL = "SELECT * FROM purchase_history UNION ALL BY NAME SELECT * FROM vendor_history"

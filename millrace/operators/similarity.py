@@ -82,7 +82,9 @@ def _visit_buckets(seeking: DataFrame, offered: DataFrame) -> DataFrame:
     by_size = F.row_number().over(Window.partitionBy("bucket").orderBy(F.size("items"), "items"))
     smallest = offered.withColumn("by_size", by_size).where(F.col("by_size") <= CROWDED_BUCKET)
     buckets = smallest.groupBy("bucket").agg(F.collect_list("items").alias("sets"))
-    scored = F.transform("sets", lambda other: F.struct(jaccard(F.col("items"), other).alias("similarity"), other.alias("match")))
+    scored = F.transform(
+        "sets", lambda other: F.struct(jaccard(F.col("items"), other).alias("similarity"), other.alias("match"))
+    )
     return salted_join(seeking, buckets, ["bucket"]).select(
         *seeking.columns, F.array_max(scored).alias("best"), (F.size("sets") == CROWDED_BUCKET).alias("crowded")
     )

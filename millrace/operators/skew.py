@@ -7,14 +7,13 @@ the hot groups down a path that splits them. Both paths give the same rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.joins import join_null_safe
-
 GROUP_ROWS_SETTING = "spark.millrace.maxGroupRows"
 DEFAULT_GROUP_ROWS = 200_000
 
@@ -35,26 +34,33 @@ def max_group_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of ``keys``, each with the number of ``_pieces`` to split it in. False if there are none."""
+    """The hot values of ``keys``, by their hash, each with the number of pieces to split it in.
+
+    A group that merely shares a hash with a hot one takes the same path, which does no harm.
+    """
 
     keys: Sequence[str]
-    pieces: DataFrame | None = None
+    pieces: Mapping[int, int]
 
     def __bool__(self) -> bool:
-        return self.pieces is not None
+        return bool(self.pieces)
 
     def route(self, df: DataFrame, ordinary: Transform, hot: Transform) -> DataFrame:
-        """Apply ``hot`` to the rows of hot groups and ``ordinary`` to the rest, and stack the results."""
+        """Apply ``hot`` to the rows of hot groups and ``ordinary`` to the rest, and stack the results.
+
+        The split is a filter on the keys, so it sinks to the scan and no row is shuffled for both.
+        """
         if not self:
             return ordinary(df)
-        return ordinary(self._join(df, "left_anti")).unionByName(hot(self._join(df, "left_semi")))
+        names, hashes = ", ".join(f"`{key}`" for key in self.keys), ", ".join(f"{code}L" for code in self.pieces)
+        is_hot = F.expr(f"xxhash64({names}) IN ({hashes})")
+        return ordinary(df.where(~is_hot)).unionByName(hot(df.where(is_hot)))
 
     def with_pieces(self, df: DataFrame) -> DataFrame:
         """Add ``_pieces`` to every row of ``df``; it is 1 outside the hot groups."""
-        return self._join(df, "left").fillna({"_pieces": 1})
-
-    def _join(self, df: DataFrame, how: str) -> DataFrame:
-        return join_null_safe(df, F.broadcast(self.pieces), self.keys, how)
+        listed = pa.table({"_hash": list(self.pieces), "_pieces": list(self.pieces.values())})
+        pieces = F.broadcast(df.sparkSession.createDataFrame(listed))
+        return df.join(pieces, F.xxhash64(*self.keys) == F.col("_hash"), "left").drop("_hash").fillna({"_pieces": 1})
 
 
 def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -68,14 +74,12 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     largest = (
         df.select(*keys)
         .sample(fraction, seed=0)
-        .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / (limit * fraction)).alias("_pieces"))
-        .where(F.col("_pieces") > 1)
-        .orderBy(F.desc("_pieces"))
-        .limit(MAX_HOT_KEYS)
+        .groupBy(F.xxhash64(*keys))
+        .agg(F.ceil(F.count("*") / (limit * fraction)).alias("pieces"))
+        .where(F.col("pieces") > 1)
+        .orderBy(F.desc("pieces"))
     )
-    found = largest.toArrow()
-    return HotKeys(keys, df.sparkSession.createDataFrame(found, largest.schema) if found.num_rows else None)
+    return HotKeys(keys, dict(largest.take(MAX_HOT_KEYS)))
 
 
 def salted_join(

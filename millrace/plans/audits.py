@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from millrace.functions import fiscal
 from millrace.functions.numeric import or_zero, total
 from millrace.functions.temporal import elapsed_days, month_start
-from millrace.functions.text import whole_number
-from millrace.operators.columns import union_all
+from millrace.functions.text import standard_id, whole_number
+from millrace.operators.columns import union_all, with_parsed
 from millrace.operators.filters import keep_present
 from millrace.operators.joins import join_null_safe
-from millrace.operators.ordered import running_max, scan_table
+from millrace.operators.ordered import rank_in_group, running_max, scan_groups, scan_table
 from millrace.plans.prices import COST_PERIODS
 from millrace.plans.vendors import VENDOR_PERIODS
 
@@ -48,7 +48,9 @@ def period_catalog(purchase_history: DataFrame, vendor_history: DataFrame) -> Da
 def fiscal_period_audit(labor: DataFrame, ovs_orders: DataFrame) -> DataFrame:
     """Every period text under the short and the long reading, and whether the two agree."""
     tables = {"labor": labor, "ovs_orders": ovs_orders}
-    tagged = union_all([table.select(F.lit(name).alias("table_name"), "fiscal_period") for name, table in tables.items()])
+    tagged = union_all(
+        [table.select(F.lit(name).alias("table_name"), "fiscal_period") for name, table in tables.items()]
+    )
     texts = tagged.groupBy("table_name", "fiscal_period").agg(F.count("*").alias("row_count"))
     short_year, month_text = fiscal.parse_fiscal_short("fiscal_period")
     long_year, long_period = fiscal.parse_fiscal_long("fiscal_period")
@@ -71,26 +73,30 @@ def lookup_key_audit(burden_rates: DataFrame, routing: DataFrame, labor: DataFra
 
     With ``strict``, raises `DataQualityError` if there is any.
     """
-    no_step = F.lit(None).cast("bigint")
-    center_rates = keep_present(burden_rates, "work_center").select("work_center", "burden_rate").distinct()
-    lookups = {
-        "text_key": (burden_rates.dropna(how="all").select("std_text_key", no_step), labor.select("std_text_key", no_step)),
-        "work_center": (center_rates.select("work_center", no_step), labor.select("work_center", no_step)),
-        "routing_step": (
-            keep_present(routing, "material", "operation").select("material", "operation"),
-            labor.select("material", whole_number("operation")),
-        ),
-    }
     key = ["lookup", "key_text", "operation"]
 
-    def count_keys(side: int, name: str) -> DataFrame:
-        tagged = [sides[side].select(F.lit(lookup), "*").toDF(*key) for lookup, sides in lookups.items()]
+    def count_keys(name: str, **lookups: DataFrame) -> DataFrame:
+        tagged = [
+            rows.withColumnRenamed(rows.columns[0], "key_text").withColumn("lookup", F.lit(lookup))
+            for lookup, rows in lookups.items()
+        ]
         return union_all(tagged).groupBy(*key).agg(F.count("*").alias(name))
 
-    repeated = count_keys(0, "copies").where(F.col("copies") > 1)
+    repeated = count_keys(
+        "copies",
+        text_key=burden_rates.dropna(how="all").select("std_text_key"),
+        work_center=keep_present(burden_rates, "work_center").select("work_center", "burden_rate").distinct(),
+        routing_step=keep_present(routing, "material", "operation").select("material", "operation"),
+    ).where(F.col("copies") > 1)
     if strict and (examples := repeated.take(3)):
         raise DataQualityError(f"Lookup keys repeat, for example {[tuple(row) for row in examples]}")
-    return join_null_safe(repeated, count_keys(1, "bookings"), key).withColumn("bookings", or_zero("bookings"))
+    booked = count_keys(
+        "bookings",
+        text_key=labor.select("std_text_key"),
+        work_center=labor.select("work_center"),
+        routing_step=labor.select("material", whole_number("operation").alias("operation")),
+    )
+    return join_null_safe(repeated, booked, key).withColumn("bookings", or_zero("bookings"))
 
 
 def late_booking_report(labor: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
@@ -104,3 +110,32 @@ def late_booking_report(labor: DataFrame, late_days: int = LATE_DAYS) -> DataFra
         total(F.when(delay >= late_days, F.col("hours_worked"))).alias("late_hours"),
         F.max(delay).alias("max_delay_days"),
     )
+
+
+def material_id_repairs(**tables: DataFrame) -> DataFrame:
+    """The miskeyed material ids of the named tables, which split a material's figures, and how to correct them.
+
+    ``is_known`` tells whether the corrected id occurs as such in any of the tables.
+    """
+    tagged = union_all([table.select(F.lit(name).alias("table_name"), "material") for name, table in tables.items()])
+    ids = keep_present(tagged, "material").groupBy("table_name", "material").agg(F.count("*").alias("row_count"))
+    ids = with_parsed(ids, standard_id=standard_id("material"))
+    is_correct = F.col("material") == F.col("standard_id")
+    known = ids.where(is_correct).select("standard_id", F.lit(True).alias("is_known")).distinct()
+    repairs = ids.where(~is_correct).join(known, "standard_id", "left").fillna({"is_known": False})
+    return repairs.select(*ids.columns, "is_known")
+
+
+def booking_reversals(labor: DataFrame) -> DataFrame:
+    """Each reversal with the booking that it cancels, or with null if there is none left to cancel.
+
+    Among the bookings of one step, center and length, the nth reversal cancels the nth booking.
+    """
+    place, hours = ["order_id", "operation", "work_center"], F.col("hours_worked")
+    bookings = keep_present(labor, *place).where(hours != 0).select("row_seq", *place, hours)
+    ranked = scan_groups(bookings, [*place, "hours_worked"], ["row_seq"], nth=rank_in_group())
+    pairs = ranked.groupBy(*place, F.abs(hours).alias("hours"), "nth").agg(
+        F.min(F.when(hours < 0, F.col("row_seq"))).alias("row_seq"),
+        F.min(F.when(hours > 0, F.col("row_seq"))).alias("cancelled_row_seq"),
+    )
+    return keep_present(pairs, "row_seq").select("row_seq", *place, "hours", "cancelled_row_seq")

@@ -9,6 +9,7 @@ from millrace.functions.numeric import infinity_to_null, or_zero
 from millrace.operators import graph
 from millrace.operators.filters import keep_present
 from millrace.operators.skew import find_hot_keys, salted_join
+from millrace.plans.bookings import work_orders
 from millrace.plans.vendors import current_vendors
 from millrace.scratch import save
 
@@ -98,6 +99,18 @@ def bom_critical_lead_time(bom_lines: DataFrame, lead_times: DataFrame) -> DataF
     return assemblies.select(F.col("node").alias("material"), own_days.alias("own_days"), "value.*")
 
 
+def component_demand(bom_lines: DataFrame, labor: DataFrame) -> DataFrame:
+    """How much of each direct component the work orders that started in each calendar quarter called for."""
+    quarter = F.year("start_ts").alias("work_year"), F.quarter("start_ts").alias("quarter_no")
+    started = work_orders(labor).where(F.col("quantity") > 0).groupBy(F.col("material").alias("source"), *quarter)
+    built = started.agg(F.count("*").alias("orders"), F.sum("quantity").alias("units"))
+    lines = bill_edges(bom_lines).groupBy("source", F.col("target").alias("component"))
+    needs = lines.agg(F.sum("weight").alias("per_unit")).join(built, "source")
+    return needs.groupBy("component", "work_year", "quarter_no").agg(
+        F.sum("orders").alias("orders"), F.sum(F.col("units") * F.col("per_unit")).alias("quantity")
+    )
+
+
 def vendor_where_used(bom_lines: DataFrame, vendor_history: DataFrame) -> DataFrame:
     """Supply risk: the end products that contain, at any depth, materials that each vendor is current for."""
     edges = bill_edges(bom_lines)

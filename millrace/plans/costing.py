@@ -36,9 +36,10 @@ def plant_hourly_rate(labor: DataFrame) -> Column:
 def quote_cost_table(figures: DataFrame, last_vendors: DataFrame, labor: DataFrame) -> DataFrame:
     """`material_figures` with the vendor, and the cost of converting one unit at the plant's hourly rate."""
     hours = infinity_to_null(or_zero("planned_hours_per_unit"))
-    conversion = or_zero("ovs_cost") + hours * plant_hourly_rate(labor)
-    return keep_assigned(figures, "material").join(last_vendors, "material", "left").select(
-        "material", "actual_cost", "last_vendor", "ovs_cost", "planned_hours_per_unit", conversion.alias("conversion_cost")
+    conversion_cost = (or_zero("ovs_cost") + hours * plant_hourly_rate(labor)).alias("conversion_cost")
+    supplied = keep_assigned(figures, "material").join(last_vendors, "material", "left")
+    return supplied.select(
+        "material", "actual_cost", "last_vendor", "ovs_cost", "planned_hours_per_unit", conversion_cost
     )
 
 

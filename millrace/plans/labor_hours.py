@@ -30,7 +30,9 @@ def order_parts(labor: DataFrame, burden_rates: DataFrame) -> DataFrame:
 
 def add_up_parts(parts: DataFrame) -> DataFrame:
     """Combine parts from any number of deliveries."""
-    return parts.groupBy(*ORDER_PART).agg(total("hours_worked").alias("hours_worked"), F.max("row_seq").alias("row_seq"))
+    return parts.groupBy(*ORDER_PART).agg(
+        total("hours_worked").alias("hours_worked"), F.max("row_seq").alias("row_seq")
+    )
 
 
 def hours_from_parts(parts: DataFrame) -> DataFrame:

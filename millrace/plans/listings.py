@@ -12,8 +12,12 @@ from millrace.operators.ordered import with_position
 def labor_in_period_order(labor: DataFrame) -> DataFrame:
     """All bookings by fiscal year, period and arrival. Unreadable periods come last."""
     year, period = parse_fiscal_long("fiscal_period")
-    bookings = labor.select("row_seq", "fiscal_period", "order_id", year.alias("fiscal_year"), period.alias("period_no"))
-    return with_position(bookings, [F.asc_nulls_last("fiscal_year"), F.asc_nulls_last("period_no"), "row_seq"], "line_no")
+    bookings = labor.select(
+        "row_seq", "fiscal_period", "order_id", year.alias("fiscal_year"), period.alias("period_no")
+    )
+    return with_position(
+        bookings, [F.asc_nulls_last("fiscal_year"), F.asc_nulls_last("period_no"), "row_seq"], "line_no"
+    )
 
 
 def ovs_lines_newest_first(ovs_orders: DataFrame) -> DataFrame:
@@ -22,5 +26,8 @@ def ovs_lines_newest_first(ovs_orders: DataFrame) -> DataFrame:
     lines = ovs_orders.select(
         year.cast("int").alias("year_no"), month.cast("int").alias("month_no"), "po_price", "material", "operation"
     )
-    order = [*map(F.desc_nulls_last, ("year_no", "month_no", "po_price")), *map(F.asc_nulls_last, ("material", "operation"))]
+    order = [
+        *map(F.desc_nulls_last, ("year_no", "month_no", "po_price")),
+        *map(F.asc_nulls_last, ("material", "operation")),
+    ]
     return with_position(lines, order, "line_no", ties=True).select("line_no", *lines.columns)

@@ -48,7 +48,8 @@ def average_step_days(labor: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> D
 
 def process_wait_days(labor: DataFrame, routing: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Average days in process and days of waiting, as two rows for each routing row with recent work."""
-    routed = average_step_days(labor, lookback_days).join(routing.select("material", "operation"), ["material", "operation"])
+    keys = ["material", "operation"]
+    routed = average_step_days(labor, lookback_days).join(routing.select(*keys), keys)
     wide = routed.select(
         "material",
         concat_label(F.col("std_text_key"), "(", F.col("operation"), ")").alias("op_label"),
@@ -104,7 +105,9 @@ def open_orders_by_day(labor: DataFrame) -> DataFrame:
 def arrivals(labor: DataFrame, order_key: list[str]) -> DataFrame:
     """The bookings with which an order comes to another work center, and the booking ``before`` each."""
     bookings = dated_bookings(labor, *order_key, "work_center").select(*order_key, "work_center", "end_ts", "row_seq")
-    chained = scan_groups(bookings, order_key, ["end_ts", "row_seq"], before=previous(F.struct("work_center", "end_ts")))
+    chained = scan_groups(
+        bookings, order_key, ["end_ts", "row_seq"], before=previous(F.struct("work_center", "end_ts"))
+    )
     return chained.where(~F.col("work_center").eqNullSafe(F.col("before.work_center")))
 
 
@@ -119,7 +122,9 @@ def work_center_handoffs(labor: DataFrame) -> DataFrame:
     )
     handoffs = save(handoffs)
     counts = handoffs.groupBy(*pair).agg(
-        F.count("*").alias("handoffs"), F.count_distinct("order_id").alias("orders"), F.avg("gap").alias("mean_gap_hours")
+        F.count("*").alias("handoffs"),
+        F.count_distinct("order_id").alias("orders"),
+        F.avg("gap").alias("mean_gap_hours"),
     )
     return counts.join(group_quantiles(handoffs, pair, "gap", {"median_gap_hours": 0.5}), pair)
 

@@ -60,7 +60,9 @@ def quarterly_costs(
 
 def cost_changes(costs: DataFrame) -> DataFrame:
     """`quarterly_costs` with each material's previous cost and the change; null for a rise from 0."""
-    trend = costs.select("quarter_label", "material", "ovs_cost", F.lag("ovs_cost").over(_quarters()).alias("last_q_cost"))
+    trend = costs.select(
+        "quarter_label", "material", "ovs_cost", F.lag("ovs_cost").over(_quarters()).alias("last_q_cost")
+    )
     return trend.withColumn("delta_pct", infinity_to_null(relative_change("ovs_cost", "last_q_cost")))
 
 

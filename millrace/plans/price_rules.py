@@ -7,7 +7,6 @@ import math
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from millrace.operators.filters import keep_present
 from millrace.operators.grouped import GroupRule, grouped_map
@@ -64,7 +63,9 @@ def _hot_converge(rows: DataFrame) -> DataFrame:
     return converged.withColumnsRenamed({"size": "prices", "mean": "actual_cost"})
 
 
-REMOVE_OUTLIERS = GroupRule(_inliers, "row_seq bigint, material string, price double, q1 double, q3 double", _hot_inliers)
+REMOVE_OUTLIERS = GroupRule(
+    _inliers, "row_seq bigint, material string, price double, q1 double, q3 double", _hot_inliers
+)
 CONVERGED_MEAN = GroupRule(
     _converge, "material string, prices bigint, kept bigint, passes int, actual_cost double", _hot_converge
 )
@@ -73,7 +74,8 @@ CONVERGED_MEAN = GroupRule(
 def apply_price_rule(purchase_history: DataFrame, rule: GroupRule = REMOVE_OUTLIERS) -> DataFrame:
     """Apply ``rule`` to each material's ``row_seq``, ``period_key``, ``material`` and ``price`` rows."""
     prices = priced_purchases(purchase_history).select("row_seq", "period_key", "material", "price")
-    return grouped_map(prices, ["material"], rule, find_hot_keys(keep_present(purchase_history, "material"), ["material"]))
+    hot = find_hot_keys(keep_present(purchase_history, "material"), ["material"])
+    return grouped_map(prices, ["material"], rule, hot)
 
 
 def material_cost_converged(purchase_history: DataFrame, periods: int = COST_PERIODS) -> DataFrame:

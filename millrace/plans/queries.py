@@ -16,6 +16,7 @@ from millrace.plans import (
     price_rules,
     prices,
     sketches,
+    variances,
     vendors,
     work_centers,
 )
@@ -42,6 +43,17 @@ def late_booking_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.late_booking_report(Extracts(spark, data_dir).labor)
 
 
+def material_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Miskeyed material ids and what they should be."""
+    names = ("labor", "routing", "ovs_orders", "purchase_history", "vendor_history")
+    return audits.material_id_repairs(**dict(zip(names, read_extracts(spark, data_dir, *names))))
+
+
+def booking_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reversal and the booking that it cancels."""
+    return audits.booking_reversals(Extracts(spark, data_dir).labor)
+
+
 def ovs_lines_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """All outside-processing lines, newest and dearest first, numbered."""
     return listings.ovs_lines_newest_first(Extracts(spark, data_dir).ovs_orders)
@@ -99,6 +111,16 @@ def work_order_hours_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return labor_hours.work_order_hours_outliers(_work_order_hours(spark, data_dir))
 
 
+def labor_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each center's monthly gain or loss on labor against the routings."""
+    return variances.labor_variance(*read_extracts(spark, data_dir, "labor", "routing"))
+
+
+def work_center_scrap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units scrapped at each center per month."""
+    return variances.work_center_scrap(Extracts(spark, data_dir).labor)
+
+
 def material_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each material's lead time and slowest operation."""
     return order_flow.material_lead_time(*read_extracts(spark, data_dir, "labor", "routing"))
@@ -202,6 +224,11 @@ def bom_critical_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return bills.bom_critical_lead_time(bom_lines, order_flow.material_lead_time(labor, routing))
 
 
+def component_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quantity of each component that each quarter's orders called for."""
+    return bills.component_demand(*read_extracts(spark, data_dir, "bom_lines", "labor"))
+
+
 def vendor_where_used(spark: SparkSession, data_dir: str) -> DataFrame:
     """The end products that depend on each vendor."""
     return bills.vendor_where_used(*read_extracts(spark, data_dir, "bom_lines", "vendor_history"))

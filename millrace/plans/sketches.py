@@ -33,7 +33,9 @@ def order_sketches(labor: DataFrame) -> DataFrame:
     """One HyperLogLog ``sketch`` of the order ids per work center and month."""
     # Ids are hashed first because the sketch would skip empty text.
     sketch = F.hll_sketch_agg(F.xxhash64("order_id"), DISTINCT_PRECISION)
-    months = dated_bookings(labor, "order_id", "work_center").groupBy("work_center", month_start("end_ts").alias("month_start"))
+    months = dated_bookings(labor, "order_id", "work_center").groupBy(
+        "work_center", month_start("end_ts").alias("month_start")
+    )
     return months.agg(F.count("*").alias("bookings"), sketch.alias("sketch"))
 
 

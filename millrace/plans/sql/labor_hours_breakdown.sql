@@ -10,5 +10,6 @@ WITH booking AS (
 )
 SELECT work_center, month_start,
        sum(if(kind = 'direct', worked, 0)) AS direct_hours, sum(if(kind = 'overhead', worked, 0)) AS overhead_hours,
-       sum(if(kind = 'unrated', worked, 0)) AS unrated_hours, sum(if(kind = 'unassigned', worked, 0)) AS unassigned_hours
+       sum(if(kind = 'unrated', worked, 0)) AS unrated_hours,
+       sum(if(kind = 'unassigned', worked, 0)) AS unassigned_hours
 FROM booking GROUP BY ALL

@@ -1,6 +1,7 @@
 WITH line AS (
     SELECT po_amount,
-           CASE WHEN regexp_full_match(fiscal_period, 'Period (0[1-9]|1[0-2]) [0-9]{4}') THEN fiscal_period END AS period,
+           CASE WHEN regexp_full_match(fiscal_period, 'Period (0[1-9]|1[0-2]) [0-9]{4}')
+                THEN fiscal_period END AS period,
            CASE WHEN contains(operation_desc, 'QN') THEN 'rework'
                 WHEN coalesce(material, '#') = '#'
                      OR NOT regexp_full_match(coalesce(operation, ''), '[0-9]{1,9}(\.[0-9]+)?') THEN 'unassigned'

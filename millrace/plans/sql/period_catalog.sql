@@ -6,7 +6,8 @@ WITH period AS (
     WHERE regexp_full_match(period_key, '[0-9]{6}')
     GROUP BY period_key
 ), ranked AS (
-    SELECT period_key, row_number() OVER (ORDER BY fiscal_year, period_no)::INT AS period_rank, count(*) OVER () AS ranks
+    SELECT period_key, row_number() OVER (ORDER BY fiscal_year, period_no)::INT AS period_rank,
+           count(*) OVER () AS ranks
     FROM period WHERE price_rows > 0
 )
 SELECT period.*, period_rank, coalesce(period_rank > ranks - 5, false) AS in_cost_window,

@@ -1,6 +1,7 @@
 WITH stop AS (
     SELECT * FROM labor WHERE material <> '#' AND order_id <> '#' AND work_center <> '#' AND end_ts IS NOT NULL
-    QUALIFY work_center IS DISTINCT FROM lag(work_center) OVER (PARTITION BY material, order_id ORDER BY end_ts, row_seq)
+    QUALIFY work_center IS DISTINCT FROM
+            lag(work_center) OVER (PARTITION BY material, order_id ORDER BY end_ts, row_seq)
 ), work_order AS (
     SELECT material, string_agg(work_center, '>' ORDER BY end_ts, row_seq) AS path FROM stop GROUP BY material, order_id
 ), taken AS (

@@ -22,7 +22,9 @@ def booking_totals() -> list[Column]:
     return [F.count("*").alias("bookings"), total("hours_worked").alias("hours_worked")]
 
 
-def track_monthly_load(labor: DataFrame, burden_rates: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
+def track_monthly_load(
+    labor: DataFrame, burden_rates: DataFrame, store: Store, interval: str | None = None
+) -> StreamingQuery:
     """Bookings and hours per fiscal month, for the work centers that the static ``burden_rates`` list."""
     key = ["work_center", "month_label"]
     rated = order_bookings(labor).join(burden_rates, "work_center", "left_semi")

@@ -62,7 +62,9 @@ def track_order_sessions(
     return start_batches(bookings, store, ORDER_SESSIONS, write, interval)
 
 
-def alert_on_overruns(labor: DataFrame, planned_hours: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
+def alert_on_overruns(
+    labor: DataFrame, planned_hours: DataFrame, store: Store, interval: str | None = None
+) -> StreamingQuery:
     """Append one alert per order, at the booking that first takes its hours past twice its plan.
 
     ``planned_hours`` is static, and best a stored table. Batches must arrive in ``row_seq`` order.
@@ -88,7 +90,9 @@ def alert_on_overruns(labor: DataFrame, planned_hours: DataFrame, store: Store,
         totals.merge(orders.withColumn("alerted", F.col("alerted") | overran).drop("overrun"), _ORDER, label)
         alerts.append(orders.where(overran & ~F.col("alerted")).select(*_ORDER, "overrun.*"), label)
 
-    bookings = keep_assigned(labor, *_ORDER).select(*_ORDER, "row_seq", quantity, or_zero("hours_worked").alias("hours"))
+    bookings = keep_assigned(labor, *_ORDER).select(
+        *_ORDER, "row_seq", quantity, or_zero("hours_worked").alias("hours")
+    )
     return start_batches(bookings, store, OVERRUN_ALERTS, write, interval)
 
 

@@ -36,7 +36,9 @@ def alert_on_price_spikes(purchase_history: DataFrame, store: Store, interval: s
         rows = with_stored_rows(batch, last_prices, ["material"], label)
         hot = find_hot_keys(batch, ["material"])
         series = scan_groups(rows, ["material"], ["is_new", "row_seq"], hot, before=previous("amount"))
-        tenfold = keep_present(series, "before").where(exact_magnitude("amount") >= exact_magnitude("before", times_ten_to=1))
+        tenfold = keep_present(series, "before").where(
+            exact_magnitude("amount") >= exact_magnitude("before", times_ten_to=1)
+        )
         prices = F.col("amount").cast("double").alias("price"), F.col("before").cast("double").alias("previous_price")
         last_prices.merge(keep_last(batch, ["material"], ["row_seq"]), ["material"], label)
         spikes.append(tenfold.select("row_seq", *_PURCHASE, *prices), label)

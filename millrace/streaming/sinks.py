@@ -42,7 +42,9 @@ def start_batches(
     return writer.option("checkpointLocation", (store.location / "_streams" / table).path).start()
 
 
-def start_upserts(totals: DataFrame, store: Store, table: str, key: Sequence[str], interval: str | None = None) -> StreamingQuery:
+def start_upserts(
+    totals: DataFrame, store: Store, table: str, key: Sequence[str], interval: str | None = None
+) -> StreamingQuery:
     """Merge the rows of a streaming aggregate that each batch changes into ``table``."""
 
     def write(changed: DataFrame, label: str) -> None:

@@ -68,7 +68,9 @@ def write_awkward_extracts(folder: Path, empty: bool = False, seed: int = 0) ->
     bills += [("TOP", "L-1"), ("L-1", "L-2"), ("L-2", "L-1"), ("L-2", "MID"), ("MID", "S"), ("S", "S"), ("S", "P-3")]
     tables = {
         schemas.LABOR: rows(
-            1500, FISCAL_PERIODS, MADE, NOTES, ORDERS, OPERATIONS, CENTERS, TEXT_KEYS, NOTES, moment, quantities, *[amounts] * 5
+            1500, FISCAL_PERIODS, MADE, NOTES, ORDERS, OPERATIONS, CENTERS, TEXT_KEYS, NOTES, moment, quantities, *[
+                amounts
+            ] * 5
         ),
         schemas.ROUTING: rows(
             160,
@@ -81,7 +83,11 @@ def write_awkward_extracts(folder: Path, empty: bool = False, seed: int = 0) ->
             [30.0, 1.983, 0.0, None],
             units,
         ),
-        schemas.BURDEN_RATES: [*rows(14, TEXT_KEYS, CENTERS, [40.0, 55.5, 0.0, None]), ("19-1", "WC-4", 0.0), (None,) * 3],
+        schemas.BURDEN_RATES: [
+            *rows(14, TEXT_KEYS, CENTERS, [40.0, 55.5, 0.0, None]),
+            ("19-1", "WC-4", 0.0),
+            (None,) * 3,
+        ],
         schemas.OVS_ORDERS: rows(900, FISCAL_PERIODS, MADE, OUTSIDE_OPERATIONS, NOTES, amounts, amounts),
         schemas.QUARTER_CALENDAR: [
             *((f"Q{(month + 2) // 3} 22", 2022, month) for month in range(12, 0, -1)),
@@ -92,7 +98,9 @@ def write_awkward_extracts(folder: Path, empty: bool = False, seed: int = 0) ->
         schemas.FRAMES: [("P-2",), ("P-2",), ("032021",), (None,)],
         schemas.EXTRA_EXCLUSIONS: [("P-4",), ("P-2",), ("unknown",), (None,)],
         schemas.COST_OVERRIDES: [("P-5", 99.5), ("P-2", 1.0), ("unknown", 2.0)],
-        schemas.BOM_LINES: [(*line, 2.0 if line[0] not in MADE else pick([2.0, 0.5, 1.0, 0.0, -1.0, None])) for line in bills],
+        schemas.BOM_LINES: [
+            (*line, 2.0 if line[0] not in MADE else pick([2.0, 0.5, 1.0, 0.0, -1.0, None])) for line in bills
+        ],
     }
     for layout, content in tables.items():
         columns = " ".join(name for name in layout.columns if name != "row_seq")

@@ -49,7 +49,9 @@ def empty_dir(tmp_path_factory):
 def database(spark, tmp_path):
     """An in-memory database inside Spark's own process; there is no server."""
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    return Database(spark, f"jdbc:derby:memory:{tmp_path.name};create=true", {"pushDownPredicate": "false"}, connections=2)
+    return Database(
+        spark, f"jdbc:derby:memory:{tmp_path.name};create=true", {"pushDownPredicate": "false"}, connections=2
+    )
 
 
 @pytest.fixture

@@ -15,10 +15,21 @@ def plant(spark):
         ("2", "2023-07-01", 1, 1, 5, 30, 5),
     ]
     prices = [("042022", "P", "$2"), ("042022", "P", "$4"), ("022023", "P", "$8"), ("042023", "Q", "$9")]
-    outside = [("Period 01 2023", "20", 7, None), ("Period 02 2023", "20", 70, "QN"), ("Period 01 2023", "10", 99, None)]
+    outside = [
+        ("Period 01 2023", "20", 7, None),
+        ("Period 02 2023", "20", 70, "QN"),
+        ("Period 01 2023", "10", 99, None),
+    ]
     return {
-        "labor": extract(spark, schemas.LABOR, "order_id end_ts operation_qty hours_worked labor_cost labor_rate overhead_cost", bookings),
-        "routing": extract(spark, schemas.ROUTING, "operation std_text_key", [(10, "11-1"), (20, "21-1"), (20, "21-1")]),
+        "labor": extract(
+            spark,
+            schemas.LABOR,
+            "order_id end_ts operation_qty hours_worked labor_cost labor_rate overhead_cost",
+            bookings,
+        ),
+        "routing": extract(
+            spark, schemas.ROUTING, "operation std_text_key", [(10, "11-1"), (20, "21-1"), (20, "21-1")]
+        ),
         "burden_rates": extract(spark, schemas.BURDEN_RATES, "burden_rate", [(10,), (30,)]),
         "ovs_orders": extract(spark, schemas.OVS_ORDERS, "fiscal_period operation po_price operation_desc", outside),
         "purchase_history": extract(spark, schemas.PURCHASE_HISTORY, "period_key material price_text", prices),

@@ -32,8 +32,9 @@ def test_the_three_period_readings(evaluate):
         "003.2023": (None,) * 6,
         None: (None,) * 6,
     }
-    readings = fiscal.month_label("t"), fiscal.quarter_label("t"), *fiscal.parse_fiscal_long("t"), *fiscal.parse_fiscal_strict("t")
-    assert evaluate("t string", cases, *readings) == list(cases.values())
+    labels = fiscal.month_label("t"), fiscal.quarter_label(*fiscal.parse_fiscal_short("t"))
+    numbers = *fiscal.parse_fiscal_long("t"), *fiscal.parse_fiscal_strict("t")
+    assert evaluate("t string", cases, *labels, *numbers) == list(cases.values())
 
 
 def test_period_keys_sort_by_time_and_keep_their_zeros(evaluate):

@@ -98,11 +98,16 @@ def test_most_similar_sets_finds_the_very_best(spark, vocabulary, candidates):
     rng = random.Random(8)
 
     def sets(count):
-        return {frozenset(f"k{item}" for item in rng.sample(range(vocabulary), rng.randint(1, 9))) for _ in range(count)}
+        return {
+            frozenset(f"k{item}" for item in rng.sample(range(vocabulary), rng.randint(1, 9))) for _ in range(count)
+        }
 
     seekers, offered = sets(120), sets(candidates)
     tables = (frame(spark, "items array<string>", [(sorted(items),) for items in side]) for side in (seekers, offered))
     found = tuples(similarity.most_similar_sets(*tables, threshold=0.3))
     best = {own: max(len(own & other) / len(own | other) for other in offered) for own in seekers}
     assert {frozenset(items): score for items, _, score in found} == {own: s for own, s in best.items() if s >= 0.3}
-    assert all(frozenset(match) in offered and score == len({*items} & {*match}) / len({*items, *match}) for items, match, score in found)
+    assert all(
+        frozenset(match) in offered and score == len({*items} & {*match}) / len({*items, *match})
+        for items, match, score in found
+    )

@@ -51,7 +51,12 @@ def test_a_new_period_inserts_updates_and_deletes_costs(spark, empty_dir, store,
     untouched, newest = periods.table("012023").folders(), prices(("dearer", "$6"), ("new", "$7"))
 
     report = incremental.merge_purchase_period("022023", newest, periods, lists, store)
-    changes = [("gone", 1, None, "delete"), ("steady", 2, 2, "keep"), ("dearer", 4, 5, "update"), ("new", None, 7, "insert")]
+    changes = [
+        ("gone", 1, None, "delete"),
+        ("steady", 2, 2, "keep"),
+        ("dearer", 4, 5, "update"),
+        ("new", None, 7, "insert"),
+    ]
     assert_rows(report, changes)
     costs = store.table(incremental.MATERIAL_COSTS)
     assert_rows(costs.read(), [("steady", 2), ("dearer", 5), ("new", 7)])
@@ -64,7 +69,9 @@ def test_a_new_period_inserts_updates_and_deletes_costs(spark, empty_dir, store,
 
 def test_tenures_do_not_depend_on_the_order_of_periods_or_on_a_stop(spark, store, stop_after):
     def merge(*rows):
-        return incremental.merge_vendor_periods(extract(spark, VENDOR_HISTORY, "row_seq period_key vendor", rows), store)
+        return incremental.merge_vendor_periods(
+            extract(spark, VENDOR_HISTORY, "row_seq period_key vendor", rows), store
+        )
 
     assert_rows(merge((1, "042022", "A"), (5, "032023", "A")).read(), [("M", "042022", None, "A", 2)])
     late = (2, "012023", "A"), (3, "022023", "B"), (4, "022023", "C")

@@ -24,7 +24,9 @@ from millrace.sources.store import Table
 from tests.support import SPLIT_SMALL_GROUPS, assert_matches_sql, assert_rows, extract, settings, tuples
 
 
-def test_the_daily_run_retries_skips_what_follows_a_failure_and_resumes(spark, awkward_dir, store, quarantine, monkeypatch):
+def test_the_daily_run_retries_skips_what_follows_a_failure_and_resumes(
+    spark, awkward_dir, store, quarantine, monkeypatch
+):
     failures, replace = Counter({"ovs": 1, "TREND": 2}), Table.replace
 
     def unreliable(table, rows, label=""):
@@ -41,7 +43,9 @@ def test_the_daily_run_retries_skips_what_follows_a_failure_and_resumes(spark, a
     finished = store.table("ovs").folders()
 
     report = refresh_marts(Extracts(spark, awkward_dir), store, quarantine, "monday")
-    assert_matches_sql(report, plain_sql.expand("SELECT *, if(mart ^@ 'ovs', 1, 2) AS attempt FROM @refresh_marts"), awkward_dir)
+    assert_matches_sql(
+        report, plain_sql.expand("SELECT *, if(mart ^@ 'ovs', 1, 2) AS attempt FROM @refresh_marts"), awkward_dir
+    )
     assert store.table("ovs").folders() == finished
     assert quarantine.names() == ["labor", "ovs_orders", "purchase_history"]
     for name, mart in MARTS.items():
@@ -58,10 +62,22 @@ def test_the_daily_run_writes_nothing_if_any_input_lacks_a_column(spark, awkward
 
 def test_one_mart_runs_alone_and_a_rerun_leaves_the_same_table(awkward_dir, store, quarantine):
     for _ in range(2):
-        main(["mart", "ovs_current_cost", "--input", awkward_dir, "--output", store.root.path, "--quarantine", quarantine.root.path])
+        main(
+            [
+                "mart",
+                "ovs_current_cost",
+                "--input",
+                awkward_dir,
+                "--output",
+                store.root.path,
+                "--quarantine",
+                quarantine.root.path,
+            ]
+        )
     assert store.names() == ["ovs", "ovs_trend"]
     assert_matches_sql(store.table("ovs").read(), plain_sql.load("ovs_current_cost"), awkward_dir)
-    set_aside = "SELECT *, 'operation' AS reject_reason FROM ovs_orders WHERE operation IN ('not assigned', '0020A', '1e1')"
+    set_aside = """SELECT *, 'operation' AS reject_reason FROM ovs_orders
+                   WHERE operation IN ('not assigned', '0020A', '1e1')"""
     assert_matches_sql(quarantine.table("ovs_orders").read(), set_aside, awkward_dir)
 
 
@@ -120,9 +136,19 @@ def test_ingest_sorts_rows_out_and_loads_them_once(spark, store, quarantine, tmp
     tables = store.table("labor"), quarantine.table("labor")
     for _ in range(2):
         loaded = ingest_labor_export(tmp_path / "export.csv", *tables, "dd.MM.yyyy HH:mm")
-    reasons = [(1, None), (2, "order_id"), (3, "operation"), (4, "end_ts"), (5, "hours_worked"), (None, "row_seq"), (6, "broken_record")]
+    reasons = [
+        (1, None),
+        (2, "order_id"),
+        (3, "operation"),
+        (4, "end_ts"),
+        (5, "hours_worked"),
+        (None, "row_seq"),
+        (6, "broken_record"),
+    ]
     assert_rows(loaded.select("row_seq", "reject_reason"), reasons)
-    accepted = tables[0].read().select("fiscal_period", "material_text", "order_number", "operation_number", "operation_text", "end_ts")
+    accepted = tables[0].read().select(
+        "fiscal_period", "material_text", "order_number", "operation_number", "operation_text", "end_ts"
+    )
     assert_rows(accepted, [(None, "", 7, None, "two\nlines", datetime(2023, 3, 12, 2, 30))])
 
     (tmp_path / "narrow.csv").write_text(",".join(LABOR.headers[:-1]))

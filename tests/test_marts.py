@@ -97,7 +97,8 @@ def test_current_outside_cost_skips_a_spike_and_needs_two_quarters_unless_circul
 def test_price_trend_looks_ahead_and_keeps_frames_unless_told_otherwise(spark):
     purchases = [("012023", "P", "$1,000.00")] * 2 + [("022023", "P", "$1,250.00")]
     purchases += [("012023", "R", "$0.00"), ("042022", "R", "$5.00")]
-    history, frames = extract(spark, PURCHASE_HISTORY, "period_key material price_text", purchases), part_list(spark, "P")
+    history = extract(spark, PURCHASE_HISTORY, "period_key material price_text", purchases)
+    frames = part_list(spark, "P")
     assert_rows(
         prices.purchase_price_trend(history, frames),
         [
@@ -125,7 +126,9 @@ def test_material_cost_drops_old_prices_outliers_and_listed_parts(spark):
 def test_last_vendor_looks_at_the_ten_oldest_periods_unless_told_otherwise(spark):
     keys = QUARTERS[:11]
     supply = [(key, "P", f"V{number}") for number, key in enumerate(keys, start=1)]
-    history = extract(spark, VENDOR_HISTORY, "period_key material vendor", [*supply, (keys[9], "P", "W"), (keys[10], "R", "X")])
+    history = extract(
+        spark, VENDOR_HISTORY, "period_key material vendor", [*supply, (keys[9], "P", "W"), (keys[10], "R", "X")]
+    )
     tables = history, extract(spark, PURCHASE_HISTORY, "period_key", zip(keys)), part_list(spark), part_list(spark)
     assert_rows(vendors.last_vendor(*tables), [("P", "V10")])
     assert_rows(vendors.last_vendor(*tables, newest=True), [("P", "V11"), ("R", "X")])

@@ -28,7 +28,8 @@ def exact(sql):
 def test_price_forecast_beats_the_recent_mean(spark):
     result = run(spark, "price_forecast")
     truth = exact(
-        """SELECT material, count(*) FILTER (NOT newest)::INT AS history_periods, max(level) FILTER (newest) AS actual_price,
+        """SELECT material, count(*) FILTER (NOT newest)::INT AS history_periods,
+                  max(level) FILTER (newest) AS actual_price,
                   list_avg((list(level ORDER BY from_oldest DESC) FILTER (NOT newest))[:5]) AS baseline
            FROM (SELECT *, from_oldest = max(from_oldest) OVER () AS newest FROM @price_levels)
            WHERE material <> '#' GROUP BY material HAVING history_periods > 0"""
@@ -36,7 +37,8 @@ def test_price_forecast_beats_the_recent_mean(spark):
     assert_rows(result.drop_columns("forecast_price"), tuples(truth.drop_columns("baseline")))
     both = result.to_pandas().merge(truth.select(["material", "baseline"]).to_pandas())
     assert np.isfinite(np.log(both.forecast_price)).all()
-    assert np.log(both.forecast_price / both.actual_price).abs().mean() <= 0.8 * np.log(both.baseline / both.actual_price).abs().mean()
+    errors = np.log(both[["forecast_price", "baseline"]].div(both.actual_price, axis=0)).abs().mean()
+    assert errors.forecast_price <= 0.8 * errors.baseline
 
 
 def test_price_forecast_follows_a_trend_past_a_typo_and_ignores_the_held_out_price(spark):
@@ -58,7 +60,8 @@ def test_load_forecast_beats_the_monthly_mean(spark):
     assert_rows(result.drop_columns("forecast_hours"), tuples(truth))
     rows = result.to_pandas()
     assert (rows.forecast_hours >= 0).all()
-    assert (rows.forecast_hours - rows.actual_hours).abs().sum() <= 0.85 * (rows.baseline_hours - rows.actual_hours).abs().sum()
+    errors = rows[["forecast_hours", "baseline_hours"]].sub(rows.actual_hours, axis=0).abs().sum()
+    assert errors.forecast_hours <= 0.85 * errors.baseline_hours
 
 
 def test_load_forecast_repeats_a_season_and_ignores_the_held_out_months(spark):
@@ -86,7 +89,8 @@ def test_order_hours_model_beats_the_material_mean(spark):
 
 def test_the_stored_hours_model_scores_unknown_materials_and_never_saw_the_test_order(spark, store):
     bookings = [("1", "2021-01-01", 1, 2), ("2", "2021-01-02", 4, 8), ("3", "2023-01-01", 10, 999)]
-    labor, routing = extract(spark, LABOR, "order_id end_ts operation_qty hours_worked", bookings), extract(spark, ROUTING)
+    labor = extract(spark, LABOR, "order_id end_ts operation_qty hours_worked", bookings)
+    routing = extract(spark, ROUTING)
     assert_rows(order_hours.order_hours_model(labor, routing, store), [("M", "3", 10, 999, 20)])
     quote = frame(spark, "material string, quantity double", [("unknown", 3.0)])
     assert_rows(order_hours.predict_order_hours(quote, routing, Store(spark, store.root.path)), [("unknown", 3, 6)])
@@ -94,7 +98,8 @@ def test_the_stored_hours_model_scores_unknown_materials_and_never_saw_the_test_
 
 def test_rework_risk_beats_the_plant_rate(spark):
     result = run(spark, "ovs_rework_risk")
-    lines = r"""(SELECT material, trunc(operation::DOUBLE)::BIGINT AS step, coalesce(contains(operation_desc, 'QN'), false) AS rework,
+    lines = r"""(SELECT material, trunc(operation::DOUBLE)::BIGINT AS step,
+                        coalesce(contains(operation_desc, 'QN'), false) AS rework,
                         right(fiscal_period, 4) = max(right(fiscal_period, 4)) OVER () AS held_out
                  FROM ovs_orders WHERE regexp_full_match(fiscal_period, 'Period \d\d \d{4}') AND material <> '#'
                                    AND regexp_full_match(operation, '\d{1,9}(\.\d+)?'))"""
@@ -112,13 +117,18 @@ def test_rework_risk_beats_the_plant_rate(spark):
 
 def test_rework_risk_ignores_the_held_out_year(spark):
     lines = [("Period 01 2022", "10", None), ("Period 01 2023", "10", "QN"), ("Period 01 2023", "20", "QN")]
-    risks = rework.ovs_rework_risk(extract(spark, OVS_ORDERS, "fiscal_period operation operation_desc", lines), extract(spark, ROUTING))
+    risks = rework.ovs_rework_risk(
+        extract(spark, OVS_ORDERS, "fiscal_period operation operation_desc", lines), extract(spark, ROUTING)
+    )
     assert_rows(risks, [("M", 10, 1, 1, 0), ("M", 20, 1, 1, 0)])
 
 
 def test_families_are_tight_and_every_material_is_nearest_its_own(spark):
     result = run(spark, "material_families").to_pandas().set_index("material").sort_index()
-    steps = exact(r"SELECT material, std_text_key[:2] AS process FROM routing WHERE material <> '#' AND regexp_matches(std_text_key, '^\d\d-')")
+    steps = exact(
+        r"""SELECT material, std_text_key[:2] AS process FROM routing
+            WHERE material <> '#' AND regexp_matches(std_text_key, '^\d\d-')"""
+    )
     counts = steps.to_pandas().value_counts().unstack(fill_value=0).sort_index().sort_index(axis=1)
     assert result.routing_rows.tolist() == counts.sum(axis=1).tolist()
     assert result.main_process.tolist() == counts.idxmax(axis=1).tolist()
@@ -133,19 +143,27 @@ def test_families_are_tight_and_every_material_is_nearest_its_own(spark):
 
 @pytest.mark.parametrize("mixes", [3, 8, 9])
 def test_few_mixes_still_fill_as_many_families_as_they_can(spark, mixes):
-    steps = [(f"M{process}-{copy}", f"{10 + process}-1") for process in range(mixes) for copy in range(1 + 30 * (process == 0))]
+    steps = [
+        (f"M{process}-{copy}", f"{10 + process}-1")
+        for process in range(mixes)
+        for copy in range(1 + 30 * (process == 0))
+    ]
     families = routings.material_families(extract(spark, ROUTING, "material std_text_key", steps)).toPandas()
     assert families.family.nunique() == min(mixes, 8)
     assert (families.groupby("main_process").family.nunique() == 1).all()
 
 
 def test_donors_are_the_best_built_materials(spark):
-    profiles = dict(tuples(exact("SELECT material, list(DISTINCT std_text_key) FROM routing WHERE material <> '#' AND std_text_key <> '#' GROUP BY 1")))
-    built = {material: set(profiles[material]) for (material,) in tuples(exact("SELECT DISTINCT material FROM labor")) if material in profiles}
+    routed = exact(
+        """SELECT material, list(DISTINCT std_text_key), material IN (SELECT material FROM labor)
+           FROM routing WHERE material <> '#' AND std_text_key <> '#' GROUP BY material"""
+    )
+    profiles = {material: set(keys) for material, keys, _ in tuples(routed)}
+    built = {material: set(keys) for material, keys, is_built in tuples(routed) if is_built}
     result = tuples(run(spark, "similar_routing_donor"))
     assert sorted(row[0] for row in result) == sorted(profiles.keys() - built.keys())
     for material, size, donor, similarity in result:
-        own = set(profiles[material])
+        own = profiles[material]
         scores = {other: len(own & keys) / len(own | keys) for other, keys in built.items() if not own.isdisjoint(keys)}
         best = max(scores.values(), default=0)
         assert size == len(own)
@@ -169,7 +187,8 @@ def test_odd_texts_get_a_training_label_whatever_their_case(spark, tmp_path):
     training = [("2021-01-01", "Mill hub", "11-1")] * 2 + [("2021-01-01", "Weld hub", "14-1")]
     others = [("2023-01-01", text, "99-1") for text in ("WELD rail", "weld RAIL", "", "検査 🔧", "x " * 9000 + "weld")]
     labor = extract(spark, LABOR, "end_ts operation_text std_text_key", [*training, *others])
-    predicted = process_text.text_key_imputation(labor, str(tmp_path / "model")).orderBy("row_seq").toPandas().predicted_process
+    imputed = process_text.text_key_imputation(labor, str(tmp_path / "model"))
+    predicted = imputed.orderBy("row_seq").toPandas().predicted_process
     assert predicted[[0, 1, 4]].tolist() == ["14"] * 3
     assert set(predicted) <= {"11", "14"}
 
@@ -182,18 +201,31 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
     labor = extract(spark, LABOR, columns, [*planted, *usual, (None,) * 5])
     scores = anomalies.booking_anomaly_scores(labor, extract(spark, ROUTING, "setup labor_run", [(0, 1)] * 2))
     assert scores.where("anomaly_score >= 0").count() == labor.count()
-    assert_rows(scores.where("anomaly_score > 2").select("row_seq", "main_reason"), [(10, "hours"), (20, "cost"), (30, "timing")])
+    assert_rows(
+        scores.where("anomaly_score > 2").select("row_seq", "main_reason"),
+        [(10, "hours"), (20, "cost"), (30, "timing")],
+    )
 
 
 def test_fitted_standards_never_go_negative(spark):
-    lines = {"10": lambda quantity: 2 + 3 * quantity, "20": lambda quantity: 9 - quantity, "30": lambda quantity: 2 * quantity - 1}
-    bookings = [(step, str(quantity), quantity, line(quantity)) for step, line in lines.items() for quantity in range(1, 6)]
-    fits = standards.fitted_routing_standards(extract(spark, LABOR, "operation order_id operation_qty hours_worked", bookings))
+    lines = {
+        "10": lambda quantity: 2 + 3 * quantity,
+        "20": lambda quantity: 9 - quantity,
+        "30": lambda quantity: 2 * quantity - 1,
+    }
+    bookings = [
+        (step, str(quantity), quantity, line(quantity)) for step, line in lines.items() for quantity in range(1, 6)
+    ]
+    fits = standards.fitted_routing_standards(
+        extract(spark, LABOR, "operation order_id operation_qty hours_worked", bookings)
+    )
     assert_rows(fits, [("M", 10, 5, 2, 3), ("M", 20, 5, 6, 0), ("M", 30, 5, 0, 95 / 55)])
 
 
 def test_estimated_quartiles_are_within_a_percent_of_rank(spark):
-    prices = dict(tuples(exact("SELECT material, list(price ORDER BY price) FROM @period_purchases WHERE material IS NOT NULL AND price IS NOT NULL GROUP BY 1")))
+    sorted_prices = """SELECT material, list(price ORDER BY price) FROM @period_purchases
+                       WHERE material IS NOT NULL AND price IS NOT NULL GROUP BY material"""
+    prices = dict(tuples(exact(sorted_prices)))
     result = tuples(run(spark, "approx_price_quartiles"))
     assert len(result) == len(prices)
     for material, count, least, most, *quartiles in result:
@@ -209,16 +241,24 @@ def test_estimated_order_counts_are_close_at_every_level(spark):
         """SELECT ['center_month', 'center', 'month', 'total'][grouping(work_center, month_start) + 1],
                   work_center, month_start, count(*), count(DISTINCT order_id)
            FROM (SELECT *, date_trunc('month', end_ts)::DATE AS month_start FROM labor)
-           WHERE order_id <> '#' AND work_center <> '#' AND end_ts IS NOT NULL GROUP BY CUBE (work_center, month_start)"""
+           WHERE order_id <> '#' AND work_center <> '#' AND end_ts IS NOT NULL
+           GROUP BY CUBE (work_center, month_start)"""
+    )
+    wanted, got = (
+        {row[:4]: row[4] for row in tuples(table)} for table in (truth, run(spark, "approx_distinct_orders"))
     )
-    wanted, got = ({row[:4]: row[4] for row in tuples(table)} for table in (truth, run(spark, "approx_distinct_orders")))
     assert got.keys() == wanted.keys()
     assert all(abs(got[group] - orders) <= max(2, 0.05 * orders) for group, orders in wanted.items())
 
 
 def test_frequent_materials_are_found_among_far_more_than_the_sketch_tracks(spark):
     counts = {"common": 20_000, "frequent": 1200, "scarce": 590, **{f"once{n}": 1 for n in range(38_210)}}
-    labor = frame(spark, "work_center string, material string", [("A", name) for name, n in counts.items() for _ in range(n)])
-    found = {material: (bookings, whole) for _, material, bookings, whole in tuples(sketches.approx_frequent_materials(labor))}
+    labor = frame(
+        spark, "work_center string, material string", [("A", name) for name, n in counts.items() for _ in range(n)]
+    )
+    found = {
+        material: (bookings, whole)
+        for _, material, bookings, whole in tuples(sketches.approx_frequent_materials(labor))
+    }
     assert found.keys() == {"common", "frequent"}
     assert all(whole == 60_000 and abs(bookings - counts[name]) <= 600 for name, (bookings, whole) in found.items())

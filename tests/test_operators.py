@@ -17,7 +17,10 @@ from millrace.operators.skew import GROUP_ROWS_SETTING, find_hot_keys, salted_jo
 from tests.support import SPLIT_SMALL_GROUPS, assert_rows, frame, settings, tuples
 
 KEYED_VALUES = st.lists(
-    st.tuples(st.sampled_from(["hot", "hot", "hot", None, None, "a", "b"]), st.none() | st.integers(-8, 8).map(lambda n: n / 4)),
+    st.tuples(
+        st.sampled_from(["hot", "hot", "hot", None, None, "a", "b"]),
+        st.none() | st.integers(-8, 8).map(lambda n: n / 4),
+    ),
     min_size=70,
     max_size=150,
 )
@@ -30,7 +33,8 @@ def split_small_groups(spark):
 
 
 def numbered(spark, rows):
-    return frame(spark, "seq bigint, key string, value double", [(seq, *row) for seq, row in enumerate(rows)]).repartition(3)
+    table = frame(spark, "seq bigint, key string, value double", [(seq, *row) for seq, row in enumerate(rows)])
+    return table.repartition(3)
 
 
 def by_key(rows):
@@ -87,7 +91,8 @@ def test_quantiles_equal_numpy(spark, rows):
 
 def test_hot_keys_are_found_from_a_sample(spark):
     with settings(spark, {GROUP_ROWS_SETTING: "500"}):
-        assert [key for key, _ in tuples(find_hot_keys(skewed(spark), ["key"]).pieces)] == [-1]
+        marked = find_hot_keys(skewed(spark), ["key"]).with_pieces(skewed(spark))
+        assert_rows(marked.where("_pieces > 1").select("key").distinct(), [(-1,)])
         assert not find_hot_keys(skewed(spark), ["id"])
 
 
@@ -116,7 +121,10 @@ def test_positions_have_no_gaps_among_equal_rows(spark):
 
 def test_a_callers_rule_sees_whole_groups_and_is_refused_a_hot_one(spark):
     cheapest = GroupRule(lambda group: group.sort_by("value").slice(0, 1), "seq bigint, key string, value double")
-    assert_rows(grouped_map(numbered(spark, [("a", 2.0), ("b", 5.0), ("a", 1.0)]), ["key"], cheapest), [(2, "a", 1), (1, "b", 5)])
+    assert_rows(
+        grouped_map(numbered(spark, [("a", 2.0), ("b", 5.0), ("a", 1.0)]), ["key"], cheapest),
+        [(2, "a", 1), (1, "b", 5)],
+    )
     with pytest.raises(ValueError, match="too large for one task"):
         grouped_map(numbered(spark, [("a", 1.0)] * 30), ["key"], cheapest)
 
@@ -125,7 +133,9 @@ def test_groups_stay_whole_across_arrow_batches(spark):
     rows = [(key, 1.0) for key, size in {None: 7, "": 1, "a": 12, "b": 3, "c": 1}.items() for _ in range(size)]
     sizes = GroupRule(lambda group: pa.table({"size": [len(group)], "key": group["key"][:1]}), "key string, size int")
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4", "spark.sql.shuffle.partitions": "2"}):
-        assert_rows(grouped_map(numbered(spark, rows), ["key", "value"], sizes), Counter(key for key, _ in rows).items())
+        assert_rows(
+            grouped_map(numbered(spark, rows), ["key", "value"], sizes), Counter(key for key, _ in rows).items()
+        )
 
 
 def test_one_to_one_join_fails_on_a_repeat_on_either_side(spark):
@@ -145,4 +155,9 @@ def test_narrowing_goes_by_type_and_never_wraps_around(spark):
     rows = [(127, 0.5, "x"), (128, 0.5, "x"), (1, 2.0**24 + 1, None), (None, None, None)]
     narrowed = columns.narrow_types(frame(spark, "`NO. OF PARTS` int, `AVG. HRS` double, note string", rows))
     assert [kind for _, kind in narrowed.dtypes] == ["tinyint", "float", "string", "boolean"]
-    assert tuples(narrowed) == [(127, 0.5, "x", False), (None, 0.5, "x", True), (1, 2.0**24, None, True), (None, None, None, False)]
+    assert tuples(narrowed) == [
+        (127, 0.5, "x", False),
+        (None, 0.5, "x", True),
+        (1, 2.0**24, None, True),
+        (None, None, None, False),
+    ]

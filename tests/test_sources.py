@@ -43,13 +43,16 @@ def test_period_tables_are_found_by_name_and_stacked_by_column(spark, tmp_path):
     usual = frame(spark, "row_seq bigint, material string, price_text string", [(1, "P", "$1")])
     for name in ("042022", "042022_OLD", "DRAFT"):
         usual.write.parquet(raw.path(name))
-    frame(spark, "price_text string, extra int, material string, row_seq int", [("$2", 0, "Q", 2)]).write.parquet(raw.path("012023"))
+    unusual = frame(spark, "price_text string, extra int, material string, row_seq int", [("$2", 0, "Q", 2)])
+    unusual.write.parquet(raw.path("012023"))
     stacked = raw.read_periods(schemas.PERIOD_PRICES, schemas.PURCHASE_HISTORY)
     assert_rows(stacked, [(1, "042022", "P", "$1"), (2, "012023", "Q", "$2")])
 
 
 def test_the_extra_exclusions_are_taken_by_position(spark, tmp_path):
-    frame(spark, "`Part no.` string, why string", [("P", "x")]).write.parquet(str(tmp_path / "extra_exclusions.parquet"))
+    frame(spark, "`Part no.` string, why string", [("P", "x")]).write.parquet(
+        str(tmp_path / "extra_exclusions.parquet")
+    )
     assert Extracts(spark, tmp_path).extra_exclusions.toArrow().to_pylist() == [{"part_number": "P"}]
 
 
@@ -60,7 +63,9 @@ def test_any_text_survives_the_export(spark, tmp_path):
     history = extract(spark, VENDOR_HISTORY, "period_key material vendor", zip(noise, noise[::-1], noise))
     write_export(history, tmp_path / "export")
     read = read_export(spark, tmp_path / "export", VENDOR_HISTORY)
-    assert_rows(read, tuples(history.withColumns({"row_seq": F.col("row_seq").cast("string"), BROKEN_RECORD: F.lit(None)})))
+    assert_rows(
+        read, tuples(history.withColumns({"row_seq": F.col("row_seq").cast("string"), BROKEN_RECORD: F.lit(None)}))
+    )
 
 
 def test_bookings_survive_the_database_and_replace_what_was_there(spark, database, awkward_dir):

@@ -47,7 +47,9 @@ def test_a_labelled_append_lands_once(spark, store):
 def test_merge_replaces_and_deletes_whole_keys(spark, store):
     table, first = store.table("t"), [("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)]
     table.merge(pairs(spark, *first), ["key"], "first")
-    table.merge(pairs(spark, ("a", 6), (None, 7), ("d", 8)), ["key"], "second", deleted=pairs(spark, ("b", 0), ("a", 0)))
+    table.merge(
+        pairs(spark, ("a", 6), (None, 7), ("d", 8)), ["key"], "second", deleted=pairs(spark, ("b", 0), ("a", 0))
+    )
     assert_rows(reopened(store, "t").read(), [("a", 6), ("c", 4), (None, 7), ("d", 8)])
     assert_rows(table.read(before="second"), first)
     assert_rows(table.read(matching=frame(spark, "key string", [(None,), ("b",), ("c",)])), [("c", 4), (None, 7)])

@@ -33,7 +33,9 @@ def replay(spark, store, stop_after, tmp_path):
 
 @pytest.fixture
 def replay_labor(replay):
-    return lambda start, columns, first, second, dies_after: replay(start, [LABOR], [columns], [first], [second], dies_after)
+    return lambda start, columns, first, second, dies_after: replay(
+        start, [LABOR], [columns], [first], [second], dies_after
+    )
 
 
 def test_a_late_booking_corrects_an_old_month(spark, store, replay_labor):
@@ -54,7 +56,9 @@ def test_windows_start_at_midnight_and_take_late_bookings(store, replay_labor):
 def test_only_first_arrivals_pass(store, replay_labor):
     first = [(1, "2021-01-01", 1, None), (2, "2021-01-01", 1, None), (3, None, 1, None)]
     second = [(4, "2021-01-01", 1, None), (5, None, 1, None), (6, "2021-01-01", -1, None), (7, "2021-01-01", None, 1)]
-    replay_labor(bookings.pass_first_arrivals, "row_seq end_ts hours_worked labor_rate", first, second, bookings.CLEAN_BOOKINGS)
+    replay_labor(
+        bookings.pass_first_arrivals, "row_seq end_ts hours_worked labor_rate", first, second, bookings.CLEAN_BOOKINGS
+    )
     clean = store.table(bookings.CLEAN_BOOKINGS).read()
     assert set(LABOR.columns) <= set(clean.columns)
     assert_rows(clean.select("row_seq"), [(1,), (3,), (6,), (7,)])
@@ -63,7 +67,9 @@ def test_only_first_arrivals_pass(store, replay_labor):
 def test_late_work_adds_hours_without_moving_the_order_back(store, replay_labor):
     first, second = [(1, "2023-01-05", "20"), (2, "2023-01-05", None)], [(3, "2023-01-02", "10")]
     replay_labor(orders.track_order_progress, "row_seq end_ts operation", first, second, orders.ORDER_PROGRESS)
-    assert_rows(store.table(orders.ORDER_PROGRESS).read(), [("1", 3, 3, datetime(2023, 1, 2), datetime(2023, 1, 5), None, "A")])
+    assert_rows(
+        store.table(orders.ORDER_PROGRESS).read(), [("1", 3, 3, datetime(2023, 1, 2), datetime(2023, 1, 5), None, "A")]
+    )
 
 
 def test_a_late_booking_joins_two_sessions(store, replay_labor):
@@ -84,8 +90,17 @@ def test_an_order_is_flagged_once(spark, store, replay_labor):
 
 def test_a_spike_is_judged_against_the_previous_price_across_batches(store, replay):
     first, second = [(1, "$9"), (2, "$0.07")], [(3, "$0.00"), (4, "$0.70"), (5, "$6.99"), (6, "$70")]
-    replay(purchases.alert_on_price_spikes, [PURCHASE_HISTORY], ["row_seq price_text"], [first], [second], purchases.LAST_PRICES)
-    assert_rows(store.table(purchases.PRICE_SPIKES).read(), [(4, "012023", "M", 0.7, 0.07), (6, "012023", "M", 70, 6.99)])
+    replay(
+        purchases.alert_on_price_spikes,
+        [PURCHASE_HISTORY],
+        ["row_seq price_text"],
+        [first],
+        [second],
+        purchases.LAST_PRICES,
+    )
+    assert_rows(
+        store.table(purchases.PRICE_SPIKES).read(), [(4, "012023", "M", 0.7, 0.07), (6, "012023", "M", 70, 6.99)]
+    )
 
 
 def test_prices_meet_their_vendors_whichever_comes_first(store, replay):
@@ -95,5 +110,10 @@ def test_prices_meet_their_vendors_whichever_comes_first(store, replay):
     replay(purchases.match_prices_with_vendors, feeds, columns, first, second, purchases.FIRST_VENDORS)
     assert_rows(
         store.table(purchases.PRICES_WITH_VENDORS).read().drop("period_key"),
-        [(1, "early", 1, None, 9), (2, "revised", None, "first", 5), (3, "alone", 3, None, None), (4, "late", 4, "L", 8)],
+        [
+            (1, "early", 1, None, 9),
+            (2, "revised", None, "first", 5),
+            (3, "alone", 3, None, None),
+            (4, "late", 4, "L", 8),
+        ],
     )
