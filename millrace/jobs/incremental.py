@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.jobs.marts import MARTS
 from millrace.operators.aggregates import keep_first
-from millrace.plans.labor_hours import add_up_parts, hours_from_parts, order_parts
+from millrace.plans.labor_hours import hours_from_parts, order_parts
 from millrace.plans.prices import COST_PERIODS, material_actual_cost
 from millrace.plans.vendors import main_vendors, supply_rows, vendor_tenures
 from millrace.scratch import save, save_counting
@@ -44,7 +44,7 @@ def merge_labor_delivery(delivery: DataFrame, burden_rates: DataFrame, store: St
     """
     log, hours = store.table(BOOKINGS), store.table(ORDER_HOURS)
     log.append(unseen_rows(delivery.select(*_BOOKING_COLUMNS), log).distinct())
-    applied = int(hours.commits()[-1].label) if hours.exists() else 0
+    applied = int(hours.latest().label) if hours.exists() else 0
     for entry in log.commits():
         if entry.number > applied:
             _apply_bookings(log.read_commit(entry), burden_rates, store, label=str(entry.number))
@@ -53,15 +53,12 @@ def merge_labor_delivery(delivery: DataFrame, burden_rates: DataFrame, store: St
 
 def _apply_bookings(bookings: DataFrame, burden_rates: DataFrame, store: Store, label: str) -> None:
     """The parts of dropped orders are kept too, since a later booking can bring such an order back."""
-    stored, hours = store.table(ORDER_PARTS), store.table(ORDER_HOURS)
+    parts, hours = store.table(ORDER_PARTS), store.table(ORDER_HOURS)
     if hours.exists() and bookings.isEmpty():
         return
-    parts = order_parts(bookings, burden_rates)
-    if stored.exists(before=label):
-        parts = add_up_parts(parts.unionByName(stored.read(label, matching=bookings.select("order_id").distinct())))
-    parts = save(parts)
-    stored.merge(parts, ["order_id"], label)
-    hours.merge(hours_from_parts(parts), ["order_id"], label, deleted=parts.select("order_id").distinct())
+    parts.append(order_parts(bookings, burden_rates), label)
+    touched = save(bookings.select("order_id").distinct())
+    hours.merge(hours_from_parts(parts.read(matching=touched)), ["order_id"], label, deleted=touched)
 
 
 def merge_purchase_period(

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from millrace.functions.numeric import or_zero
 from millrace.operators.filters import keep_assigned
 from millrace.operators.periods import list_periods
-from millrace.operators.quantiles import quantile_of_sorted
+from millrace.operators.quantiles import group_quantiles, quantile_of_sorted
 from millrace.plans.prices import price_levels
 from millrace.plans.work_centers import monthly_hours
-from millrace.scratch import save
+from millrace.scratch import save, save_counting
 
 # The market's drift counts as this many of a material's own price changes.
 MARKET_WEIGHT = 3
@@ -24,9 +24,9 @@ HALF_LIFE_MONTHS = 12
 
 def price_forecast(purchase_history: DataFrame) -> DataFrame:
     """Forecast each material's price in the newest period from the periods before it."""
-    periods = save(list_periods(purchase_history))
+    periods, count = save_counting(list_periods(purchase_history))
     levels = save(price_levels(keep_assigned(purchase_history, "material")).join(F.broadcast(periods), "period_key"))
-    newest = F.lit(periods.count())
+    newest = F.lit(count)
     actual = levels.where(F.col("period_rank") == newest).select("material", F.col("level").alias("actual_price"))
     return project_prices(levels.where(F.col("period_rank") < newest), newest).join(actual, "material", "left")
 
@@ -40,16 +40,16 @@ def project_prices(levels: DataFrame, target_rank: Column) -> DataFrame:
     series = Window.partitionBy("material").orderBy("period_rank")
     rank, log_level = F.col("period_rank"), F.log("level")
     change = (log_level - F.lag(log_level).over(series)) / (rank - F.lag(rank).over(series))
-    points = levels.select(
-        "material", (target_rank - rank).alias("age"), log_level.alias("value"), change.alias("change")
-    )
+    age = target_rank - rank
+    points = save(levels.select("material", age.alias("age"), log_level.alias("value"), change.alias("change")))
     # The lists have one entry per period, however often the material was bought.
     materials = points.groupBy("material").agg(
         F.count("*").cast("int").alias("history_periods"),
         or_zero(_median(F.collect_list("change"))).alias("own_drift"),
         F.slice(F.sort_array(F.collect_list(F.struct("age", "value"))), 1, RECENT_LEVELS).alias("recent"),
     )
-    market_drift = points.agg(or_zero(F.percentile_approx("change", 0.5))).scalar()
+    market = group_quantiles(points.withColumn("everything", F.lit(True)), ["everything"], "change", {"drift": 0.5})
+    market_drift = or_zero(market.select("drift").scalar())
     own_weight = F.col("history_periods") - 1
     drift = (F.col("own_drift") * own_weight + market_drift * MARKET_WEIGHT) / (own_weight + MARKET_WEIGHT)
     carried = F.transform("recent", lambda point: point["value"] + F.col("drift") * point["age"])

@@ -7,11 +7,12 @@ how far each material usually lies off that line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.numeric import is_finite, or_zero
 from millrace.operators.filters import LOOKBACK_DAYS, is_recent
+from millrace.operators.quantiles import group_quantiles
 from millrace.operators.skew import HotKeys, find_hot_keys, salted_join
 from millrace.plans.bookings import productive_orders
 from millrace.plans.variances import step_standards
@@ -26,18 +27,23 @@ PLANT_WEIGHT = 1.0
 
 def train_order_hours(orders: DataFrame, routing: DataFrame, model: Store) -> None:
     """Fit the model to ``orders`` (``material``, ``quantity``, ``hours``) and publish it as the store ``model``."""
-    sized = _with_size(orders, routing, find_hot_keys(orders, ["material"]))
-    sized = save(sized.select("material", "has_routing", "size", F.log("hours").alias("target")))
-    slope = F.coalesce(F.regr_slope("target", "size"), F.lit(1.0))
+    hot = find_hot_keys(orders, ["material"])
+    sized = save(_with_size(orders, routing, hot).select("material", "has_routing", "size", "hours"))
+    slope = F.coalesce(F.regr_slope(F.log("hours"), "size"), F.lit(1.0))
     # Hours neither fall with size nor grow faster than it; a slope beyond that comes from too few orders.
-    slopes = sized.groupBy("has_routing").agg(F.least(F.greatest(slope, F.lit(0.0)), F.lit(1.0)).alias("slope"))
-    rest = F.col("target") - F.col("slope") * F.col("size")
+    slopes = save(sized.groupBy("has_routing").agg(F.least(F.greatest(slope, F.lit(0.0)), F.lit(1.0)).alias("slope")))
+
+    # Medians suit an absolute error, and orders cut off at the edge of the data do not sway them.
+    rest = F.log("hours") - F.col("slope") * F.col("size")
+    sloped = sized.join(F.broadcast(slopes), "has_routing").withColumn("rest", rest)
+    intercepts = group_quantiles(sloped, ["has_routing"], "rest", {"intercept": 0.5})
     with model.fresh() as draft:
-        fitted = sized.join(F.broadcast(slopes), "has_routing").groupBy("has_routing", "slope")
-        lines = draft.table(LINES).replace(fitted.agg(_median(rest).alias("intercept")))
-        offset = _median(rest - F.col("intercept")) * F.count("*") / (F.count("*") + PLANT_WEIGHT)
-        materials = sized.join(F.broadcast(lines), "has_routing").groupBy("material")
-        draft.table(MATERIAL_OFFSETS).replace(materials.agg(offset.alias("offset")))
+        lines = draft.table(LINES).replace(slopes.join(intercepts, "has_routing"))
+        off_line = sized.join(F.broadcast(lines), "has_routing").withColumn("rest", rest - F.col("intercept"))
+        usual = group_quantiles(off_line, ["material"], "rest", {"usual": 0.5}, hot)
+        trust = sized.groupBy("material").agg((F.count("*") / (F.count("*") + PLANT_WEIGHT)).alias("trust"))
+        offsets = usual.join(trust, "material").select("material", (F.col("usual") * F.col("trust")).alias("offset"))
+        draft.table(MATERIAL_OFFSETS).replace(offsets)
 
 
 def predict_order_hours(orders: DataFrame, routing: DataFrame, model: Store) -> DataFrame:
@@ -66,8 +72,3 @@ def _with_size(orders: DataFrame, routing: DataFrame, hot: HotKeys) -> DataFrame
     has_routing = F.coalesce(is_finite(planned), F.lit(False))
     size = F.when(has_routing, planned).otherwise(F.log("quantity"))
     return salted_join(orders, plans, ["material"], "left", hot).withColumns({"has_routing": has_routing, "size": size})
-
-
-def _median(value: Column) -> Column:
-    """Medians suit an absolute error, and orders cut off at the edge of the data do not sway them."""
-    return F.percentile_approx(value, 0.5, 1000)

@@ -27,7 +27,8 @@ def similar_routing_donor(
 ) -> DataFrame:
     """For each material never built, the built one whose routing shares the most of its operation types."""
     steps = keep_assigned(routing, "material", "std_text_key")
-    profiles = steps.groupBy("material").agg(F.sort_array(F.collect_set("std_text_key")).alias("items"))
+    # A profile has one entry per operation type, as a 64-bit code because those compare much faster than text.
+    profiles = steps.groupBy("material").agg(F.sort_array(F.collect_set(F.xxhash64("std_text_key"))).alias("items"))
     built = labor.select("material", F.lit(True).alias("is_built")).distinct()
     profiles = save(profiles.join(built, "material", "left"))
     unbuilt = profiles.where(F.col("is_built").isNull())

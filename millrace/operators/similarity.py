@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.operators.skew import salted_join
+from millrace.operators.skew import find_hot_keys, salted_join
 from millrace.scratch import Layers, save, save_counting
 
 # A bucket with this many sets is split further instead of being searched.
@@ -25,40 +25,38 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     # A digest keeps the shuffle linear in the length of the text.
     digest = F.unhex(F.sha2(F.concat_ws(":", F.length(prefix).cast("string"), prefix, suffix), 256))
     cuts = texts.select("text", F.explode(F.sequence(F.lit(0), 2 * F.length(text))).alias("index"))
-    cuts = save(cuts.select(digest.alias("cut"), text.alias("source")))
+    cuts, count = save_counting(cuts.select(digest.alias("cut"), text.alias("source")))
     shared = cuts.groupBy("cut").agg(F.min("source").alias("target"), F.count("*").alias("texts")).where("texts > 1")
-    links = salted_join(cuts, shared, ["cut"]).where(F.col("source") != F.col("target"))
-    return links.select("source", "target")
-
-
-def jaccard(left: Column, right: Column) -> Column:
-    """Shared items over all items of two arrays without repeats."""
-    shared = F.size(F.array_intersect(left, right))
-    return shared / (F.size(left) + F.size(right) - shared)
+    links = salted_join(cuts, shared, ["cut"], hot=find_hot_keys(cuts, ["cut"], count))
+    return links.where(F.col("source") != F.col("target")).select("source", "target")
 
 
 def most_similar_sets(seekers: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
     """For each distinct ``items`` of ``seekers``, the ``match`` in ``candidates`` with the best ``similarity``.
 
-    ``items`` are sorted arrays without repeats. Seekers with nothing at ``threshold`` or above are absent.
+    ``items`` are sorted arrays without repeats, and similarity is shared items over all items of the
+    two. Seekers with nothing at ``threshold`` or above are absent.
 
-    A bucket stands for the first few items that two sets share. A seeker is compared with the
-    smallest sets in each of its buckets, which is all of them unless the bucket is crowded. A larger
-    set can only do better by sharing a further item, so a crowded bucket is split by that item and
-    searched again, for the seekers that can still improve. Nothing is missed.
+    A bucket stands for the first few items that two sets share. A seeker is compared with all sets in
+    each of its buckets, unless the bucket is crowded: then only with the smallest. A larger set can
+    only do better by sharing a further item, so a crowded bucket is split by that item and searched
+    again, for the seekers that can still improve. Nothing is missed.
     """
-    root = {"bucket": F.array().cast("array<string>"), "next": F.lit(0)}
+    root = {"bucket": F.slice("items", 1, 0), "next": F.lit(0)}
     seeking, count = save_counting(_deepen(seekers.select("items").distinct().withColumns(root), threshold))
     offered = candidates.select("items").distinct().withColumns(root)
     visits = Layers(seekers.sparkSession)
     while True:
-        offered = save(_deepen(offered, threshold).join(seeking.select("bucket").distinct(), "bucket", "left_semi"))
-        visited, _ = visits.add(_visit_buckets(seeking, offered))
-        best = visits.read().groupBy("items").agg(F.max("best").alias("best"))
-        deeper = _deepen(visited.where("crowded").drop("best"), threshold).join(best, "items")
-        seeking, count = save_counting(deeper.where(_reachable() > F.col("best.similarity")).drop("best"))
+        hot, sought = find_hot_keys(seeking, ["bucket"], count), seeking.select("bucket").distinct()
+        offered = save(salted_join(_deepen(offered, threshold), sought, ["bucket"], "left_semi", hot))
+        visited, _ = visits.add(_compare(salted_join(seeking, _bucket_contents(offered), ["bucket"], hot=hot)))
+        bounds = visits.read().groupBy("items").agg(F.max("best.similarity").alias("to_beat"))
+        deeper = _deepen(visited.where("crowded"), threshold).join(bounds, "items")
+        seeking, count = save_counting(deeper.where(_reachable() > F.col("to_beat")).drop("to_beat"))
         if not count:
-            return best.select("items", "best.match", "best.similarity").where(F.col("similarity") >= threshold)
+            good = visits.read().where(F.col("best.similarity") >= threshold)
+            best = good.groupBy("items").agg(F.max("best").alias("best"))
+            return best.select("items", "best.match", "best.similarity")
 
 
 def _reachable() -> Column:
@@ -77,14 +75,21 @@ def _deepen(entries: DataFrame, threshold: float) -> DataFrame:
     ).where(_reachable() >= threshold)
 
 
-def _visit_buckets(seeking: DataFrame, offered: DataFrame) -> DataFrame:
+def _bucket_contents(offered: DataFrame) -> DataFrame:
+    """The ``sets`` to compare with in each bucket, and whether it is ``crowded``."""
     # Spark applies a limit on the row number before the shuffle, so a huge bucket is never gathered.
     by_size = F.row_number().over(Window.partitionBy("bucket").orderBy(F.size("items"), "items"))
     smallest = offered.withColumn("by_size", by_size).where(F.col("by_size") <= CROWDED_BUCKET)
-    buckets = smallest.groupBy("bucket").agg(F.collect_list("items").alias("sets"))
-    scored = F.transform(
-        "sets", lambda other: F.struct(jaccard(F.col("items"), other).alias("similarity"), other.alias("match"))
-    )
-    return salted_join(seeking, buckets, ["bucket"]).select(
-        *seeking.columns, F.array_max(scored).alias("best"), (F.size("sets") == CROWDED_BUCKET).alias("crowded")
-    )
+    crowded = F.count("*") == CROWDED_BUCKET
+    sets = F.when(crowded, F.array(F.min_by("items", "by_size"))).otherwise(F.collect_list("items"))
+    return smallest.groupBy("bucket").agg(sets.alias("sets"), crowded.alias("crowded"))
+
+
+def _compare(visits: DataFrame) -> DataFrame:
+    """Replace each seeker's ``sets`` by the ``best`` of them."""
+
+    def score(other: Column, shared: Column) -> Column:
+        return F.struct((shared / (F.size("items") + F.size(other) - shared)).alias("similarity"), other.alias("match"))
+
+    overlaps = F.transform("sets", lambda other: F.size(F.array_intersect("items", other)))
+    return visits.withColumn("best", F.array_max(F.zip_with("sets", overlaps, score))).drop("sets")

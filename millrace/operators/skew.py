@@ -63,13 +63,16 @@ class HotKeys:
         return df.join(pieces, F.xxhash64(*self.keys) == F.col("_hash"), "left").drop("_hash").fillna({"_pieces": 1})
 
 
-def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
+def find_hot_keys(df: DataFrame, keys: Sequence[str], rows: int | None = None) -> HotKeys:
     """Scan the key columns once to find the groups above `max_group_rows`.
 
     Sizes are estimated from a sample, so next to nothing is shuffled. They only choose a group's
     path and never what it yields. If ``df`` is costly, pass the table that it is aggregated from.
+    If its number of ``rows`` is known to be within the limit, there is nothing to scan for.
     """
     limit = max_group_rows(df.sparkSession)
+    if rows is not None and rows <= limit:
+        return HotKeys(keys, {})
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
     largest = (
         df.select(*keys)

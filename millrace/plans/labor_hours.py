@@ -14,8 +14,6 @@ from millrace.operators.quantiles import is_inlier, with_quartiles
 from millrace.plans.bookings import exclude_overhead_keys
 from millrace.scratch import save
 
-ORDER_PART = ["order_id", "material", "operation_qty", "fiscal_period"]
-
 
 def direct_bookings(labor: DataFrame, burden_rates: DataFrame) -> DataFrame:
     """The bookings that are neither indirect time nor overhead, each with its ``weight``."""
@@ -23,20 +21,18 @@ def direct_bookings(labor: DataFrame, burden_rates: DataFrame) -> DataFrame:
 
 
 def order_parts(labor: DataFrame, burden_rates: DataFrame) -> DataFrame:
-    """Counted hours and the last ``row_seq`` per `ORDER_PART`: all that `hours_from_parts` needs."""
+    """Counted hours and the last ``row_seq`` per order, lot and period: all that `hours_from_parts` needs."""
     bookings = keep_present(direct_bookings(labor, burden_rates), "order_id")
-    return add_up_parts(bookings.withColumn("hours_worked", F.col("hours_worked") * F.col("weight")))
-
-
-def add_up_parts(parts: DataFrame) -> DataFrame:
-    """Combine parts from any number of deliveries."""
-    return parts.groupBy(*ORDER_PART).agg(
-        total("hours_worked").alias("hours_worked"), F.max("row_seq").alias("row_seq")
+    return bookings.groupBy("order_id", "material", "operation_qty", "fiscal_period").agg(
+        total(F.col("hours_worked") * F.col("weight")).alias("hours_worked"), F.max("row_seq").alias("row_seq")
     )
 
 
 def hours_from_parts(parts: DataFrame) -> DataFrame:
-    """`work_order_hours` from `order_parts`. Fails unless each order pairs with exactly one period."""
+    """`work_order_hours` from the `order_parts` of any number of deliveries.
+
+    Fails unless each order pairs with exactly one period.
+    """
     # Both pick the highest row_seq; they break a tie in opposite ways, and so differ if it is ambiguous.
     last = F.struct("row_seq", "fiscal_period")
     rival = F.struct(F.bitwise_not("row_seq").alias("reversed"), "fiscal_period")

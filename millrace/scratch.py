@@ -19,7 +19,7 @@ from millrace.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_tables_in_scope: ContextVar[list[Location]] = ContextVar("tables_in_scope")
+_made_in_scope: ContextVar[list[Location]] = ContextVar("made_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,8 +36,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/millrace-{purpose}-{uuid.uuid4().hex}"
+    """A new path in the shared folder. It lasts until the enclosing `scratch_scope` ends, if there is one."""
+    path = f"{shared_folder(spark).rstrip('/')}/millrace-{purpose}-{uuid.uuid4().hex}"
+    _made_in_scope.get([]).append(Location(spark, path))
+    return path
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -52,54 +54,49 @@ def save(df: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table has a true size for the optimizer and can be read by column,
     which suits loops and results that are joined again.
     """
-    return _write(df, _new_table(df.sparkSession).path)
+    return _write(df, scratch_path(df.sparkSession, "saved"))
 
 
 def save_counting(df: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
     """Like `save`, and count on the way the rows that meet ``condition`` (default: all)."""
-    return _write_counting(df, _new_table(df.sparkSession).path, condition)
+    return _write_counting(df, scratch_path(df.sparkSession, "saved"), condition)
 
 
 class Layers:
     """A scratch table that a loop fills one layer at a time."""
 
     def __init__(self, spark: SparkSession):
-        self._folder = _new_table(spark)
+        self._spark = spark
+        self._path = scratch_path(spark, "layers")
         self._schema = None
         self.size = 0
 
     def add(self, df: DataFrame) -> tuple[DataFrame, int]:
         """Save the next layer; return it and its number of rows."""
-        layer = _write_counting(df, f"{self._folder.path}/layer={self.size}")
+        layer = _write_counting(df, f"{self._path}/layer={self.size}")
         self._schema = df.withColumn("layer", F.lit(0)).schema
         self.size += 1
         return layer
 
     def read(self) -> DataFrame:
         """All layers, numbered from 0 in the column ``layer``."""
-        return self._folder.spark.read.schema(self._schema).parquet(self._folder.path)
+        return self._spark.read.schema(self._schema).parquet(self._path)
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """When the block ends, remove the tables that it saved. DataFrames built on them stop working."""
-    tables: list[Location] = []
-    token = _tables_in_scope.set(tables)
+    """When the block ends, remove the scratch folders that it made. DataFrames built on them stop working."""
+    made: list[Location] = []
+    token = _made_in_scope.set(made)
     try:
         yield
     finally:
-        _tables_in_scope.reset(token)
-        for table in tables:
-            file_system, path = table.resolve()
+        _made_in_scope.reset(token)
+        for folder in made:
+            file_system, path = folder.resolve()
             file_system.delete(path, True)
 
 
-def _new_table(spark: SparkSession) -> Location:
-    table = Location(spark, scratch_path(spark, "saved"))
-    _tables_in_scope.get([]).append(table)
-    return table
-
-
 def _write(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -14,6 +14,8 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # No result depends on these. Cluster size, shuffle partitions and the shared folder
 # (spark.checkpoint.dir) are left to spark-submit.
 SETTINGS = {
@@ -21,6 +23,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.streaming.stateStore.providerClass": _ON_DISK_STATE,
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

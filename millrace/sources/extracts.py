@@ -9,25 +9,33 @@ from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millrace.functions.fiscal import PERIOD_KEY
 from millrace.operators.columns import select_by_position, union_all
 from millrace.session import concurrently
 from millrace.sources import schemas
 from millrace.sources.files import Location
-from millrace.sources.schemas import Layout
+from millrace.sources.schemas import Layout, SchemaError
 
 PARQUET_SUFFIX = ".parquet"
 VENDOR_TABLE_SUFFIX = "_VEN"
 
 
-def read_snapshot(spark: SparkSession, path: str | PathLike, layout: Layout) -> DataFrame:
-    """Read one Parquet table with its declared schema.
+def checked_schema(spark: SparkSession, path: str | PathLike, layout: Layout) -> StructType:
+    """The schema to read ``path`` with. Spark would read a missing column as nulls, so this fails instead."""
+    found = spark.read.parquet(str(path)).schema
+    try:
+        return layout.stored_schema(found)
+    except SchemaError:
+        # Spark guesses the type of a partition column, and takes period_key=012023 for a number.
+        in_files = spark.read.option("recursiveFileLookup", True).parquet(str(path)).columns
+        return layout.stored_schema(found, untyped=set(found.names) - set(in_files))
 
-    Spark would read a missing column as nulls, so the stored schema is checked first.
-    """
-    stored = layout.stored_schema(spark.read.parquet(str(path)).schema)
-    return layout.conform(spark.read.schema(stored).parquet(str(path)))
+
+def read_snapshot(spark: SparkSession, path: str | PathLike, layout: Layout) -> DataFrame:
+    """Read one Parquet table, partitioned or not, with its declared schema."""
+    return layout.conform(spark.read.schema(checked_schema(spark, path, layout)).parquet(str(path)))
 
 
 def read_feed(
@@ -35,7 +43,7 @@ def read_feed(
 ) -> DataFrame:
     """Read a folder that Parquet files keep arriving in as a stream, oldest file first."""
     has_files = any(not name.startswith(("_", ".")) for name in Location(spark, path).children())
-    stored = layout.stored_schema(spark.read.parquet(str(path)).schema) if has_files else layout.schema
+    stored = checked_schema(spark, path, layout) if has_files else layout.schema
     reader = spark.readStream.schema(stored)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Container
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -52,12 +54,15 @@ class Layout:
             located.append(matches[0])
         return located
 
-    def stored_schema(self, found: StructType) -> StructType:
-        """The declared schema under the names that a Parquet table with schema ``found`` uses."""
+    def stored_schema(self, found: StructType, untyped: Container[str] = ()) -> StructType:
+        """The declared schema under the names that a Parquet table with schema ``found`` uses.
+
+        The types of the ``untyped`` columns are only guesses, and are not checked.
+        """
         fields = []
         for name, declared in zip(self.locate(found.names), self.schema):
             stored = found[name].dataType.simpleString()
-            if stored not in _READABLE_AS[declared.dataType]:
+            if name not in untyped and stored not in _READABLE_AS[declared.dataType]:
                 raise SchemaError(f"{self.name}.{declared.name} is {stored}, not {declared.dataType.simpleString()}")
             fields.append(StructField(name, declared.dataType))
         return StructType(fields)

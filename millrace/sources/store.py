@@ -61,9 +61,12 @@ class Table:
         """The complete commits that make up the table now, oldest first."""
         return self._current(self._started())
 
+    def latest(self, before: str | None = None) -> Commit | None:
+        """The newest complete commit, or the newest ahead of the write labelled ``before``."""
+        return next(filter(self._is_complete, reversed(self._started(before))), None)
+
     def exists(self, before: str | None = None) -> bool:
-        """Whether anything is committed, or was before the write labelled ``before``."""
-        return any(map(self._is_complete, reversed(self._started(before))))
+        return self.latest(before) is not None
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has landed."""
@@ -75,8 +78,8 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither the table nor a repeat of its newest write needs, for a retention job."""
-        newest = self.commits()[-1:]
-        needed = self._current(self._started(newest[0].label or None)) if newest else []
+        newest = self.latest()
+        needed = self._current(self._started(newest.label or None)) if newest else []
         return [(self.location / commit.folder).path for commit in self._started() if needed and commit < needed[0]]
 
     def read(self, before: str | None = None, matching: DataFrame | None = None) -> DataFrame:
@@ -108,7 +111,7 @@ class Table:
     def append(self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = ()) -> None:
         """Add ``rows``, unless a write with this label has already landed."""
         if not (label and self.has(label)):
-            self._require_none_of(MERGE)
+            self._refuse_after(MERGE)
             self._write(rows, APPEND, label, partition_by)
 
     def merge(self, rows: DataFrame, key: Sequence[str], label: str = "", deleted: DataFrame | None = None) -> None:
@@ -119,7 +122,8 @@ class Table:
         """
         if label and self.has(label):
             return
-        commits = self._require_none_of(APPEND)
+        self._refuse_after(APPEND)
+        commits = self.commits()
         if not commits:
             self._write(rows, SNAPSHOT, label)
             return
@@ -146,11 +150,9 @@ class Table:
                 break
         return current[::-1]
 
-    def _require_none_of(self, kind: str) -> list[Commit]:
-        commits = self.commits()
-        if commits and commits[-1].kind == kind:
+    def _refuse_after(self, kind: str) -> None:
+        if (newest := self.latest()) and newest.kind == kind:
             raise ValueError(f"{self.location.path} takes appends or merges, not both")
-        return commits
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
         reader = self.location.spark.read.option("basePath", self.location.path)

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as bookings and purchases arrive.
 
 Each takes streaming DataFrames and a store, starts its query and returns it. Bookings come months
-late and must still count, so no job sets a watermark. On a cluster, keep Spark's state on disk by
-setting ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
+late and must still count, so no job sets a watermark. State therefore grows with the history, and
+`millrace.session.build_session` keeps it on disk, in RocksDB.
 """

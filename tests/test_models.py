@@ -1,10 +1,12 @@
 """The models by their accuracy on held-out rows, and the estimates against exact counts."""
 
 import math
+from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import SparkSession
 
 from millrace import plain_sql
 from millrace.catalog import QUERIES
@@ -14,20 +16,30 @@ from millrace.sources.schemas import LABOR, OVS_ORDERS, PURCHASE_HISTORY, ROUTIN
 from millrace.sources.store import Store
 from tests.support import assert_rows, data_dir, duck, extract, frame, tuples
 
-SCALE = "sf0.1"
 
+@dataclass
+class Data:
+    """A folder of extracts. The awkward ones are noise, so nothing can be learned from them."""
 
-def run(spark, name):
-    return QUERIES[name](spark, data_dir(SCALE)).toArrow()
+    spark: SparkSession
+    folder: str
+    is_learnable: bool
 
+    def run(self, name):
+        return QUERIES[name](self.spark, self.folder).toArrow()
 
-def exact(sql):
-    return duck(data_dir(SCALE)).sql(plain_sql.expand(sql)).to_arrow_table()
+    def exact(self, sql):
+        return duck(self.folder).sql(plain_sql.expand(sql)).to_arrow_table()
 
 
-def test_price_forecast_beats_the_recent_mean(spark):
-    result = run(spark, "price_forecast")
-    truth = exact(
+@pytest.fixture(params=["sample", "awkward"])
+def data(request, spark, awkward_dir):
+    return Data(spark, data_dir("sf0.1"), True) if request.param == "sample" else Data(spark, awkward_dir, False)
+
+
+def test_price_forecast_beats_the_recent_mean(data):
+    result = data.run("price_forecast")
+    truth = data.exact(
         """SELECT material, count(*) FILTER (NOT newest)::INT AS history_periods,
                   max(level) FILTER (newest) AS actual_price,
                   list_avg((list(level ORDER BY from_oldest DESC) FILTER (NOT newest))[:5]) AS baseline
@@ -38,7 +50,8 @@ def test_price_forecast_beats_the_recent_mean(spark):
     both = result.to_pandas().merge(truth.select(["material", "baseline"]).to_pandas())
     assert np.isfinite(np.log(both.forecast_price)).all()
     errors = np.log(both[["forecast_price", "baseline"]].div(both.actual_price, axis=0)).abs().mean()
-    assert errors.forecast_price <= 0.8 * errors.baseline
+    if data.is_learnable:
+        assert errors.forecast_price <= 0.8 * errors.baseline
 
 
 def test_price_forecast_follows_a_trend_past_a_typo_and_ignores_the_held_out_price(spark):
@@ -48,9 +61,9 @@ def test_price_forecast_follows_a_trend_past_a_typo_and_ignores_the_held_out_pri
     assert_rows(forecasts.price_forecast(history), [("M", 7, 128, 7)])
 
 
-def test_load_forecast_beats_the_monthly_mean(spark):
-    result = run(spark, "work_center_load_forecast")
-    truth = exact(
+def test_load_forecast_beats_the_monthly_mean(data):
+    result = data.run("work_center_load_forecast")
+    truth = data.exact(
         """WITH monthly AS (SELECT *, max(month_start) OVER () - INTERVAL 2 MONTH AS cut FROM @monthly_hours)
            SELECT work_center, month_start, coalesce(worked, 0), baseline
            FROM (SELECT work_center, (cut + to_months(unnest([0, 1, 2])))::DATE AS month_start, avg(worked) AS baseline
@@ -61,7 +74,8 @@ def test_load_forecast_beats_the_monthly_mean(spark):
     rows = result.to_pandas()
     assert (rows.forecast_hours >= 0).all()
     errors = rows[["forecast_hours", "baseline_hours"]].sub(rows.actual_hours, axis=0).abs().sum()
-    assert errors.forecast_hours <= 0.85 * errors.baseline_hours
+    if data.is_learnable:
+        assert errors.forecast_hours <= 0.85 * errors.baseline_hours
 
 
 def test_load_forecast_repeats_a_season_and_ignores_the_held_out_months(spark):
@@ -71,9 +85,9 @@ def test_load_forecast_repeats_a_season_and_ignores_the_held_out_months(spark):
     assert_rows(forecasts.work_center_load_forecast(labor), expected)
 
 
-def test_order_hours_model_beats_the_material_mean(spark):
-    result = run(spark, "order_hours_model")
-    truth = exact(
+def test_order_hours_model_beats_the_material_mean(data):
+    result = data.run("order_hours_model")
+    truth = data.exact(
         """SELECT material, order_id, quantity, worked,
                   coalesce(avg(worked) FILTER (NOT is_test) OVER (PARTITION BY material),
                            avg(worked) FILTER (NOT is_test) OVER ()) AS baseline
@@ -84,7 +98,8 @@ def test_order_hours_model_beats_the_material_mean(spark):
     assert_rows(result.drop_columns("predicted_hours"), tuples(truth.drop_columns("baseline")))
     both = result.to_pandas().merge(truth.to_pandas())
     assert np.isfinite(np.log(both.predicted_hours)).all()
-    assert (both.predicted_hours - both.worked).abs().mean() <= 0.8 * (both.baseline - both.worked).abs().mean()
+    if data.is_learnable:
+        assert (both.predicted_hours - both.worked).abs().mean() <= 0.8 * (both.baseline - both.worked).abs().mean()
 
 
 def test_the_stored_hours_model_scores_unknown_materials_and_never_saw_the_test_order(spark, store):
@@ -96,23 +111,26 @@ def test_the_stored_hours_model_scores_unknown_materials_and_never_saw_the_test_
     assert_rows(order_hours.predict_order_hours(quote, routing, Store(spark, store.root.path)), [("unknown", 3, 6)])
 
 
-def test_rework_risk_beats_the_plant_rate(spark):
-    result = run(spark, "ovs_rework_risk")
+def test_rework_risk_beats_the_plant_rate(data):
+    result = data.run("ovs_rework_risk")
     lines = r"""(SELECT material, trunc(operation::DOUBLE)::BIGINT AS step,
                         coalesce(contains(operation_desc, 'QN'), false) AS rework,
                         right(fiscal_period, 4) = max(right(fiscal_period, 4)) OVER () AS held_out
                  FROM ovs_orders WHERE regexp_full_match(fiscal_period, 'Period \d\d \d{4}') AND material <> '#'
                                    AND regexp_full_match(operation, '\d{1,9}(\.\d+)?'))"""
-    truth = exact(f"SELECT material, step, count(*), count(*) FILTER (rework) FROM {lines} WHERE held_out GROUP BY ALL")
+    truth = data.exact(
+        f"SELECT material, step, count(*), count(*) FILTER (rework) FROM {lines} WHERE held_out GROUP BY ALL"
+    )
     assert_rows(result.drop_columns("risk"), tuples(truth))
-    [(plant_rate,)] = tuples(exact(f"SELECT avg(rework::INT) FROM {lines} WHERE NOT held_out"))
+    [(plant_rate,)] = tuples(data.exact(f"SELECT avg(rework::INT) FROM {lines} WHERE NOT held_out"))
     rows = result.to_pandas()
 
     def squared_error(risk):
         return (rows.rework_lines * (1 - risk) ** 2 + (rows.line_count - rows.rework_lines) * risk**2).sum()
 
     assert rows.risk.between(0, 1).all()
-    assert squared_error(rows.risk) <= 0.98 * squared_error(plant_rate)
+    if data.is_learnable:
+        assert squared_error(rows.risk) <= 0.98 * squared_error(plant_rate)
 
 
 def test_rework_risk_ignores_the_held_out_year(spark):
@@ -123,9 +141,9 @@ def test_rework_risk_ignores_the_held_out_year(spark):
     assert_rows(risks, [("M", 10, 1, 1, 0), ("M", 20, 1, 1, 0)])
 
 
-def test_families_are_tight_and_every_material_is_nearest_its_own(spark):
-    result = run(spark, "material_families").to_pandas().set_index("material").sort_index()
-    steps = exact(
+def test_families_are_tight_and_every_material_is_nearest_its_own(data):
+    result = data.run("material_families").to_pandas().set_index("material").sort_index()
+    steps = data.exact(
         r"""SELECT material, std_text_key[:2] AS process FROM routing
             WHERE material <> '#' AND regexp_matches(std_text_key, '^\d\d-')"""
     )
@@ -138,7 +156,8 @@ def test_families_are_tight_and_every_material_is_nearest_its_own(spark):
     to_means = np.linalg.norm(mixes.to_numpy()[:, None] - means.to_numpy(), axis=2)
     assert result.distance.to_numpy() == pytest.approx(to_means[np.arange(len(result)), result.family])
     assert (to_means.argmin(axis=1) == result.family).mean() >= 0.98
-    assert (result.distance**2).sum() <= 0.5 * ((mixes - mixes.mean()) ** 2).to_numpy().sum()
+    if data.is_learnable:
+        assert (result.distance**2).sum() <= 0.5 * ((mixes - mixes.mean()) ** 2).to_numpy().sum()
 
 
 @pytest.mark.parametrize("mixes", [3, 8, 9])
@@ -153,14 +172,14 @@ def test_few_mixes_still_fill_as_many_families_as_they_can(spark, mixes):
     assert (families.groupby("main_process").family.nunique() == 1).all()
 
 
-def test_donors_are_the_best_built_materials(spark):
-    routed = exact(
+def test_donors_are_the_best_built_materials(data):
+    routed = data.exact(
         """SELECT material, list(DISTINCT std_text_key), material IN (SELECT material FROM labor)
            FROM routing WHERE material <> '#' AND std_text_key <> '#' GROUP BY material"""
     )
     profiles = {material: set(keys) for material, keys, _ in tuples(routed)}
     built = {material: set(keys) for material, keys, is_built in tuples(routed) if is_built}
-    result = tuples(run(spark, "similar_routing_donor"))
+    result = tuples(data.run("similar_routing_donor"))
     assert sorted(row[0] for row in result) == sorted(profiles.keys() - built.keys())
     for material, size, donor, similarity in result:
         own = profiles[material]
@@ -170,9 +189,9 @@ def test_donors_are_the_best_built_materials(spark):
         assert (similarity, scores.get(donor)) == ((best, best) if best >= 0.3 else (None, None))
 
 
-def test_process_is_mostly_predicted_right(spark):
-    result = run(spark, "text_key_imputation")
-    truth = exact(
+def test_process_is_mostly_predicted_right(data):
+    result = data.run("text_key_imputation")
+    truth = data.exact(
         r"""SELECT row_seq, nullif(regexp_extract(std_text_key, '^(\d\d)-', 1), '') AS known
             FROM labor WHERE end_ts IS NOT NULL AND operation_text IS NOT NULL
             QUALIFY known IS NULL OR end_ts > max(end_ts) OVER () - INTERVAL 210 DAY"""
@@ -180,7 +199,8 @@ def test_process_is_mostly_predicted_right(spark):
     assert_rows(result.drop_columns("predicted_process"), tuples(truth))
     assert result["predicted_process"].null_count == 0
     known = result.to_pandas().dropna()
-    assert (known.known_process == known.predicted_process).mean() >= 0.75
+    if data.is_learnable:
+        assert (known.known_process == known.predicted_process).mean() >= 0.75
 
 
 def test_odd_texts_get_a_training_label_whatever_their_case(spark, tmp_path):
@@ -222,11 +242,11 @@ def test_fitted_standards_never_go_negative(spark):
     assert_rows(fits, [("M", 10, 5, 2, 3), ("M", 20, 5, 6, 0), ("M", 30, 5, 0, 95 / 55)])
 
 
-def test_estimated_quartiles_are_within_a_percent_of_rank(spark):
+def test_estimated_quartiles_are_within_a_percent_of_rank(data):
     sorted_prices = """SELECT material, list(price ORDER BY price) FROM @period_purchases
                        WHERE material IS NOT NULL AND price IS NOT NULL GROUP BY material"""
-    prices = dict(tuples(exact(sorted_prices)))
-    result = tuples(run(spark, "approx_price_quartiles"))
+    prices = dict(tuples(data.exact(sorted_prices)))
+    result = tuples(data.run("approx_price_quartiles"))
     assert len(result) == len(prices)
     for material, count, least, most, *quartiles in result:
         ordered = prices[material]
@@ -236,8 +256,8 @@ def test_estimated_quartiles_are_within_a_percent_of_rank(spark):
             assert ordered[max(low, 0)] <= estimate <= ordered[min(high, count - 1)]
 
 
-def test_estimated_order_counts_are_close_at_every_level(spark):
-    truth = exact(
+def test_estimated_order_counts_are_close_at_every_level(data):
+    truth = data.exact(
         """SELECT ['center_month', 'center', 'month', 'total'][grouping(work_center, month_start) + 1],
                   work_center, month_start, count(*), count(DISTINCT order_id)
            FROM (SELECT *, date_trunc('month', end_ts)::DATE AS month_start FROM labor)
@@ -245,7 +265,7 @@ def test_estimated_order_counts_are_close_at_every_level(spark):
            GROUP BY CUBE (work_center, month_start)"""
     )
     wanted, got = (
-        {row[:4]: row[4] for row in tuples(table)} for table in (truth, run(spark, "approx_distinct_orders"))
+        {row[:4]: row[4] for row in tuples(table)} for table in (truth, data.run("approx_distinct_orders"))
     )
     assert got.keys() == wanted.keys()
     assert all(abs(got[group] - orders) <= max(2, 0.05 * orders) for group, orders in wanted.items())

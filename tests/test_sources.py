@@ -2,10 +2,12 @@
 
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.operators.periods import take_periods
 from millrace.sources import schemas
 from millrace.sources.database import Database
 from millrace.sources.delimited import BROKEN_RECORD, read_export, write_export
@@ -49,6 +51,15 @@ def test_period_tables_are_found_by_name_and_stacked_by_column(spark, tmp_path):
     assert_rows(stacked, [(1, "042022", "P", "$1"), (2, "012023", "Q", "$2")])
 
 
+def test_a_history_partitioned_by_period_keeps_its_zeros_and_is_pruned(spark, tmp_path, capsys):
+    history = extract(spark, VENDOR_HISTORY, "period_key vendor", [("042022", "old"), ("012023", "new")])
+    history.write.partitionBy("period_key").parquet(str(tmp_path / "history"))
+    newest = take_periods(read_snapshot(spark, tmp_path / "history", VENDOR_HISTORY), 1)
+    assert_rows(newest, [(20, "012023", "M", "new")])
+    newest.explain("formatted")
+    assert re.search(r"PartitionFilters: .*012023", capsys.readouterr().out)
+
+
 def test_the_extra_exclusions_are_taken_by_position(spark, tmp_path):
     frame(spark, "`Part no.` string, why string", [("P", "x")]).write.parquet(
         str(tmp_path / "extra_exclusions.parquet")
