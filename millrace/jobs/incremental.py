@@ -57,7 +57,7 @@ def _apply_bookings(bookings: DataFrame, burden_rates: DataFrame, store: Store,
     if hours.exists() and bookings.isEmpty():
         return
     parts.append(order_parts(bookings, burden_rates), label)
-    touched = save(bookings.select("order_id").distinct())
+    touched = bookings.select("order_id").distinct()
     hours.merge(hours_from_parts(parts.read(matching=touched)), ["order_id"], label, deleted=touched)
 
 
@@ -109,7 +109,7 @@ def merge_vendor_periods(vendor_rows: DataFrame, store: Store) -> Table:
     """
     mains, tenures = store.table(MAIN_VENDORS), store.table(VENDOR_TENURES)
     if mains.exists():
-        known = mains.read(matching=vendor_rows.select("material").distinct()).withColumn("is_new", F.lit(False))
+        known = mains.read(matching=vendor_rows.select("material")).withColumn("is_new", F.lit(False))
         candidates = known.unionByName(supply_rows(vendor_rows).withColumn("is_new", F.lit(True)))
         firsts = keep_first(candidates, ["material", "period_key"], ["row_seq", "is_new"])
         merged, news = save_counting(firsts, F.col("is_new"))

@@ -1,7 +1,7 @@
 """Lookup joins.
 
-None forces a broadcast. Spark broadcasts a side whose measured size is under its threshold and
-shuffles otherwise. For a large left side with hot keys see `millrace.operators.skew.salted_join`.
+A side is broadcast only if its measured size allows it, and shuffled otherwise. For a large left
+side with hot keys see `millrace.operators.skew.salted_join`.
 """
 
 from __future__ import annotations
@@ -11,6 +11,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.scratch import save_counting
+
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+_BYTES_PER_FIELD = 16
+
+
+def key_set(keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """The distinct rows of ``keys``, saved and measured, and marked for broadcast if they are small.
+
+    A long history can then be filtered by a delivery's keys as it is read. Left to itself, Spark
+    would learn their size only after it had begun to shuffle the history.
+    """
+    text = F.concat_ws("", *(F.col(name).cast("string") for name in keys.columns))
+    saved, size = save_counting(keys.distinct(), F.octet_length(text) + _BYTES_PER_FIELD * len(keys.columns))
+    return F.broadcast(saved) if size <= max_bytes else saved
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join on equally named keys, with null matching null. The keys are kept from ``left``."""

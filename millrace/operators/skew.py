@@ -7,6 +7,7 @@ the hot groups down a path that splits them. Both paths give the same rows.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -90,13 +91,18 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads each hot key of ``facts`` over several tasks.
 
-    Only the lookup rows of hot keys are copied. The salt is a hash of the whole row, so a retried
-    task repeats it; equal rows should be counted up first. ``hot`` may be on a subset of ``on``.
+    Only the lookup rows of hot keys are copied. ``hot`` may be on a subset of ``on``. The salt is a hash
+    of the row, so that a retried task repeats it, and the rows of a hot key should therefore differ.
+    Floating-point columns are left out of it, since a recomputed sum can change in its last digit.
     """
+    fact_types, lookup_types = dict(facts.dtypes), dict(lookup.dtypes)
+    if mismatched := [key for key in on if fact_types[key] != lookup_types[key]]:
+        raise TypeError(f"The keys {mismatched} must have the same type on both sides, or they hash differently")
     hot = find_hot_keys(facts, on) if hot is None else hot
     if not hot:
         return facts.join(lookup, list(on), how)
-    salt = F.pmod(F.xxhash64(*facts.columns), F.col("_pieces"))
+    stable = [name for name, kind in fact_types.items() if name in on or not re.search("double|float", kind)]
+    salt = F.pmod(F.xxhash64(*stable), F.col("_pieces"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
     salted = hot.with_pieces(facts).withColumn("_salt", salt).drop("_pieces")
     copied = hot.with_pieces(lookup).withColumn("_salt", every_salt).drop("_pieces")

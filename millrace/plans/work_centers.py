@@ -15,6 +15,7 @@ from millrace.operators.filters import drop_sentinel, keep_assigned, keep_presen
 from millrace.operators.ordered import group_total, rank_in_group, running_sum, scan_table
 from millrace.operators.periods import fill_days
 from millrace.plans.bookings import dated_bookings
+from millrace.scratch import save
 
 MOVING_AVERAGE_DAYS = 28
 CLASS_A_SHARE, CLASS_B_SHARE = 0.80, 0.95
@@ -122,7 +123,7 @@ def work_center_top_materials(labor: DataFrame, top: int = 5) -> DataFrame:
 def material_hours_abc(labor: DataFrame) -> DataFrame:
     """All materials ranked by labor hours, in class A up to 80% of the hours, B up to 95%, then C."""
     hours = F.col("hours_worked")
-    materials = group_sum(keep_assigned(labor, "material"), ["material"], "hours_worked").where(hours > 0)
+    materials = save(group_sum(keep_assigned(labor, "material"), ["material"], "hours_worked").where(hours > 0))
     ranked = scan_table(
         materials,
         [hours.desc(), "material"],

@@ -57,9 +57,9 @@ def save(df: DataFrame) -> DataFrame:
     return _write(df, scratch_path(df.sparkSession, "saved"))
 
 
-def save_counting(df: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """Like `save`, and count on the way the rows that meet ``condition`` (default: all)."""
-    return _write_counting(df, scratch_path(df.sparkSession, "saved"), condition)
+def save_counting(df: DataFrame, weight: Column | None = None) -> tuple[DataFrame, int]:
+    """Like `save`, and count the rows on the way: all once, or each by a ``weight`` such as a condition."""
+    return _write_counting(df, scratch_path(df.sparkSession, "saved"), weight)
 
 
 class Layers:
@@ -102,8 +102,8 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _write_counting(df: DataFrame, path: str, condition: Column | None = None) -> tuple[DataFrame, int]:
+def _write_counting(df: DataFrame, path: str, weight: Column | None = None) -> tuple[DataFrame, int]:
     seen = Observation()
-    rows = F.count("*") if condition is None else F.count_if(condition)
+    rows = F.count("*") if weight is None else F.sum(weight.cast("bigint"))
     saved = _write(df.observe(seen, rows.alias("rows")), path)
-    return saved, seen.get["rows"]
+    return saved, seen.get["rows"] or 0

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.operators.joins import join_null_safe
+from millrace.operators.joins import join_null_safe, key_set
 from millrace.scratch import scratch_path
 from millrace.sources.files import Location
 
@@ -92,10 +92,11 @@ class Table:
         commits = self._current(self._started(before))
         if not commits:
             raise FileNotFoundError(f"No complete table at {self.location.path}")
+        keys = None if matching is None else key_set(matching)
 
         def scan(*kinds: str) -> DataFrame:
             rows = self._scan([commit for commit in commits if commit.kind in kinds])
-            return rows if matching is None else join_null_safe(rows, matching, matching.columns, "left_semi")
+            return rows if keys is None else join_null_safe(rows, keys, keys.columns, "left_semi")
 
         rows = scan(SNAPSHOT, APPEND).drop("_commit")
         return _apply_merges(rows, scan(MERGE)) if commits[-1].kind == MERGE else rows

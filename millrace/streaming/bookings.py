@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.numeric import or_zero
-from millrace.operators.joins import join_null_safe
+from millrace.operators.joins import key_set
+from millrace.scratch import save
 from millrace.sources.schemas import LABOR
 from millrace.sources.store import Store
 from millrace.streaming.sinks import start_batches
@@ -28,7 +29,9 @@ def pass_first_arrivals(labor: DataFrame, store: Store, interval: str | None = N
     def write(batch: DataFrame, label: str) -> None:
         firsts = batch.groupBy(*_CONTENT, "work_month").agg(F.min("row_seq").alias("row_seq"))
         if clean.exists():
-            firsts = join_null_safe(firsts, _lookalikes(batch, clean.read()), _CONTENT, "left_anti")
+            # Structs are equal if their fields are, nulls included.
+            is_repeat = F.struct(*_CONTENT) == F.col("stored")
+            firsts = firsts.join(save(_lookalikes(batch, clean.read())), is_repeat, "left_anti")
         clean.append(firsts.select(*batch.columns).hint("rebalance", "work_month"), label, partition_by=["work_month"])
 
     work_month = or_zero(F.year("end_ts") * 100 + F.month("end_ts"))
@@ -39,5 +42,5 @@ def _lookalikes(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The stored bookings that hash like one in the batch: few, and the only ones worth comparing in full."""
     months = [row.work_month for row in batch.select("work_month").distinct().collect()]
     digest = F.xxhash64(*_CONTENT).alias("digest")
-    nearby = stored.where(F.col("work_month").isin(months)).select(digest, *_CONTENT)
-    return nearby.join(batch.select(digest).distinct(), "digest", "left_semi").drop("digest")
+    nearby = stored.where(F.col("work_month").isin(months)).select(digest, F.struct(*_CONTENT).alias("stored"))
+    return nearby.join(key_set(batch.select(digest)), "digest", "left_semi").drop("digest")

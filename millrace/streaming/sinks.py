@@ -61,5 +61,5 @@ def with_stored_rows(batch: DataFrame, table: Table, key: Sequence[str], label:
     """
     parts = [batch.withColumn("is_new", F.lit(True))]
     if table.exists(before=label):
-        parts.append(table.read(label, matching=batch.select(*key).distinct()).withColumn("is_new", F.lit(False)))
+        parts.append(table.read(label, matching=batch.select(*key)).withColumn("is_new", F.lit(False)))
     return union_all(parts)

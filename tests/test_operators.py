@@ -112,6 +112,20 @@ def test_salted_join_equals_a_plain_join(spark, how):
     assert_rows(salted_join(facts, lookup, ["key"], how), tuples(facts.join(lookup, "key", how)))
 
 
+def test_salted_join_refuses_keys_that_would_hash_differently(spark):
+    with pytest.raises(TypeError, match="same type"):
+        salted_join(frame(spark, "key int", []), frame(spark, "key bigint", []), ["key"])
+
+
+def test_a_key_set_is_broadcast_only_while_it_is_small(spark, capsys):
+    keys = spark.range(1000).select((F.col("id") % 100).alias("id"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for limit, is_broadcast in ((10_000, True), (100, False)):
+            matched = spark.range(500).join(joins.key_set(keys, limit), "id", "left_semi")
+            matched.explain()
+            assert ("Broadcast" in capsys.readouterr().out, matched.count()) == (is_broadcast, 100)
+
+
 def test_positions_have_no_gaps_among_equal_rows(spark):
     values = [2] * 300 + list(range(100)) + [None] * 50
     numbered_rows = ordered.with_position(frame(spark, "v int", zip(values)), [F.desc_nulls_last("v")], "n", ties=True)
