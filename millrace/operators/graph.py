@@ -107,8 +107,8 @@ def path_totals(edges: DataFrame) -> DataFrame:
         heads = newest.where(F.col("length") == covered).drop("length").toDF("source", "via", "head_weight")
         tails = layers.read().withColumnRenamed("source", "via")
         longer = {"length": F.col("length") + covered, "weight": F.col("head_weight") * F.col("weight")}
-        newest, count = layers.add(add_up(heads.join(tails, "via").withColumns(longer)))
         covered *= 2
+        newest, count = layers.add(add_up(heads.join(tails, "via").withColumns(longer)), F.col("length") == covered)
     return layers.read().drop("layer")
 
 

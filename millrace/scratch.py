@@ -71,9 +71,9 @@ class Layers:
         self._schema = None
         self.size = 0
 
-    def add(self, df: DataFrame) -> tuple[DataFrame, int]:
-        """Save the next layer; return it and its number of rows."""
-        layer = _write_counting(df, f"{self._path}/layer={self.size}")
+    def add(self, df: DataFrame, weight: Column | None = None) -> tuple[DataFrame, int]:
+        """Save the next layer, as `save_counting` would."""
+        layer = _write_counting(df, f"{self._path}/layer={self.size}", weight)
         self._schema = df.withColumn("layer", F.lit(0)).schema
         self.size += 1
         return layer

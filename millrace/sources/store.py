@@ -109,11 +109,11 @@ class Table:
         """Make ``rows`` the whole table, and return them as read back."""
         return self.read_commit(self._write(rows, SNAPSHOT, label))
 
-    def append(self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = ()) -> None:
+    def append(self, rows: DataFrame, label: str = "") -> None:
         """Add ``rows``, unless a write with this label has already landed."""
         if not (label and self.has(label)):
             self._refuse_after(MERGE)
-            self._write(rows, APPEND, label, partition_by)
+            self._write(rows, APPEND, label)
 
     def merge(self, rows: DataFrame, key: Sequence[str], label: str = "", deleted: DataFrame | None = None) -> None:
         """Replace all stored rows of each key in ``rows``, and remove those of the keys in ``deleted``.
@@ -163,11 +163,11 @@ class Table:
         self._schemas[commits[-1]] = rows.schema
         return rows
 
-    def _write(self, rows: DataFrame, kind: str, label: str, partition_by: Sequence[str] = ()) -> Commit:
+    def _write(self, rows: DataFrame, kind: str, label: str) -> Commit:
         number = max((commit.number for commit in self._started()), default=0) + 1
         commit = Commit(number, kind, label and checked_name(label))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*partition_by).parquet((self.location / commit.folder).path)
+        writer.parquet((self.location / commit.folder).path)
         self._schemas[commit] = rows.schema
         return commit
 

@@ -21,8 +21,8 @@ _CONTENT = [name for name in LABOR.columns if name != "row_seq"]
 def pass_first_arrivals(labor: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Append the first arrival of every booking to a clean table, however late its repeats come.
 
-    The clean table itself is the memory, so there is no second copy of all bookings as state. It is
-    partitioned by ``work_month``, which a repeat shares, so a batch reads only the months it touches.
+    The clean table itself is the memory, so there is no second copy of all bookings as state. Its files
+    are sorted by ``work_month``, which a repeat shares, so a batch reads only the months it touches.
     """
     clean = store.table(CLEAN_BOOKINGS)
 
@@ -32,7 +32,8 @@ def pass_first_arrivals(labor: DataFrame, store: Store, interval: str | None = N
             # Structs are equal if their fields are, nulls included.
             is_repeat = F.struct(*_CONTENT) == F.col("stored")
             firsts = firsts.join(save(_lookalikes(batch, clean.read())), is_repeat, "left_anti")
-        clean.append(firsts.select(*batch.columns).hint("rebalance", "work_month"), label, partition_by=["work_month"])
+        by_month = firsts.select(*batch.columns).sortWithinPartitions("work_month", "row_seq")
+        clean.append(by_month, label)
 
     work_month = or_zero(F.year("end_ts") * 100 + F.month("end_ts"))
     return start_batches(labor.withColumn("work_month", work_month), store, CLEAN_BOOKINGS, write, interval)

@@ -88,6 +88,12 @@ def test_bookings_survive_the_database_and_replace_what_was_there(spark, databas
     assert_rows(read, tuples(labor))
 
 
+def test_a_long_tailed_column_is_split_evenly(spark, database):
+    database.replace("lines", spark.range(400).select(F.exp(F.col("id") / 20).alias("amount")))
+    sizes = database.read("lines", split_by="amount").groupBy(F.spark_partition_id()).count()
+    assert [size for _, size in tuples(sizes)] == pytest.approx([200, 200], abs=5)
+
+
 def test_a_database_that_cannot_be_reached_is_reported(spark, database):
     with pytest.raises(ConnectionError):
         Database(spark, "jdbc:derby:memory:absent").check("labor")

@@ -64,6 +64,11 @@ def test_only_first_arrivals_pass(store, replay_labor):
     assert_rows(clean.select("row_seq"), [(1,), (3,), (6,), (7,)])
 
 
+def test_an_empty_first_delivery_does_not_block_later_ones(store, replay_labor):
+    replay_labor(bookings.pass_first_arrivals, "row_seq", [], [(1,), (2,)], bookings.CLEAN_BOOKINGS)
+    assert_rows(store.table(bookings.CLEAN_BOOKINGS).read().select("row_seq"), [(1,)])
+
+
 def test_late_work_adds_hours_without_moving_the_order_back(store, replay_labor):
     first, second = [(1, "2023-01-05", "20"), (2, "2023-01-05", None)], [(3, "2023-01-02", "10")]
     replay_labor(orders.track_order_progress, "row_seq end_ts operation", first, second, orders.ORDER_PROGRESS)
