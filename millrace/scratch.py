@@ -45,7 +45,8 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, keeping its partitions and their row order."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    # Renaming gives the columns new identities. Without that, Spark may refuse to join the result to its source.
+    return df.checkpoint().toDF(*df.columns)
 
 
 def save(df: DataFrame) -> DataFrame:

@@ -89,6 +89,13 @@ def test_quantiles_equal_numpy(spark, rows):
     assert_rows(quantiles.group_quantiles(numbered(spark, rows), ["key"], "value", wanted), expected)
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_outliers_leave_hot_and_ordinary_groups_alike(spark, adaptive):
+    rows = [("hot", 1.0), ("hot", 3.0)] * 20 + [("hot", 99.0), *(("a", value) for value in (4.0, 5.0, 6.0, 99.0))]
+    with settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
+        assert_rows(quantiles.group_robust_mean(numbered(spark, rows), ["key"], "value"), [("hot", 2), ("a", 5)])
+
+
 def test_hot_keys_are_found_from_a_sample(spark):
     with settings(spark, {GROUP_ROWS_SETTING: "500"}):
         marked = find_hot_keys(skewed(spark), ["key"]).with_pieces(skewed(spark))
