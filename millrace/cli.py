@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import json
+import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -147,6 +148,14 @@ def show(spark: SparkSession, options: Options) -> DataFrame:
     return Store(spark, options.store).table(options.table).read()
 
 
+def superseded(spark: SparkSession, options: Options) -> None:
+    """Print the folders of a store's earlier table versions, for a retention job to remove."""
+    store = Store(spark, options.store)
+    for name in store.names():
+        for folder in store.table(name).superseded_folders():
+            print(folder)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="millrace", description="Manufacturing analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -186,11 +195,14 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command(show)
     sub.add_argument("store")
     sub.add_argument("table")
+    command(superseded).add_argument("store")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("millrace").setLevel(logging.INFO)
     spark = build_session()
     with scratch_scope():
         result = options.job(spark, options)

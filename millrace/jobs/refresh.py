@@ -82,8 +82,10 @@ def refresh_marts(
                     raise TaskFailed(f"Task {task} of run {run_id} failed; later stages were skipped") from error
                 log.warning("Task %s failed and is retried: %s", task, error)
         record.finish(task, attempt)
+        log.info("Task %s is finished", task)
 
     already_finished = record.finished()
+    log.info("Run %s, attempt %d; finished before: %s", run_id, attempt, list(already_finished) or "nothing")
     for stage in STAGES:
         tasks = (partial(run_task, task, marts) for task, marts in stage.items() if task not in already_finished)
         concurrently(extracts.spark, *tasks)

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.functions.fiscal import parse_fiscal_strict
 from millrace.functions.numeric import or_zero
 from millrace.functions.text import UNASSIGNED, whole_number
+from millrace.operators.filters import keep_present
 from millrace.operators.skew import find_hot_keys, salted_join
 from millrace.plans.variances import step_standards
 from millrace.scratch import save
@@ -30,23 +32,26 @@ def booking_anomaly_scores(labor: DataFrame, routing: DataFrame) -> DataFrame:
 
     * ``hours_score``: its hours against the routing's for the lot, among the bookings of its step.
     * ``cost_score``: its cost per hour, among the bookings of its work center.
-    * ``timing_score``: how rarely that center finishes work at this time of the week.
+    * ``timing_score``: how rarely that center finishes work at this time of the week, or charges it to
+      a fiscal period this many months away.
 
     ``anomaly_score`` is their Euclidean norm, and ``main_reason`` names the greatest. Norms are
     medians and quartiles, so the anomalies do not hide themselves by widening them.
     """
     bookings = save(_with_signals(labor, routing))
-    steps, centers, slots = concurrently(
+    steps, centers, slots, lags = concurrently(
         labor.sparkSession,
         lambda: save(_step_norms(bookings)),
         lambda: save(_center_norms(bookings)),
-        lambda: save(_slot_scores(bookings)),
+        lambda: save(_rarities(bookings, "slot")),
+        lambda: save(_rarities(bookings, "lag")),
     )
-    placed = bookings.join(centers, ["center", "is_planned"], "left").join(slots, ["center", "slot"], "left")
+    placed = bookings.join(centers, ["center", "is_planned"], "left")
+    placed = placed.join(slots, ["center", "slot"], "left").join(lags, ["center", "lag"], "left")
     scores = {
         "hours": _deviation("pace", F.coalesce("step_pace", "center_pace")),
         "cost": _deviation("rate", F.col("center_rate")),
-        "timing": or_zero("rarity"),
+        "timing": or_zero(F.greatest("slot_rarity", "lag_rarity")),
     }
     scored = salted_join(placed, steps, [*_STEP, "is_planned"], "left", find_hot_keys(bookings, _STEP)).select(
         *_SHOWN, *(score.alias(f"{name}_score") for name, score in scores.items())
@@ -61,11 +66,17 @@ def _with_signals(labor: DataFrame, routing: DataFrame) -> DataFrame:
     """``asinh`` is a logarithm that also takes zero and negative values, so reversals stand out too."""
     standards = step_standards(routing).withColumnRenamed("operation", "step")
     hours, cost = F.col("hours_worked"), F.col("labor_cost") + F.col("overhead_cost")
-    bookings = labor.select(*_SHOWN, "operation_qty", cost.alias("cost"), whole_number("operation").alias("step"))
+    year, period = parse_fiscal_strict("fiscal_period")
+    # The year-end period 13 belongs to December.
+    lag = (year - F.year("end_ts")) * 12 + F.least(period, F.lit(12)) - F.month("end_ts")
+    bookings = labor.select(
+        *_SHOWN, "operation_qty", cost.alias("cost"), lag.alias("lag"), whole_number("operation").alias("step")
+    )
     planned = F.col("setup_hours") + F.col("run_hours_per_unit") * F.col("operation_qty")
     return salted_join(bookings, standards, _STEP, "left").select(
         *_SHOWN,
         "step",
+        "lag",
         F.coalesce("work_center", F.lit(UNASSIGNED)).alias("center"),
         planned.isNotNull().alias("is_planned"),
         (F.asinh(hours / BOOKING_UNIT_HOURS) - or_zero(F.asinh(planned / BOOKING_UNIT_HOURS))).alias("pace"),
@@ -87,11 +98,11 @@ def _center_norms(bookings: DataFrame) -> DataFrame:
     )
 
 
-def _slot_scores(bookings: DataFrame) -> DataFrame:
-    """A slot's ``rarity`` is how far out on a bell curve the density falls as low, against the busiest slot."""
-    slots = bookings.where(F.col("slot").isNotNull()).groupBy("center", "slot").agg(F.count("*").alias("bookings"))
-    busiest = F.max("bookings").over(Window.partitionBy("center"))
-    return slots.select("center", "slot", F.sqrt(2 * F.log(busiest / F.col("bookings"))).alias("rarity"))
+def _rarities(bookings: DataFrame, signal: str) -> DataFrame:
+    """How rare each value is at each center: how far out a bell curve falls as low against its peak."""
+    counts = keep_present(bookings, signal).groupBy("center", signal).agg(F.count("*").alias("bookings"))
+    peak = F.max("bookings").over(Window.partitionBy("center"))
+    return counts.select("center", signal, F.sqrt(2 * F.log(peak / F.col("bookings"))).alias(f"{signal}_rarity"))
 
 
 def _quartiles(signal: str) -> Column:

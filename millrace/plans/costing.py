@@ -114,7 +114,7 @@ def customer_profit_and_loss(
     quantity = F.col("quantity")
     statement = sold.groupBy(
         F.coalesce("customer", F.lit(UNASSIGNED)).alias("customer"),
-        F.year("finish_ts").alias("fiscal_year"),
+        F.year("finish_ts").alias("work_year"),
         F.quarter("finish_ts").alias("quarter_no"),
     ).agg(
         F.count("*").alias("orders"),

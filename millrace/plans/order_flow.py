@@ -155,9 +155,9 @@ def routing_conformance(labor: DataFrame, routing: DataFrame) -> DataFrame:
     planned = keep_present(routing, "material", "operation").select("material", "operation").distinct()
     hot = find_hot_keys(bookings, ["material"])
     marked = salted_join(steps, planned.withColumn("is_planned", F.lit(True)), ["material", "operation"], "left", hot)
-    # However many bookings an order has, it has only one row per operation number here.
-    step_before = F.lag("operation").over(Window.partitionBy(*order).orderBy("first_ts", "operation"))
-    orders = marked.withColumn("step_before", step_before).groupBy(*order).agg(
+    in_time = ["first_ts", "operation"]
+    chained = scan_groups(marked, order, in_time, find_hot_keys(bookings, order), step_before=previous("operation"))
+    orders = chained.groupBy(*order).agg(
         F.count("*").alias("booked_steps"),
         F.count("is_planned").alias("matched"),
         F.count_if(F.col("operation") < F.col("step_before")).alias("backward_moves"),

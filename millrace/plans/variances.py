@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.numeric import MINUTES_PER_HOUR, or_zero, total
@@ -10,6 +10,7 @@ from millrace.functions.temporal import month_start
 from millrace.functions.text import ascii_lower, whole_number
 from millrace.operators.columns import with_parsed
 from millrace.operators.filters import keep_present
+from millrace.operators.ordered import following, scan_groups
 from millrace.operators.skew import find_hot_keys, salted_join
 from millrace.plans.bookings import dated_bookings
 from millrace.scratch import save
@@ -76,9 +77,9 @@ def work_center_scrap(labor: DataFrame) -> DataFrame:
     Scrap is not booked, but shows as a smaller lot at the order's next step. An order's last step
     has none to compare with and does not count.
     """
-    # However many bookings an order has, it has only one row per operation number here.
-    passed_on = F.lead("quantity").over(Window.partitionBy("material", "order_id").orderBy("operation"))
-    steps = booked_steps(labor).where(F.col("quantity") > 0).withColumn("passed_on", passed_on)
+    order, made = ["material", "order_id"], booked_steps(labor).where(F.col("quantity") > 0)
+    hot = find_hot_keys(dated_bookings(labor, *order), order)
+    steps = scan_groups(made, order, ["operation"], hot, passed_on=following("quantity"))
     scrapped = F.sum(F.greatest(F.col("quantity") - F.col("passed_on"), F.lit(0)))
     months = keep_present(steps, "passed_on").groupBy("work_center", "month_start")
     return months.agg(

@@ -48,6 +48,15 @@ def test_an_export_with_semicolons_and_windows_line_ends_is_loaded(inputs, store
     assert_rows(store.table("labor").read().select("row_seq", "hours_worked"), [(10, 2), (20, 3)])
 
 
+def test_only_earlier_versions_are_listed_as_superseded(spark, store, capsys):
+    table = store.table("costs")
+    table.replace(spark.range(1))
+    earlier = table.folders()
+    table.replace(spark.range(2))
+    run("superseded", store.root.path)
+    assert capsys.readouterr().out.split() == earlier
+
+
 def test_an_unknown_mart_is_refused(capsys):
     with pytest.raises(SystemExit):
         run("mart", "nonsense", input="a", output="b", quarantine="c")

@@ -227,6 +227,13 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
     )
 
 
+def test_a_booking_charged_months_late_is_unusual(spark):
+    periods = ["Period 05 2023", "Period 13 2022", *["Period 12 2022"] * 40]
+    labor = extract(spark, LABOR, "fiscal_period end_ts", [(period, "2022-12-05") for period in periods])
+    scores = anomalies.booking_anomaly_scores(labor, extract(spark, ROUTING))
+    assert_rows(scores.where("anomaly_score > 0").select("row_seq", "main_reason"), [(10, "timing")])
+
+
 def test_fitted_standards_never_go_negative(spark):
     lines = {
         "10": lambda quantity: 2 + 3 * quantity,
