@@ -18,7 +18,7 @@ from millrace.sources.extracts import Extracts, period_names, stack_periods
 from millrace.sources.schemas import PERIOD_PRICES, PURCHASE_HISTORY
 from millrace.sources.store import Store, Table
 
-BOOKINGS, ORDER_PARTS, ORDER_HOURS = "bookings", "order_parts", MARTS["work_order_hours"].table
+BOOKINGS, ORDER_PARTS, ORDER_HOURS = "bookings", "order_parts", "order_hours"
 MATERIAL_COSTS, COST_CHANGES = MARTS["material_actual_cost"].table, "material_cost_changes"
 MAIN_VENDORS, VENDOR_TENURES = "main_vendors", "vendor_tenures"
 

@@ -12,7 +12,6 @@ from millrace.functions.text import whole_number
 from millrace.jobs.incremental import unseen_rows
 from millrace.jobs.validation import malformed_number
 from millrace.operators.columns import union_all
-from millrace.operators.joins import join_null_safe
 from millrace.scratch import save
 from millrace.session import concurrently
 from millrace.sources.delimited import BROKEN_RECORD, read_export
@@ -56,6 +55,6 @@ def ingest_labor_export(
     usable = unseen_rows(bookings.where(is_usable).drop("reject_reason", "raw"), accepted)
     unusable = bookings.where(~is_usable)
     if rejected.exists():
-        unusable = join_null_safe(unusable, rejected.read().select("raw"), ["raw"], "left_anti")
+        unusable = unusable.join(rejected.read().select("raw"), "raw", "left_anti").select(*bookings.columns)
     concurrently(spark, lambda: accepted.append(usable), lambda: rejected.append(unusable))
     return union_all([accepted.read(), rejected.read().drop("raw")])

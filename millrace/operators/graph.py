@@ -1,18 +1,19 @@
 """Algorithms on directed graphs, given as tables of edges from ``source`` to ``target``.
 
 Every loop runs until nothing changes and saves each pass to the shared folder. So plans stay small
-at any depth, a lost executor costs one pass at most, and both sides of every join are freshly read
-tables, which Spark can broadcast when small and split when one node has too many edges.
+at any depth, and a lost executor costs one pass at most. Joins are either salted or between freshly
+read tables, which Spark broadcasts when small and splits when one node has too many edges.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.columns import union_all
+from millrace.operators.skew import find_hot_keys, salted_join
 from millrace.scratch import Layers, save, save_counting
 
 
@@ -42,7 +43,7 @@ def peel_roots(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     before = None
     while count not in (0, before):
         before = count
-        remaining, count = layers.add(_entered(remaining))
+        remaining, count = layers.add(_attached(remaining, ["source"], count))
     ends = F.array(
         F.struct(F.col("source").alias("node"), F.lit(0).alias("depth")),
         F.struct(F.col("target").alias("node"), (F.col("layer") + 1).alias("depth")),
@@ -136,18 +137,22 @@ def fold_up(edges: DataFrame, facts: DataFrame, leaf: Column, below: Mapping[str
             return layers.read().drop("layer")
 
 
-def _entered(edges: DataFrame) -> DataFrame:
-    """The edges whose source some edge leads to."""
-    return edges.join(edges.select(F.col("target").alias("source")), "source", "left_semi")
+def _attached(edges: DataFrame, ends: Sequence[str], count: int) -> DataFrame:
+    """Of ``count`` edges, those that another edge continues at each of ``ends``."""
+    kept = edges
+    for end in ends:
+        continuations = reverse(edges).select(end).distinct()
+        kept = salted_join(kept, continuations, [end], "left_semi", find_hot_keys(edges, [end], count))
+    return kept.select("source", "target")
 
 
 def _trim(edges: DataFrame) -> tuple[DataFrame, int]:
     """Remove loose ends in both directions. What remains lies on a cycle or between two."""
-    before, count = None, -1
+    edges, count = save_counting(edges)
+    before = None
     while count not in (0, before):
         before = count
-        continued = _entered(edges).join(edges.select(F.col("source").alias("target")), "target", "left_semi")
-        edges, count = save_counting(continued.select("source", "target"))
+        edges, count = save_counting(_attached(edges, ["source", "target"], count))
     return edges, count
 
 

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.session import shuffle_partitions
+
 GROUP_ROWS_SETTING = "spark.millrace.maxGroupRows"
 DEFAULT_GROUP_ROWS = 200_000
 
@@ -25,6 +27,9 @@ MAX_HOT_KEYS = 100_000
 # Sampled rows expected from a group at the limit; enough to tell its size within about 10%.
 _SAMPLED_ROWS_AT_LIMIT = 100
 
+# This many pieces spread a key evenly over all tasks. More would only multiply its lookup rows.
+_PIECES_PER_PARTITION = 8
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -83,7 +88,8 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str], rows: int | None = None) -
         .where(F.col("pieces") > 1)
         .orderBy(F.desc("pieces"))
     )
-    return HotKeys(keys, dict(largest.take(MAX_HOT_KEYS)))
+    enough = _PIECES_PER_PARTITION * shuffle_partitions(df.sparkSession)
+    return HotKeys(keys, {code: min(pieces, enough) for code, pieces in largest.take(MAX_HOT_KEYS)})
 
 
 def salted_join(
