@@ -13,9 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.columns import union_all
-from millrace.operators.skew import find_hot_keys, salted_join
+from millrace.operators.skew import HotKeys, fan_out_join, find_hot_keys, max_group_rows, salted_join
 from millrace.scratch import Layers, save, save_counting
 
+# Every chain that reaches a node is multiplied by its edges. This many chains are assumed to reach it.
+_CHAINS_PER_NODE = 10
+
 
 def sources(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has edges."""
@@ -82,12 +85,15 @@ def shortest_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
 
     Cycles are allowed. Every start reaches itself at depth 0.
     """
-    steps = save(edges.select(F.col("source").alias("node"), "target").distinct())
-    layers = Layers(edges.sparkSession)
+    steps, count = save_counting(edges.select(F.col("source").alias("node"), "target").distinct())
+    layers, wide = Layers(edges.sparkSession), _wide_nodes(steps, "node", count)
     frontier, count = layers.add(starts.toDF("start").distinct().withColumn("node", F.col("start")))
     while count:
-        reached = frontier.join(steps, "node").select("start", F.col("target").alias("node")).distinct()
-        frontier, count = layers.add(reached.join(layers.read(), ["start", "node"], "left_anti"))
+        onward = fan_out_join(frontier, steps, ["node"], wide)
+        reached = onward.select("start", F.col("target").alias("node")).distinct()
+        # These pairs compress so well that Spark would take millions of them for small enough to broadcast.
+        visited = layers.read().hint("merge")
+        frontier, count = layers.add(reached.join(visited, ["start", "node"], "left_anti"))
     return layers.read().withColumnRenamed("layer", "depth")
 
 
@@ -103,13 +109,14 @@ def path_totals(edges: DataFrame) -> DataFrame:
 
     layers = Layers(edges.sparkSession)
     newest, count = layers.add(add_up(edges.withColumn("length", F.lit(1))))
-    covered = 1
+    covered, known = 1, count
     while count:
         heads = newest.where(F.col("length") == covered).drop("length").toDF("source", "via", "head_weight")
         tails = layers.read().withColumnRenamed("source", "via")
+        joined = fan_out_join(heads, tails, ["via"], _wide_nodes(tails, "via", known))
         longer = {"length": F.col("length") + covered, "weight": F.col("head_weight") * F.col("weight")}
-        covered *= 2
-        newest, count = layers.add(add_up(heads.join(tails, "via").withColumns(longer)), F.col("length") == covered)
+        newest, count = layers.add(add_up(joined.withColumns(longer)))
+        covered, known = covered * 2, known + count
     return layers.read().drop("layer")
 
 
@@ -137,6 +144,10 @@ def fold_up(edges: DataFrame, facts: DataFrame, leaf: Column, below: Mapping[str
             return layers.read().drop("layer")
 
 
+def _wide_nodes(edges: DataFrame, node: str, count: int) -> HotKeys:
+    return find_hot_keys(edges, [node], count, limit=max_group_rows(edges.sparkSession) // _CHAINS_PER_NODE)
+
+
 def _attached(edges: DataFrame, ends: Sequence[str], count: int) -> DataFrame:
     """Of ``count`` edges, those that another edge continues at each of ``ends``."""
     kept = edges

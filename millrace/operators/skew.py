@@ -69,14 +69,14 @@ class HotKeys:
         return df.join(pieces, F.xxhash64(*self.keys) == F.col("_hash"), "left").drop("_hash").fillna({"_pieces": 1})
 
 
-def find_hot_keys(df: DataFrame, keys: Sequence[str], rows: int | None = None) -> HotKeys:
-    """Scan the key columns once to find the groups above `max_group_rows`.
+def find_hot_keys(df: DataFrame, keys: Sequence[str], rows: int | None = None, limit: int | None = None) -> HotKeys:
+    """Scan the key columns once to find the groups above ``limit``, by default `max_group_rows`.
 
     Sizes are estimated from a sample, so next to nothing is shuffled. They only choose a group's
     path and never what it yields. If ``df`` is costly, pass the table that it is aggregated from.
     If its number of ``rows`` is known to be within the limit, there is nothing to scan for.
     """
-    limit = max_group_rows(df.sparkSession)
+    limit = limit or max_group_rows(df.sparkSession)
     if rows is not None and rows <= limit:
         return HotKeys(keys, {})
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
@@ -101,15 +101,34 @@ def salted_join(
     of the row, so that a retried task repeats it, and the rows of a hot key should therefore differ.
     Floating-point columns are left out of it, since a recomputed sum can change in its last digit.
     """
+    hot = find_hot_keys(facts, on) if hot is None else hot
+    salted, copied, keys = _salt(facts, lookup, on, hot)
+    return salted.join(copied, keys, how).drop("_salt")
+
+
+def fan_out_join(arrivals: DataFrame, exits: DataFrame, on: Sequence[str], wide: HotKeys) -> DataFrame:
+    """An inner join whose result can dwarf both sides, because the ``wide`` keys have many ``exits``.
+
+    Spark sizes tasks by their input, and would leave all of a wide key's matches to one.
+    """
+    salted, copied, keys = _salt(exits, arrivals, on, wide)
+    if wide:
+        salted = salted.repartition(shuffle_partitions(exits.sparkSession), *keys).hint("merge")
+    return salted.join(copied, keys).drop("_salt")
+
+
+def _salt(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], hot: HotKeys
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """``facts`` with one salt per row, ``lookup`` with a copy per salt, and the keys to join them on."""
     fact_types, lookup_types = dict(facts.dtypes), dict(lookup.dtypes)
     if mismatched := [key for key in on if fact_types[key] != lookup_types[key]]:
         raise TypeError(f"The keys {mismatched} must have the same type on both sides, or they hash differently")
-    hot = find_hot_keys(facts, on) if hot is None else hot
     if not hot:
-        return facts.join(lookup, list(on), how)
+        return facts, lookup, list(on)
     stable = [name for name, kind in fact_types.items() if name in on or not re.search("double|float", kind)]
     salt = F.pmod(F.xxhash64(*stable), F.col("_pieces"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
     salted = hot.with_pieces(facts).withColumn("_salt", salt).drop("_pieces")
     copied = hot.with_pieces(lookup).withColumn("_salt", every_salt).drop("_pieces")
-    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+    return salted, copied, [*on, "_salt"]

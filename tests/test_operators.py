@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from millrace.operators import columns, joins, ordered, quantiles
 from millrace.operators.grouped import GroupRule, grouped_map
-from millrace.operators.skew import GROUP_ROWS_SETTING, find_hot_keys, salted_join
+from millrace.operators.skew import GROUP_ROWS_SETTING, fan_out_join, find_hot_keys, salted_join
+from millrace.scratch import save
 from tests.support import SPLIT_SMALL_GROUPS, assert_rows, frame, settings, tuples
 
 KEYED_VALUES = st.lists(
@@ -119,6 +120,15 @@ def test_salted_join_equals_a_plain_join(spark, how):
     assert_rows(salted_join(facts, lookup, ["key"], how), tuples(facts.join(lookup, "key", how)))
 
 
+def test_a_small_join_with_a_large_result_is_spread(spark):
+    arrivals, exits = (spark.range(rows, numPartitions=1).toDF(name) for name, rows in (("start", 20), ("end", 2000)))
+    arrivals, exits = (save(side.withColumn("node", F.lit("hub"))) for side in (arrivals, exits))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        joined = fan_out_join(arrivals, exits, ["node"], find_hot_keys(exits, ["node"]))
+        assert joined.count() == joined.distinct().count() == 40_000
+        assert largest_share(joined) < 1 / 3
+
+
 def test_salted_join_refuses_keys_that_would_hash_differently(spark):
     with pytest.raises(TypeError, match="same type"):
         salted_join(frame(spark, "key int", []), frame(spark, "key bigint", []), ["key"])
