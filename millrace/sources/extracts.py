@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping
 from functools import cached_property, partial
 from os import PathLike
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -41,9 +42,16 @@ def read_snapshot(spark: SparkSession, path: str | PathLike, layout: Layout) ->
 def read_feed(
     spark: SparkSession, path: str | PathLike, layout: Layout, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read a folder that Parquet files keep arriving in as a stream, oldest file first."""
-    has_files = any(not name.startswith(("_", ".")) for name in Location(spark, path).children())
-    stored = checked_schema(spark, path, layout) if has_files else layout.schema
+    """Read a folder that Parquet files keep arriving in as a stream, oldest file first.
+
+    If it is still empty, its files must come with the declared column names.
+    """
+    try:
+        stored = checked_schema(spark, path, layout)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        stored = layout.schema
     reader = spark.readStream.schema(stored)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -39,6 +39,10 @@ def test_a_table_that_does_not_fit_its_layout_is_refused(spark, tmp_path, read,
         read(spark, tmp_path / "rates", BURDEN_RATES)
 
 
+def test_a_feed_can_be_opened_before_its_first_file(spark, tmp_path):
+    assert read_feed(spark, tmp_path, BURDEN_RATES).schema == BURDEN_RATES.schema
+
+
 def test_period_tables_are_found_by_name_and_stacked_by_column(spark, tmp_path):
     raw = RawStore(spark, tmp_path)
     assert raw.read_periods(schemas.PERIOD_PRICES, schemas.PURCHASE_HISTORY).isEmpty()
