@@ -17,6 +17,8 @@ from millrace.jobs.ingest import ingest_labor_export
 from millrace.jobs.marts import MARTS, build_mart, publish_marts
 from millrace.jobs.refresh import refresh_marts
 from millrace.jobs.validation import validate_inputs
+from millrace.models.order_hours import order_hours_model
+from millrace.models.process_text import text_key_imputation
 from millrace.plans.audits import lookup_key_audit
 from millrace.scratch import save, scratch_scope
 from millrace.session import build_session
@@ -49,6 +51,7 @@ PATH_OPTIONS = {
     "export": "file or folder of the text export",
     "delivery": "Parquet file or folder with the new rows",
     "periods": "store that keeps one price table per period",
+    "model": "new folder to keep the trained model in",
 }
 
 
@@ -87,6 +90,19 @@ def explode_bills(spark: SparkSession, options: Options) -> DataFrame:
     return reports.publish_bom_explosion(Extracts(spark, options.input), Store(spark, options.output))
 
 
+def train_hours(spark: SparkSession, options: Options) -> DataFrame:
+    """Train and keep the model of an order's hours, and store its predictions for the newest orders."""
+    labor, routing = Extracts(spark, options.input).open("labor", "routing")
+    predictions = order_hours_model(labor, routing, Store(spark, options.model))
+    return Store(spark, options.output).table("predicted_hours").replace(predictions)
+
+
+def train_process(spark: SparkSession, options: Options) -> DataFrame:
+    """Train and keep the model of a booking's process, and store its predictions for the other bookings."""
+    predictions = text_key_imputation(Extracts(spark, options.input).labor, options.model)
+    return Store(spark, options.output).table("predicted_process").replace(predictions)
+
+
 def purchasing_store(spark: SparkSession, options: Options) -> None:
     """Start the purchasing store anew from the per-period tables."""
     results, quarantine = Store(spark, options.output), Store(spark, options.quarantine)
@@ -176,6 +192,8 @@ def build_parser() -> argparse.ArgumentParser:
     command(query, "input", "output").add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
     command(profit_and_loss, "input", "output")
     command(explode_bills, "input", "output")
+    command(train_hours, "input", "model", "output")
+    command(train_process, "input", "model", "output")
     command(purchasing_store, "raw", "input", "output", "quarantine")
     command(labor_store, "snapshot", "raw", "output")
     sub = command(database)

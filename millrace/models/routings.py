@@ -32,10 +32,8 @@ def similar_routing_donor(
     built = labor.select("material", F.lit(True).alias("is_built")).distinct()
     profiles = save(profiles.join(built, "material", "left"))
     unbuilt = profiles.where(F.col("is_built").isNull())
-    donors = profiles.where("is_built").groupBy("items").agg(F.min("material").alias("donor"))
-    matches = most_similar_sets(unbuilt, donors, min_similarity).join(
-        donors.withColumnRenamed("items", "match"), "match"
-    )
+    donors = save(profiles.where("is_built").groupBy("items").agg(F.min("material").alias("donor")))
+    matches = most_similar_sets(unbuilt, donors, min_similarity).join(donors.toDF("match", "donor"), "match")
     found = salted_join(unbuilt, matches, ["items"], "left")
     return found.select("material", F.size("items").alias("profile_size"), "donor", "similarity")
 

@@ -37,6 +37,7 @@ def group_quantiles(
     values = keep_present(df, *keys, column).select(*keys, column)
 
     def ordinary(rows: DataFrame) -> DataFrame:
+        # Hot groups never come this way, so no list is longer than one task can hold.
         groups = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(column)).alias("_sorted"))
         return groups.select(
             *keys, *(quantile_of_sorted(F.col("_sorted"), p).alias(name) for name, p in quantiles.items())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.functions import ColumnOrName
 from millrace.functions.numeric import or_zero
 from millrace.functions.temporal import duration_days, elapsed_days, elapsed_hours
 from millrace.functions.text import concat_label, whole_number
@@ -14,7 +15,7 @@ from millrace.operators.filters import LOOKBACK_DAYS, drop_sentinel, filter_trai
 from millrace.operators.ordered import group_total, previous, rank_in_group, scan_groups
 from millrace.operators.periods import fill_days
 from millrace.operators.quantiles import group_quantiles
-from millrace.operators.skew import find_hot_keys, salted_join
+from millrace.operators.skew import HotKeys, find_hot_keys, salted_join
 from millrace.plans.bookings import dated_bookings
 from millrace.scratch import save
 
@@ -102,12 +103,11 @@ def open_orders_by_day(labor: DataFrame) -> DataFrame:
     return fill_days(daily, [], "work_date").withColumn("open_orders", net + F.col("finished"))
 
 
-def arrivals(labor: DataFrame, order_key: list[str]) -> DataFrame:
+def arrivals(labor: DataFrame, order: list[str], hot: HotKeys | None = None) -> DataFrame:
     """The bookings with which an order comes to another work center, and the booking ``before`` each."""
-    bookings = dated_bookings(labor, *order_key, "work_center").select(*order_key, "work_center", "end_ts", "row_seq")
-    chained = scan_groups(
-        bookings, order_key, ["end_ts", "row_seq"], before=previous(F.struct("work_center", "end_ts"))
-    )
+    bookings = dated_bookings(labor, *order, "work_center").select(*order, "work_center", "end_ts", "row_seq")
+    before = previous(F.struct("work_center", "end_ts"))
+    chained = scan_groups(bookings, order, ["end_ts", "row_seq"], hot, before=before)
     return chained.where(~F.col("work_center").eqNullSafe(F.col("before.work_center")))
 
 
@@ -131,9 +131,13 @@ def work_center_handoffs(labor: DataFrame) -> DataFrame:
 
 def route_variants(labor: DataFrame) -> DataFrame:
     """The paths through the work centers that each material's orders took, most common first."""
-    stops = F.sort_array(F.collect_list(F.struct("end_ts", "row_seq", "work_center")))
-    visits = arrivals(labor, ["material", "order_id"]).groupBy("material", "order_id")
-    paths = visits.agg(F.array_join(stops["work_center"], PATH_SEPARATOR).alias("path"))
+    order = ["material", "order_id"]
+    hot_orders = find_hot_keys(dated_bookings(labor, *order), order)
+    legs = arrivals(labor, order, hot_orders).withColumnRenamed("work_center", "path")
+    if hot_orders:
+        # Many tasks write out a day each, so all that meets in one is the text of the path itself.
+        legs = _join_legs(legs, *order, F.col("end_ts").cast("date").alias("day"))
+    paths = _join_legs(legs, *order)
     ranked = scan_groups(
         paths.groupBy("material", "path").agg(F.count("*").alias("orders")),
         ["material"],
@@ -171,3 +175,10 @@ def routing_conformance(labor: DataFrame, routing: DataFrame) -> DataFrame:
         (F.col("booked_steps") - F.col("matched")).alias("unplanned_steps"),
         "backward_moves",
     )
+
+
+def _join_legs(legs: DataFrame, *group: ColumnOrName) -> DataFrame:
+    """Join each group's pieces of ``path`` in time order, into one piece dated like the first."""
+    in_order = F.sort_array(F.collect_list(F.struct("end_ts", "row_seq", "path")))
+    first, path = in_order[0], F.array_join(in_order["path"], PATH_SEPARATOR)
+    return legs.groupBy(*group).agg(first.end_ts.alias("end_ts"), first.row_seq.alias("row_seq"), path.alias("path"))

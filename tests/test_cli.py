@@ -1,21 +1,38 @@
 """The command line, from its arguments to the tables it leaves."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from millrace.cli import main
-from millrace.jobs import incremental
 from millrace.sources import schemas
 from millrace.sources.delimited import write_export
 from millrace.sources.extracts import RawStore
-from millrace.streaming import load
-from tests.support import assert_rows, extract
-
-
-@pytest.fixture
-def inputs(spark, tmp_path):
-    raw = RawStore(spark, tmp_path / "inputs")
-    extract(spark, schemas.LABOR, "hours_worked", [(2,), (3,)]).write.parquet(raw.path("labor"))
-    extract(spark, schemas.BURDEN_RATES, "burden_rate", [(50,)]).write.parquet(raw.path("burden_rates"))
+from tests.support import arrow_extract, assert_rows
+
+
+@pytest.fixture(scope="module")
+def inputs(spark, tmp_path_factory):
+    """One order of one material, with the extracts also under the planning system's table names."""
+    raw = RawStore(spark, tmp_path_factory.mktemp("inputs"))
+    tables = {
+        "labor": (schemas.LABOR, "hours_worked", [(2,), (3,)]),
+        "burden_rates BR": (schemas.BURDEN_RATES, "burden_rate", [(50,)]),
+        "routing ROUT": (schemas.ROUTING, "setup labor_run", [(1, 3)]),
+        "bom_lines": (schemas.BOM_LINES, "component", [("P",)]),
+        "012023": (schemas.PERIOD_PRICES, "material price_text", [("P", "$7")]),
+        "purchase_history": (schemas.PURCHASE_HISTORY, "material price_text", [("P", "$7")]),
+        "vendor_history": (schemas.VENDOR_HISTORY, "material vendor", [("P", "V")]),
+        "sales_orders": (schemas.SALES_ORDERS, "customer unit_price", [("C", 300)]),
+        "ovs_orders": (schemas.OVS_ORDERS, "", []),
+        "frames extra_exclusions": (schemas.FRAMES, "", []),
+        "cost_overrides": (schemas.COST_OVERRIDES, "", []),
+    }
+    for names, content in tables.items():
+        for name in names.split():
+            Path(raw.path(name)).mkdir()
+            pq.write_table(arrow_extract(*content), Path(raw.path(name), "rows.parquet"))
     return raw
 
 
@@ -31,14 +48,43 @@ def test_a_query_is_stored_under_its_name_and_can_be_shown(inputs, store, capsys
     assert "abc_class" in capsys.readouterr().out
 
 
-def test_a_stream_takes_what_has_arrived_and_ends(inputs, store):
-    run("stream", "monthly-load", input=inputs.root.path, output=store.root.path)
-    assert_rows(store.table(load.MONTHLY_LOAD).read(), [("A", "01 23", 2, 5)])
-
-
-def test_a_delivery_is_merged(inputs, store):
-    run("merge-labor", delivery=inputs.path("labor"), input=inputs.root.path, output=store.root.path)
-    assert_rows(store.table(incremental.ORDER_HOURS).read(), [("Period 01 2023", "1", "M", 1, 5, 5)])
+@pytest.mark.parametrize(
+    "line, table, columns, expected",
+    [
+        ("stream monthly-load --input {raw}", "monthly_load", "month_label hours_worked", [("01 23", 5)]),
+        ("stream overruns --input {raw}", "running_hours", "hours alerted", [(5, False)]),
+        ("stream price-vendors --input {raw}", "prices_with_vendors", "price vendor", [(7, "V")]),
+        ("merge-labor --input {raw} --delivery {raw}/labor.parquet", "order_hours", "hours_per_unit", [(5,)]),
+        ("merge-vendors --delivery {raw}/vendor_history.parquet", "vendor_tenures", "vendor", [("V",)]),
+        (
+            "merge-prices 012023 --input {raw} --delivery {raw}/012023.parquet --periods {spare}",
+            "PH",
+            "actual_cost",
+            [(7,)],
+        ),
+        ("purchasing-store --input {raw} --raw {raw} --quarantine {spare}", "PH", "actual_cost", [(7,)]),
+        ("labor-store --raw {raw} --snapshot {raw}/labor.parquet", "PLN_HR", "planned_hours_per_unit", [(4,)]),
+        ("explode-bills --input {raw}", "bom_explosion", "material component", [("M", "P")]),
+        ("profit-and-loss --input {raw}", "profit_and_loss", "customer profit", [("C", 43)]),
+        ("train-hours --input {raw} --model {spare}", "predicted_hours", "predicted_hours", [(4,)]),
+        ("train-process --input {raw} --model {spare}", "predicted_process", "row_seq", []),
+    ],
+)
+def test_a_command_leaves_its_table(inputs, store, tmp_path, line, table, columns, expected):
+    run(*(word.format(raw=inputs.root.path, spare=tmp_path / "spare") for word in line.split()), output=store.root.path)
+    assert_rows(store.table(table).read().select(*columns.split()), expected)
+
+
+def test_clean_inputs_pass_the_strict_checks(inputs, quarantine, capsys):
+    run("validate", "--strict", "--unique-lookups", input=inputs.root.path, quarantine=quarantine.root.path)
+    assert "malformed_rows" in capsys.readouterr().out
+
+
+def test_a_database_that_cannot_be_reached_stops_the_run(database, tmp_path):
+    # These credentials are made up for the test.
+    (tmp_path / "connection.json").write_text('{"user": "planner", "password": "not-a-secret"}')
+    with pytest.raises(ConnectionError, match="table bookings"):
+        run("database", url="jdbc:derby:memory:absent", connection=tmp_path / "connection.json", table="labor=bookings")
 
 
 def test_an_export_with_semicolons_and_windows_line_ends_is_loaded(inputs, store, quarantine, tmp_path):
