@@ -6,12 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.numeric import or_zero
-from millrace.operators.filters import keep_assigned
-from millrace.operators.periods import list_periods
 from millrace.operators.quantiles import group_quantiles, quantile_of_sorted
-from millrace.plans.prices import price_levels
+from millrace.plans.prices import ranked_levels
 from millrace.plans.work_centers import monthly_hours
-from millrace.scratch import save, save_counting
+from millrace.scratch import save
 
 # The market's drift counts as this many of a material's own price changes.
 MARKET_WEIGHT = 3
@@ -24,9 +22,8 @@ HALF_LIFE_MONTHS = 12
 
 def price_forecast(purchase_history: DataFrame) -> DataFrame:
     """Forecast each material's price in the newest period from the periods before it."""
-    periods, count = save_counting(list_periods(purchase_history))
-    levels = save(price_levels(keep_assigned(purchase_history, "material")).join(F.broadcast(periods), "period_key"))
-    newest = F.lit(count)
+    periods, levels = ranked_levels(purchase_history)
+    levels, newest = save(levels), F.lit(periods.count())
     actual = levels.where(F.col("period_rank") == newest).select("material", F.col("level").alias("actual_price"))
     return project_prices(levels.where(F.col("period_rank") < newest), newest).join(actual, "material", "left")
 

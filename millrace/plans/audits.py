@@ -9,12 +9,13 @@ from millrace.functions import fiscal
 from millrace.functions.numeric import or_zero, total
 from millrace.functions.temporal import elapsed_days, month_start
 from millrace.functions.text import standard_id, whole_number
-from millrace.operators.columns import union_all, with_parsed
+from millrace.operators.columns import union_all
 from millrace.operators.filters import keep_present
 from millrace.operators.joins import join_null_safe
 from millrace.operators.ordered import rank_in_group, running_max, scan_groups, scan_table
 from millrace.plans.prices import COST_PERIODS
 from millrace.plans.vendors import VENDOR_PERIODS
+from millrace.scratch import save
 
 LATE_DAYS = 7
 
@@ -119,7 +120,7 @@ def material_id_repairs(**tables: DataFrame) -> DataFrame:
     """
     tagged = union_all([table.select(F.lit(name).alias("table_name"), "material") for name, table in tables.items()])
     ids = keep_present(tagged, "material").groupBy("table_name", "material").agg(F.count("*").alias("row_count"))
-    ids = with_parsed(ids, standard_id=standard_id("material"))
+    ids = save(ids.withColumn("standard_id", standard_id("material")))
     is_correct = F.col("material") == F.col("standard_id")
     known = ids.where(is_correct).select("standard_id", F.lit(True).alias("is_known")).distinct()
     repairs = ids.where(~is_correct).join(known, "standard_id", "left").fillna({"is_known": False})

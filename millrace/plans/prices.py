@@ -17,6 +17,7 @@ from millrace.operators.ordered import following, previous, scan_groups
 from millrace.operators.periods import list_periods, take_periods
 from millrace.operators.quantiles import group_quantiles, group_robust_mean
 from millrace.operators.skew import find_hot_keys, salted_join
+from millrace.scratch import save
 
 COST_PERIODS = 5
 INDEX_BASE = 100
@@ -106,10 +107,15 @@ def price_levels(purchase_history: DataFrame) -> DataFrame:
     return group_quantiles(positive, keys, "price", {"level": 0.5}, find_hot_keys(purchases, keys))
 
 
+def ranked_levels(purchase_history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All periods, and the `price_levels` of the real materials, both with their ``period_rank``."""
+    periods = save(list_periods(purchase_history))
+    return periods, price_levels(keep_assigned(purchase_history, "material")).join(F.broadcast(periods), "period_key")
+
+
 def price_carry_forward(purchase_history: DataFrame) -> DataFrame:
     """A price for every material in every period since it was first bought: its latest level."""
-    periods = list_periods(purchase_history)
-    levels = price_levels(keep_assigned(purchase_history, "material")).join(F.broadcast(periods), "period_key")
+    periods, levels = ranked_levels(purchase_history)
     next_rank = F.lead("period_rank").over(Window.partitionBy("material").orderBy("period_rank"))
     last_rank = F.coalesce(next_rank - 1, periods.agg(F.max("period_rank")).scalar())
     carried = levels.withColumn("span", last_rank - F.col("period_rank")).select(
@@ -126,8 +132,7 @@ def price_carry_forward(purchase_history: DataFrame) -> DataFrame:
 
 def purchase_price_index(purchase_history: DataFrame) -> DataFrame:
     """A chained price index. Each link is the geometric mean change of the materials bought in both periods."""
-    periods = list_periods(purchase_history)
-    levels = price_levels(keep_assigned(purchase_history, "material")).join(F.broadcast(periods), "period_key")
+    periods, levels = ranked_levels(purchase_history)
     series = Window.partitionBy("material").orderBy("period_rank")
     adjacent = F.lag("period_rank").over(series) == F.col("period_rank") - 1
     changes = levels.withColumn("change", F.when(adjacent, F.log(F.col("level") / F.lag("level").over(series))))
