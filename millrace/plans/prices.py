@@ -46,6 +46,7 @@ def price_changes(
     if exclude_on == "material":
         firsts = salted_join(firsts, listed, ["material"], "left_anti", hot)
     else:
+        # Only six-digit entries can match, which bounds what is broadcast.
         firsts = firsts.join(F.broadcast(listed.where(is_period_key())), "period_key", "left_anti")
     priced = with_parsed(firsts, price=parse_currency("price_text"), period_order=period_order())
     readable = priced.where(F.col("price").isNotNull() | F.col("price_text").isNull()).drop("price_text")
