@@ -8,6 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# What a row is taken to weigh beside its content, so that a batch of empty texts is bounded too.
+ROW_BYTES = 128
+
 
 def slices_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices that weigh at most ``limit`` each. A heavier element is a slice of its own."""
@@ -22,7 +25,7 @@ def slices_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
 def small_batches(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut batches to about ``max_bytes`` of ``column``, since Spark sizes them by rows."""
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy() + ROW_BYTES
         for rows in slices_by_weight(sizes, max_bytes):
             yield batch[rows]
 

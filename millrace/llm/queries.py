@@ -7,17 +7,32 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.llm.context_mixing import score_by_context_mixing, train_context_mixer
 from millrace.llm.decontamination import flag_contaminated
 from millrace.llm.language import build_dictionaries, identify_languages
 from millrace.llm.near_duplicates import near_duplicate_groups
+from millrace.llm.neighbors import build_index, nearest_neighbors
 from millrace.llm.packing import pack_documents
 from millrace.llm.repeated_spans import find_repeated_spans
+from millrace.llm.sharding import assign_shards
 from millrace.llm.tokens import Vocabulary
+from millrace.llm.urls import ALLOW, BLOCK, judge_urls, mine_rules
+from millrace.llm.word_counts import count_words, score_by_word_counts
 
 SHINGLE_WORDS = 4
 MAX_DIFFERING_BITS = 4
 REPEAT_BYTES = 400
 SEQUENCE_TOKENS = 4096
+SHARDS = 24
+NEIGHBORS = 10
+QUERY_EVERY = 100
+LISTED_URL_RULES = {
+    "org/": ALLOW,
+    "example.org/es/": BLOCK,
+    "example.org/en/1": BLOCK,
+    "com/fr/": ALLOW,
+    "com/de/": BLOCK,
+}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,6 +45,65 @@ def word_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     return Vocabulary.from_file(path, end_id=2, by_word=True)
 
 
+def embedding_neighbors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings for every hundredth id, and the recall that the index measured."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    index = build_index(embeddings, NEIGHBORS)
+    found = nearest_neighbors(index, embeddings.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBORS)
+    return found.withColumn("index_recall", F.lit(index.recall))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's log10 probability by context mixing and by word counts, both learned from six sevenths."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", _in_fold(2, of=7).alias("held_out"))
+    training = docs.where(~F.col("held_out"))
+    counts, mixed = count_words(training), score_by_context_mixing(docs, train_context_mixer(training))
+    mixed = mixed.select("document.*", F.col("log10_probability").alias("score"), "bits_per_byte")
+    return score_by_word_counts(mixed, counts).select(
+        "document.doc_id",
+        "document.held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(counts.tokens).cast("long").alias("train_tokens"),
+        F.col("log10_probability").alias("base_score"),
+        "document.score",
+        "document.bits_per_byte",
+    )
+
+
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's place in 24 shards of equal bytes, by language, source and length. Equal texts are a group."""
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    docs = read_table(spark, sf_dir, "documents").select(
+        "doc_id",
+        "lang",
+        "source",
+        (F.length(content) + 8).cast("long").alias("size"),
+        F.crc32(content).alias("text_crc32"),
+        F.xxhash64(content).alias("text_hash"),
+    )
+    assigned = assign_shards(docs, ["lang", "source", F.log("size")], "size", SHARDS, group="text_hash")
+    return assigned.select(
+        "document.doc_id",
+        "document.size",
+        "document.text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page's verdict. Rules are mined from the pages whose id is labelled as toxic or of low quality."""
+    pages = read_table(spark, sf_dir, "pages").select("page_id", "url")
+    poor, toxic = F.col("quality") == 0, F.col("toxic") == 1
+    labels = read_table(spark, sf_dir, "labels").groupBy(F.col("doc_id").alias("page_id"))
+    labels = labels.agg(F.bool_or(F.greatest(poor, toxic)).alias("bad"))
+    judged = judge_urls(pages, LISTED_URL_RULES, mine_rules(pages.join(labels, "page_id")))
+    return judged.select("page.page_id", "host", "path", "rule", "verdict", "mined_rule")
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of every document, learned from two thirds of them. The score is the margin of the choice."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang", _in_fold(1, of=3).alias("held_out"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -16,6 +15,7 @@ from millrace.scratch import save_counting
 
 DOCUMENT_KEY = ["id_hash", "text_hash"]
 
+_CELLS_AT_ONCE = 1 << 16
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -42,13 +42,17 @@ def add_up(df: DataFrame, tally: Callable[[pa.RecordBatch], np.ndarray], shape:
     """The sum of ``tally``, an array of that ``shape``, over all batches of ``df``. Only the sum is collected."""
 
     def subtotal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(map(tally, batches), np.zeros(shape)).ravel()
-        cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells, "value": total[cells]})
-
-    subtotals = df.mapInArrow(subtotal, "cell long, value double")
-    cells, values = subtotals.groupBy("cell").agg(F.sum("value")).toArrow().columns
-    return np.bincount(cells.to_numpy(), values.to_numpy(), math.prod(shape)).reshape(shape)
+        own = np.zeros(shape)
+        for batch in batches:
+            own += tally(batch)
+        cells = np.flatnonzero(own).astype(np.int32)
+        yield from pa.table({"cell": cells, "value": own.take(cells)}).to_batches(_CELLS_AT_ONCE)
+
+    sums = df.mapInArrow(subtotal, "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value"))
+    total = np.zeros(shape)
+    for batch in sums.toArrow().to_batches():
+        total.put(batch["cell"].to_numpy(), batch["value"].to_numpy())
+    return total
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
