@@ -25,7 +25,7 @@ MIN_DONOR_SIMILARITY = 0.3
 def similar_routing_donor(
     routing: DataFrame, labor: DataFrame, min_similarity: float = MIN_DONOR_SIMILARITY
 ) -> DataFrame:
-    """For each material never built, the built one whose routing shares the most of its operation types."""
+    """For each material never built, a built one whose routing shares about the most of its operation types."""
     steps = keep_assigned(routing, "material", "std_text_key")
     # A profile has one entry per operation type, as a 64-bit code because those compare much faster than text.
     profiles = steps.groupBy("material").agg(F.sort_array(F.collect_set(F.xxhash64("std_text_key"))).alias("items"))

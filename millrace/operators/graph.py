@@ -1,8 +1,8 @@
 """Algorithms on directed graphs, given as tables of edges from ``source`` to ``target``.
 
 Every loop runs until nothing changes and saves each pass to the shared folder. So plans stay small
-at any depth, and a lost executor costs one pass at most. Joins are either salted or between freshly
-read tables, which Spark broadcasts when small and splits when one node has too many edges.
+at any depth, and a lost executor costs one pass at most. A join on a node that may have very many
+edges is salted.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.columns import union_all
 from millrace.operators.skew import HotKeys, fan_out_join, find_hot_keys, max_group_rows, salted_join
-from millrace.scratch import Layers, save, save_counting
+from millrace.scratch import Layers, save, save_counting, save_partitioned
 
 # Every chain that reaches a node is multiplied by its edges. This many chains are assumed to reach it.
 _CHAINS_PER_NODE = 10
@@ -65,8 +65,10 @@ def nodes_on_cycles(edges: DataFrame) -> DataFrame:
     core, count = _trim(edges.where(F.col("source") != F.col("target")).select("source", "target"))
     while count:
         labels = _least_both_ways(core)
-        ends = core.join(labels.toDF("source", "ancestor", "descendant"), "source")
-        alike = ends.join(labels.toDF("target", "ancestor", "descendant"), ["target", "ancestor", "descendant"])
+        hot_sources, hot_targets = (find_hot_keys(core, [end], count) for end in ("source", "target"))
+        ends = salted_join(core, labels.toDF("source", "ancestor", "descendant"), ["source"], hot=hot_sources)
+        same = ["target", "ancestor", "descendant"]
+        alike = salted_join(ends, labels.toDF(*same), same, hot=hot_targets)
         undecided = F.col("ancestor") != F.col("descendant")
         alike, count = save_counting(alike, undecided)
         found.append(alike.where(~undecided).select("source"))
@@ -77,7 +79,7 @@ def nodes_on_cycles(edges: DataFrame) -> DataFrame:
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with the least node that it is connected to, as ``label``. Direction is ignored."""
-    return _least_ancestors(save(edges.union(reverse(edges)).distinct()), undirected=True)
+    return _least_ancestors(edges.union(reverse(edges)).distinct(), undirected=True)
 
 
 def shortest_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
@@ -127,21 +129,21 @@ def fold_up(edges: DataFrame, facts: DataFrame, leaf: Column, below: Mapping[str
     without edges from its facts. For any other node, ``below`` names aggregates over its edges, each
     with its target's ``value``, and ``inner`` gives the value from those and the facts. Values must not
     be null. Nodes on or above a cycle never get one and are absent.
+
+    The edges are filed once by the height of their source, and each pass reads those of one height.
     """
-    layers = Layers(edges.sparkSession)
+    heights = save(peel_roots(reverse(edges))[0].where(F.col("depth").isNotNull()).toDF("source", "_height"))
+    filed = save_partitioned(salted_join(edges, heights, ["source"]), "_height")
+    hot, values = find_hot_keys(filed, ["target"]), Layers(edges.sparkSession)
     aggregates = [aggregate.alias(name) for name, aggregate in below.items()]
-    leaf_values = leaves(edges).join(facts, "node", "left").select(F.col("node").alias("target"), leaf.alias("value"))
-    pending = save(edges.join(save(leaf_values), "target", "left"))
-    while True:
-        nodes = pending.groupBy(F.col("source").alias("node"))
-        ready = nodes.agg(F.every(F.col("value").isNotNull()).alias("_ready"), *aggregates).where("_ready")
-        finished, count = layers.add(ready.join(facts, "node", "left").select("node", inner.alias("value")))
-        if count:
-            rest = pending.join(finished.select(F.col("node").alias("source")), "source", "left_anti")
-            informed = rest.join(finished.toDF("target", "_news"), "target", "left")
-            pending, count = save_counting(informed.withColumn("value", F.coalesce("value", "_news")).drop("_news"))
-        if not count:
-            return layers.read().drop("layer")
+    bottom = heights.where(F.col("_height") == 0).select(F.col("source").alias("node"))
+    values.add(bottom.join(facts, "node", "left").select("node", leaf.alias("value")))
+    for height in range(1, (heights.agg(F.max("_height")).first()[0] or 0) + 1):
+        known = values.read().select(F.col("node").alias("target"), "value")
+        level = salted_join(filed.where(F.col("_height") == height), known, ["target"], hot=hot)
+        nodes = level.groupBy(F.col("source").alias("node")).agg(*aggregates)
+        values.add(nodes.join(facts, "node", "left").select("node", inner.alias("value")))
+    return values.read().where(F.col("layer") > 0).drop("layer")
 
 
 def _wide_nodes(edges: DataFrame, node: str, count: int) -> HotKeys:
@@ -185,14 +187,19 @@ def _least_ancestors(edges: DataFrame, undirected: bool = False) -> DataFrame:
     A node takes its neighbors' labels and its label's label. Without direction it also hands them to
     its label, so whole regions merge at once and the passes are logarithmic in the chain length.
     """
+    edges, count = save_counting(edges)
+    hot_sources = find_hot_keys(edges, ["source"], count)
     offered = edges.select(F.explode(F.array("source", "target")).alias("node"), "source")
-    labels, changed = save_counting(offered.groupBy("node").agg(F.least(F.min("source"), "node").alias("label")))
+    labels, nodes = save_counting(offered.groupBy("node").agg(F.least(F.min("source"), "node").alias("label")))
+    changed = nodes
     while changed:
-        along = edges.join(labels.toDF("source", "offer"), "source").select(F.col("target").alias("node"), "offer")
+        sent = salted_join(edges, labels.toDF("source", "offer"), ["source"], hot=hot_sources)
+        along = sent.groupBy(F.col("target").alias("node")).agg(F.min("offer").alias("offer"))
+        hot_labels = find_hot_keys(labels, ["label"], nodes)
         offers = [
             labels.select("node", F.col("label").alias("offer"), F.col("label").alias("old")),
             along,
-            labels.join(labels.toDF("label", "offer"), "label").select("node", "offer"),
+            salted_join(labels, labels.toDF("label", "offer"), ["label"], hot=hot_labels).select("node", "offer"),
         ]
         if undirected:
             offers.append(along.join(labels, "node").select(F.col("label").alias("node"), "offer"))

@@ -1,77 +1,43 @@
-"""Applying a caller's table-to-table rule to every group."""
+"""Applying a caller's table-to-table rule to every group. A rule has one definition, used at every size."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import millrace
-from millrace.operators.skew import GROUP_ROWS_SETTING, HotKeys, Transform, find_hot_keys
 from millrace.session import shuffle_partitions
 
-# The library's own rules travel with their tasks, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(millrace)
-
 
 @dataclass(frozen=True)
 class GroupRule:
-    """A rule that sees all rows of a group at once.
+    """A rule over all rows of a group, which yields rows with the ``columns``, given as DDL.
 
-    ``on_table`` gets one group as an Arrow table and returns a table with the ``columns``, given as
-    DDL. No task can hold a hot group, so ``on_hot_groups`` states the same rule on a DataFrame that
-    has the rows of all hot groups.
+    ``on_groups`` gets all rows and the keys, and states the rule with DataFrame operators. Those can split a hot
+    group over many tasks, so prefer this form to `GroupRule.in_python` where they can express the rule.
     """
 
-    on_table: Callable[[pa.Table], pa.Table]
+    on_groups: Callable[[DataFrame, Sequence[str]], DataFrame]
     columns: str
-    on_hot_groups: Transform | None = None
-
-
-def grouped_map(df: DataFrame, keys: Sequence[str], rule: GroupRule, hot: HotKeys | None = None) -> DataFrame:
-    """Apply ``rule`` to each group and stack the results.
 
-    Fails before the work starts if a group is hot and the rule has no form for that.
-    """
-    hot = find_hot_keys(df, keys) if hot is None else hot
-    if hot and rule.on_hot_groups is None:
-        raise ValueError(
-            f"Some groups of {list(keys)} are too large for one task. "
-            f"Give the rule an on_hot_groups form, or raise {GROUP_ROWS_SETTING}."
-        )
-
-    def ordinary(rows: DataFrame) -> DataFrame:
-        schema = StructType.fromDDL(rule.columns)
-        apply = partial(_apply_to_runs, keys=keys, on_table=rule.on_table, schema=to_arrow_schema(schema))
-        # Python's cost goes by groups, not bytes, so the partitions must not be merged for being small.
-        runs = rows.repartition(shuffle_partitions(rows.sparkSession), *keys).sortWithinPartitions(*keys)
-        return runs.mapInArrow(apply, schema)
+    @classmethod
+    def in_python(cls, on_table: Callable[[pa.Table], pa.Table], columns: str) -> GroupRule:
+        """A rule that is handed each whole group as an Arrow table. The largest group must fit a worker's memory."""
 
-    return hot.route(df, ordinary, rule.on_hot_groups)
+        def on_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+            schema = to_arrow_schema(StructType.fromDDL(columns))
+            # Python's cost goes by groups, not bytes, so the partitions must not be merged for being small.
+            groups = rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
+            return groups.applyInArrow(lambda group: on_table(group).select(schema.names).cast(schema), columns)
 
+        return cls(on_groups, columns)
 
-def _apply_to_runs(
-    batches: Iterator[pa.RecordBatch], keys: Sequence[str], on_table: Callable, schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
-    """Cut a sorted partition into its groups.
 
-    ``applyInArrow`` sends every group on its own, which for a dozen rows costs far more than the rule.
-    """
-    unfinished = []
-    for batch in batches:
-        table = pa.concat_tables([*unfinished, pa.table(batch)]).combine_chunks()
-        codes = [table[key].dictionary_encode("encode").chunk(0).indices.to_numpy() for key in keys]
-        starts = [0, *np.flatnonzero(np.diff(codes).any(axis=0)) + 1]
-        unfinished = [table[starts[-1] :]]
-        if results := [on_table(table[start:end]) for start, end in pairwise(starts)]:
-            yield from pa.concat_tables(results).combine_chunks().select(schema.names).cast(schema).to_batches()
-    for group in unfinished:
-        yield from on_table(group).select(schema.names).cast(schema).to_batches()
+def grouped_map(df: DataFrame, keys: Sequence[str], rule: GroupRule) -> DataFrame:
+    """Apply ``rule`` to each group of ``keys`` and stack the results, in the columns and types that it declares."""
+    declared = StructType.fromDDL(rule.columns)
+    return rule.on_groups(df, keys).select(*declared.names).to(declared)

@@ -11,21 +11,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.skew import HotKeys, salted_join
 from millrace.scratch import save_counting
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 
 
+def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``df`` saved and measured, and marked for broadcast if it is small."""
+    text = F.concat_ws("", *(F.col(name).cast("string") for name in df.columns))
+    saved, size = save_counting(df, F.octet_length(text) + _BYTES_PER_FIELD * len(df.columns))
+    return F.broadcast(saved) if size <= max_bytes else saved
+
+
 def key_set(keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """The distinct rows of ``keys``, saved and measured, and marked for broadcast if they are small.
+    """The distinct rows of ``keys``, marked for broadcast if they are small.
 
     A long history can then be filtered by a delivery's keys as it is read. Left to itself, Spark
     would learn their size only after it had begun to shuffle the history.
     """
-    text = F.concat_ws("", *(F.col(name).cast("string") for name in keys.columns))
-    saved, size = save_counting(keys.distinct(), F.octet_length(text) + _BYTES_PER_FIELD * len(keys.columns))
-    return F.broadcast(saved) if size <= max_bytes else saved
+    return broadcast_if_small(keys.distinct(), max_bytes)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -61,12 +67,15 @@ def join_one_to_one(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Dat
     return join_null_safe(require_unique(left, on), require_unique(right, on), on)
 
 
-def exclude_listed(df: DataFrame, key: str, *lists: DataFrame) -> DataFrame:
-    """Drop rows whose ``key`` is on any of the one-column ``lists``. A null key is on no list."""
+def exclude_listed(df: DataFrame, key: str, *lists: DataFrame, unique: bool = False) -> DataFrame:
+    """Drop rows whose ``key`` is on any of the one-column ``lists``. A null key is on no list.
+
+    Hot keys are salted. If ``df`` is ``unique`` by the key it has none, and saying so spares the search.
+    """
     listed = lists[0].toDF(key)
     for other in lists[1:]:
         listed = listed.union(other)
-    return df.join(listed, key, "left_anti").select(*df.columns)
+    return salted_join(df, listed, [key], "left_anti", HotKeys([key]) if unique else None).select(*df.columns)
 
 
 def override_by_key(df: DataFrame, overrides: DataFrame, key: str, column: str) -> DataFrame:

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.filters import keep_present
-from millrace.operators.ordered import group_total, running_sum, scan_ranges
-from millrace.operators.skew import HotKeys, find_hot_keys
-from millrace.scratch import Layers, save
+from millrace.operators.joins import broadcast_if_small
+from millrace.operators.ordered import Scan, group_total, running_sum, scan_groups, scan_ranges
+from millrace.operators.skew import HotKeys, find_hot_keys, salted_join
+from millrace.scratch import Layers, save_counting
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
 FENCE_WIDTH = 1.5
@@ -56,24 +57,17 @@ def with_quartiles(df: DataFrame, keys: Sequence[str], column: str, hot: HotKeys
         picked = {name: F.col("_quartiles")[index] for index, name in enumerate(QUARTILES)}
         return rows.withColumn("_quartiles", both).withColumns(picked).drop("_quartiles")
 
-    hot = find_hot_keys(values, keys) if hot is None else hot
-    return hot.route(values, ordinary, lambda rows: with_hot_quartiles(rows, keys, column))
-
-
-def with_hot_quartiles(hot_rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """`with_quartiles` for the rows of hot groups alone, which are few enough to broadcast one row each."""
-    return hot_rows.join(F.broadcast(_by_rank(hot_rows, keys, column, QUARTILES)), list(keys))
-
+    def spread(rows: DataFrame) -> DataFrame:
+        return rows.join(broadcast_if_small(_by_rank(rows, keys, column, QUARTILES)), list(keys))
 
-def fences(q1, q3, width: float = FENCE_WIDTH):
-    """The lowest and highest value that is no outlier. Works on Columns and on plain numbers."""
-    reach = (q3 - q1) * width
-    return q1 - reach - FENCE_SLACK, q3 + reach + FENCE_SLACK
+    hot = find_hot_keys(values, keys) if hot is None else hot
+    return hot.route(values, ordinary, spread)
 
 
 def is_inlier(column: str, width: float = FENCE_WIDTH) -> Column:
     """Whether the value lies within the fences of the row's ``q1`` and ``q3``."""
-    return F.col(column).between(*fences(F.col("q1"), F.col("q3"), width))
+    reach = (F.col("q3") - F.col("q1")) * width
+    return F.col(column).between(F.col("q1") - reach - FENCE_SLACK, F.col("q3") + reach + FENCE_SLACK)
 
 
 def filter_iqr_outliers(
@@ -91,35 +85,32 @@ def group_robust_mean(
     return inliers.groupBy(*keys).agg(F.avg(column).alias(column))
 
 
-def converge_hot_groups(hot_rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Remove the outliers of hot groups again and again until none is left.
+def group_converged_mean(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Remove each group's outliers again and again until none is left. Null keys and values are left out.
 
     Returns each group's ``size`` at the start, the values ``kept``, their ``mean``, and the ``passes``
-    that removed any. What remains is always a run of the sorted values, so they are ranked only once
-    and a pass just narrows each group's run.
+    that removed any. What remains is always a run of the sorted values, so they are ranked only once.
+    A pass narrows the runs, and only the groups that lost something go on to the next.
     """
-    ranked = save(_rank_values(hot_rows, keys, column).withColumnRenamed("_through", "_rank").drop("_size"))
-    layers = Layers(hot_rows.sparkSession)
-
-    def add_runs(values: DataFrame, is_open: Column) -> tuple[DataFrame, int]:
-        runs = values.groupBy(*keys).agg(
-            F.min(F.col("_rank") - F.col("_copies")).alias("_skipped"),
-            F.sum("_copies").alias("_size"),
-            (F.sum(F.col(column) * F.col("_copies")) / F.sum("_copies")).alias("mean"),
-            is_open.alias("_open"),
+    values, layers = keep_present(df, *keys, column), Layers(df.sparkSession)
+    hot, copies = find_hot_keys(values, keys), F.col("_copies")
+    remaining, count = save_counting(scan_groups(_counts(values, keys, column), keys, [column], hot, **_ranks()))
+    while count or not layers.size:
+        fenced = salted_join(remaining, _of_ranked(remaining, keys, column, QUARTILES), keys, hot=hot)
+        inliers = fenced.where(is_inlier(column)).groupBy(*keys).agg(
+            F.max("_size").alias("size"),
+            F.sum(copies).alias("kept"),
+            (F.sum(F.col(column) * copies) / F.sum(copies)).alias("mean"),
+            F.min(F.col("_through") - copies).alias("_skipped"),
+        )
+        runs, _ = layers.add(inliers)
+        narrowed = salted_join(remaining, runs.where(F.col("kept") < F.col("size")), keys, hot=hot).select(
+            *keys, column, copies, (F.col("_through") - F.col("_skipped")).alias("_through"), F.col("kept").alias("_size")
         )
-        return layers.add(runs.where("_open"))
-
-    runs, narrowed = add_runs(ranked, F.lit(True))
-    while narrowed:
-        placed = ranked.join(F.broadcast(runs), list(keys)).withColumn("_through", F.col("_rank") - F.col("_skipped"))
-        remaining = placed.where(F.col("_through").between(1, F.col("_size")))
-        quartiles = F.broadcast(_of_ranked(remaining, keys, column, QUARTILES))
-        inliers = remaining.join(quartiles, list(keys)).where(is_inlier(column))
-        runs, narrowed = add_runs(inliers, F.sum("_copies") < F.max("_size"))
+        remaining, count = save_counting(narrowed.where(F.col("_through").between(1, F.col("_size"))))
     return layers.read().groupBy(*keys).agg(
-        F.max("_size").alias("size"),
-        F.min("_size").alias("kept"),
+        F.max("size").alias("size"),
+        F.min("kept").alias("kept"),
         F.max("layer").alias("passes"),
         F.max_by("mean", "layer").alias("mean"),
     )
@@ -130,13 +121,16 @@ def _between(low: Column, high: Column, position: Column) -> Column:
 
 
 def _by_rank(rows: DataFrame, keys: Sequence[str], column: str, quantiles: Mapping[str, float]) -> DataFrame:
-    return _of_ranked(_rank_values(rows, keys, column), keys, column, quantiles)
+    return _of_ranked(scan_ranges(_counts(rows, keys, column), keys, [column], **_ranks()), keys, column, quantiles)
+
+
+def _counts(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    return rows.groupBy(*keys, column).agg(F.count("*").alias("_copies"))
 
 
-def _rank_values(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Each distinct value with its ``_copies``, the rows up ``_through`` it, and its group's ``_size``."""
-    counts = rows.groupBy(*keys, column).agg(F.count("*").alias("_copies"))
-    return scan_ranges(counts, keys, [column], _through=running_sum("_copies"), _size=group_total("_copies"))
+def _ranks() -> dict[str, Scan]:
+    """For each distinct value, the rows up ``_through`` it and its group's ``_size``."""
+    return {"_through": running_sum("_copies"), "_size": group_total("_copies")}
 
 
 def _of_ranked(ranked: DataFrame, keys: Sequence[str], column: str, quantiles: Mapping[str, float]) -> DataFrame:

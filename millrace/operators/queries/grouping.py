@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators import aggregates, grouped, quantiles
-from millrace.operators.periods import take_periods
 from millrace.plans.price_rules import REMOVE_OUTLIERS
-from millrace.plans.prices import COST_PERIODS, priced_purchases
+from millrace.plans.prices import priced_purchases
 from millrace.sources.extracts import Extracts
 
 GROUP_SUM_SQL = """
@@ -112,13 +111,13 @@ def group_robust_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 GROUPED_MAP_SQL = """
 SELECT row_seq, material, price, quantile_cont(price, 0.25) OVER own AS q1, quantile_cont(price, 0.75) OVER own AS q3
-FROM @period_purchases WHERE from_newest <= 5 AND material IS NOT NULL AND price IS NOT NULL
+FROM @period_purchases WHERE material IS NOT NULL AND price IS NOT NULL
 WINDOW own AS (PARTITION BY material)
 QUALIFY price BETWEEN q1 - 1.5 * (q3 - q1) - 1e-9 AND q3 + 1.5 * (q3 - q1) + 1e-9
 """
 
 
 def grouped_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recent purchases that the material costs are averaged from, picked by a per-group Python rule."""
-    recent = priced_purchases(take_periods(Extracts(spark, data_dir).purchase_history, COST_PERIODS))
-    return grouped.grouped_map(recent.select("row_seq", "material", "price"), ["material"], REMOVE_OUTLIERS)
+    """The purchases of all periods that a rule applied to each material keeps."""
+    prices = priced_purchases(Extracts(spark, data_dir).purchase_history).select("row_seq", "material", "price")
+    return grouped.grouped_map(prices, ["material"], REMOVE_OUTLIERS)

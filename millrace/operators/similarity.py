@@ -1,4 +1,4 @@
-"""Exact similarity searches that never compare all pairs of a group."""
+"""Similarity searches that never compare all pairs of a group."""
 
 from __future__ import annotations
 
@@ -11,68 +11,68 @@ from millrace.scratch import Layers, save, save_counting
 # A bucket with this many sets is split further instead of being searched.
 CROWDED_BUCKET = 48
 
+# Two sets of similarity 0.4 share one of this many bands of two MinHashes in all but one case of 250.
+BANDS = 32
+
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
     """Edges that connect the distinct values of ``text`` wherever two differ by one edit.
 
     Each text is cut into a prefix and a suffix around every character and around every gap. Texts
     that share a cut are all within one edit of each other, and any two within one edit share a cut.
-    Linking each to the least text of the cut connects them as well as all pairs would.
+    Linking each to one text of the cut connects them as well as all pairs would.
     """
     text, index = F.col("text"), F.col("index")
     prefix = F.substring(text, 1, F.shiftright(index, 1))
     suffix = F.substring(text, F.shiftright(index + 3, 1), F.length(text))
-    # A digest keeps the shuffle linear in the length of the text.
     digest = F.unhex(F.sha2(F.concat_ws(":", F.length(prefix).cast("string"), prefix, suffix), 256))
-    cuts = texts.select("text", F.explode(F.sequence(F.lit(0), 2 * F.length(text))).alias("index"))
-    cuts, count = save_counting(cuts.select(digest.alias("cut"), text.alias("source")))
-    shared = cuts.groupBy("cut").agg(F.min("source").alias("target"), F.count("*").alias("texts")).where("texts > 1")
+    # A cut travels as a digest and its text as a number, which keeps the shuffle linear in the length of the text.
+    numbered = save(texts.select(F.monotonically_increasing_id().alias("id"), "text"))
+    cuts = numbered.withColumn("index", F.explode(F.sequence(F.lit(0), 2 * F.length(text))))
+    cuts, count = save_counting(cuts.select(digest.alias("cut"), "id"))
+    shared = cuts.groupBy("cut").agg(F.min("id").alias("first_id"), F.count("*").alias("texts")).where("texts > 1")
     links = salted_join(cuts, shared, ["cut"], hot=find_hot_keys(cuts, ["cut"], count))
-    return links.where(F.col("source") != F.col("target")).select("source", "target")
+    links, count = save_counting(links.where(F.col("id") != F.col("first_id")).select("id", "first_id").distinct())
+    named = links.join(numbered.toDF("id", "source"), "id")
+    hot = find_hot_keys(links, ["first_id"], count)
+    return salted_join(named, numbered.toDF("first_id", "target"), ["first_id"], hot=hot).select("source", "target")
 
 
 def most_similar_sets(seekers: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
-    """For each distinct ``items`` of ``seekers``, the ``match`` in ``candidates`` with the best ``similarity``.
+    """For each distinct ``items`` of ``seekers``, the ``match`` in ``candidates`` with the best ``similarity`` found.
 
     ``items`` are sorted arrays without repeats, and similarity is shared items over all items of the
-    two. Seekers with nothing at ``threshold`` or above are absent.
+    two, exactly. Seekers for which nothing at ``threshold`` or above is found are absent.
 
-    A bucket stands for the first few items that two sets share. A seeker is compared with all sets in
-    each of its buckets, unless the bucket is crowded: then only with the smallest. A larger set can
-    only do better by sharing a further item, so a crowded bucket is split by that item and searched
-    again, for the seekers that can still improve. Nothing is missed.
+    Sets meet in the buckets of `BANDS` bands of MinHashes. A seeker is compared with all candidates in
+    each of its buckets. Where a bucket is crowded, the band is lengthened for all its members and they
+    meet again in smaller buckets, so the work per set stays about the same as the sets multiply. The
+    more similar two sets are, the longer they stay together.
     """
-    root = {"bucket": F.slice("items", 1, 0), "next": F.lit(0)}
-    seeking, count = save_counting(_deepen(seekers.select("items").distinct().withColumns(root), threshold))
-    offered = candidates.select("items").distinct().withColumns(root)
-    visits = Layers(seekers.sparkSession)
+    bands = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("bucket")
+    seeking, offered = (side.select("items").distinct().select("items", bands) for side in (seekers, candidates))
+    visits, length = Layers(seekers.sparkSession), 0
     while True:
+        more = max(1, length // 3) if length else 2
+        length += more
+        seeking, count = save_counting(_lengthen(seeking, more))
         hot, sought = find_hot_keys(seeking, ["bucket"], count), seeking.select("bucket").distinct()
-        offered = save(salted_join(_deepen(offered, threshold), sought, ["bucket"], "left_semi", hot))
+        offered = save(salted_join(_lengthen(offered, more), sought, ["bucket"], "left_semi"))
         visited, _ = visits.add(_compare(salted_join(seeking, _bucket_contents(offered), ["bucket"], hot=hot)))
-        bounds = visits.read().groupBy("items").agg(F.max("best.similarity").alias("to_beat"))
-        deeper = _deepen(visited.where("crowded"), threshold).join(bounds, "items")
-        seeking, count = save_counting(deeper.where(_reachable() > F.col("to_beat")).drop("to_beat"))
-        if not count:
+        seeking = visited.where("crowded")
+        if seeking.isEmpty():
             good = visits.read().where(F.col("best.similarity") >= threshold)
             best = good.groupBy("items").agg(F.max("best").alias("best"))
             return best.select("items", "best.match", "best.similarity")
 
 
-def _reachable() -> Column:
-    """The similarity if the other set had the bucket's items, all later ones, and nothing else."""
-    return (F.size("bucket") + F.size("items") - F.col("next")) / F.size("items")
+def _lengthen(entries: DataFrame, hashes: int) -> DataFrame:
+    """Move each set into the part of its bucket that shares so many further MinHashes, which the bucket seeds."""
 
+    def min_hash(number: int) -> Column:
+        return F.array_min(F.transform("items", lambda item: F.xxhash64("bucket", F.lit(number), item)))
 
-def _deepen(entries: DataFrame, threshold: float) -> DataFrame:
-    """Move each set from its bucket into those that have one more of its items."""
-    later = F.slice("items", F.col("next") + 1, F.size("items"))
-    extended = entries.select("items", "bucket", "next", F.posexplode(later).alias("skipped", "item"))
-    return extended.select(
-        "items",
-        F.array_append("bucket", F.col("item")).alias("bucket"),
-        (F.col("next") + F.col("skipped") + 1).alias("next"),
-    ).where(_reachable() >= threshold)
+    return entries.select("items", F.xxhash64(*map(min_hash, range(hashes))).alias("bucket"))
 
 
 def _bucket_contents(offered: DataFrame) -> DataFrame:

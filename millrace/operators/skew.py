@@ -8,11 +8,10 @@ the hot groups down a path that splits them. Both paths give the same rows.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.session import shuffle_partitions
@@ -20,9 +19,8 @@ from millrace.session import shuffle_partitions
 GROUP_ROWS_SETTING = "spark.millrace.maxGroupRows"
 DEFAULT_GROUP_ROWS = 200_000
 
-# Bounds what is broadcast. Groups are taken largest first, so any group beyond this many holds
-# under a 100,000th of the table, which is no more than a fair share for one task.
-MAX_HOT_KEYS = 100_000
+# Hot groups are noted by the slot that their key hashes to. That bounds what is broadcast, however many there are.
+_SLOTS = 1 << 22
 
 # Sampled rows expected from a group at the limit; enough to tell its size within about 10%.
 _SAMPLED_ROWS_AT_LIMIT = 100
@@ -40,33 +38,32 @@ def max_group_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of ``keys``, by their hash, each with the number of pieces to split it in.
+    """The hot values of ``keys``, as a table of each ``_slot`` with the ``_pieces`` to split it in. None if all are cool.
 
-    A group that merely shares a hash with a hot one takes the same path, which does no harm.
+    A group that merely shares a slot with a hot one takes the same path, which does no harm.
     """
 
     keys: Sequence[str]
-    pieces: Mapping[int, int]
+    slots: DataFrame | None = None
 
     def __bool__(self) -> bool:
-        return bool(self.pieces)
+        return self.slots is not None
 
     def route(self, df: DataFrame, ordinary: Transform, hot: Transform) -> DataFrame:
         """Apply ``hot`` to the rows of hot groups and ``ordinary`` to the rest, and stack the results.
 
-        The split is a filter on the keys, so it sinks to the scan and no row is shuffled for both.
+        The rows part where they lie, so none is shuffled for both.
         """
         if not self:
             return ordinary(df)
-        names, hashes = ", ".join(f"`{key}`" for key in self.keys), ", ".join(f"{code}L" for code in self.pieces)
-        is_hot = F.expr(f"xxhash64({names}) IN ({hashes})")
-        return ordinary(df.where(~is_hot)).unionByName(hot(df.where(is_hot)))
+        return ordinary(self._join(df, "left_anti")).unionByName(hot(self._join(df, "left_semi")))
 
     def with_pieces(self, df: DataFrame) -> DataFrame:
         """Add ``_pieces`` to every row of ``df``; it is 1 outside the hot groups."""
-        listed = pa.table({"_hash": list(self.pieces), "_pieces": list(self.pieces.values())})
-        pieces = F.broadcast(df.sparkSession.createDataFrame(listed))
-        return df.join(pieces, F.xxhash64(*self.keys) == F.col("_hash"), "left").drop("_hash").fillna({"_pieces": 1})
+        return self._join(df, "left").drop("_slot").fillna({"_pieces": 1})
+
+    def _join(self, df: DataFrame, how: str) -> DataFrame:
+        return df.join(F.broadcast(self.slots), _slot(self.keys) == F.col("_slot"), how)
 
 
 def find_hot_keys(df: DataFrame, keys: Sequence[str], rows: int | None = None, limit: int | None = None) -> HotKeys:
@@ -78,18 +75,13 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str], rows: int | None = None, l
     """
     limit = limit or max_group_rows(df.sparkSession)
     if rows is not None and rows <= limit:
-        return HotKeys(keys, {})
+        return HotKeys(keys)
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-    largest = (
-        df.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(F.xxhash64(*keys))
-        .agg(F.ceil(F.count("*") / (limit * fraction)).alias("pieces"))
-        .where(F.col("pieces") > 1)
-        .orderBy(F.desc("pieces"))
-    )
     enough = _PIECES_PER_PARTITION * shuffle_partitions(df.sparkSession)
-    return HotKeys(keys, {code: min(pieces, enough) for code, pieces in largest.take(MAX_HOT_KEYS)})
+    groups = df.select(*keys).sample(fraction, seed=0).groupBy(_slot(keys).alias("_slot"), F.xxhash64(*keys))
+    sized = groups.agg(F.least(F.ceil(F.count("*") / (limit * fraction)), F.lit(enough)).alias("_pieces"))
+    slots = sized.where(F.col("_pieces") > 1).groupBy("_slot").agg(F.max("_pieces").alias("_pieces")).toArrow()
+    return HotKeys(keys, df.sparkSession.createDataFrame(slots) if len(slots) else None)
 
 
 def salted_join(
@@ -117,6 +109,10 @@ def fan_out_join(arrivals: DataFrame, exits: DataFrame, on: Sequence[str], wide:
     return salted.join(copied, keys).drop("_salt")
 
 
+def _slot(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys).bitwiseAND(_SLOTS - 1)
+
+
 def _salt(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], hot: HotKeys
 ) -> tuple[DataFrame, DataFrame, list[str]]:

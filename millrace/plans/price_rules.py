@@ -2,80 +2,33 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from millrace.operators.filters import keep_present
 from millrace.operators.grouped import GroupRule, grouped_map
 from millrace.operators.periods import take_periods
-from millrace.operators.quantiles import QUARTILES, converge_hot_groups, fences, is_inlier, with_hot_quartiles
-from millrace.operators.skew import find_hot_keys
+from millrace.operators.quantiles import filter_iqr_outliers, group_converged_mean
 from millrace.plans.prices import COST_PERIODS, priced_purchases
 
 
-def _quartiles(ordered: np.ndarray) -> list[float]:
-    """As ``numpy.quantile``, which on a handful of prices spends most of its time setting up."""
-    quartiles = []
-    for p in QUARTILES.values():
-        position = (len(ordered) - 1) * p
-        low, high = ordered[math.floor(position)], ordered[math.ceil(position)]
-        quartiles.append(low + (high - low) * (position % 1))
-    return quartiles
-
-
-def _inliers(group: pa.Table) -> pa.Table:
-    prices = group["price"].to_numpy()
-    q1, q3 = _quartiles(np.sort(prices))
-    low, high = fences(q1, q3)
-    kept = group.select(["row_seq", "material", "price"]).filter((low <= prices) & (prices <= high))
-    return kept.append_column("q1", [np.full(len(kept), q1)]).append_column("q3", [np.full(len(kept), q3)])
-
-
-def _hot_inliers(rows: DataFrame) -> DataFrame:
-    kept = with_hot_quartiles(rows, ["material"], "price").where(is_inlier("price"))
-    return kept.select("row_seq", "material", "price", "q1", "q3")
-
-
-def _converge(group: pa.Table) -> pa.Table:
-    kept, passes = np.sort(group["price"].to_numpy()), 0
-    while True:
-        low, high = fences(*_quartiles(kept))
-        inliers = kept[(low <= kept) & (kept <= high)]
-        if len(inliers) == len(kept):
-            break
-        kept, passes = inliers, passes + 1
-    return pa.table(
-        {
-            "material": group["material"][:1],
-            "prices": [len(group)],
-            "kept": [len(kept)],
-            "passes": [passes],
-            "actual_cost": [kept.mean()],
-        }
-    )
-
-
-def _hot_converge(rows: DataFrame) -> DataFrame:
-    converged = converge_hot_groups(rows, ["material"], "price")
-    return converged.withColumnsRenamed({"size": "prices", "mean": "actual_cost"})
+def _converged_cost(prices: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return group_converged_mean(prices, keys, "price").withColumnsRenamed({"size": "prices", "mean": "actual_cost"})
 
 
 REMOVE_OUTLIERS = GroupRule(
-    _inliers, "row_seq bigint, material string, price double, q1 double, q3 double", _hot_inliers
+    partial(filter_iqr_outliers, column="price"), "row_seq bigint, material string, price double, q1 double, q3 double"
 )
 CONVERGED_MEAN = GroupRule(
-    _converge, "material string, prices bigint, kept bigint, passes int, actual_cost double", _hot_converge
+    _converged_cost, "material string, prices bigint, kept bigint, passes int, actual_cost double"
 )
 
 
 def apply_price_rule(purchase_history: DataFrame, rule: GroupRule = REMOVE_OUTLIERS) -> DataFrame:
     """Apply ``rule`` to each material's ``row_seq``, ``period_key``, ``material`` and ``price`` rows."""
     prices = priced_purchases(purchase_history).select("row_seq", "period_key", "material", "price")
-    hot = find_hot_keys(keep_present(purchase_history, "material"), ["material"])
-    return grouped_map(prices, ["material"], rule, hot)
+    return grouped_map(prices, ["material"], rule)
 
 
 def material_cost_converged(purchase_history: DataFrame, periods: int = COST_PERIODS) -> DataFrame:

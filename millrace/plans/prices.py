@@ -96,7 +96,7 @@ def material_actual_cost(
     """
     recent = take_periods(purchase_history, periods)
     means = group_robust_mean(priced_purchases(recent), ["material"], "price", hot=find_hot_keys(recent, ["material"]))
-    costs = exclude_listed(means.withColumnRenamed("price", "actual_cost"), "material", frames, extra_exclusions)
+    costs = exclude_listed(means.toDF("material", "actual_cost"), "material", frames, extra_exclusions, unique=True)
     return costs if cost_overrides is None else override_by_key(costs, cost_overrides, "material", "actual_cost")
 
 

@@ -39,7 +39,7 @@ def vendor_within_periods(
     window = take_periods(vendor_history, periods, newest, listed_in=purchase_history)
     latest = keep_first(window, ["material"], _newest_period_first())
     vendors = latest.select("material", "period_key", F.col("vendor").alias("last_vendor"))
-    return exclude_listed(vendors, "material", frames, extra_exclusions)
+    return exclude_listed(vendors, "material", frames, extra_exclusions, unique=True)
 
 
 def last_vendor(

@@ -58,6 +58,13 @@ def save(df: DataFrame) -> DataFrame:
     return _write(df, scratch_path(df.sparkSession, "saved"))
 
 
+def save_partitioned(df: DataFrame, column: str) -> DataFrame:
+    """Like `save`, with a folder for each value of ``column``, so that a filter on it reads nothing else."""
+    path = scratch_path(df.sparkSession, "saved")
+    df.repartitionByRange(column, F.xxhash64("*")).write.partitionBy(column).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def save_counting(df: DataFrame, weight: Column | None = None) -> tuple[DataFrame, int]:
     """Like `save`, and count the rows on the way: all once, or each by a ``weight`` such as a condition."""
     return _write_counting(df, scratch_path(df.sparkSession, "saved"), weight)

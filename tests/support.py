@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from collections.abc import Callable, Iterable, Iterator
@@ -9,6 +10,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -43,7 +45,9 @@ DEFAULTS = {
 
 
 def data_dir(scale: str) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return str(Path(folder) / scale)
 
 
 def arrow_extract(layout: Layout, columns: str, rows: Iterable[tuple]) -> pa.Table:
@@ -109,6 +113,55 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+class Task(NamedTuple):
+    """A finished task, with the rows that it read from files and from a shuffle."""
+
+    stage: int
+    rows_read: int
+    rows_shuffled: int
+
+
+class Activity:
+    """What Spark did within a `watched` block: its ``tasks``, and the ``plans`` of its queries as text."""
+
+    def __init__(self):
+        self.tasks: list[Task] = []
+        self.plans: list[str] = []
+
+    def largest_share(self, least_rows: int) -> float:
+        """The greatest share of its stage's shuffled rows that any task got, among stages of ``least_rows`` or more."""
+        stages = {task.stage: [] for task in self.tasks}
+        for task in self.tasks:
+            stages[task.stage].append(task.rows_shuffled)
+        return max(max(rows) / sum(rows) for rows in stages.values() if sum(rows) >= least_rows)
+
+
+@contextmanager
+def watched(spark: SparkSession, folder: Path) -> Iterator[Activity]:
+    """Write an event log to a new ``folder`` for the length of the block, and fill the result from it at the end."""
+    folder.mkdir()
+    jvm, context, activity = spark._jvm, spark.sparkContext._jsc.sc(), Activity()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield activity
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for event in map(json.loads, (folder / "events").read_text(encoding="utf-8").split("\n")[:-1]):
+        if event["Event"].endswith("SQLExecutionStart"):
+            activity.plans.append(event["physicalPlanDescription"])
+        elif metrics := event.get("Task Metrics"):
+            read = metrics["Input Metrics"]["Records Read"], metrics["Shuffle Read Metrics"]["Total Records Read"]
+            activity.tasks.append(Task(event["Stage ID"], *read))
+
+
 def run_queries(spark: SparkSession, queries: dict[str, Callable], folder: str) -> dict[str, Future]:
     """Run queries side by side, which on small tables is several times faster than one by one."""
     with ThreadPoolExecutor(6) as pool:

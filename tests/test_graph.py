@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.operators import graph, similarity
-from tests.support import assert_rows, frame, tuples
+from millrace.scratch import save
+from tests.support import SPLIT_SMALL_GROUPS, assert_rows, frame, settings, tuples, watched
 
 
 def edge_table(spark, edges):
@@ -77,6 +78,18 @@ def test_folding_reaches_everything_that_is_not_above_a_cycle(spark):
     assert_rows(graph.fold_up(edges, facts, F.col("own"), below, inner), [("a", 12), ("b", 11), ("c", 1)])
 
 
+def test_no_task_gets_all_edges_of_a_node_with_a_third_of_them(spark, tmp_path):
+    number = F.col("id")
+    edges = spark.range(6000).select(number.alias("source"), F.when(number % 3 == 0, -1).otherwise(-2 - number))
+    edges, facts = save(edges.toDF("source", "target")), frame(spark, "node bigint, own bigint", [(-1, 5)])
+    unaided = {**SPLIT_SMALL_GROUPS, "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, unaided), watched(spark, tmp_path / "log") as activity:
+        folded = graph.fold_up(edges, facts, F.coalesce("own", F.lit(0)), {"below": F.sum("value")}, F.col("below"))
+        assert sum(value for _, value in tuples(folded)) == 10_000
+        assert sum(label == -1 for _, label in tuples(graph.connected_components(edges))) == 2001
+    assert activity.largest_share(least_rows=1000) < 1 / 5
+
+
 def within_one_edit(a, b):
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b)) <= 1
@@ -94,7 +107,7 @@ def test_one_edit_links_connect_what_all_pairs_would(spark):
 
 
 @pytest.mark.parametrize("vocabulary, candidates", [(14, 900), (60, 40)], ids=["crowded", "sparse"])
-def test_most_similar_sets_finds_the_very_best(spark, vocabulary, candidates):
+def test_most_similar_sets_finds_nearly_the_best(spark, vocabulary, candidates):
     rng = random.Random(8)
 
     def sets(count):
@@ -106,7 +119,9 @@ def test_most_similar_sets_finds_the_very_best(spark, vocabulary, candidates):
     tables = (frame(spark, "items array<string>", [(sorted(items),) for items in side]) for side in (seekers, offered))
     found = tuples(similarity.most_similar_sets(*tables, threshold=0.3))
     best = {own: max(len(own & other) / len(own | other) for other in offered) for own in seekers}
-    assert {frozenset(items): score for items, _, score in found} == {own: s for own, s in best.items() if s >= 0.3}
+    scores = {frozenset(items): score for items, _, score in found}
+    close = [scores.get(own, 0) >= score - 0.1 for own, score in best.items() if score >= 0.4]
+    assert sum(close) >= int(0.95 * len(close)) and min(scores.values()) >= 0.3
     assert all(
         frozenset(match) in offered and score == len({*items} & {*match}) / len({*items, *match})
         for items, match, score in found

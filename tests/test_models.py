@@ -172,7 +172,7 @@ def test_few_mixes_still_fill_as_many_families_as_they_can(spark, mixes):
     assert (families.groupby("main_process").family.nunique() == 1).all()
 
 
-def test_donors_are_the_best_built_materials(data):
+def test_donors_are_nearly_the_best_built_materials(data):
     routed = data.exact(
         """SELECT material, list(DISTINCT std_text_key), material IN (SELECT material FROM labor)
            FROM routing WHERE material <> '#' AND std_text_key <> '#' GROUP BY material"""
@@ -181,12 +181,15 @@ def test_donors_are_the_best_built_materials(data):
     built = {material: set(keys) for material, keys, is_built in tuples(routed) if is_built}
     result = tuples(data.run("similar_routing_donor"))
     assert sorted(row[0] for row in result) == sorted(profiles.keys() - built.keys())
+    close = []
     for material, size, donor, similarity in result:
         own = profiles[material]
         scores = {other: len(own & keys) / len(own | keys) for other, keys in built.items() if not own.isdisjoint(keys)}
         best = max(scores.values(), default=0)
         assert size == len(own)
-        assert (similarity, scores.get(donor)) == ((best, best) if best >= 0.3 else (None, None))
+        assert similarity == scores.get(donor) and (donor is None or similarity >= 0.3)
+        close += [(similarity or 0) >= best - 0.1] * (best >= 0.4)
+    assert sum(close) >= int(0.95 * len(close))
 
 
 def test_process_is_mostly_predicted_right(data):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators import columns, joins, ordered, quantiles
 from millrace.operators.grouped import GroupRule, grouped_map
-from millrace.operators.skew import GROUP_ROWS_SETTING, fan_out_join, find_hot_keys, salted_join
+from millrace.operators.skew import DEFAULT_GROUP_ROWS, GROUP_ROWS_SETTING, fan_out_join, find_hot_keys, salted_join
 from millrace.scratch import save
 from tests.support import SPLIT_SMALL_GROUPS, assert_rows, frame, settings, tuples
 
@@ -109,6 +109,7 @@ def test_no_task_gets_the_whole_of_a_key_with_a_third_of_the_rows(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert largest_share(facts.join(lookup, "key")) > 1 / 3
         assert largest_share(salted_join(facts, lookup, ["key"])) < 1 / 5
+        assert largest_share(joins.exclude_listed(facts, "key", spark.range(50))) < 1 / 5
         assert largest_share(ordered.scan_groups(facts, ["key"], ["id"], before=ordered.previous("id"))) < 1 / 5
         assert largest_share(ordered.with_position(facts.select("key"), ["key"], "line_no", ties=True)) < 1 / 5
 
@@ -150,19 +151,28 @@ def test_positions_have_no_gaps_among_equal_rows(spark):
     assert tuples(numbered_rows) == [(value, number) for number, value in enumerate(expected, start=1)]
 
 
-def test_a_callers_rule_sees_whole_groups_and_is_refused_a_hot_one(spark):
-    cheapest = GroupRule(lambda group: group.sort_by("value").slice(0, 1), "seq bigint, key string, value double")
-    assert_rows(
-        grouped_map(numbered(spark, [("a", 2.0), ("b", 5.0), ("a", 1.0)]), ["key"], cheapest),
-        [(2, "a", 1), (1, "b", 5)],
-    )
-    with pytest.raises(ValueError, match="too large for one task"):
-        grouped_map(numbered(spark, [("a", 1.0)] * 30), ["key"], cheapest)
+def test_a_callers_rule_sees_a_very_large_group_whole(spark):
+    def cheapest(group):
+        return group.sort_by("value").slice(0, 1).append_column("size", [[len(group)]])
+
+    rows = spark.range(260_002).select((F.col("id") < 2).alias("small"), (-F.col("id")).alias("value"))
+    with settings(spark, {GROUP_ROWS_SETTING: str(DEFAULT_GROUP_ROWS)}):
+        picked = grouped_map(rows, ["small"], GroupRule.in_python(cheapest, "small boolean, value bigint, size int"))
+        assert_rows(picked, [(True, -1, 2), (False, -260_001, 260_000)])
+
+
+def test_a_rule_on_dataframes_yields_its_declared_columns(spark):
+    sizes = GroupRule(lambda rows, keys: rows.groupBy(*keys).count(), "count int, key string")
+    counted = grouped_map(numbered(spark, [("a", 2.0), (None, 5.0), ("a", 1.0)]), ["key"], sizes)
+    assert counted.dtypes == [("count", "int"), ("key", "string")]
+    assert_rows(counted, [(2, "a"), (1, None)])
 
 
 def test_groups_stay_whole_across_arrow_batches(spark):
     rows = [(key, 1.0) for key, size in {None: 7, "": 1, "a": 12, "b": 3, "c": 1}.items() for _ in range(size)]
-    sizes = GroupRule(lambda group: pa.table({"size": [len(group)], "key": group["key"][:1]}), "key string, size int")
+    sizes = GroupRule.in_python(
+        lambda group: pa.table({"size": [len(group)], "key": group["key"][:1]}), "key string, size int"
+    )
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4", "spark.sql.shuffle.partitions": "2"}):
         assert_rows(
             grouped_map(numbered(spark, rows), ["key", "value"], sizes), Counter(key for key, _ in rows).items()
