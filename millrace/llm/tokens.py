@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache, lru_cache
+from functools import lru_cache
 from os import PathLike
 from pathlib import Path
 
@@ -16,9 +15,9 @@ from tokenizers import Tokenizer
 
 from millrace.llm.batches import split_words
 
-# Latin-1 letters, which no normalization combines, and at most one closing mark.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
-_REMEMBERED_WORDS = 1 << 18
+# Latin-1 letters, which no normalization combines, then marks that begin neither a contraction nor a special token.
+_PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!\"#$%&()*+,\-./:;?]*)$"
+_REMEMBERED_WORDS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -63,28 +62,38 @@ class Vocabulary:
         def encode_by_word(texts: pa.Array) -> pa.Array:
             words, bounds = split_words(texts)
             coded = words.dictionary_encode()
-            distinct = pa.array(map(word_ids, coded.dictionary.to_numpy(zero_copy_only=False)), pa.binary())
-            by_text = pa.LargeListArray.from_arrays(bounds, distinct.take(coded.indices))
+            by_text = pa.LargeListArray.from_arrays(bounds, word_ids(coded.dictionary).take(coded.indices))
             return pc.binary_join_element_wise(pc.binary_join(by_text, b""), end, b"")
 
         return encode_by_word
 
 
-def _word_encoder(tokenizer: Tokenizer, id_type: np.dtype, text_ids: Callable[[str], bytes]) -> Callable[[str], bytes]:
-    """Most of a tokenizer's time goes into tracking offsets. A plain word is spelled and handed to its model."""
+def _word_encoder(
+    tokenizer: Tokenizer, id_type: np.dtype, text_ids: Callable[[str], bytes]
+) -> Callable[[pa.Array], pa.Array]:
+    """Most of a tokenizer's time goes into tracking offsets. A plain word's letters go straight to its model."""
 
     def spell(letter: str) -> str:
         normal = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer else letter
         return "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal))
 
     spelling = [spell(chr(code)) for code in range(256)]
-    packed = [number.tobytes() for number in np.arange(max(tokenizer.get_vocab().values()) + 1).astype(id_type)]
-    tokenize, mark_ids = tokenizer.model.tokenize, cache(text_ids)
+    ignores_case = all(spelling[code] == spelling[code + 32] for code in range(ord("A"), ord("Z") + 1))
+    packed = [number.to_bytes(id_type.itemsize, "little") for number in range(tokenizer.get_vocab_size())]
+    tokenize, other_ids = tokenizer.model.tokenize, lru_cache(_REMEMBERED_WORDS >> 4)(text_ids)
 
     @lru_cache(_REMEMBERED_WORDS)
-    def word_ids(word: str) -> bytes:
-        if plain := _PLAIN_WORD.fullmatch(word):
-            return b"".join([packed[token.id] for token in tokenize(plain[1].translate(spelling))]) + mark_ids(plain[2])
-        return text_ids(word)
+    def letter_ids(letters: str) -> bytes:
+        return b"".join([packed[token.id] for token in tokenize(letters.translate(spelling))])
+
+    def word_ids(words: pa.Array) -> pa.Array:
+        letters, marks = pc.extract_regex(words, _PLAIN_WORD).flatten()
+        letters = (pc.ascii_lower(letters) if ignores_case else letters).fill_null("")
+        return pc.binary_join_element_wise(_each(letters, letter_ids), _each(marks.fill_null(words), other_ids), b"")
 
     return word_ids
+
+
+def _each(values: pa.Array, ids: Callable[[str], bytes]) -> pa.Array:
+    coded = values.dictionary_encode()
+    return pa.array(map(ids, coded.dictionary.to_numpy(zero_copy_only=False)), pa.binary()).take(coded.indices)
