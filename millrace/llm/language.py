@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 
-# Short matches count, so that single syllables and words tell. Frames carry no optional fields.
+# The fast strategy with a target length leaves unmatched bytes as they are. Entropy coding would shrink them under
+# every dictionary alike and blur the difference. Short matches count, and frames carry no optional fields.
 _COMPRESSION = {
-    "strategy": zstandard.STRATEGY_DFAST,
+    "strategy": zstandard.STRATEGY_FAST,
+    "target_length": 1,
     "min_match": 4,
     "hash_log": 17,
     "chain_log": 16,
@@ -53,7 +55,7 @@ def build_dictionaries(
     return {lang: _letters(" ".join(excerpts)) for lang, excerpts in sorted(languages)}
 
 
-def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.005) -> DataFrame:
+def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.01) -> DataFrame:
     """Each row of ``docs`` as the struct ``document``, with the language of its whole ``text``. Nothing is shuffled.
 
     ``lang_pred`` is the language that encodes the text in the fewest bytes; a tie goes to the first by name.
@@ -73,7 +75,7 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
     )
 
 
-def drop_unidentified(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.005) -> DataFrame:
+def drop_unidentified(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.01) -> DataFrame:
     """The rows of ``docs`` that `identify_languages` does not reject, with all their columns unchanged."""
     return identify_languages(docs, dictionaries, min_margin).where(~F.col("rejected")).select("document.*")
 
@@ -105,8 +107,8 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 
 def _letters(text: str) -> bytes:
-    """The words in lower case between single spaces. Digits and punctuation say little about a language."""
-    return b" ".join([b"", *text.lower().encode().translate(_ONLY_LETTERS).split(), b""])
+    """Each word once, in lower case and between spaces. Repeats, digits and punctuation say little of a language."""
+    return b" ".join([b"", *dict.fromkeys(text.lower().encode().translate(_ONLY_LETTERS).split()), b""])
 
 
 def _guess(text: str | None, languages: list[str], compressors: list) -> tuple[str | None, float]:
