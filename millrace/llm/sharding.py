@@ -22,7 +22,7 @@ from millrace.operators.ordered import rank_in_group, scan_ranges
 _CELL_BITS, _TIE_BITS = 22, 40
 _BINS = 4096
 
-# A group stays whole up to this share of a shard. A heavier one would upset the balance.
+# No cut passes through a group of up to this share of a shard. Sparing a heavier one would upset the balance.
 _WHOLE_GROUP_SHARE = 0.02
 
 
@@ -41,8 +41,10 @@ def assign_shards(
     leaves k // 2 targets below. Widths are relative to the whole table. Numbers lie in their order, and other
     values in that of their hash. Slots follow a hash of ``doc_id``, so a shard is read in shuffled order.
 
-    Rows with the same ``group`` lie at one point and so in one shard, unless together they exceed a fiftieth of it.
-    Any other ties are split by hash, repeated rows too, so a hot source or a crowd of copies fills many shards.
+    Rows with the same ``group`` lie side by side, at the least of their points. A cut passes through them only if
+    they outweigh both a fiftieth of a shard and the largest row. Such groups and all other ties are split by hash,
+    repeated rows too, so a hot source or a crowd of copies fills many shards.
+
     A null or non-finite value lies below all others, a null or negative size counts as 0, and a null group is a
     group. With very few rows some shards stay empty, and an empty table gives an empty result.
     """
@@ -57,9 +59,9 @@ def assign_shards(
     )
     rows, count = stage(described)
     ends = [bound(F.col("point")[axis]) for axis in range(len(dimensions)) for bound in (F.min, F.max)]
-    total, *ends = (value or 0 for value in rows.agg(F.sum("weight"), *ends).first())
+    total, largest, *ends = (value or 0 for value in rows.agg(F.sum("weight"), F.max("weight"), *ends).first())
     shards = shards or max(1, math.ceil(total / target_bytes))
-    whole_up_to = -1 if group is None else _WHOLE_GROUP_SHARE * total / shards
+    whole_up_to = None if group is None else max(_WHOLE_GROUP_SHARE * total / shards, largest)
     points = _points(rows, count, list(zip(ends[::2], ends[1::2])), whole_up_to)
     points, _ = stage(points.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)}))
     for _ in range((shards - 1).bit_length()):
@@ -81,8 +83,8 @@ def _coordinate(docs: DataFrame, value: Column) -> Column:
     return F.when(value.isNotNull(), F.xxhash64(value).cast("double"))
 
 
-def _points(rows: DataFrame, count: int, extents: Sequence[tuple[float, float]], whole_up_to: float) -> DataFrame:
-    """Each row's ``cells`` on the grid, a ``lot`` of its own, and the ``tie`` that it shares with its group."""
+def _points(rows: DataFrame, count: int, extents: Sequence[tuple], whole_up_to: float | None) -> DataFrame:
+    """Each row's ``cells`` on the grid, a ``lot`` of its own, and the ``tie`` that orders it within its cell."""
 
     def cell(axis: int, low: float, high: float) -> Column:
         share = (F.col("point")[axis] / 2 - low / 2) / (high / 2 - low / 2 or 1)
@@ -91,15 +93,20 @@ def _points(rows: DataFrame, count: int, extents: Sequence[tuple[float, float]],
     cells = F.array(*(cell(axis, *extent) for axis, extent in enumerate(extents))).alias("cells")
     content = F.xxhash64("document.doc_id", "group", "weight", "point").alias("content")
     placed = rows.select("row", "weight", "group", cells, content)
-    groups = placed.groupBy("group").agg(F.min("cells").alias("shared"), F.sum("weight").alias("all"), F.count("*").alias("rows"))
-    whole = groups.where((F.col("rows") > 1) & (F.col("all") <= whole_up_to)).select("group", "shared")
     # Equal rows are interchangeable, so numbering them as they lie leaves the result independent of the layout.
     numbered = scan_ranges(placed, ["content"], ["row"], repeat=rank_in_group())
-    lot = F.xxhash64("content", "repeat")
-    tie = F.shiftrightunsigned(F.when(F.col("shared").isNull(), lot).otherwise(F.col("group")), 64 - _TIE_BITS)
-    return look_up(numbered, count, whole, ["group"], "left").select(
-        "row", "weight", F.coalesce("shared", "cells").alias("cells"), lot.alias("lot"), tie.alias("tie")
-    )
+    lot = tie = F.xxhash64("content", "repeat")
+    if whole_up_to is not None:
+        group, half = F.col("group"), _TIE_BITS // 2
+        groups = placed.groupBy(group).agg(
+            F.min("cells").alias("shared"), F.sum("weight").alias("together"), F.count("*").alias("members")
+        )
+        grouped = look_up(numbered, count, groups.where(F.col("members") > 1), ["group"], "left")
+        numbered = grouped.withColumn("cells", F.coalesce("shared", "cells"))
+        side_by_side = group.bitwiseXOR(F.shiftrightunsigned(lot, half))
+        tie = F.when(F.col("together") <= whole_up_to, group).otherwise(side_by_side)
+    tie = F.shiftrightunsigned(tie, 64 - _TIE_BITS)
+    return numbered.select("row", "weight", "cells", lot.alias("lot"), tie.alias("tie"))
 
 
 def _split_nodes(points: DataFrame, dimensions: int) -> DataFrame:
