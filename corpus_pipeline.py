@@ -23,7 +23,7 @@ from millrace.llm.queries import (
     word_vocabulary,
 )
 from millrace.llm.repeated_spans import remove_repeated_spans
-from millrace.llm.rows import stage
+from millrace.scratch import scratch_path, scratch_scope
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,6 +64,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``. Each one's result is written as Parquet and read by the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs, _ = stage(apply(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = scratch_path(spark, name)
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(result)
+        docs = spark.read.parquet(result)
     return docs
