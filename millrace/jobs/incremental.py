@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from millrace.jobs.marts import MARTS
 from millrace.operators.aggregates import keep_first
+from millrace.operators.periods import period_names
 from millrace.plans.labor_hours import hours_from_parts, order_parts
 from millrace.plans.prices import COST_PERIODS, material_actual_cost
 from millrace.plans.vendors import main_vendors, supply_rows, vendor_tenures
 from millrace.scratch import save, save_counting
-from millrace.sources.extracts import Extracts, period_names, stack_periods
+from millrace.sources.extracts import Extracts, stack_periods
 from millrace.sources.schemas import PERIOD_PRICES, PURCHASE_HISTORY
-from millrace.sources.store import Store, Table
+from millrace.sources.store import APPEND, Store, Table, id_range
 
 BOOKINGS, ORDER_PARTS, ORDER_HOURS = "bookings", "order_parts", "order_hours"
 MATERIAL_COSTS, COST_CHANGES = MARTS["material_actual_cost"].table, "material_cost_changes"
@@ -27,38 +28,38 @@ COST_TOLERANCE = 1e-7
 _BOOKING_COLUMNS = ("row_seq", "fiscal_period", "material", "order_id", "std_text_key", "operation_qty", "hours_worked")
 
 
-def unseen_rows(rows: DataFrame, table: Table) -> DataFrame:
-    """The rows whose ``row_seq`` is not in ``table`` yet. Only the stored files in their range are read."""
-    if not table.exists():
-        return rows
-    low, high = rows.agg(F.min("row_seq"), F.max("row_seq")).first()
-    seen = table.read().where(F.col("row_seq").between(low, high)).select("row_seq")
-    return rows.join(seen, "row_seq", "left_anti")
+def append_unseen(rows: DataFrame, table: Table) -> None:
+    """Append the rows whose ``row_seq`` is not in ``table`` yet. Only the stored files in their range are read."""
+    if table.exists():
+        low, high = rows.agg(F.min("row_seq"), F.max("row_seq")).first()
+        seen = table.read(near=rows).where(F.col("row_seq").between(low, high)).select("row_seq")
+        rows = rows.join(seen, "row_seq", "left_anti")
+    table.append(rows, partition_by=id_range(rows.sparkSession, "row_seq"))
 
 
 def merge_labor_delivery(delivery: DataFrame, burden_rates: DataFrame, store: Store) -> Table:
     """Merge a delivery of bookings into the stored work-order hours, and return that table.
 
-    New bookings are logged in one write, which decides whether the delivery counts. Every log entry
-    that the hours do not reflect yet is then applied, including any that an earlier run left behind.
+    New bookings are logged in one write, which decides whether the delivery counts, and then applied.
+    A log entry that an earlier run left behind is applied first. The stored tables are partitioned by
+    ranges of order numbers, so a delivery costs what its own orders' ranges hold.
     """
-    log, hours = store.table(BOOKINGS), store.table(ORDER_HOURS)
-    log.append(unseen_rows(delivery.select(*_BOOKING_COLUMNS), log).distinct())
-    applied = int(hours.latest().label) if hours.exists() else 0
-    for entry in log.commits():
-        if entry.number > applied:
-            _apply_bookings(log.read_commit(entry), burden_rates, store, label=str(entry.number))
-    return hours
+    _apply_log(burden_rates, store)
+    append_unseen(save(delivery.select(*_BOOKING_COLUMNS).distinct()), store.table(BOOKINGS))
+    _apply_log(burden_rates, store)
+    return store.table(ORDER_HOURS)
 
 
-def _apply_bookings(bookings: DataFrame, burden_rates: DataFrame, store: Store, label: str) -> None:
+def _apply_log(burden_rates: DataFrame, store: Store) -> None:
     """The parts of dropped orders are kept too, since a later booking can bring such an order back."""
-    parts, hours = store.table(ORDER_PARTS), store.table(ORDER_HOURS)
-    if hours.exists() and bookings.isEmpty():
-        return
-    parts.append(order_parts(bookings, burden_rates), label)
-    touched = bookings.select("order_id").distinct()
-    hours.merge(hours_from_parts(parts.read(matching=touched)), ["order_id"], label, deleted=touched)
+    log, parts, hours = map(store.table, (BOOKINGS, ORDER_PARTS, ORDER_HOURS))
+    by_order = id_range(store.spark, "order_id")
+    for entry in log.commits(after=int(hours.latest().label) if hours.exists() else 0):
+        bookings, label = log.read_commit(entry), str(entry.number)
+        if entry.kind == APPEND and not (hours.exists() and bookings.isEmpty()):
+            parts.append(order_parts(bookings, burden_rates), label, by_order)
+            touched = bookings.select("order_id").distinct()
+            hours.merge(hours_from_parts(parts.read(matching=touched)), ["order_id"], label, touched, by_order)
 
 
 def merge_purchase_period(
@@ -74,19 +75,23 @@ def merge_purchase_period(
 def update_material_costs(periods: Store, lists: Extracts, results: Store) -> DataFrame:
     """Merge the costs that follow from the newest periods into the stored ones, and return the change report.
 
-    Only those periods are read, and only the costs that change are written.
+    Only those periods are read. Each newest period has a report of its own, which a merge that
+    changes nothing leaves as it is, so a retry does not hide what the period changed.
     """
     spark, stored = periods.spark, results.table(MATERIAL_COSTS)
-    newest = {name: periods.table(name).read() for name in period_names(periods.names())[-COST_PERIODS:]}
-    history = stack_periods(spark, newest, PURCHASE_HISTORY)
+    names = period_names(periods.names())[-COST_PERIODS:]
+    history = stack_periods(spark, {name: periods.table(name).read() for name in names}, PURCHASE_HISTORY)
     costs = material_actual_cost(history, *lists.open("frames", "extra_exclusions", "cost_overrides"))
-    old_costs = stored.read() if stored.exists() else costs.limit(0)
-    report = results.table(COST_CHANGES).replace(cost_changes(old_costs, costs))
-    action = F.col("action")
-    if not (stored.exists() and report.where(action != "keep").isEmpty()):
-        written = report.where(action.isin("insert", "update")).select("material", "new_cost").toDF(*costs.columns)
-        stored.merge(written, ["material"], deleted=report.where(action == "delete"))
-    return report
+    old_costs, action = stored.read() if stored.exists() else costs.limit(0), F.col("action")
+    changes, changed = save_counting(cost_changes(old_costs, costs), action != "keep")
+    report = results.table("_".join([COST_CHANGES, *names[-1:]]))
+    if changed or not report.exists():
+        report.replace(changes)
+    if changed or not stored.exists():
+        written = changes.where(action.isin("insert", "update")).select("material", "new_cost").toDF(*costs.columns)
+        gone = changes.where(action == "delete")
+        stored.merge(written, ["material"], deleted=gone, partition_by=id_range(spark, "material"))
+    return report.read()
 
 
 def cost_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -119,6 +124,6 @@ def merge_vendor_periods(vendor_rows: DataFrame, store: Store) -> Table:
     else:
         changed = save(main_vendors(vendor_rows))
     # The main vendors go last: until they are stored, a repeat finds the same changes and redoes both.
-    tenures.merge(vendor_tenures(changed), ["material"])
-    mains.merge(changed, ["material"])
+    for table, rows in ((tenures, vendor_tenures(changed)), (mains, changed)):
+        table.merge(rows, ["material"], partition_by=id_range(store.spark, "material"))
     return tenures

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.temporal import parse_timestamp
 from millrace.functions.text import whole_number
-from millrace.jobs.incremental import unseen_rows
+from millrace.jobs.incremental import append_unseen
 from millrace.jobs.validation import malformed_number
 from millrace.operators.columns import union_all
 from millrace.scratch import save
@@ -52,9 +52,9 @@ def ingest_labor_export(
     spark = accepted.location.spark
     bookings = save(type_bookings(read_export(spark, export, LABOR, **csv_options), timestamp_format))
     is_usable = F.col("reject_reason").isNull()
-    usable = unseen_rows(bookings.where(is_usable).drop("reject_reason", "raw"), accepted)
+    usable = bookings.where(is_usable).drop("reject_reason", "raw")
     unusable = bookings.where(~is_usable)
     if rejected.exists():
         unusable = unusable.join(rejected.read().select("raw"), "raw", "left_anti").select(*bookings.columns)
-    concurrently(spark, lambda: accepted.append(usable), lambda: rejected.append(unusable))
+    concurrently(spark, lambda: append_unseen(usable, accepted), lambda: rejected.append(unusable))
     return union_all([accepted.read(), rejected.read().drop("raw")])

@@ -5,14 +5,18 @@ Their windows see one row per period or day of a key, however many rows the tabl
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from millrace.functions.fiscal import is_period_key, parse_fiscal_short, period_order, quarter_label
+from millrace.functions.fiscal import PERIOD_KEY, is_period_key, parse_fiscal_short, period_order, quarter_label
 from millrace.operators.columns import with_parsed
 
+# A table with a period_key, or its keys if they are already known.
+Periods = DataFrame | Iterable[str]
+
 
 def list_periods(df: DataFrame) -> DataFrame:
     """The well-formed period keys of ``df``, with ``period_rank`` counting from the oldest.
@@ -23,14 +27,19 @@ def list_periods(df: DataFrame) -> DataFrame:
     return keys.withColumn("period_rank", F.row_number().over(Window.orderBy(period_order())))
 
 
-def pick_periods(df: DataFrame, count: int, newest: bool = True) -> list[str]:
-    """The ``count`` newest or oldest period keys that occur in ``df``, the most extreme first."""
-    order = period_order().desc() if newest else period_order().asc()
-    keys = df.select("period_key").distinct().where(is_period_key())
-    return [row.period_key for row in keys.orderBy(order).take(count)]
+def period_names(names: Iterable[str]) -> list[str]:
+    """Those of ``names`` that are period keys (PPYYYY), oldest first."""
+    return sorted((name for name in names if re.fullmatch(PERIOD_KEY, name)), key=lambda key: (key[2:], key[:2]))
+
+
+def pick_periods(listed_in: Periods, count: int, newest: bool = True) -> list[str]:
+    """The ``count`` newest or oldest period keys, the most extreme first."""
+    if isinstance(listed_in, DataFrame):
+        listed_in = [key for (key,) in listed_in.select("period_key").distinct().where(is_period_key()).collect()]
+    return period_names(listed_in)[:: -1 if newest else 1][:count]
 
 
-def take_periods(df: DataFrame, count: int, newest: bool = True, listed_in: DataFrame | None = None) -> DataFrame:
+def take_periods(df: DataFrame, count: int, newest: bool = True, listed_in: Periods | None = None) -> DataFrame:
     """The rows of the ``count`` newest or oldest periods of ``listed_in``, by default ``df`` itself.
 
     The keys become a literal filter, so the scan skips the files of other periods.

@@ -61,7 +61,7 @@ def save(df: DataFrame) -> DataFrame:
 def save_partitioned(df: DataFrame, column: str) -> DataFrame:
     """Like `save`, with a folder for each value of ``column``, so that a filter on it reads nothing else."""
     path = scratch_path(df.sparkSession, "saved")
-    df.repartitionByRange(column, F.xxhash64("*")).write.partitionBy(column).parquet(path)
+    df.repartitionByRange(column, F.xxhash64(*df.columns)).write.partitionBy(column).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

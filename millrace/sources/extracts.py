@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from functools import cached_property, partial
 from os import PathLike
 
@@ -12,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.functions.fiscal import PERIOD_KEY
 from millrace.operators.columns import select_by_position, union_all
+from millrace.operators.periods import period_names
 from millrace.session import concurrently
 from millrace.sources import schemas
 from millrace.sources.files import Location
@@ -58,11 +57,6 @@ def read_feed(
     return layout.conform(reader.parquet(str(path)))
 
 
-def period_names(names: Iterable[str]) -> list[str]:
-    """Those of ``names`` that are period keys (PPYYYY), oldest first."""
-    return sorted((name for name in names if re.fullmatch(PERIOD_KEY, name)), key=lambda key: (key[2:], key[:2]))
-
-
 def stack_periods(spark: SparkSession, tables: Mapping[str, DataFrame], layout: Layout) -> DataFrame:
     """Stack per-period tables by column name into ``layout``, each row tagged with its period key."""
     no_rows = spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in layout.schema))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from os import PathLike
 
 from pyspark.sql import SparkSession
@@ -33,7 +34,17 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
+    def read_text(self) -> str:
+        file_system, path = self.resolve()
+        with closing(file_system.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Create a file, which must not exist yet."""
+        file_system, path = self.resolve()
+        with closing(file_system.create(path, False)) as stream:
+            stream.write(text.encode())
+
     def touch(self) -> None:
         """Create an empty marker file. Having no content, it is never seen half written."""
-        file_system, path = self.resolve()
-        file_system.create(path, False).close()
+        self.write_text("")

@@ -1,34 +1,43 @@
-"""Result tables in Parquet that can be replaced, appended to and merged into safely.
+"""Result tables in partitioned Parquet that can be replaced, appended to and merged into safely.
 
-Every write goes to a new numbered folder, a *commit*, which counts once Spark has marked it
-``_SUCCESS``. So a reader sees a table either before or after a write, a failed write leaves the
-table as it was, and nothing is ever deleted. A table has one writer at a time.
+Every write goes to a new numbered folder, a *commit*, which counts once it is marked ``_SUCCESS``. So a reader sees a
+table either before or after a write, a failed write leaves the table as it was, and nothing is ever deleted. An
+append or a merge writes only the partitions that it touches, and lists the folders that then make up the table.
+A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import takewhile
 from os import PathLike
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.operators.joins import join_null_safe, key_set
-from millrace.scratch import scratch_path
+from millrace.scratch import save, scratch_path
 from millrace.sources.files import Location
 
-SNAPSHOT, APPEND, MERGE = "snapshot", "append", "merge"
-MERGES_PER_SNAPSHOT = 16
+SNAPSHOT, APPEND, MERGE, COMPACTION = "snapshot", "append", "merge", "compaction"
+
+# So many appended folders of a partition become one, and so many of those again. A row is rewritten rarely.
+FOLDERS_PER_COMPACTION = 8
+
+IDS_PER_PARTITION_SETTING = "spark.millrace.idsPerPartition"
+DEFAULT_IDS_PER_PARTITION = 10_000_000
+UNPARTITIONED = "0"
 
 _NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
-_COMMIT = re.compile(r"_commit=([0-9]+)-([a-z]+)-?(.*)")
+_COMMIT = re.compile(r"version-([0-9]+)-([a-z]+)-?(.*)")
 _GENERATION = "generation="
-_COMPLETE = "_SUCCESS"
+_COMPLETE, _CONTENTS, _PARTITION = "_SUCCESS", "_contents.json", "_partition"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def checked_name(name: str) -> str:
@@ -38,6 +47,12 @@ def checked_name(name: str) -> str:
     return name
 
 
+def id_range(spark: SparkSession, column: str) -> str:
+    """SQL that partitions by the number in an id. Ids are issued in order, so a delivery touches few ranges."""
+    width = int(spark.conf.get(IDS_PER_PARTITION_SETTING, str(DEFAULT_IDS_PER_PARTITION)))
+    return f"try_cast(regexp_substr(string({column}), '[0-9]{{1,18}}') AS BIGINT) div {width}"
+
+
 class Commit(NamedTuple):
     """One write to a table. The label lets a repeated batch or delivery see that it has landed."""
 
@@ -47,19 +62,42 @@ class Commit(NamedTuple):
 
     @property
     def folder(self) -> str:
-        return f"_commit={self.number:09d}-{self.kind}" + (f"-{self.label}" if self.label else "")
+        """Not of the form ``name=value``, or a plain read of the table's folder would stack all versions."""
+        return f"version-{self.number:09d}-{self.kind}" + (f"-{self.label}" if self.label else "")
+
+
+class _Contents(NamedTuple):
+    """A table after a commit. Each partition maps its folders to how often their rows have been compacted."""
+
+    partition_by: str
+    schema: dict
+    partitions: dict[str, dict[str, int]]
+
+    def folders(self, partitions: Iterable[str] | None = None) -> list[str]:
+        names = self.partitions if partitions is None else partitions
+        return [folder for name in names for folder in self.partitions.get(name, ())]
+
+    def partitioned(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_PARTITION, F.expr(f"coalesce(bigint({self.partition_by}), -1)"))
+
+    def touched_by(self, rows: DataFrame) -> list[str]:
+        return [str(number) for (number,) in self.partitioned(rows).select(_PARTITION).distinct().collect()]
 
 
 class Table:
-    """A result table: its newest snapshot, with the appends or the merges made since."""
+    """A result table.
+
+    `append` and `merge` take ``partition_by``, SQL for a whole number that follows from the key. A table keeps the
+    partitioning of its first write, and one made by `replace` is a single partition.
+    """
 
     def __init__(self, location: Location):
         self.location = location
-        self._schemas: dict[Commit, StructType] = {}
+        self._known: dict[Commit, _Contents] = {}
 
-    def commits(self) -> list[Commit]:
-        """The complete commits that make up the table now, oldest first."""
-        return self._current(self._started())
+    def commits(self, after: int = 0) -> list[Commit]:
+        """The complete commits with a number above ``after``, oldest first."""
+        return [commit for commit in self._started() if commit.number > after and self._is_complete(commit)]
 
     def latest(self, before: str | None = None) -> Commit | None:
         """The newest complete commit, or the newest ahead of the write labelled ``before``."""
@@ -73,112 +111,141 @@ class Table:
         return any(commit.label == label and self._is_complete(commit) for commit in self._started())
 
     def folders(self) -> list[str]:
-        """The Parquet folders of the table; exactly one after `replace`."""
-        return [(self.location / commit.folder).path for commit in self.commits()]
+        """The plain Parquet folders that hold the table's rows; exactly one after `replace`."""
+        return [(self.location / folder).path for folder in self._contents().folders()]
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither the table nor a repeat of its newest write needs, for a retention job."""
         newest = self.latest()
-        needed = self._current(self._started(newest.label or None)) if newest else []
-        return [(self.location / commit.folder).path for commit in self._started() if needed and commit < needed[0]]
-
-    def read(self, before: str | None = None, matching: DataFrame | None = None) -> DataFrame:
+        oldest_needed = newest and self.latest(newest.label or None)
+        if not oldest_needed:
+            return []
+        needed, superseded = set(self._contents(newest.label or None).folders()), []
+        for commit in takewhile(lambda commit: commit < oldest_needed, self._started()):
+            parts = set(self._written(commit).values())
+            superseded += sorted(parts - needed) if parts & needed else [commit.folder]
+        return [(self.location / folder).path for folder in superseded]
+
+    def read(
+        self, before: str | None = None, matching: DataFrame | None = None, near: DataFrame | None = None
+    ) -> DataFrame:
         """The table's rows.
 
-        ``before`` gives them as they were ahead of the write with that label, so that a repeated
-        batch starts from the same state. ``matching`` keeps only rows that equal one of its rows in
-        its columns, which must be key columns; this is cheaper than filtering afterwards.
+        ``before`` gives them as they were ahead of the write with that label, so that a repeated batch starts from
+        the same state. ``near`` reads only the partitions that its rows would fall in. ``matching`` does so too, and
+        keeps only the rows that equal one of its rows in its columns.
         """
-        commits = self._current(self._started(before))
-        if not commits:
-            raise FileNotFoundError(f"No complete table at {self.location.path}")
-        keys = None if matching is None else key_set(matching)
-
-        def scan(*kinds: str) -> DataFrame:
-            rows = self._scan([commit for commit in commits if commit.kind in kinds])
-            return rows if keys is None else join_null_safe(rows, keys, keys.columns, "left_semi")
-
-        rows = scan(SNAPSHOT, APPEND).drop("_commit")
-        return _apply_merges(rows, scan(MERGE)) if commits[-1].kind == MERGE else rows
+        contents = self._contents(before)
+        if matching is not None:
+            near = matching = key_set(matching)
+        rows = self._scan(contents, contents.folders(None if near is None else contents.touched_by(near)))
+        return rows if matching is None else join_null_safe(rows, matching, matching.columns, "left_semi")
 
     def read_commit(self, commit: Commit) -> DataFrame:
         """The rows that one commit wrote."""
-        return self._scan([commit]).drop("_commit")
+        return self._scan(self._contents_after(commit), self._written(commit).values())
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
-        return self.read_commit(self._write(rows, SNAPSHOT, label))
+        commit = self._next(SNAPSHOT, label)
+        rows.write.option(_MARK_SUCCESS, "true").parquet((self.location / commit.folder).path)
+        self._known = {commit: _snapshot(commit, rows.schema)}
+        return self.read_commit(commit)
 
-    def append(self, rows: DataFrame, label: str = "") -> None:
+    def append(self, rows: DataFrame, label: str = "", partition_by: str = UNPARTITIONED) -> None:
         """Add ``rows``, unless a write with this label has already landed."""
         if not (label and self.has(label)):
-            self._refuse_after(MERGE)
-            self._write(rows, APPEND, label)
-
-    def merge(self, rows: DataFrame, key: Sequence[str], label: str = "", deleted: DataFrame | None = None) -> None:
+            self._compact(self._write(rows, APPEND, label, self._base(rows, partition_by)), label)
+
+    def merge(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        label: str = "",
+        deleted: DataFrame | None = None,
+        partition_by: str = UNPARTITIONED,
+    ) -> None:
         """Replace all stored rows of each key in ``rows``, and remove those of the keys in ``deleted``.
 
-        Only the change is written, so the cost does not grow with the table; now and then the
-        changes are folded into a new snapshot. A label that has already landed is skipped.
+        Only the partitions of those keys are read and written anew. A label that has already landed is skipped.
         """
         if label and self.has(label):
             return
-        self._refuse_after(APPEND)
-        commits = self.commits()
-        if not commits:
-            self._write(rows, SNAPSHOT, label)
-            return
-        changes = rows.withColumn("_deleted", F.lit(False))
-        if deleted is not None:
-            changes = changes.unionByName(deleted.select(*key, F.lit(True).alias("_deleted")), allowMissingColumns=True)
-        self._write(changes.withMetadata("_deleted", {"key": list(key)}), MERGE, label)
-        if len(commits) >= MERGES_PER_SNAPSHOT:
-            self._write(self.read(), SNAPSHOT, label)
+        contents, stale = self._base(rows, partition_by), []
+        if contents.partitions:
+            rows = save(rows)
+            keys = key_set(rows.select(*key) if deleted is None else rows.select(*key).union(deleted.select(*key)))
+            stale = contents.folders(contents.touched_by(keys))
+            rows = join_null_safe(self._scan(contents, stale), keys, key, "left_anti").unionByName(rows)
+        self._write(rows, MERGE, label, contents, stale)
+
+    def _compact(self, contents: _Contents, label: str) -> None:
+        for level in sorted({level for folders in contents.partitions.values() for level in folders.values()}):
+            alike = ([name for name in folders if folders[name] == level] for folders in contents.partitions.values())
+            if due := [name for names in alike if len(names) >= FOLDERS_PER_COMPACTION for name in names]:
+                contents = self._write(self._scan(contents, due), COMPACTION, label, contents, due, level + 1)
+
+    def _write(
+        self, rows: DataFrame, kind: str, label: str, contents: _Contents, stale: Sequence[str] = (), level: int = 0
+    ) -> _Contents:
+        """Commit ``rows`` in place of the ``stale`` folders of ``contents``, and return the new contents."""
+        commit, gone, partitions = self._next(kind, label), set(stale), {}
+        folder = self.location / commit.folder
+        writer = contents.partitioned(rows).hint("rebalance", _PARTITION).write.option(_MARK_SUCCESS, "false")
+        writer.partitionBy(_PARTITION).parquet(folder.path)
+        for name, folders in contents.partitions.items():
+            if staying := {part: times for part, times in folders.items() if part not in gone}:
+                partitions[name] = staying
+        for name, part in self._written(commit).items():
+            partitions.setdefault(name, {})[part] = level
+        contents = contents._replace(partitions=partitions)
+        (folder / _CONTENTS).write_text(json.dumps(contents._asdict()))
+        (folder / _COMPLETE).touch()
+        self._known = {commit: contents}
+        return contents
+
+    def _base(self, rows: DataFrame, partition_by: str) -> _Contents:
+        return self._contents() if self.exists() else _Contents(partition_by, rows.schema.jsonValue(), {})
+
+    def _contents(self, before: str | None = None) -> _Contents:
+        if not (commit := self.latest(before)):
+            raise FileNotFoundError(f"No complete table at {self.location.path}")
+        return self._contents_after(commit)
+
+    def _contents_after(self, commit: Commit) -> _Contents:
+        folder = self.location / commit.folder
+        if commit in self._known:
+            return self._known[commit]
+        if commit.kind == SNAPSHOT:
+            return _snapshot(commit, self.location.spark.read.parquet(folder.path).schema)
+        return _Contents(**json.loads((folder / _CONTENTS).read_text()))
+
+    def _written(self, commit: Commit) -> dict[str, str]:
+        """The folder that a commit wrote for each partition."""
+        if commit.kind == SNAPSHOT:
+            return {UNPARTITIONED: commit.folder}
+        names = (name for name in (self.location / commit.folder).children() if name.startswith(_PARTITION))
+        return {name.partition("=")[2]: f"{commit.folder}/{name}" for name in names}
+
+    def _scan(self, contents: _Contents, folders: Iterable[str]) -> DataFrame:
+        reader = self.location.spark.read.schema(StructType.fromJson(contents.schema))
+        return reader.parquet(*((self.location / folder).path for folder in folders))
 
     def _started(self, before: str | None = None) -> list[Commit]:
         found = filter(None, map(_COMMIT.fullmatch, self.location.children()))
         commits = [Commit(int(match[1]), match[2], match[3]) for match in found]
         return list(takewhile(lambda commit: commit.label != before, commits))
 
+    def _next(self, kind: str, label: str) -> Commit:
+        number = max((commit.number for commit in self._started()), default=0) + 1
+        return Commit(number, kind, label and checked_name(label))
+
     def _is_complete(self, commit: Commit) -> bool:
         return (self.location / commit.folder / _COMPLETE).exists()
 
-    def _current(self, started: list[Commit]) -> list[Commit]:
-        current = []
-        for commit in filter(self._is_complete, reversed(started)):
-            current.append(commit)
-            if commit.kind == SNAPSHOT:
-                break
-        return current[::-1]
-
-    def _refuse_after(self, kind: str) -> None:
-        if (newest := self.latest()) and newest.kind == kind:
-            raise ValueError(f"{self.location.path} takes appends or merges, not both")
-
-    def _scan(self, commits: list[Commit]) -> DataFrame:
-        reader = self.location.spark.read.option("basePath", self.location.path)
-        if commits[-1] in self._schemas:
-            reader = reader.schema(self._schemas[commits[-1]])
-        rows = reader.parquet(*((self.location / commit.folder).path for commit in commits))
-        self._schemas[commits[-1]] = rows.schema
-        return rows
-
-    def _write(self, rows: DataFrame, kind: str, label: str) -> Commit:
-        number = max((commit.number for commit in self._started()), default=0) + 1
-        commit = Commit(number, kind, label and checked_name(label))
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet((self.location / commit.folder).path)
-        self._schemas[commit] = rows.schema
-        return commit
-
 
-def _apply_merges(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-    """For each key, the rows of the newest merge that names it, or else those of the snapshot."""
-    key = changes.schema["_deleted"].metadata["key"]
-    is_newest = F.col("_commit") == F.max("_commit").over(Window.partitionBy(*key))
-    changed = changes.withColumn("_keep", is_newest & ~F.col("_deleted")).where("_keep")
-    untouched = join_null_safe(snapshot, changes.select(*key), key, "left_anti")
-    return untouched.unionByName(changed.select(*snapshot.columns))
+def _snapshot(commit: Commit, schema: StructType) -> _Contents:
+    return _Contents(UNPARTITIONED, schema.jsonValue(), {UNPARTITIONED: {commit.folder: 0}})
 
 
 class Store:
@@ -208,6 +275,15 @@ class Store:
         """The complete tables that the store shows."""
         return [name for name in self.location.children() if _NAME.fullmatch(name) and self.table(name).exists()]
 
+    def superseded_folders(self) -> list[str]:
+        """What a retention job may remove: earlier generations, tables from before the first, and earlier versions."""
+        current = self.location.path
+        earlier = [name for name in self._generations() if (self.root / name).path < current]
+        if current != self.root.path:
+            earlier += [name for name in self.root.children() if Table(self.root / name).exists()]
+        versions = [folder for name in self.names() for folder in self.table(name).superseded_folders()]
+        return [*((self.root / name).path for name in earlier), *versions]
+
     @contextmanager
     def fresh(self) -> Iterator[Store]:
         """Fill an empty store that takes this one's place, all at once, if the block ends without error."""

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.functions.numeric import or_zero
-from millrace.operators.joins import key_set
 from millrace.scratch import save
 from millrace.sources.schemas import LABOR
 from millrace.sources.store import Store
@@ -16,32 +14,26 @@ from millrace.streaming.sinks import start_batches
 CLEAN_BOOKINGS = "clean_bookings"
 
 _CONTENT = [name for name in LABOR.columns if name != "row_seq"]
+_BY_MONTH = "year(end_ts) * 100 + month(end_ts)"
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def pass_first_arrivals(labor: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Append the first arrival of every booking to a clean table, however late its repeats come.
 
-    The clean table itself is the memory, so there is no second copy of all bookings as state. Its files
-    are sorted by ``work_month``, which a repeat shares, so a batch reads only the months it touches.
+    The clean table itself is the memory, so there is no second copy of all bookings as state. It is
+    partitioned by the month of work, which a repeat shares, and holds each booking's SHA-256 as
+    ``content_digest``. A batch reads only the times and digests of the months that it touches.
     """
     clean = store.table(CLEAN_BOOKINGS)
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*_CONTENT), _EXACT_TIMES), 256)).alias("content_digest")
 
     def write(batch: DataFrame, label: str) -> None:
-        firsts = batch.groupBy(*_CONTENT, "work_month").agg(F.min("row_seq").alias("row_seq"))
+        firsts = batch.groupBy(*_CONTENT).agg(F.min("row_seq").alias("row_seq")).select(*batch.columns, digest)
         if clean.exists():
-            # Structs are equal if their fields are, nulls included.
-            is_repeat = F.struct(*_CONTENT) == F.col("stored")
-            firsts = firsts.join(save(_lookalikes(batch, clean.read())), is_repeat, "left_anti")
-        by_month = firsts.select(*batch.columns).sortWithinPartitions("work_month", "row_seq")
-        clean.append(by_month, label)
-
-    work_month = or_zero(F.year("end_ts") * 100 + F.month("end_ts"))
-    return start_batches(labor.withColumn("work_month", work_month), store, CLEAN_BOOKINGS, write, interval)
-
-
-def _lookalikes(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored bookings that hash like one in the batch: few, and the only ones worth comparing in full."""
-    months = [row.work_month for row in batch.select("work_month").distinct().collect()]
-    digest = F.xxhash64(*_CONTENT).alias("digest")
-    nearby = stored.where(F.col("work_month").isin(months)).select(digest, F.struct(*_CONTENT).alias("stored"))
-    return nearby.join(key_set(batch.select(digest)), "digest", "left_semi").drop("digest")
+            firsts = save(firsts)
+            seen = clean.read(matching=firsts.select("end_ts", "content_digest"))
+            firsts = firsts.join(seen, "content_digest", "left_anti").select(*firsts.columns)
+        clean.append(firsts, label, _BY_MONTH)
+
+    return start_batches(labor, store, CLEAN_BOOKINGS, write, interval)

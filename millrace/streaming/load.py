@@ -29,7 +29,8 @@ def track_monthly_load(
     key = ["work_center", "month_label"]
     rated = order_bookings(labor).join(burden_rates, "work_center", "left_semi")
     months = keep_present(with_parsed(rated, month_label=month_label("fiscal_period")), "month_label")
-    return start_upserts(months.groupBy(*key).agg(*booking_totals()), store, MONTHLY_LOAD, key, interval)
+    totals = months.groupBy(*key).agg(*booking_totals())
+    return start_upserts(totals, store, MONTHLY_LOAD, key, "try_cast(right(month_label, 2) AS INT)", interval)
 
 
 def track_sliding_load(labor: DataFrame, store: Store, interval: str | None = None, days: int = 7) -> StreamingQuery:
@@ -37,4 +38,4 @@ def track_sliding_load(labor: DataFrame, store: Store, interval: str | None = No
     windows = dated_bookings(labor, "work_center").groupBy("work_center", F.window("end_ts", f"{days} days", "1 day"))
     start = F.col("window.start").cast("date").alias("window_start")
     totals = windows.agg(*booking_totals()).select("work_center", start, "bookings", "hours_worked")
-    return start_upserts(totals, store, SLIDING_LOAD, ["work_center", "window_start"], interval)
+    return start_upserts(totals, store, SLIDING_LOAD, ["work_center", "window_start"], "year(window_start)", interval)

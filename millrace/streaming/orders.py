@@ -13,7 +13,7 @@ from millrace.operators.ordered import running_sum, scan_groups
 from millrace.operators.skew import find_hot_keys, salted_join
 from millrace.plans.bookings import dated_bookings
 from millrace.scratch import save
-from millrace.sources.store import Store
+from millrace.sources.store import Store, id_range
 from millrace.streaming.load import booking_totals
 from millrace.streaming.sinks import start_batches, start_upserts, with_stored_rows
 
@@ -37,7 +37,7 @@ def track_order_progress(labor: DataFrame, store: Store, interval: str | None =
     )
     latest = {"last_ts": "end_ts", "current_operation": "operation", "current_work_center": "work_center"}
     progress = orders.withColumns({name: F.col("latest")[field] for name, field in latest.items()}).drop("latest")
-    return start_upserts(progress, store, ORDER_PROGRESS, ["order_id"], interval)
+    return start_upserts(progress, store, ORDER_PROGRESS, ["order_id"], id_range(store.spark, "order_id"), interval)
 
 
 def track_order_sessions(
@@ -48,7 +48,7 @@ def track_order_sessions(
     A late booking can join two stored sessions, which Spark's session windows cannot report without
     a watermark. So each batch merges its bookings with the stored sessions and replaces those.
     """
-    sessions = store.table(ORDER_SESSIONS)
+    sessions, by_order = store.table(ORDER_SESSIONS), id_range(store.spark, "order_id")
 
     def write(batch: DataFrame, label: str) -> None:
         # Bookings in one slot of the gap's length always share a session, so they can be added up first.
@@ -56,7 +56,8 @@ def track_order_sessions(
         spans = batch.groupBy(*_PLACE, slot.alias("slot")).agg(
             F.min("end_ts").alias("first_ts"), F.max("end_ts").alias("last_ts"), *booking_totals()
         )
-        sessions.merge(_join_spans(with_stored_rows(spans, sessions, _PLACE, label), gap_hours), _PLACE, label)
+        joined = _join_spans(with_stored_rows(spans, sessions, _PLACE, label), gap_hours)
+        sessions.merge(joined, _PLACE, label, partition_by=by_order)
 
     bookings = dated_bookings(labor, *_PLACE).select(*_PLACE, "end_ts", "hours_worked")
     return start_batches(bookings, store, ORDER_SESSIONS, write, interval)
@@ -87,7 +88,8 @@ def alert_on_overruns(
             F.min(F.when(overruns, F.struct("row_seq", "running_hours", "budget_hours"))).alias("overrun"),
         )
         orders, overran = save(orders), F.col("overrun").isNotNull()
-        totals.merge(orders.withColumn("alerted", F.col("alerted") | overran).drop("overrun"), _ORDER, label)
+        so_far = orders.withColumn("alerted", F.col("alerted") | overran).drop("overrun")
+        totals.merge(so_far, _ORDER, label, partition_by=id_range(store.spark, "order_id"))
         alerts.append(orders.where(overran & ~F.col("alerted")).select(*_ORDER, "overrun.*"), label)
 
     bookings = keep_assigned(labor, *_ORDER).select(

@@ -15,13 +15,14 @@ from millrace.operators.filters import keep_assigned, keep_present
 from millrace.operators.ordered import previous, scan_groups
 from millrace.operators.skew import find_hot_keys, salted_join
 from millrace.scratch import save
-from millrace.sources.store import Store
+from millrace.sources.store import Store, id_range
 from millrace.streaming.sinks import start_batches, with_stored_rows
 
 PRICE_SPIKES, LAST_PRICES = "price_spikes", "last_prices"
 PRICES_WITH_VENDORS, FIRST_VENDORS = "prices_with_vendors", "first_vendors"
 
 _PURCHASE = ["period_key", "material"]
+_BY_PERIOD = "int(period_key)"
 
 
 def alert_on_price_spikes(purchase_history: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
@@ -40,7 +41,8 @@ def alert_on_price_spikes(purchase_history: DataFrame, store: Store, interval: s
             exact_magnitude("amount") >= exact_magnitude("before", times_ten_to=1)
         )
         prices = F.col("amount").cast("double").alias("price"), F.col("before").cast("double").alias("previous_price")
-        last_prices.merge(keep_last(batch, ["material"], ["row_seq"]), ["material"], label)
+        newest = keep_last(batch, ["material"], ["row_seq"])
+        last_prices.merge(newest, ["material"], label, partition_by=id_range(store.spark, "material"))
         spikes.append(tenfold.select("row_seq", *_PURCHASE, *prices), label)
 
     amounts = with_parsed(_usable(purchase_history), amount=amount_text("price_text")).drop("price_text")
@@ -67,8 +69,8 @@ def match_prices_with_vendors(
         if matched.exists():
             due = due.unionByName(matched.read(matching=changed.select(*_PURCHASE)).select(*prices.columns))
         rows = salted_join(save(due), firsts, _PURCHASE, "left").select(*prices.columns, "vendor", "vendor_row_seq")
-        first_vendors.merge(changed, _PURCHASE, label)
-        matched.merge(rows, ["row_seq", *_PURCHASE], label)
+        first_vendors.merge(changed, _PURCHASE, label, partition_by=_BY_PERIOD)
+        matched.merge(rows, ["row_seq", *_PURCHASE], label, partition_by=_BY_PERIOD)
 
     return start_batches(union_all([prices, vendors]), store, PRICES_WITH_VENDORS, write, interval)
 

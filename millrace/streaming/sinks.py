@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.operators.columns import union_all
-from millrace.scratch import scratch_scope
+from millrace.scratch import save, scratch_scope
 from millrace.sources.store import Store, Table
 
 
@@ -21,7 +21,7 @@ def start_batches(
     interval: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``write`` with each batch and its label. Its last write must go to ``table`` under that label.
+    """Call ``write`` with each batch, computed once, and its label. Its last write must go to ``table`` under that.
 
     After a stop Spark repeats the open batch with the same label, and writes that have landed are
     skipped. Progress is kept in the store, with the tables it belongs to. Without an ``interval``,
@@ -35,7 +35,7 @@ def start_batches(
             batch.write.format("noop").mode("append").save()
         else:
             with scratch_scope():
-                write(batch, label)
+                write(save(batch), label)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
@@ -43,12 +43,12 @@ def start_batches(
 
 
 def start_upserts(
-    totals: DataFrame, store: Store, table: str, key: Sequence[str], interval: str | None = None
+    totals: DataFrame, store: Store, table: str, key: Sequence[str], partition_by: str, interval: str | None = None
 ) -> StreamingQuery:
     """Merge the rows of a streaming aggregate that each batch changes into ``table``."""
 
     def write(changed: DataFrame, label: str) -> None:
-        store.table(table).merge(changed, key, label)
+        store.table(table).merge(changed, key, label, partition_by=partition_by)
 
     return start_batches(totals, store, table, write, interval, "update")
 

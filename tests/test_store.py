@@ -3,12 +3,13 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from millrace import scratch
 from millrace.session import concurrently
 from millrace.sources.files import Location
-from millrace.sources.store import MERGES_PER_SNAPSHOT, Store
+from millrace.sources.store import FOLDERS_PER_COMPACTION, Store
 from tests.support import assert_rows, frame
 
 
@@ -53,19 +54,35 @@ def test_merge_replaces_and_deletes_whole_keys(spark, store):
     assert_rows(reopened(store, "t").read(), [("a", 6), ("c", 4), (None, 7), ("d", 8)])
     assert_rows(table.read(before="second"), first)
     assert_rows(table.read(matching=frame(spark, "key string", [(None,), ("b",), ("c",)])), [("c", 4), (None, 7)])
-    with pytest.raises(ValueError, match="appends or merges"):
-        table.append(pairs(spark))
+    assert_rows(spark.read.parquet(*table.folders()), [("a", 6), ("c", 4), (None, 7), ("d", 8)])
 
 
-def test_many_merges_are_folded_into_a_snapshot(spark, store):
-    table, expected = store.table("t"), {}
-    for step in range(MERGES_PER_SNAPSHOT + 2):
-        expected[f"k{step % 5}"] = step
-        table.merge(pairs(spark, (f"k{step % 5}", step)), ["key"], f"batch{step}")
-    assert_rows(reopened(store, "t").read(), expected.items())
-    assert len(table.commits()) == 2
-    assert len(table.superseded_folders()) == MERGES_PER_SNAPSHOT + 1
-    assert not set(table.superseded_folders()) & set(table.folders())
+def test_a_merge_rewrites_only_the_partitions_of_its_keys(spark, store):
+    table = store.table("t")
+    table.merge(pairs(spark, ("a", 1), ("bb", 2), ("cc", 3), ("ddd", 4)), ["key"], partition_by="length(key)")
+    short, middle, long = table.folders()
+    table.merge(pairs(spark, ("bb", 5)), ["key"], deleted=pairs(spark, ("ddd", 0)))
+    assert_rows(reopened(store, "t").read(), [("a", 1), ("bb", 5), ("cc", 3)])
+    assert_rows(table.read(near=pairs(spark, ("zz", 0))), [("bb", 5), ("cc", 3)])
+    assert_rows(table.read(matching=frame(spark, "key string", [("ddd",)])), [])
+    assert short in table.folders() and table.superseded_folders() == [middle, long]
+
+
+def test_many_appends_are_compacted(spark, store):
+    table, steps = store.table("log"), range(FOLDERS_PER_COMPACTION + 1)
+    for step in steps:
+        table.append(pairs(spark, ("a", step)), f"batch{step}")
+    assert_rows(reopened(store, "log").read(), [("a", step) for step in steps])
+    assert len(table.folders()) == 2
+    assert len(table.superseded_folders()) == FOLDERS_PER_COMPACTION
+    assert not any(folder.startswith(tuple(table.superseded_folders())) for folder in table.folders())
+
+
+def test_a_plain_read_cannot_mix_versions(spark, store):
+    for value in range(2):
+        store.table("costs").replace(pairs(spark, ("a", value)))
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(store.table("costs").location.path)
 
 
 def test_a_fresh_store_appears_whole_or_not_at_all(spark, store):
@@ -77,6 +94,7 @@ def test_a_fresh_store_appears_whole_or_not_at_all(spark, store):
         draft.table("new").replace(pairs(spark))
         assert store.names() == ["old"]
     assert store.names() == ["new"]
+    assert store.superseded_folders() == [(store.root / name).path for name in ("generation=000001", "old")]
 
 
 @pytest.mark.parametrize("name", ["", "..", "../other", "a/b", "_runs"])

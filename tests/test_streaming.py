@@ -8,9 +8,9 @@ from pyspark.errors import StreamingQueryException
 
 from millrace.sources.extracts import read_feed
 from millrace.sources.schemas import BURDEN_RATES, LABOR, PURCHASE_HISTORY, VENDOR_HISTORY
-from millrace.sources.store import Store
+from millrace.sources.store import IDS_PER_PARTITION_SETTING, Store
 from millrace.streaming import bookings, load, orders, purchases
-from tests.support import assert_rows, extract, frame
+from tests.support import assert_rows, extract, frame, settings, watched
 
 
 @pytest.fixture
@@ -122,3 +122,18 @@ def test_prices_meet_their_vendors_whichever_comes_first(store, replay):
             (4, "late", 4, "L", 8),
         ],
     )
+
+
+@pytest.mark.parametrize("start", [orders.track_order_sessions, bookings.pass_first_arrivals])
+def test_a_batch_reads_no_more_when_the_history_is_ten_times_as_long(spark, tmp_path, start):
+    def rows_read(months):
+        feed, store = tmp_path / f"feed{months}", Store(spark, tmp_path / f"store{months}")
+        history = [(str(100 * month + n), f"2023-{month:02d}-01") for month in range(1, months + 1) for n in range(100)]
+        for number, rows in enumerate([history, history[-10:]]):
+            extract(spark, LABOR, "order_id end_ts", rows).write.parquet(str(feed), "append")
+            with watched(spark, tmp_path / f"log{months}-{number}") as activity:
+                start(read_feed(spark, feed, LABOR), store).awaitTermination()
+        return sum(task.rows_read for task in activity.tasks)
+
+    with settings(spark, {IDS_PER_PARTITION_SETTING: "100"}):
+        assert rows_read(10) <= 1.1 * rows_read(1)
