@@ -117,8 +117,9 @@ def labor_store(spark: SparkSession, options: Options) -> None:
 def database(spark: SparkSession, options: Options) -> DataFrame:
     """Read the extracts from a SQL database and replace four marts in it."""
     connection = json.loads(Path(options.connection).read_text(encoding="utf-8")) if options.connection else {}
-    tables = dict(pair.split("=", 1) for pair in options.table)
-    return refresh_database_marts(Database(spark, options.url, connection), tables)
+    tables, splits = (dict(pair.split("=", 1) for pair in pairs) for pairs in (options.table, options.split_by))
+    quarantine = Store(spark, options.quarantine) if options.quarantine else None
+    return refresh_database_marts(Database(spark, options.url, connection), tables, splits, quarantine, options.strict)
 
 
 def ingest_labor(spark: SparkSession, options: Options) -> None:
@@ -153,7 +154,8 @@ def merge_vendors(spark: SparkSession, options: Options) -> None:
 def stream(spark: SparkSession, options: Options) -> None:
     """Run a streaming job on the extract folders that files keep arriving in."""
     start, layouts, static = STREAMS[options.name]
-    inputs = [read_feed(spark, RawStore(spark, options.input).path(layout.name), layout) for layout in layouts]
+    raw = RawStore(spark, options.input)
+    inputs = [read_feed(spark, raw.path(layout.name), layout, options.files_per_batch) for layout in layouts]
     if static:
         inputs.append(static(Extracts(spark, options.input)))
     start(*inputs, Store(spark, options.output), options.interval).awaitTermination()
@@ -165,11 +167,9 @@ def show(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def superseded(spark: SparkSession, options: Options) -> None:
-    """Print the folders of a store's earlier table versions, for a retention job to remove."""
-    store = Store(spark, options.store)
-    for name in store.names():
-        for folder in store.table(name).superseded_folders():
-            print(folder)
+    """Print the folders of a store's earlier generations and table versions, for a retention job to remove."""
+    for folder in Store(spark, options.store).superseded_folders():
+        print(folder)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -200,6 +200,9 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--url", required=True, help="JDBC address")
     sub.add_argument("--connection", metavar="FILE", help="JSON object with the user, password and encryption settings")
     sub.add_argument("--table", action="append", default=[], metavar="EXTRACT=NAME", help="an extract's table name")
+    sub.add_argument("--split-by", action="append", default=[], metavar="EXTRACT=COLUMN", help="read it by this number")
+    sub.add_argument("--quarantine", metavar="PATH", help=PATH_OPTIONS["quarantine"])
+    sub.add_argument("--strict", action="store_true", help="fail on a malformed number")
     sub = command(ingest_labor, "export", "output", "quarantine")
     sub.add_argument("--timestamp-format", help="pattern of the end dates, if they are not ISO 8601")
     sub.add_argument("--sep", default=",", help="field separator")
@@ -210,6 +213,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command(stream, "input", "output")
     sub.add_argument("name", choices=STREAMS)
     sub.add_argument("--interval", help="such as '10 minutes'; without it the job takes what has arrived and ends")
+    sub.add_argument("--files-per-batch", type=int, default=1000, help="a backlog is taken so many files at a time")
     sub = command(show)
     sub.add_argument("store")
     sub.add_argument("table")

@@ -48,6 +48,18 @@ def total(value: ColumnOrName) -> Column:
     return or_zero(F.sum(value))
 
 
+def steady_mean(value: ColumnOrName) -> Column:
+    """The aggregate mean, the same to the last bit in whatever order the rows come.
+
+    A value is taken apart into a whole number and two slices of 31 binary places. Those add up
+    without rounding, for totals below 2 ** 53, and are put together once at the end.
+    """
+    unit, whole = 2.0**31, F.rint(value)
+    fraction = F.nanvl(column(value) - whole, F.lit(0.0)) * unit
+    upper, lower = F.rint(fraction).cast("long"), F.rint((fraction - F.rint(fraction)) * unit).cast("long")
+    return F.try_divide(F.sum(whole) + (F.sum(upper) + F.sum(lower) / unit) / unit, F.count(value))
+
+
 def relative_change(value: ColumnOrName, baseline: ColumnOrName) -> Column:
     """The change from ``baseline`` as a fraction with two decimals; 0 where it is undefined."""
     return or_zero(round_scaled(ratio(column(value) - column(baseline), baseline)))

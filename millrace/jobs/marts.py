@@ -6,14 +6,15 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from millrace.functions.fiscal import is_period_key
 from millrace.jobs.validation import rows_with_malformed_numbers
 from millrace.operators.columns import union_all
 from millrace.plans import labor_hours, order_flow, outside_processing, prices, vendors, work_centers
 from millrace.scratch import save
-from millrace.session import concurrently
+from millrace.session import concurrently, once
 from millrace.sources.extracts import Extracts
 from millrace.sources.store import Store
 
@@ -28,6 +29,9 @@ class Mart:
     parses: str | None = None
 
 
+# These are most of a booking's bytes, so the quarantine goes without them. Its row_seq leads back to the source.
+_FREE_TEXT = ("material_text", "operation_text")
+
 _OVS_INPUTS = ("ovs_orders", "routing", "quarter_calendar")
 _PRICE_INPUTS = ("purchase_history", "frames", "extra_exclusions")
 
@@ -62,19 +66,9 @@ def build_mart(extracts: Extracts, name: str) -> DataFrame:
 
 
 def build_marts(extracts: Extracts, names: Sequence[str]) -> dict[str, DataFrame]:
-    """The plans of these marts, by table name.
-
-    The current outside cost must agree with the trend, so asking for it builds both from one pass.
-    """
-    extracts.open(*inputs_of(names))
-    marts = {}
-    if "ovs_current_cost" in names:
-        costs = save(outside_processing.quarterly_costs(*extracts.open(*_OVS_INPUTS)))
-        marts["ovs_cost_trend"] = outside_processing.cost_changes(costs)
-        marts["ovs_current_cost"] = outside_processing.current_costs(costs)
-    others = [name for name in names if name not in marts]
-    marts.update(zip(others, concurrently(extracts.spark, *(partial(build_mart, extracts, name) for name in others))))
-    return {MARTS[name].table: rows for name, rows in marts.items()}
+    """The plans of these marts, by table name."""
+    builders = _builders(extracts, names, _inspections(extracts))
+    return dict(zip(builders, concurrently(extracts.spark, *builders.values())))
 
 
 def publish_marts(
@@ -84,12 +78,67 @@ def publish_marts(
 
     Rows skipped for a malformed number replace the table of their extract's name in ``quarantine``.
     """
-    marts = build_marts(extracts, names)
-    writes = [partial(results.table(table).replace, rows, label) for table, rows in marts.items()]
-    for source in {MARTS[name].parses for name in names if quarantine and MARTS[name].parses}:
-        rejected = rows_with_malformed_numbers(getattr(extracts, source), source)
-        writes.append(partial(quarantine.table(source).replace, rejected, label))
-    concurrently(extracts.spark, *writes)
+
+    def publish(table: str, build: Callable[[], DataFrame]) -> None:
+        results.table(table).replace(build(), label)
+
+    parsed = {MARTS[name].parses for name in names if quarantine and MARTS[name].parses}
+    sinks = {source: partial(quarantine.table(source).replace, label=label) for source in parsed}
+    inspections = _inspections(extracts, **sinks)
+    writes = (partial(publish, *pair) for pair in _builders(extracts, names, inspections).items())
+    concurrently(extracts.spark, *(inspections[source] for source in parsed), *writes)
+
+
+def _inspections(extracts: Extracts, **sinks: Callable[[DataFrame], object]) -> dict[str, Callable[[], object]]:
+    """For each extract, the one pass that finds what plans need to know of it and sends malformed rows to its sink."""
+    key = F.col("period_key")
+    facts = {
+        "labor": order_flow.newest_step_end,
+        "purchase_history": lambda: F.collect_set(F.when(is_period_key(key), key)),
+        "ovs_orders": lambda: F.count("*"),
+    }
+
+    def inspect(source: str) -> object:
+        rows, fact, seen = getattr(extracts, source), facts[source]().alias("fact"), Observation()
+        if source not in sinks:
+            return rows.agg(fact).first()["fact"]
+        sinks[source](rows_with_malformed_numbers(rows.drop(*_FREE_TEXT).observe(seen, fact), source))
+        return seen.get["fact"]
+
+    return {source: once(partial(inspect, source)) for source in facts}
+
+
+def _builders(
+    extracts: Extracts, names: Sequence[str], inspections: Mapping[str, Callable]
+) -> dict[str, Callable[[], DataFrame]]:
+    """By table name, functions that build these marts and scan only once for what several of them need.
+
+    The current outside cost must agree with the trend, so asking for it builds both.
+    """
+    extracts.open(*inputs_of(names))
+
+    def build(name: str, **shared: Callable) -> DataFrame:
+        known = dict(zip(shared, concurrently(extracts.spark, *shared.values())))
+        return MARTS[name].plan(**{table: getattr(extracts, table) for table in MARTS[name].inputs} | known)
+
+    periods, hot = inspections["purchase_history"], once(lambda: prices.hot_materials(extracts.purchase_history))
+    needs = {
+        "purchase_price_trend": {"hot": hot},
+        "material_actual_cost": {"hot": hot, "listed_in": periods},
+        "last_vendor": {"purchase_history": periods},
+        "process_wait_days": {"until": inspections["labor"]},
+    }
+    builders = {name: partial(build, name, **needs.get(name, {})) for name in names}
+    if "ovs_current_cost" in names:
+        costs = once(lambda: save(outside_processing.quarterly_costs(*extracts.open(*_OVS_INPUTS))))
+        builders["ovs_cost_trend"] = lambda: outside_processing.cost_changes(costs())
+        builders["ovs_current_cost"] = lambda: outside_processing.current_costs(costs())
+    if set(LABOR_HOURS) <= set(names):
+        parts = once(lambda: save(labor_hours.order_parts(extracts.labor, extracts.burden_rates)))
+        steps = labor_hours.timed_steps(extracts.routing, extracts.burden_rates)
+        builders["work_order_hours"] = lambda: labor_hours.hours_from_parts(parts())
+        builders["planned_hours"] = lambda: labor_hours.hours_for_lots(steps, labor_hours.usual_lot_sizes(parts()))
+    return {MARTS[name].table: builder for name, builder in builders.items()}
 
 
 def summarize_tables(

@@ -83,6 +83,16 @@ def bom_cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.publish_assembly_costs(Extracts(spark, data_dir), Store.scratch(spark))
 
 
+def quote_margin_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's latest price for a material against its rolled-up cost."""
+    return reports.publish_margin_review(Extracts(spark, data_dir), Store.scratch(spark))
+
+
+def customer_profit_and_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, cost and profit per customer and quarter."""
+    return reports.publish_profit_and_loss(Extracts(spark, data_dir), Store.scratch(spark))
+
+
 def bom_explosion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every component of every loop-free assembly, with its total quantity."""
     return reports.publish_bom_explosion(Extracts(spark, data_dir), Store.scratch(spark))

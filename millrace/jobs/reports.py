@@ -18,6 +18,7 @@ BOM_EXPLOSION, LOOPING_ASSEMBLIES = "bom_explosion", "looping_assemblies"
 LABOR_LISTING = "labor_in_period_order"
 ORDER_SKETCHES = "order_sketches"
 PROFIT_AND_LOSS = "profit_and_loss"
+MARGIN_REVIEW = "margin_review"
 
 _FIGURE_MARTS = ("material_actual_cost", "ovs_current_cost", "planned_hours")
 
@@ -35,6 +36,12 @@ def publish_assembly_costs(extracts: Extracts, results: Store) -> DataFrame:
     return results.table(ASSEMBLY_COSTS).replace(bills.bom_cost_rollup(extracts.bom_lines, figures))
 
 
+def publish_margin_review(extracts: Extracts, results: Store) -> DataFrame:
+    """The assembly costs, and the customers' prices held against them."""
+    review = costing.quote_margin_review(extracts.sales_orders, publish_assembly_costs(extracts, results), extracts.labor)
+    return results.table(MARGIN_REVIEW).replace(review)
+
+
 def publish_bom_explosion(extracts: Extracts, results: Store) -> DataFrame:
     """The exploded bills, and a side table of the assemblies that are left out for a loop."""
     looping = results.table(LOOPING_ASSEMBLIES).replace(bills.looping_assemblies(extracts.bom_lines))

@@ -16,6 +16,7 @@ from millrace.sources.extracts import Extracts
 from millrace.sources.store import Store
 
 MALFORMED_VALUES = "malformed_values"
+WHOLE_ROW = "row"
 VALUE_CLASSES = ("null", "unassigned", "valid", "malformed")
 
 
@@ -28,11 +29,12 @@ class Check:
     is_valid: Callable[[str], Column]
     is_number: bool = False
     unassigned_text: str | None = None
+    unassigned_mark: str | None = text.UNASSIGNED
 
     def classify(self) -> Column:
         """The first of `VALUE_CLASSES` that fits the row's value."""
         value = F.col(self.column)
-        unassigned = value == text.UNASSIGNED
+        unassigned = value.eqNullSafe(self.unassigned_mark)
         if self.unassigned_text:
             unassigned |= value.contains(self.unassigned_text)
         classes = F.when(value.isNull(), "null").when(unassigned, "unassigned")
@@ -79,12 +81,18 @@ def validate_inputs(extracts: Extracts, quarantine: Store, strict: bool = False)
     """
     names = list(dict.fromkeys(check.table for check in CHECKS))
     checked = [(rows, [c for c in CHECKS if c.table == name]) for name, rows in zip(names, extracts.open(*names))]
-    malformed = quarantine.table(MALFORMED_VALUES).replace(union_all([_malformed_values(*pair) for pair in checked]))
-    if strict and (found := malformed.where("is_number").first()):
-        raise DataQualityError(f"{found.table_name}.{found.column_name} has malformed numbers, such as {found.value!r}")
+    found = [malformed_values(rows.withColumn(WHOLE_ROW, F.to_json(F.struct("*"))), own) for rows, own in checked]
+    set_aside(union_all(found), quarantine, strict)
     return union_all([_class_counts(*pair) for pair in checked])
 
 
+def set_aside(malformed: DataFrame, quarantine: Store, strict: bool) -> None:
+    """Make these `malformed_values` the quarantine's. With ``strict``, then fail if one of them is a number."""
+    stored = quarantine.table(MALFORMED_VALUES).replace(malformed)
+    if strict and (found := stored.where("is_number").first()):
+        raise DataQualityError(f"{found.table_name}.{found.column_name} has malformed numbers, such as {found.value!r}")
+
+
 def _subject(check: Check) -> list[Column]:
     return [F.lit(check.table).alias("table_name"), F.lit(check.column).alias("column_name")]
 
@@ -98,7 +106,9 @@ def _class_counts(rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
     return classes.agg(F.array(*map(counts, checks)).alias("counts")).select(F.inline("counts"))
 
 
-def _malformed_values(rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
+def malformed_values(rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
+    """Each ``value`` that fails one of the checks, with its table, its column and the `WHOLE_ROW` of ``rows``."""
+
     def finding(check: Check) -> Column:
         details = F.struct(
             *_subject(check), F.lit(check.is_number).alias("is_number"), F.col(check.column).alias("value")
@@ -107,4 +117,4 @@ def _malformed_values(rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
 
     findings = list(map(finding, checks))
     faulty = rows.where(F.coalesce(*findings).isNotNull())
-    return faulty.select(F.inline(F.array_compact(F.array(*findings))), F.to_json(F.struct(*rows.columns)).alias("row"))
+    return faulty.select(F.inline(F.array_compact(F.array(*findings))), WHOLE_ROW)

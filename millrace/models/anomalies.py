@@ -9,13 +9,15 @@ from millrace.functions.fiscal import parse_fiscal_strict
 from millrace.functions.numeric import or_zero
 from millrace.functions.text import UNASSIGNED, whole_number
 from millrace.operators.filters import keep_present
+from millrace.operators.joins import broadcast_if_small
 from millrace.operators.skew import find_hot_keys, salted_join
+from millrace.plans.audits import booking_reversals
 from millrace.plans.variances import step_standards
 from millrace.scratch import save
 from millrace.session import concurrently
 
-# A step with fewer bookings is judged by its work center's norm instead of its own.
-MIN_PEERS = 12
+# In a step's norm, that of the work center counts as this many of the step's own bookings.
+CENTER_WEIGHT = 12
 # The interquartile range of a standard normal, and the least spread assumed (on a log scale, about 10%).
 NORMAL_IQR = 1.349
 MIN_SPREAD = 0.1
@@ -36,7 +38,8 @@ def booking_anomaly_scores(labor: DataFrame, routing: DataFrame) -> DataFrame:
       a fiscal period this many months away.
 
     ``anomaly_score`` is their Euclidean norm, and ``main_reason`` names the greatest. Norms are
-    medians and quartiles, so the anomalies do not hide themselves by widening them.
+    medians and quartiles, so the anomalies do not hide themselves by widening them. A reversal that
+    cancels a booking is a correction, so it is scored by the size of its hours like that booking.
     """
     bookings = save(_with_signals(labor, routing))
     steps, centers, slots, lags = concurrently(
@@ -48,8 +51,10 @@ def booking_anomaly_scores(labor: DataFrame, routing: DataFrame) -> DataFrame:
     )
     placed = bookings.join(centers, ["center", "is_planned"], "left")
     placed = placed.join(slots, ["center", "slot"], "left").join(lags, ["center", "lag"], "left")
+    trust = F.col("peers") / (F.col("peers") + CENTER_WEIGHT)
+    blended = F.zip_with("step_pace", "center_pace", lambda own, usual: trust * own + (1 - trust) * usual)
     scores = {
-        "hours": _deviation("pace", F.coalesce("step_pace", "center_pace")),
+        "hours": _deviation("pace", F.coalesce(blended, "center_pace")),
         "cost": _deviation("rate", F.col("center_rate")),
         "timing": or_zero(F.greatest("slot_rarity", "lag_rarity")),
     }
@@ -63,7 +68,7 @@ def booking_anomaly_scores(labor: DataFrame, routing: DataFrame) -> DataFrame:
 
 
 def _with_signals(labor: DataFrame, routing: DataFrame) -> DataFrame:
-    """``asinh`` is a logarithm that also takes zero and negative values, so reversals stand out too."""
+    """``asinh`` is a logarithm that also takes zero and negative values, so a stray reversal stands out."""
     standards = step_standards(routing).withColumnRenamed("operation", "step")
     hours, cost = F.col("hours_worked"), F.col("labor_cost") + F.col("overhead_cost")
     year, period = parse_fiscal_strict("fiscal_period")
@@ -72,24 +77,26 @@ def _with_signals(labor: DataFrame, routing: DataFrame) -> DataFrame:
     bookings = labor.select(
         *_SHOWN, "operation_qty", cost.alias("cost"), lag.alias("lag"), whole_number("operation").alias("step")
     )
+    corrections = keep_present(booking_reversals(labor), "cancelled_row_seq").select("row_seq", "cancelled_row_seq")
+    marked = bookings.join(broadcast_if_small(corrections), "row_seq", "left")
+    judged = F.when(F.col("cancelled_row_seq").isNull(), hours).otherwise(-hours)
     planned = F.col("setup_hours") + F.col("run_hours_per_unit") * F.col("operation_qty")
-    return salted_join(bookings, standards, _STEP, "left").select(
+    return salted_join(marked, standards, _STEP, "left", find_hot_keys(bookings, _STEP)).select(
         *_SHOWN,
         "step",
         "lag",
         F.coalesce("work_center", F.lit(UNASSIGNED)).alias("center"),
         planned.isNotNull().alias("is_planned"),
-        (F.asinh(hours / BOOKING_UNIT_HOURS) - or_zero(F.asinh(planned / BOOKING_UNIT_HOURS))).alias("pace"),
+        (F.asinh(judged / BOOKING_UNIT_HOURS) - or_zero(F.asinh(planned / BOOKING_UNIT_HOURS))).alias("pace"),
         F.asinh(F.try_divide("cost", hours)).alias("rate"),
         F.floor((F.weekday("end_ts") * 24 + F.hour("end_ts")) / SLOT_HOURS).alias("slot"),
     )
 
 
 def _step_norms(bookings: DataFrame) -> DataFrame:
-    steps = bookings.groupBy(*_STEP, "is_planned").agg(
+    return bookings.groupBy(*_STEP, "is_planned").agg(
         _quartiles("pace").alias("step_pace"), F.count("pace").alias("peers")
     )
-    return steps.where(F.col("peers") >= MIN_PEERS).drop("peers")
 
 
 def _center_norms(bookings: DataFrame) -> DataFrame:

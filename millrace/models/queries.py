@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.models import anomalies, forecasts, order_hours, process_text, rework, routings, standards
+from millrace.models import anomalies, forecasts, order_hours, process_text, rework, routings, shipments, standards
 from millrace.scratch import scratch_path
 from millrace.sources.extracts import Extracts, read_extracts
 from millrace.sources.store import Store
@@ -36,6 +36,11 @@ def order_hours_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_hours.order_hours_model(labor, routing, Store.scratch(spark, "model"))
 
 
+def ship_date_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days until shipment of the sales lines that were open 210 days ago, predicted and actual."""
+    return shipments.ship_date_forecast(*read_extracts(spark, data_dir, "sales_orders", "labor", "routing"))
+
+
 def ovs_rework_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk of rework for each outside step, next to the newest year's outcome."""
     return rework.ovs_rework_risk(*read_extracts(spark, data_dir, "ovs_orders", "routing"))

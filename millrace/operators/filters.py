@@ -15,9 +15,13 @@ SPIKE_FACTOR = 10
 LOOKBACK_DAYS = 210
 
 
+def lacks_sentinel(*columns: str, sentinel: str = UNASSIGNED) -> Column:
+    return reduce(and_, (~F.col(name).eqNullSafe(sentinel) for name in columns))
+
+
 def drop_sentinel(df: DataFrame, *columns: str, sentinel: str = UNASSIGNED) -> DataFrame:
     """Drop rows with the unassigned mark in any of ``columns``. Null passes."""
-    return df.where(reduce(and_, (~F.col(name).eqNullSafe(sentinel) for name in columns)))
+    return df.where(lacks_sentinel(*columns, sentinel=sentinel))
 
 
 def keep_present(df: DataFrame, *columns: str) -> DataFrame:

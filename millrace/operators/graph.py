@@ -88,7 +88,7 @@ def shortest_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
     Cycles are allowed. Every start reaches itself at depth 0.
     """
     steps, count = save_counting(edges.select(F.col("source").alias("node"), "target").distinct())
-    layers, wide = Layers(edges.sparkSession), _wide_nodes(steps, "node", count)
+    layers, wide = Layers(edges.sparkSession), wide_nodes(steps, "node", count)
     frontier, count = layers.add(starts.toDF("start").distinct().withColumn("node", F.col("start")))
     while count:
         onward = fan_out_join(frontier, steps, ["node"], wide)
@@ -115,7 +115,7 @@ def path_totals(edges: DataFrame) -> DataFrame:
     while count:
         heads = newest.where(F.col("length") == covered).drop("length").toDF("source", "via", "head_weight")
         tails = layers.read().withColumnRenamed("source", "via")
-        joined = fan_out_join(heads, tails, ["via"], _wide_nodes(tails, "via", known))
+        joined = fan_out_join(heads, tails, ["via"], wide_nodes(tails, "via", known))
         longer = {"length": F.col("length") + covered, "weight": F.col("head_weight") * F.col("weight")}
         newest, count = layers.add(add_up(joined.withColumns(longer)))
         covered, known = covered * 2, known + count
@@ -146,7 +146,8 @@ def fold_up(edges: DataFrame, facts: DataFrame, leaf: Column, below: Mapping[str
     return values.read().where(F.col("layer") > 0).drop("layer")
 
 
-def _wide_nodes(edges: DataFrame, node: str, count: int) -> HotKeys:
+def wide_nodes(edges: DataFrame, node: str, count: int) -> HotKeys:
+    """The values of ``node`` with so many of the ``count`` edges that a join through them must be spread."""
     return find_hot_keys(edges, [node], count, limit=max_group_rows(edges.sparkSession) // _CHAINS_PER_NODE)
 
 

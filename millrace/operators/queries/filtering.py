@@ -63,12 +63,12 @@ def drop_null_any(spark: SparkSession, data_dir: str) -> DataFrame:
     return Extracts(spark, data_dir).routing.dropna(how="any")
 
 
-DROP_NULL_ALL_SQL = "SELECT * FROM frames WHERE part_number IS NOT NULL"
+DROP_NULL_ALL_SQL = "SELECT * FROM @listed_rates"
 
 
 def drop_null_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The frames list without its blank lines."""
-    return Extracts(spark, data_dir).frames.dropna(how="all")
+    """The burden rates without their blank lines. A partly filled line stays."""
+    return Extracts(spark, data_dir).burden_rates.dropna(how="all")
 
 
 DROP_NULL_SUBSET_SQL = "SELECT * FROM bom_lines WHERE material IS NOT NULL AND component IS NOT NULL"

@@ -2,23 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions import fiscal
 from millrace.functions.numeric import or_zero, total
 from millrace.functions.temporal import elapsed_days, month_start
-from millrace.functions.text import standard_id, whole_number
+from millrace.functions.text import is_assigned, standard_id, whole_number
 from millrace.operators.columns import union_all
 from millrace.operators.filters import keep_present
 from millrace.operators.joins import join_null_safe
-from millrace.operators.ordered import rank_in_group, running_max, scan_groups, scan_table
+from millrace.operators.ordered import following, previous, running_max, running_sum, scan_groups, scan_table
+from millrace.operators.skew import HotKeys, find_hot_keys, salted_join
 from millrace.plans.prices import COST_PERIODS
 from millrace.plans.vendors import VENDOR_PERIODS
 from millrace.scratch import save
 
 LATE_DAYS = 7
 
+MATERIAL_COLUMNS = {
+    "labor": ["material"],
+    "routing": ["material"],
+    "ovs_orders": ["material"],
+    "purchase_history": ["material"],
+    "vendor_history": ["material"],
+    "frames": ["part_number"],
+    "extra_exclusions": ["part_number"],
+    "cost_overrides": ["material"],
+    "bom_lines": ["material", "component"],
+    "sales_orders": ["material"],
+}
+
 
 class DataQualityError(ValueError):
     """A strict check found something in the extracts."""
@@ -113,13 +129,18 @@ def late_booking_report(labor: DataFrame, late_days: int = LATE_DAYS) -> DataFra
     )
 
 
-def material_id_repairs(**tables: DataFrame) -> DataFrame:
-    """The miskeyed material ids of the named tables, which split a material's figures, and how to correct them.
+def material_id_repairs(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The miskeyed material ids in every column of the named tables, and how to correct them.
 
-    ``is_known`` tells whether the corrected id occurs as such in any of the tables.
+    Such ids split a material's figures, defeat an exclusion or leave a component unpriced.
+    ``is_known`` tells whether the corrected id occurs as such in any of the columns.
     """
-    tagged = union_all([table.select(F.lit(name).alias("table_name"), "material") for name, table in tables.items()])
-    ids = keep_present(tagged, "material").groupBy("table_name", "material").agg(F.count("*").alias("row_count"))
+    stacked = [
+        table.unpivot([], table.columns, "column_name", "id").withColumn("table_name", F.lit(name))
+        for name, table in tables.items()
+    ]
+    places = keep_present(union_all(stacked), "id").groupBy("table_name", "column_name", F.col("id").alias("material"))
+    ids = places.agg(F.count("*").alias("row_count"))
     ids = save(ids.withColumn("standard_id", standard_id("material")))
     is_correct = F.col("material") == F.col("standard_id")
     known = ids.where(is_correct).select("standard_id", F.lit(True).alias("is_known")).distinct()
@@ -130,13 +151,29 @@ def material_id_repairs(**tables: DataFrame) -> DataFrame:
 def booking_reversals(labor: DataFrame) -> DataFrame:
     """Each reversal with the booking that it cancels, or with null if there is none left to cancel.
 
-    Among the bookings of one step, center and length, the nth reversal cancels the nth booking.
+    A reversal cancels an earlier booking of the same step, center and length that is still open. The
+    latest one with the reversal's own end time comes first. Failing that, it takes the latest of any
+    time, but only on a real order: indirect bookings have nothing but their time in common.
     """
     place, hours = ["order_id", "operation", "work_center"], F.col("hours_worked")
-    bookings = keep_present(labor, *place).where(hours != 0).select("row_seq", *place, hours)
-    ranked = scan_groups(bookings, [*place, "hours_worked"], ["row_seq"], nth=rank_in_group())
-    pairs = ranked.groupBy(*place, F.abs(hours).alias("hours"), "nth").agg(
-        F.min(F.when(hours < 0, F.col("row_seq"))).alias("row_seq"),
-        F.min(F.when(hours > 0, F.col("row_seq"))).alias("cancelled_row_seq"),
+    alike = [*place, "hours"]
+    bookings = keep_present(labor, *place).where(hours != 0).select(
+        "row_seq", *place, "end_ts", F.abs(hours).alias("hours"), F.signum(hours).cast("int").alias("sign")
     )
-    return keep_present(pairs, "row_seq").select("row_seq", *place, "hours", "cancelled_row_seq")
+    hot, is_reversal = find_hot_keys(bookings, alike), F.col("sign") < 0
+    concerned = salted_join(bookings, bookings.where(is_reversal).select(*alike).distinct(), alike, "left_semi", hot)
+    by_time = _paired(keep_present(concerned, "end_ts"), [*alike, "end_ts"], hot)
+    by_time = save(union_all([by_time, concerned.where(F.col("end_ts").isNull())]))
+    still_open = F.col("partner").isNull() & is_assigned("order_id")
+    pairs = union_all([by_time.where(~still_open), _paired(by_time.where(still_open).drop("partner"), alike, hot)])
+    return pairs.where(is_reversal).select("row_seq", *alike, F.col("partner").alias("cancelled_row_seq"))
+
+
+def _paired(bookings: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
+    """Add each row's ``partner``. Bookings and reversals nest like brackets, so partners are neighbors at one depth."""
+    is_reversal = F.col("sign") < 0
+    nested = scan_groups(bookings, keys, ["row_seq"], hot, depth=running_sum("sign"))
+    levelled = nested.withColumn("depth", F.col("depth") + is_reversal.cast("int"))
+    around = {"before": previous("row_seq"), "after": following("row_seq")}
+    met = scan_groups(levelled, [*keys, "depth"], ["row_seq"], hot, **around)
+    return met.select(*bookings.columns, F.when(is_reversal, F.col("before")).otherwise(F.col("after")).alias("partner"))

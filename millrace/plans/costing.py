@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from millrace.functions.fiscal import parse_period_key, period_order
 from millrace.functions.numeric import infinity_to_null, or_zero, total
-from millrace.functions.text import UNASSIGNED
+from millrace.functions.text import UNASSIGNED, is_assigned
 from millrace.operators.columns import union_all
-from millrace.operators.filters import keep_assigned, keep_present
-from millrace.operators.joins import require_unique
+from millrace.operators.filters import LOOKBACK_DAYS, keep_assigned, keep_present
 from millrace.operators.quantiles import group_quantiles
 from millrace.operators.skew import salted_join
 from millrace.plans.bookings import work_orders
@@ -18,6 +17,9 @@ from millrace.plans.outside_processing import STEP, dated_lines, outside_steps
 from millrace.plans.prices import price_levels
 from millrace.scratch import save
 
+_ORDER = ["material", "order_id"]
+_COSTS = ("labor_cost", "overhead_cost", "ovs_cost", "material_cost")
+
 
 def material_figures(actual_costs: DataFrame, ovs_costs: DataFrame, planned: DataFrame) -> DataFrame:
     """The purchase cost, outside-processing cost and planned hours of each material that has any of them."""
@@ -90,42 +92,96 @@ def customer_profit_and_loss(
     purchase_history: DataFrame,
     bom_lines: DataFrame,
 ) -> DataFrame:
-    """Revenue, cost and profit per customer and calendar quarter in which the work orders ended.
+    """Revenue, cost and profit per customer and calendar quarter of shipment. Returns lower the revenue.
+
+    A work order's cost is shared among its sales lines by their quantities. The share of a line that
+    is still open stands under a null quarter, as work in progress. Orders without a line, and bookings
+    without an order, stand under the unassigned mark in the quarter of their work, or a null one if
+    undated. So the cost of every booking appears exactly once.
+
+    A booking without a cost is valued at its hours times its rate, or for overhead its center's burden
+    rate. Components and outside steps are valued at the median price in force when the order started.
+    Two columns show where the profit is too high for lack of data: ``unpriced_lines`` are the shares of
+    bill lines without a price, and ``uncosted_revenue`` comes from lines whose order has no bookings.
+    """
+    costs = _order_costs(labor, routing, burden_rates, ovs_orders, purchase_history, bom_lines)
+    quantity, customer = F.col("quantity"), F.coalesce("customer", F.lit(UNASSIGNED)).alias("customer")
+    sales = sales_orders.groupBy(*_ORDER, customer, F.trunc("ship_date", "quarter").alias("period")).agg(
+        total(F.when(F.col("ship_date").isNotNull(), quantity * F.col("unit_price"))).alias("revenue"),
+        total(F.when(quantity > 0, quantity)).alias("units"),
+    )
+    sales = save(sales)
+    ordered = sales.where(F.col("units") > 0).groupBy(*_ORDER).agg(F.sum("units").alias("all_units"))
+    costs = save(costs.join(ordered, _ORDER, "left"))
+    sold = salted_join(sales, costs, _ORDER, "left").withColumn("share", F.col("units") / F.col("all_units"))
+    unsold = costs.where(F.col("all_units").isNull()).withColumns(
+        {"customer": F.lit(UNASSIGNED), "period": F.col("finished"), "share": F.lit(1.0)}
+    )
+    period = F.year("period").alias("work_year"), F.quarter("period").alias("quarter_no")
+    statement = union_all([sold, unsold]).groupBy("customer", *period).agg(
+        F.count_if((F.col("share") > 0) & F.col("order_id").isNotNull()).alias("orders"),
+        total("revenue").alias("revenue"),
+        *(total(F.col("share") * F.col(name)).alias(name) for name in (*_COSTS, "unpriced_lines")),
+        total(F.when(F.col("labor_cost").isNull(), F.col("revenue"))).alias("uncosted_revenue"),
+    )
+    profit = F.col("revenue") - sum(map(F.col, _COSTS))
+    return statement.withColumns({"profit": profit, "margin": F.try_divide(profit, "revenue")})
+
 
-    ``sales_orders`` names the customer and unit price of each work order, once. Orders that it lacks
-    are reported under the unassigned mark, so all cost is accounted for. A booking without a cost is
-    valued at its hours times its rate, or for overhead its center's burden rate. Components and
-    outside steps are valued at the median price in force when the order started.
+def quote_margin_review(sales_orders: DataFrame, assembly_costs: DataFrame, labor: DataFrame) -> DataFrame:
+    """Each customer's latest price for a material against its rolled-up cost, to find what must be quoted anew.
+
+    ``shortfall`` is what the quantity ordered in the last 210 days of the data loses at that price.
     """
+    lines = keep_present(keep_assigned(sales_orders, "customer", "material"), "order_date")
+    lines = lines.where((F.col("quantity") > 0) & (F.col("unit_price") > 0))
+    is_recent = F.col("order_date") > lines.agg(F.date_sub(F.max("order_date"), LOOKBACK_DAYS)).scalar()
+    prices = lines.groupBy("customer", "material").agg(
+        F.max_by("unit_price", F.struct("order_date", "row_seq")).alias("latest_price"),
+        total(F.when(is_recent, F.col("quantity"))).alias("recent_qty"),
+    )
+    unit_cost = F.col("material_cost") + F.col("ovs_cost") + F.col("labor_hours") * plant_hourly_rate(labor)
+    costs = assembly_costs.select("material", unit_cost.alias("unit_cost"), "fully_priced")
+    loss = F.col("unit_cost") - F.col("latest_price")
+    return salted_join(save(prices), costs, ["material"], "left").select(
+        *prices.columns,
+        "unit_cost",
+        F.coalesce("fully_priced", F.lit(False)).alias("fully_priced"),
+        (F.col("unit_cost") / F.col("latest_price")).alias("cost_to_price"),
+        (F.col("recent_qty") * F.when(loss <= 0, 0.0).otherwise(loss)).alias("shortfall"),
+    )
+
+
+def _order_costs(
+    labor: DataFrame,
+    routing: DataFrame,
+    burden_rates: DataFrame,
+    ovs_orders: DataFrame,
+    purchase_history: DataFrame,
+    bom_lines: DataFrame,
+) -> DataFrame:
+    """The costs of each work order and the quarter it ``finished`` in. Bookings without one add up by quarter."""
     center_rates = burden_rates.groupBy("work_center").agg(F.avg("burden_rate").alias("center_rate"))
-    hours = F.col("hours_worked")
-    orders = _orders_by_quarter(
-        labor.join(center_rates, "work_center", "left"),
+    hours, is_direct = F.col("hours_worked"), is_assigned("material") & is_assigned("order_id")
+    worked = F.trunc(F.col("end_ts").cast("date"), "quarter")
+    groups = labor.join(center_rates, "work_center", "left").groupBy(
+        *(F.when(is_direct, F.col(name)).alias(name) for name in _ORDER), F.when(~is_direct, worked).alias("indirect")
+    )
+    orders = groups.agg(
         total(F.coalesce("labor_cost", hours * F.col("labor_rate"))).alias("labor_cost"),
         total(F.coalesce("overhead_cost", hours * F.coalesce("overhead_rate", "center_rate"))).alias("overhead_cost"),
-        F.max("end_ts").alias("finish_ts"),
+        F.greatest(F.max("operation_qty"), F.lit(0)).alias("made"),
+        (F.year(F.min(worked)) * 100 + F.quarter(F.min(worked))).alias("quarter"),
+        F.max(worked).alias("finished"),
     )
-    keys = ["material", "quarter"]
+    orders, keys = save(orders), ["material", "quarter"]
     unit_costs = component_unit_costs(orders, bom_lines, purchase_history).join(
         outside_unit_costs(orders, routing, ovs_orders), keys, "full"
     )
-    sales = require_unique(keep_present(sales_orders, "order_id", "material"), ["order_id", "material"])
-    sold = salted_join(orders, unit_costs, keys, "left").join(sales, ["order_id", "material"], "left")
-    quantity = F.col("quantity")
-    statement = sold.groupBy(
-        F.coalesce("customer", F.lit(UNASSIGNED)).alias("customer"),
-        F.year("finish_ts").alias("work_year"),
-        F.quarter("finish_ts").alias("quarter_no"),
-    ).agg(
-        F.count("*").alias("orders"),
-        total(quantity * F.col("unit_price")).alias("revenue"),
-        total("labor_cost").alias("labor_cost"),
-        total("overhead_cost").alias("overhead_cost"),
-        total(quantity * F.col("outside_unit_cost")).alias("ovs_cost"),
-        total(quantity * F.col("component_unit_cost")).alias("material_cost"),
-    )
-    profit = F.expr("revenue - labor_cost - overhead_cost - ovs_cost - material_cost")
-    return statement.withColumns({"profit": profit, "margin": F.try_divide(profit, "revenue")})
+    made = F.col("made")
+    bought = {"ovs_cost": made * F.col("outside_unit_cost"), "material_cost": made * F.col("component_unit_cost")}
+    costed = salted_join(orders, unit_costs, keys, "left").withColumns(bought)
+    return costed.select(*_ORDER, "finished", *_COSTS, "unpriced_lines")
 
 
 def _orders_by_quarter(labor: DataFrame, *measures: Column) -> DataFrame:

@@ -21,10 +21,11 @@ def direct_bookings(labor: DataFrame, burden_rates: DataFrame) -> DataFrame:
 
 
 def order_parts(labor: DataFrame, burden_rates: DataFrame) -> DataFrame:
-    """Counted hours and the last ``row_seq`` per order, lot and period: all that `hours_from_parts` needs."""
-    bookings = keep_present(direct_bookings(labor, burden_rates), "order_id")
-    return bookings.groupBy("order_id", "material", "operation_qty", "fiscal_period").agg(
-        total(F.col("hours_worked") * F.col("weight")).alias("hours_worked"), F.max("row_seq").alias("row_seq")
+    """Counted hours, ``weight`` and the last ``row_seq`` per order, lot and period: all that both marts need."""
+    return direct_bookings(labor, burden_rates).groupBy("order_id", "material", "operation_qty", "fiscal_period").agg(
+        total(F.col("hours_worked") * F.col("weight")).alias("hours_worked"),
+        F.max("row_seq").alias("row_seq"),
+        F.sum("weight").alias("weight"),
     )
 
 
@@ -36,7 +37,7 @@ def hours_from_parts(parts: DataFrame) -> DataFrame:
     # Both pick the highest row_seq; they break a tie in opposite ways, and so differ if it is ambiguous.
     last = F.struct("row_seq", "fiscal_period")
     rival = F.struct(F.bitwise_not("row_seq").alias("reversed"), "fiscal_period")
-    lots = parts.groupBy("order_id", "material", "operation_qty").agg(
+    lots = keep_present(parts, "order_id").groupBy("order_id", "material", "operation_qty").agg(
         F.sum("hours_worked").alias("hours_worked"), F.max(last).alias("last"), F.min(rival).alias("rival")
     )
     per_unit = ratio("hours_worked", "operation_qty")
@@ -65,9 +66,9 @@ def work_order_hours(labor: DataFrame, burden_rates: DataFrame) -> DataFrame:
     return hours_from_parts(order_parts(labor, burden_rates))
 
 
-def usual_lot_sizes(labor: DataFrame, burden_rates: DataFrame) -> DataFrame:
-    """The mean quantity over a material's bookings, so orders with more bookings weigh more."""
-    bookings = keep_present(direct_bookings(labor, burden_rates), "material", "operation_qty")
+def usual_lot_sizes(weighted: DataFrame) -> DataFrame:
+    """The mean quantity over a material's `direct_bookings` or `order_parts`. Orders with more bookings weigh more."""
+    bookings = keep_present(weighted, "material", "operation_qty")
     mean = F.sum(F.col("operation_qty") * F.col("weight")) / F.sum("weight")
     return bookings.groupBy("material").agg(mean.alias("lot_size"))
 
@@ -77,7 +78,16 @@ def planned_hours(routing: DataFrame, labor: DataFrame, burden_rates: DataFrame)
 
     A material that was never built uses each step's base quantity. A lot size of 0 gives infinity.
     """
-    steps = exclude_overhead_keys(keep_present(drop_sentinel(routing, "setup_unit"), "material"), burden_rates)
+    return hours_for_lots(timed_steps(routing, burden_rates), usual_lot_sizes(direct_bookings(labor, burden_rates)))
+
+
+def timed_steps(routing: DataFrame, burden_rates: DataFrame) -> DataFrame:
+    """The routing rows that count toward the plan, each with its ``weight``."""
+    return exclude_overhead_keys(keep_present(drop_sentinel(routing, "setup_unit"), "material"), burden_rates)
+
+
+def hours_for_lots(steps: DataFrame, lot_sizes: DataFrame) -> DataFrame:
+    """`planned_hours` from the `timed_steps` and the `usual_lot_sizes`."""
     hours = lot_hours("setup", "labor_run", "labor_run_unit") * F.col("weight")
     # The steps are added up for every case first, so that the join sees one row per material.
     plans = steps.groupBy("material").agg(
@@ -91,7 +101,7 @@ def planned_hours(routing: DataFrame, labor: DataFrame, burden_rates: DataFrame)
         .when(lot_size == 0, F.col("at_empty_lot"))
         .otherwise(F.try_divide("per_lot", lot_size))
     )
-    sized = plans.join(usual_lot_sizes(labor, burden_rates), "material", "left")
+    sized = plans.join(lot_sizes, "material", "left")
     return sized.select("material", or_zero(per_unit).alias("planned_hours_per_unit"))
 
 

@@ -2,35 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions import ColumnOrName
 from millrace.functions.numeric import or_zero
-from millrace.functions.temporal import duration_days, elapsed_days, elapsed_hours
+from millrace.functions.temporal import duration_days, elapsed_days, elapsed_hours, minus_days
 from millrace.functions.text import concat_label, whole_number
 from millrace.operators.aggregates import group_mean, group_time_span
 from millrace.operators.columns import with_parsed
-from millrace.operators.filters import LOOKBACK_DAYS, drop_sentinel, filter_trailing_days, keep_present
+from millrace.operators.filters import LOOKBACK_DAYS, drop_sentinel, keep_present, lacks_sentinel
 from millrace.operators.ordered import group_total, previous, rank_in_group, scan_groups
 from millrace.operators.periods import fill_days
 from millrace.operators.quantiles import group_quantiles
 from millrace.operators.skew import HotKeys, find_hot_keys, salted_join
 from millrace.plans.bookings import dated_bookings
-from millrace.scratch import save
+from millrace.scratch import save, save_counting
 
 PROCESS_PHASE, WAIT_PHASE = "PROCESS DAYS", "WAIT DAYS"
 PATH_SEPARATOR = ">"
 
+_DIRECT = ("material", "order_id", "std_text_key")
 
-def step_days(labor: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Each recent step of each order, with its ``process_days`` and the ``wait_days`` before it."""
-    direct = keep_present(drop_sentinel(labor, "material", "order_id", "std_text_key"), "end_ts")
-    recent = filter_trailing_days(direct, "end_ts", lookback_days)
-    step = ["material", "order_id", "std_text_key", "operation"]
+
+def newest_step_end() -> Column:
+    """The aggregate over all bookings that the look-back starts from. It is text, so that no time zone touches it."""
+    return F.max(F.when(lacks_sentinel(*_DIRECT), F.col("end_ts"))).cast("string")
+
+
+def step_days(labor: DataFrame, lookback_days: int = LOOKBACK_DAYS, until: str | None = None) -> DataFrame:
+    """Each recent step of each order, with its ``process_days`` and the ``wait_days`` before it.
+
+    A caller that knows the `newest_step_end` passes it as ``until`` and spares a scan.
+    """
+    until = F.lit(until or labor.agg(newest_step_end()).first()[0]).cast("timestamp_ntz")
+    recent = drop_sentinel(labor, *_DIRECT).where(F.col("end_ts") > minus_days(until, lookback_days))
+    step = [*_DIRECT, "operation"]
     numbers = {"order_number": whole_number("order_id"), "operation_number": whole_number("operation")}
-    steps = keep_present(with_parsed(group_time_span(recent, step, "end_ts"), **numbers), *numbers)
-    hot = find_hot_keys(recent.withColumns(numbers), ["order_number"])
+    steps, count = save_counting(keep_present(with_parsed(group_time_span(recent, step, "end_ts"), **numbers), *numbers))
+    hot = find_hot_keys(steps, ["order_number"], count)
     chained = scan_groups(steps, ["order_number"], ["operation_number", *step], hot, ready_ts=previous("last_ts"))
     return chained.select(
         *step,
@@ -40,17 +50,19 @@ def step_days(labor: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame
     )
 
 
-def average_step_days(labor: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+def average_step_days(labor: DataFrame, lookback_days: int = LOOKBACK_DAYS, until: str | None = None) -> DataFrame:
     """The mean of `step_days` per material, text key and operation, cut to whole days."""
     keys, measures = ["material", "std_text_key", "operation"], ["process_days", "wait_days"]
-    steps = step_days(labor, lookback_days).withColumn("operation", F.col("operation_number"))
+    steps = step_days(labor, lookback_days, until).withColumn("operation", F.col("operation_number"))
     return group_mean(steps, keys, *measures).withColumns({name: F.floor(name) for name in measures})
 
 
-def process_wait_days(labor: DataFrame, routing: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+def process_wait_days(
+    labor: DataFrame, routing: DataFrame, lookback_days: int = LOOKBACK_DAYS, until: str | None = None
+) -> DataFrame:
     """Average days in process and days of waiting, as two rows for each routing row with recent work."""
     keys = ["material", "operation"]
-    routed = average_step_days(labor, lookback_days).join(routing.select(*keys), keys)
+    routed = average_step_days(labor, lookback_days, until).join(routing.select(*keys), keys)
     wide = routed.select(
         "material",
         concat_label(F.col("std_text_key"), "(", F.col("operation"), ")").alias("op_label"),

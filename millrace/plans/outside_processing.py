@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millrace.functions.fiscal import parse_fiscal_strict, quarter_number
-from millrace.functions.numeric import infinity_to_null, relative_change, round_scaled
+from millrace.functions.numeric import infinity_to_null, relative_change, round_scaled, steady_mean
 from millrace.functions.text import OUTSIDE_PREFIX, REWORK_MARK, contains, is_assigned, step_number
-from millrace.operators.aggregates import group_mean, keep_last
+from millrace.operators.aggregates import keep_last
 from millrace.operators.columns import with_parsed
 from millrace.operators.filters import exclude_substring, filter_spikes, keep_assigned, keep_present
 from millrace.operators.periods import circular_lag, with_calendar_order, with_quarter_label
@@ -48,7 +48,8 @@ def quarterly_costs(
     """
     valued = keep_present(keep_assigned(ovs_orders, "material"), "po_amount")
     lines = with_quarter_label(exclude_substring(valued, "operation_desc", REWORK_MARK))
-    means = with_parsed(group_mean(lines, ["quarter_label", *STEP], "po_price"), operation=step_number("operation"))
+    spellings = keep_present(lines, "quarter_label", *STEP, "po_price").groupBy("quarter_label", *STEP)
+    means = with_parsed(spellings.agg(steady_mean("po_price").alias("po_price")), operation=step_number("operation"))
     # One shuffle by material serves both the sum here and the windows over its quarters that follow.
     routed = means.join(outside_steps(routing, key_prefix), STEP).repartition("material")
     # The few terms are added in sorted order, so that a sum on a half cent goes the same way in every run.

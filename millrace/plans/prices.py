@@ -14,9 +14,9 @@ from millrace.operators.columns import with_parsed
 from millrace.operators.filters import keep_assigned, keep_present
 from millrace.operators.joins import exclude_listed, override_by_key
 from millrace.operators.ordered import following, previous, scan_groups
-from millrace.operators.periods import list_periods, take_periods
+from millrace.operators.periods import Periods, list_periods, take_periods
 from millrace.operators.quantiles import group_quantiles, group_robust_mean
-from millrace.operators.skew import find_hot_keys, salted_join
+from millrace.operators.skew import HotKeys, find_hot_keys, salted_join
 from millrace.scratch import save
 
 COST_PERIODS = 5
@@ -29,18 +29,23 @@ def priced_purchases(purchase_history: DataFrame) -> DataFrame:
     return keep_present(priced, "material", "price")
 
 
+def hot_materials(purchase_history: DataFrame) -> HotKeys:
+    return find_hot_keys(keep_present(purchase_history, "material"), ["material"])
+
+
 def price_changes(
     purchase_history: DataFrame,
     frames: DataFrame,
     compare_to: Literal["next", "previous"],
     exclude_on: Literal["period_key", "material"],
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Each distinct price of a material and period, with its ``neighbor_cost`` and the change from that.
 
     A missing price stays in the series as null; a malformed one is dropped. A change from 0 is infinite.
     """
     purchases = keep_present(purchase_history.where(is_period_key()), "material")
-    hot = find_hot_keys(purchase_history, ["material"])
+    hot = hot_materials(purchase_history) if hot is None else hot
     firsts = purchases.groupBy("period_key", "material", "price_text").agg(F.min("row_seq").alias("row_seq"))
     listed = frames.toDF(exclude_on).distinct()
     if exclude_on == "material":
@@ -67,13 +72,14 @@ def purchase_price_trend(
     frames: DataFrame,
     compare_to: Literal["next", "previous"] = "next",
     exclude_on: Literal["period_key", "material"] = "period_key",
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """The price table behind the purchasing charts.
 
     The defaults keep two habits that its readers rely on: ``last_q_cost`` is the *next* price, and the
     frames list is held against the period key, so that it removes next to nothing.
     """
-    changes = price_changes(purchase_history, frames, compare_to, exclude_on)
+    changes = price_changes(purchase_history, frames, compare_to, exclude_on, hot)
     return changes.drop("row_seq").withColumnRenamed("neighbor_cost", "last_q_cost")
 
 
@@ -89,13 +95,17 @@ def material_actual_cost(
     extra_exclusions: DataFrame,
     cost_overrides: DataFrame | None = None,
     periods: int = COST_PERIODS,
+    listed_in: Periods | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Each material's mean price over the newest periods, without outliers.
 
     Listed materials are left out. An override replaces a cost but never adds a material.
+    A caller that knows the history's period keys or its `hot_materials` can pass them and spare a scan each.
     """
-    recent = take_periods(purchase_history, periods)
-    means = group_robust_mean(priced_purchases(recent), ["material"], "price", hot=find_hot_keys(recent, ["material"]))
+    recent = take_periods(purchase_history, periods, listed_in=listed_in)
+    hot = hot_materials(recent) if hot is None else hot
+    means = group_robust_mean(priced_purchases(recent), ["material"], "price", hot=hot)
     costs = exclude_listed(means.toDF("material", "actual_cost"), "material", frames, extra_exclusions, unique=True)
     return costs if cost_overrides is None else override_by_key(costs, cost_overrides, "material", "actual_cost")
 

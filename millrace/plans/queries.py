@@ -13,6 +13,7 @@ from millrace.plans import (
     listings,
     order_flow,
     outside_processing,
+    planning,
     price_rules,
     prices,
     sketches,
@@ -45,8 +46,8 @@ def late_booking_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def material_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Miskeyed material ids and what they should be."""
-    names = ("labor", "routing", "ovs_orders", "purchase_history", "vendor_history")
-    return audits.material_id_repairs(**dict(zip(names, read_extracts(spark, data_dir, *names))))
+    tables = zip(audits.MATERIAL_COLUMNS.items(), read_extracts(spark, data_dir, *audits.MATERIAL_COLUMNS))
+    return audits.material_id_repairs({name: table.select(*columns) for (name, columns), table in tables})
 
 
 def booking_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,6 +235,18 @@ def vendor_where_used(spark: SparkSession, data_dir: str) -> DataFrame:
     return bills.vendor_where_used(*read_extracts(spark, data_dir, "bom_lines", "vendor_history"))
 
 
+def material_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each material the open sales orders need in which week."""
+    sales, bom_lines, labor, routing = read_extracts(spark, data_dir, "sales_orders", "bom_lines", "labor", "routing")
+    return planning.material_requirements(sales, bom_lines, order_flow.material_lead_time(labor, routing))
+
+
+def work_center_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The planned hours that the open sales orders still need from each work center, by due week."""
+    tables = read_extracts(spark, data_dir, "sales_orders", "labor", "routing", "burden_rates")
+    return planning.work_center_backlog(*tables)
+
+
 def approx_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated price quartiles of each material."""
     return sketches.approx_price_quartiles(Extracts(spark, data_dir).purchase_history)

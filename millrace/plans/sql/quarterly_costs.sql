@@ -7,7 +7,7 @@ WITH line AS (
       AND regexp_full_match(operation, '[0-9]{1,9}(\.[0-9]+)?')
 ), mean AS (
     SELECT if(mm BETWEEN 1 AND 12, 'Q' || ((mm + 2) // 3), 'nan') || ' ' || coalesce(yy, 'nan') AS quarter_label,
-           material, operation, avg(po_price) AS price
+           material, operation, fsum(po_price ORDER BY abs(po_price) DESC) / count(*) AS price
     FROM line WHERE mm IS NOT NULL AND po_price IS NOT NULL GROUP BY ALL
 ), cost AS (
     SELECT quarter_label, mean.material, round_even(sum(price ORDER BY price) * 100, 0) / 100 AS ovs_cost

@@ -20,19 +20,29 @@ HOUR_UNITS = ("h", "hr")
 
 
 def step_standards(routing: DataFrame) -> DataFrame:
-    """``setup_hours`` and ``run_hours_per_unit`` per material and operation, with units read as meant."""
+    """``setup_hours`` and ``run_hours_per_unit`` per material and operation, with units read as meant.
+
+    A missing time counts as 0. ``has_standard`` says that both are there and that the step takes any time at all.
+    """
 
     def hours(time: str, unit: str) -> Column:
         return F.when(ascii_lower(unit).isin(*HOUR_UNITS), F.col(time)).otherwise(F.col(time) / MINUTES_PER_HOUR)
 
+    setup = F.avg(hours("setup", "setup_unit"))
+    run = F.avg(F.try_divide(hours("labor_run", "labor_run_unit"), "base_qty"))
     return routing.groupBy("material", "operation").agg(
-        or_zero(F.avg(hours("setup", "setup_unit"))).alias("setup_hours"),
-        or_zero(F.avg(F.try_divide(hours("labor_run", "labor_run_unit"), "base_qty"))).alias("run_hours_per_unit"),
+        or_zero(setup).alias("setup_hours"),
+        or_zero(run).alias("run_hours_per_unit"),
+        (or_zero(setup + run) > 0).alias("has_standard"),
     )
 
 
 def booked_steps(labor: DataFrame) -> DataFrame:
-    """One row per step of an order. It belongs to the work center and month of its last booking."""
+    """One row per step of an order. It belongs to the work center and month of its last booking.
+
+    A booking without a cost is valued at its hours times its rate. Without a rate either, its hours are ``uncosted``.
+    """
+    cost = F.coalesce("labor_cost", F.col("hours_worked") * F.col("labor_rate"))
     numbered = with_parsed(
         dated_bookings(labor, "material", "order_id", "work_center"), operation=whole_number("operation")
     )
@@ -43,7 +53,8 @@ def booked_steps(labor: DataFrame) -> DataFrame:
         month_start(last["end_ts"]).alias("month_start"),
         F.max("operation_qty").alias("quantity"),
         total("hours_worked").alias("hours_worked"),
-        total("labor_cost").alias("labor_cost"),
+        total(cost).alias("labor_cost"),
+        total(F.when(cost.isNull(), F.col("hours_worked"))).alias("uncosted"),
     )
 
 
@@ -52,23 +63,33 @@ def labor_variance(labor: DataFrame, routing: DataFrame) -> DataFrame:
 
     A step earns its routing's hours at the plant's mean labor rate. What it earns less what it cost
     splits into ``efficiency_variance``, from the hours, and ``rate_variance``. Positive is a gain.
+    Hours without any cost are valued at the mean rate. Steps without a standard count only as
+    ``hours_without_standard``.
     """
+
+    def measured(value: Column) -> Column:
+        return total(F.when(F.col("has_standard"), value))
+
     hot = find_hot_keys(labor, ["material"])
     made = booked_steps(labor).where(F.col("quantity") > 0)
-    steps = salted_join(made, step_standards(routing), ["material", "operation"], hot=hot)
-    months = steps.groupBy("work_center", "month_start").agg(
-        F.count("*").alias("steps"),
-        F.sum(F.col("setup_hours") + F.col("run_hours_per_unit") * F.col("quantity")).alias("earned_hours"),
-        F.sum("hours_worked").alias("hours_worked"),
-        F.sum("labor_cost").alias("labor_cost"),
+    steps = salted_join(made, step_standards(routing), ["material", "operation"], "left", hot)
+    hours, uncosted = F.col("hours_worked"), F.col("uncosted")
+    months = steps.fillna({"has_standard": False}).groupBy("work_center", "month_start").agg(
+        F.count_if("has_standard").alias("steps"),
+        measured(F.col("setup_hours") + F.col("run_hours_per_unit") * F.col("quantity")).alias("earned_hours"),
+        measured(hours).alias("hours_worked"),
+        measured(F.col("labor_cost")).alias("labor_cost"),
+        measured(uncosted).alias("uncosted"),
+        total(F.when(~F.col("has_standard"), hours)).alias("hours_without_standard"),
     )
     months = save(months)
-    rate = months.agg(or_zero(F.try_divide(F.sum("labor_cost"), F.sum("hours_worked")))).scalar()
-    return months.select(
-        "*",
-        ((F.col("earned_hours") - F.col("hours_worked")) * rate).alias("efficiency_variance"),
-        (F.col("hours_worked") * rate - F.col("labor_cost")).alias("rate_variance"),
-    )
+    rate = months.agg(or_zero(F.try_divide(F.sum("labor_cost"), F.sum(hours - uncosted)))).scalar()
+    variances = {
+        "labor_cost": F.col("labor_cost") + uncosted * rate,
+        "efficiency_variance": (F.col("earned_hours") - hours) * rate,
+        "rate_variance": (hours - uncosted) * rate - F.col("labor_cost"),
+    }
+    return months.withColumns(variances).drop("uncosted")
 
 
 def work_center_scrap(labor: DataFrame) -> DataFrame:

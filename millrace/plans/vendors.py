@@ -12,7 +12,7 @@ from millrace.operators.aggregates import keep_first
 from millrace.operators.filters import keep_assigned, keep_present
 from millrace.operators.graph import connected_components
 from millrace.operators.joins import exclude_listed
-from millrace.operators.periods import take_periods
+from millrace.operators.periods import Periods, take_periods
 from millrace.operators.similarity import one_edit_links
 from millrace.operators.skew import salted_join
 from millrace.plans.prices import price_levels
@@ -26,7 +26,7 @@ IGNORED_IN_NAMES = " .,"
 
 def vendor_within_periods(
     vendor_history: DataFrame,
-    purchase_history: DataFrame,
+    purchase_history: Periods,
     frames: DataFrame,
     extra_exclusions: DataFrame,
     periods: int = VENDOR_PERIODS,
@@ -44,7 +44,7 @@ def vendor_within_periods(
 
 def last_vendor(
     vendor_history: DataFrame,
-    purchase_history: DataFrame,
+    purchase_history: Periods,
     frames: DataFrame,
     extra_exclusions: DataFrame,
     periods: int = VENDOR_PERIODS,

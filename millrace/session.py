@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -48,3 +50,14 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def once(action: Callable[[], T]) -> Callable[[], T]:
+    """``action`` for concurrent callers: the first runs it, and the others wait for its result."""
+    lock, remembered = Lock(), cache(action)
+
+    def result() -> T:
+        with lock:
+            return remembered()
+
+    return result

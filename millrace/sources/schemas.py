@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
+    DateType,
     DoubleType,
     LongType,
     StringType,
@@ -16,7 +17,9 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-TEXT, WHOLE, NUMBER, TIME = StringType(), LongType(), DoubleType(), TimestampNTZType()
+TEXT, WHOLE, NUMBER, TIME, DAY = StringType(), LongType(), DoubleType(), TimestampNTZType(), DateType()
+
+NAN_SETTING = "spark.millrace.extractsHoldNaN"
 
 # Stored types that Spark's Parquet reader turns into each declared type without loss.
 _READABLE_AS = {
@@ -24,6 +27,7 @@ _READABLE_AS = {
     WHOLE: {"bigint", "int", "smallint", "tinyint"},
     NUMBER: {"double", "float", "int", "smallint", "tinyint"},
     TIME: {"timestamp_ntz", "timestamp", "date"},
+    DAY: {"date"},
 }
 
 
@@ -40,6 +44,11 @@ class Layout:
         self.columns = self.schema.names
         self.headers = [header for _, _, header in columns]
 
+    def without(self, *columns: str) -> Layout:
+        """The layout for a job that does not need these columns."""
+        declared = zip(self.schema, self.headers)
+        return Layout(self.name, *((f.name, f.dataType, header) for f, header in declared if f.name not in columns))
+
     def locate(self, found: list[str]) -> list[str]:
         """For each declared column, the one of ``found`` that holds it.
 
@@ -72,15 +81,20 @@ class Layout:
         located = zip(self.locate(df.columns), self.columns)
         return df.select(*(F.col(f"`{found}`").alias(column) for found, column in located), *keep)
 
-    def conform(self, df: DataFrame) -> DataFrame:
-        """Give ``df`` exactly the declared names and types. NaN means missing and becomes null."""
+    def conform(self, df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+        """Give ``df`` the declared names and types, followed by ``keep``. NaN means missing and becomes null.
+
+        That conversion keeps a filter on a number from reaching the scan. Where the extracts are known to hold no
+        NaN, set ``spark.millrace.extractsHoldNaN`` to false to go without it.
+        """
+        may_hold_nan = df.sparkSession.conf.get(NAN_SETTING, "true") == "true"
         expressions = []
         for found, field in zip(self.locate(df.columns), self.schema):
             value = f"CAST(`{found}` AS {field.dataType.simpleString()})"
-            if field.dataType == NUMBER:
+            if field.dataType == NUMBER and may_hold_nan:
                 value = f"nanvl({value}, NULL)"
             expressions.append(f"{value} AS {field.name}")
-        return df.selectExpr(*expressions)
+        return df.selectExpr(*expressions, *keep)
 
     def with_headers(self, df: DataFrame) -> DataFrame:
         """The reverse of `rename`: the declared columns under the planning system's headers."""
@@ -176,8 +190,13 @@ BOM_LINES = Layout(
 )
 SALES_ORDERS = Layout(
     "sales_orders",
+    ("row_seq", WHOLE, "row_seq"),
     ("order_id", TEXT, "order_id"),
     ("material", TEXT, "material"),
     ("customer", TEXT, "customer"),
+    ("order_date", DAY, "order_date"),
+    ("due_date", DAY, "due_date"),
+    ("ship_date", DAY, "ship_date"),
+    ("quantity", NUMBER, "quantity"),
     ("unit_price", NUMBER, "unit_price"),
 )

@@ -7,7 +7,7 @@ in every column, many rows are exact copies, and times fall on ties and on dayli
 from __future__ import annotations
 
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -53,6 +53,9 @@ def write_awkward_extracts(folder: Path, empty: bool = False, seed: int = 0) ->
         later = timedelta(hours=12 * pick(list(range(160))), microseconds=rng.choice([0, 0, 0, 1]))
         return None if rng.random() < 0.03 else start + later
 
+    def day() -> date | None:
+        return None if rng.random() < 0.2 else date(2022, 1, 1) + timedelta(days=rng.randrange(700))
+
     def rows(count: int, *columns) -> list[tuple]:
         made = [tuple(column() if callable(column) else pick(column) for column in columns) for _ in range(count)]
         made += rng.choices(made, k=count // 10) + [made[0]] * (count // 20)
@@ -101,6 +104,7 @@ def write_awkward_extracts(folder: Path, empty: bool = False, seed: int = 0) ->
         schemas.BOM_LINES: [
             (*line, 2.0 if line[0] not in MADE else pick([2.0, 0.5, 1.0, 0.0, -1.0, None])) for line in bills
         ],
+        schemas.SALES_ORDERS: rows(500, ORDERS, [*MADE, "TOP", "P-1"], VENDORS, day, day, day, quantities, amounts),
     }
     for layout, content in tables.items():
         columns = " ".join(name for name in layout.columns if name != "row_seq")

@@ -8,7 +8,7 @@ import os
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 from typing import NamedTuple
 
@@ -41,6 +41,9 @@ DEFAULTS = {
     "labor_run_unit": "H",
     "po_amount": 1.0,
     "qty_per": 1.0,
+    "customer": "C",
+    "order_date": "2023-01-01",
+    "quantity": 1.0,
 }
 
 
@@ -58,7 +61,8 @@ def arrow_extract(layout: Layout, columns: str, rows: Iterable[tuple]) -> pa.Tab
         record = {**defaults, "row_seq": number * 10, **dict(zip(columns.split(), row, strict=True))}
         if isinstance(record["end_ts"], str):
             record["end_ts"] = datetime.fromisoformat(record["end_ts"])
-        records.append(record)
+        days = {name: day for name, day in record.items() if name.endswith("_date") and isinstance(day, str)}
+        records.append(record | {name: date.fromisoformat(day) for name, day in days.items()})
     return pa.Table.from_pylist(records, to_arrow_schema(layout.schema))
 
 

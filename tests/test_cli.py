@@ -24,7 +24,7 @@ def inputs(spark, tmp_path_factory):
         "012023": (schemas.PERIOD_PRICES, "material price_text", [("P", "$7")]),
         "purchase_history": (schemas.PURCHASE_HISTORY, "material price_text", [("P", "$7")]),
         "vendor_history": (schemas.VENDOR_HISTORY, "material vendor", [("P", "V")]),
-        "sales_orders": (schemas.SALES_ORDERS, "customer unit_price", [("C", 300)]),
+        "sales_orders": (schemas.SALES_ORDERS, "customer ship_date unit_price", [("C", "2023-02-01", 300)]),
         "ovs_orders": (schemas.OVS_ORDERS, "", []),
         "frames extra_exclusions": (schemas.FRAMES, "", []),
         "cost_overrides": (schemas.COST_OVERRIDES, "", []),

@@ -2,9 +2,10 @@
 
 import pytest
 
+from millrace.catalog import QUERIES
 from millrace.plans import costing
 from millrace.sources import schemas
-from tests.support import assert_rows, extract
+from tests.support import assert_rows, data_dir, duck, extract, frame
 
 
 @pytest.fixture
@@ -43,14 +44,64 @@ def test_components_are_priced_as_of_the_quarter_the_order_started(plant):
 
 
 def test_profit_and_loss_accounts_for_orders_without_a_customer(spark, plant):
-    sales = extract(spark, schemas.SALES_ORDERS, "order_id customer unit_price", [("1", "C", 40)])
+    sales = extract(spark, schemas.SALES_ORDERS, "ship_date quantity unit_price", [("2023-04-03", 10, 40)])
     assert_rows(
         costing.customer_profit_and_loss(sales, **plant),
-        [("C", 2023, 2, 1, 400, 90, 60, 70, 60, 120, 0.3), ("#", 2023, 3, 1, 0, 5, 5, 7, 16, -33, None)],
+        [("C", 2023, 2, 1, 400, 90, 60, 70, 60, 1, 0, 120, 0.3), ("#", 2023, 3, 1, 0, 5, 5, 7, 16, 1, 0, -33, None)],
     )
 
 
-def test_an_order_cannot_be_sold_twice(spark, plant):
-    sales = extract(spark, schemas.SALES_ORDERS, "order_id customer", [("1", "C"), ("1", "D")])
-    with pytest.raises(Exception, match="Key is not unique"):
-        costing.customer_profit_and_loss(sales, **plant).collect()
+def test_an_orders_cost_is_shared_among_its_lines(spark, plant):
+    lines = [
+        ("1", "C", "2023-04-03", 5, 40),
+        ("1", "C", "2023-10-01", -1, 40),
+        ("1", "D", None, 5, 99),
+        ("#", "D", "2023-01-01", 2, 6),
+        ("2", None, "2023-07-02", 1, 66),
+    ]
+    sales = extract(spark, schemas.SALES_ORDERS, "order_id customer ship_date quantity unit_price", lines)
+    assert_rows(
+        costing.customer_profit_and_loss(sales, **plant),
+        [
+            ("C", 2023, 2, 1, 200, 45, 30, 35, 30, 0.5, 0, 60, 0.3),
+            ("C", 2023, 4, 0, -40, 0, 0, 0, 0, 0, 0, -40, 1),
+            ("D", None, None, 1, 0, 45, 30, 35, 30, 0.5, 0, -140, None),
+            ("D", 2023, 1, 0, 12, 0, 0, 0, 0, 0, 12, 12, 1),
+            ("#", 2023, 3, 1, 66, 5, 5, 7, 16, 1, 0, 33, 0.5),
+        ],
+    )
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_the_statement_reconciles_with_all_bookings_and_shipments(spark, awkward_dir, tables):
+    folder = awkward_dir if tables == "awkward" else data_dir("sf0.01")
+    ledger = """SELECT sum(coalesce(labor_cost, hours_worked * labor_rate)),
+                       sum(coalesce(overhead_cost, hours_worked * coalesce(overhead_rate, center_rate))),
+                       (SELECT sum(quantity * unit_price) FROM sales_orders WHERE ship_date IS NOT NULL)
+                FROM labor LEFT JOIN (SELECT work_center, avg(burden_rate) AS center_rate FROM burden_rates GROUP BY 1)
+                USING (work_center)"""
+    statement = QUERIES["customer_profit_and_loss"](spark, folder)
+    assert_rows(statement.groupBy().sum("labor_cost", "overhead_cost", "revenue"), duck(folder).sql(ledger).fetchall())
+
+
+def test_the_latest_price_is_held_against_the_rolled_up_cost(spark):
+    lines = [
+        ("C", "M", "2023-01-01", 100, 50),
+        ("C", "M", "2023-01-02", 2, 50),
+        ("C", "M", "2023-07-30", 1, 40),
+        ("C", "M", "2023-07-30", 1, 20),
+        ("c", "M", "2022-01-01", 1, 50),
+        ("C", "unknown", "2023-07-01", 3, 5),
+        ("#", "M", "2024-01-01", 1, 1),
+    ]
+    sales = extract(spark, schemas.SALES_ORDERS, "customer material order_date quantity unit_price", lines)
+    columns = "material string, material_cost double, ovs_cost double, labor_hours double, fully_priced boolean"
+    labor = extract(spark, schemas.LABOR, "labor_cost overhead_cost", [(6, 4)])
+    assert_rows(
+        costing.quote_margin_review(sales, frame(spark, columns, [("M", 4, 1, 2, True)]), labor),
+        [
+            ("C", "M", 20, 4, 25, True, 1.25, 20),
+            ("c", "M", 50, 0, 25, True, 0.5, 0),
+            ("C", "unknown", 5, 3, None, False, None, None),
+        ],
+    )

@@ -120,6 +120,29 @@ def test_the_database_run_replaces_four_tables(spark, awkward_dir, database):
         assert_matches_sql(database.read(MARTS[name].table), plain_sql.load(name), awkward_dir)
 
 
+def test_the_database_run_sets_malformed_numbers_aside_and_can_stop_on_them(spark, empty_dir, database, quarantine):
+    # The corrupt numbers are made up for the test.
+    bookings = extract(spark, LABOR, "order_id operation operation_text", [("7-R", "20A", "both"), ("#", "20", None)])
+    lines = extract(spark, schemas.OVS_ORDERS, "operation", zip(["#", "#", "Not assigned", "20.0", None]))
+    given = Extracts(spark, empty_dir, labor=bookings, ovs_orders=lines)
+    for layout in SOURCES:
+        database.replace(layout.name, getattr(given, layout.name).drop("row_seq"))
+    with pytest.raises(DataQualityError, match="malformed numbers"):
+        refresh_database_marts(database, quarantine=quarantine, strict=True)
+    with pytest.raises(ConnectionError):
+        database.check("lbr_wc_load")
+    refresh_database_marts(database, split_by={"labor": "operation_qty"}, quarantine=quarantine)
+    found = quarantine.table(MALFORMED_VALUES).read()
+    assert_rows(
+        found.selectExpr("table_name", "column_name", "value", "contains(row, 'both')"),
+        [("labor", "order_id", "7-R", True), ("labor", "operation", "20A", True)]
+        + [("ovs_orders", "operation", "#", False)] * 2,
+    )
+    database.replace("labor", bookings.drop("end_ts"))
+    with pytest.raises(SchemaError, match="end_ts"):
+        refresh_database_marts(database)
+
+
 def test_ingest_sorts_rows_out_and_loads_them_once(spark, store, quarantine, tmp_path):
     # A made-up export with one line for each way of being corrupt.
     lines = [

@@ -10,9 +10,9 @@ from pyspark.sql import SparkSession
 
 from millrace import plain_sql
 from millrace.catalog import QUERIES
-from millrace.models import anomalies, forecasts, order_hours, process_text, rework, routings, standards
+from millrace.models import anomalies, forecasts, order_hours, process_text, rework, routings, shipments, standards
 from millrace.plans import sketches
-from millrace.sources.schemas import LABOR, OVS_ORDERS, PURCHASE_HISTORY, ROUTING
+from millrace.sources.schemas import LABOR, OVS_ORDERS, PURCHASE_HISTORY, ROUTING, SALES_ORDERS
 from millrace.sources.store import Store
 from tests.support import assert_rows, data_dir, duck, extract, frame, tuples
 
@@ -230,6 +230,36 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
     )
 
 
+def test_a_tenfold_error_outranks_the_reversals_that_have_their_booking(spark):
+    hours = [(40,), (-3,), *[(4,), (4,), (5,), (-4,)] * 10]
+    scores = anomalies.booking_anomaly_scores(extract(spark, LABOR, "hours_worked", hours), extract(spark, ROUTING))
+    assert_rows(scores.where("anomaly_score > 5").select("hours_worked"), [(40,), (-3,)])
+
+
+@pytest.mark.parametrize("scale, allowed", [("sf0.01", 1.1), ("sf0.1", 0.8)])
+def test_ship_dates_are_predicted_better_than_promised(spark, scale, allowed):
+    rows = QUERIES["ship_date_forecast"](spark, data_dir(scale)).toArrow()
+    open_then = """SELECT row_seq, day, ship_date - day, greatest(due_date - day, 1)
+                   FROM (SELECT *, max(ship_date) OVER () - 210 AS day FROM sales_orders
+                         WHERE order_date IS NOT NULL AND quantity > 0)
+                   WHERE order_date <= day AND ship_date > day"""
+    assert_rows(rows.drop_columns("predicted_days"), duck(data_dir(scale)).sql(open_then).fetchall())
+    actual, promised, predicted = (rows[f"{kind}_days"].to_numpy() for kind in ("actual", "baseline", "predicted"))
+    assert predicted.min() >= 1
+    assert np.abs(predicted - actual).mean() <= allowed * np.abs(promised - actual).mean()
+
+
+def test_what_happens_later_cannot_change_a_predicted_ship_date(spark):
+    def predicted(shipped, later_bookings):
+        earlier = [(str(n), "2022-01-01", f"2022-{n:02d}-15") for n in range(2, 12)]
+        lines = extract(spark, SALES_ORDERS, "order_id order_date ship_date", [*earlier, ("1", "2022-06-01", shipped)])
+        labor = extract(spark, LABOR, "end_ts", [("2022-12-01",), *later_bookings])
+        days = shipments.predict_ship_days(lines, labor, extract(spark, ROUTING), date(2023, 1, 1))
+        return days.select("order_id", "predicted_days")
+
+    assert_rows(predicted("2023-01-02", []), tuples(predicted(None, [("2023-01-02",)])))
+
+
 def test_a_booking_charged_months_late_is_unusual(spark):
     periods = ["Period 05 2023", "Period 13 2022", *["Period 12 2022"] * 40]
     labor = extract(spark, LABOR, "fiscal_period end_ts", [(period, "2022-12-05") for period in periods])

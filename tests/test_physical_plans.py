@@ -5,8 +5,13 @@ import re
 import pytest
 
 from millrace.jobs.marts import MARTS, build_mart
+from millrace.jobs.refresh import refresh_marts
+from millrace.plans.bills import bill_edges
+from millrace.plans.order_flow import step_days
+from millrace.plans.price_rules import material_cost_converged
 from millrace.sources.extracts import Extracts
-from tests.support import data_dir, settings
+from millrace.sources.schemas import LABOR, NAN_SETTING
+from tests.support import SPLIT_SMALL_GROUPS, data_dir, extract, settings, watched
 
 
 @pytest.fixture
@@ -41,5 +46,34 @@ def test_no_table_that_can_grow_is_broadcast_by_force(plan_of, mart):
         ("ovs_cost_trend", "StringStartsWith(std_text_key"),
     ],
 )
-def test_the_selective_filter_reaches_the_scan(plan_of, mart, pushed):
-    assert any(pushed in line for line in plan_of(mart).splitlines() if line.startswith("PushedFilters"))
+def test_the_selective_filter_reaches_the_scan(spark, tmp_path, plan_of, mart, pushed):
+    with watched(spark, tmp_path / "log") as activity:
+        last = plan_of(mart)
+    lines = "\n".join([*activity.plans, last]).splitlines()
+    assert any(pushed in line for line in lines if line.startswith("PushedFilters"))
+
+
+def test_a_filter_on_a_number_reaches_the_scan_of_extracts_without_nan(spark, capsys):
+    with settings(spark, {NAN_SETTING: "false"}):
+        bill_edges(Extracts(spark, data_dir("sf0.001")).bom_lines).explain("formatted")
+    assert "GreaterThan(qty_per" in capsys.readouterr().out
+
+
+def test_the_daily_run_scans_each_large_table_four_times_at_most(spark, store, quarantine, tmp_path):
+    with watched(spark, tmp_path / "log") as activity:
+        refresh_marts(Extracts(spark, data_dir("sf0.001")), store, quarantine)
+    for table in ("labor", "purchase_history"):
+        assert 1 <= sum(plan.count(f"/{table}.parquet") for plan in activity.plans) <= 4
+
+
+def test_the_converged_cost_needs_no_python(spark, awkward_dir, tmp_path):
+    with watched(spark, tmp_path / "log") as activity:
+        material_cost_converged(Extracts(spark, awkward_dir).purchase_history).count()
+    assert activity.plans and not re.search("EvalPython|InArrow|InPandas", "".join(activity.plans))
+
+
+def test_bookings_without_an_order_number_start_no_hot_path(spark, capsys):
+    labor = extract(spark, LABOR, "order_id operation", [(None, str(step)) for step in range(100)])
+    with settings(spark, SPLIT_SMALL_GROUPS):
+        step_days(labor).explain()
+    assert "Union" not in capsys.readouterr().out
