@@ -25,6 +25,7 @@ MAIN_VENDORS, VENDOR_TENURES = "main_vendors", "vendor_tenures"
 
 COST_TOLERANCE = 1e-7
 
+_BY_ARRIVAL = "row_seq div 1000000000"
 _BOOKING_COLUMNS = ("row_seq", "fiscal_period", "material", "order_id", "std_text_key", "operation_qty", "hours_worked")
 
 
@@ -34,7 +35,7 @@ def append_unseen(rows: DataFrame, table: Table) -> None:
         low, high = rows.agg(F.min("row_seq"), F.max("row_seq")).first()
         seen = table.read(near=rows).where(F.col("row_seq").between(low, high)).select("row_seq")
         rows = rows.join(seen, "row_seq", "left_anti")
-    table.append(rows, partition_by=id_range(rows.sparkSession, "row_seq"))
+    table.append(rows, partition_by=_BY_ARRIVAL)
 
 
 def merge_labor_delivery(delivery: DataFrame, burden_rates: DataFrame, store: Store) -> Table:
@@ -53,7 +54,7 @@ def merge_labor_delivery(delivery: DataFrame, burden_rates: DataFrame, store: St
 def _apply_log(burden_rates: DataFrame, store: Store) -> None:
     """The parts of dropped orders are kept too, since a later booking can bring such an order back."""
     log, parts, hours = map(store.table, (BOOKINGS, ORDER_PARTS, ORDER_HOURS))
-    by_order = id_range(store.spark, "order_id")
+    by_order = id_range("order_id")
     for entry in log.commits(after=int(hours.latest().label) if hours.exists() else 0):
         bookings, label = log.read_commit(entry), str(entry.number)
         if entry.kind == APPEND and not (hours.exists() and bookings.isEmpty()):
@@ -90,7 +91,7 @@ def update_material_costs(periods: Store, lists: Extracts, results: Store) -> Da
     if changed or not stored.exists():
         written = changes.where(action.isin("insert", "update")).select("material", "new_cost").toDF(*costs.columns)
         gone = changes.where(action == "delete")
-        stored.merge(written, ["material"], deleted=gone, partition_by=id_range(spark, "material"))
+        stored.merge(written, ["material"], deleted=gone, partition_by=id_range("material"))
     return report.read()
 
 
@@ -125,5 +126,5 @@ def merge_vendor_periods(vendor_rows: DataFrame, store: Store) -> Table:
         changed = save(main_vendors(vendor_rows))
     # The main vendors go last: until they are stored, a repeat finds the same changes and redoes both.
     for table, rows in ((tenures, vendor_tenures(changed)), (mains, changed)):
-        table.merge(rows, ["material"], partition_by=id_range(store.spark, "material"))
+        table.merge(rows, ["material"], partition_by=id_range("material"))
     return tenures

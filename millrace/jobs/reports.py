@@ -38,7 +38,8 @@ def publish_assembly_costs(extracts: Extracts, results: Store) -> DataFrame:
 
 def publish_margin_review(extracts: Extracts, results: Store) -> DataFrame:
     """The assembly costs, and the customers' prices held against them."""
-    review = costing.quote_margin_review(extracts.sales_orders, publish_assembly_costs(extracts, results), extracts.labor)
+    sales, labor = extracts.open("sales_orders", "labor")
+    review = costing.quote_margin_review(sales, publish_assembly_costs(extracts, results), labor)
     return results.table(MARGIN_REVIEW).replace(review)
 
 

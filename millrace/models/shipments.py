@@ -77,10 +77,14 @@ def _open_on(lines: DataFrame, labor: DataFrame, routing: DataFrame, days: list[
     daily = bookings.groupBy(*_ORDER, F.col("end_ts").cast("date").alias("worked")).agg(F.max("step").alias("step"))
     seen = daily.join(dated.select(*_ORDER, "day").distinct(), _ORDER).where(F.col("worked") <= day)
     progress = seen.groupBy(*_ORDER, "day").agg(
-        F.max_by("step", "worked").alias("reached"), F.min("worked").alias("started"), F.max("worked").alias("last_worked")
+        F.max_by("step", "worked").alias("reached"),
+        F.min("worked").alias("started"),
+        F.max("worked").alias("last_worked"),
     )
     outside = F.when(F.col("std_text_key").startswith(OUTSIDE_PREFIX), F.col("operation"))
-    routes = routing.groupBy("material").agg(F.collect_set("operation").alias("steps"), F.collect_set(outside).alias("outside"))
+    routes = routing.groupBy("material").agg(
+        F.collect_set("operation").alias("steps"), F.collect_set(outside).alias("outside")
+    )
     placed = salted_join(save(salted_join(dated, progress, [*_ORDER, "day"], "left")), routes, ["material"], "left")
 
     def ahead(steps: str) -> Column:

@@ -105,7 +105,9 @@ def group_converged_mean(df: DataFrame, keys: Sequence[str], column: str) -> Dat
         )
         runs, _ = layers.add(inliers)
         narrowed = salted_join(remaining, runs.where(F.col("kept") < F.col("size")), keys, hot=hot).select(
-            *keys, column, copies, (F.col("_through") - F.col("_skipped")).alias("_through"), F.col("kept").alias("_size")
+            *keys, column, copies, (
+                F.col("_through") - F.col("_skipped")
+            ).alias("_through"), F.col("kept").alias("_size")
         )
         remaining, count = save_counting(narrowed.where(F.col("_through").between(1, F.col("_size"))))
     return layers.read().groupBy(*keys).agg(

@@ -38,7 +38,7 @@ def max_group_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of ``keys``, as a table of each ``_slot`` with the ``_pieces`` to split it in. None if all are cool.
+    """The hot values of ``keys``, if any, as a table of each ``_slot`` with the ``_pieces`` to split it in.
 
     A group that merely shares a slot with a hot one takes the same path, which does no harm.
     """

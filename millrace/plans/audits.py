@@ -176,4 +176,6 @@ def _paired(bookings: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame
     levelled = nested.withColumn("depth", F.col("depth") + is_reversal.cast("int"))
     around = {"before": previous("row_seq"), "after": following("row_seq")}
     met = scan_groups(levelled, [*keys, "depth"], ["row_seq"], hot, **around)
-    return met.select(*bookings.columns, F.when(is_reversal, F.col("before")).otherwise(F.col("after")).alias("partner"))
+    return met.select(
+        *bookings.columns, F.when(is_reversal, F.col("before")).otherwise(F.col("after")).alias("partner")
+    )

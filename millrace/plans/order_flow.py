@@ -39,7 +39,9 @@ def step_days(labor: DataFrame, lookback_days: int = LOOKBACK_DAYS, until: str |
     recent = drop_sentinel(labor, *_DIRECT).where(F.col("end_ts") > minus_days(until, lookback_days))
     step = [*_DIRECT, "operation"]
     numbers = {"order_number": whole_number("order_id"), "operation_number": whole_number("operation")}
-    steps, count = save_counting(keep_present(with_parsed(group_time_span(recent, step, "end_ts"), **numbers), *numbers))
+    steps, count = save_counting(
+        keep_present(with_parsed(group_time_span(recent, step, "end_ts"), **numbers), *numbers)
+    )
     hot = find_hot_keys(steps, ["order_number"], count)
     chained = scan_groups(steps, ["order_number"], ["operation_number", *step], hot, ready_ts=previous("last_ts"))
     return chained.select(

@@ -31,7 +31,9 @@ def material_requirements(sales_orders: DataFrame, bom_lines: DataFrame, lead_ti
     Lines for a material that leads to a loop are left out.
     """
     uses = bill_edges(bom_lines).groupBy(F.col("source").alias("material"), "target").agg(F.sum("weight").alias("each"))
-    uses, edges = save_counting(salted_join(save(uses), lead_times.select("material", "lead_days"), ["material"], "left"))
+    uses, edges = save_counting(
+        salted_join(save(uses), lead_times.select("material", "lead_days"), ["material"], "left")
+    )
     due = keep_present(open_lines(sales_orders), "due_date").groupBy("material", F.col("due_date").alias("need_date"))
     ordered = due.agg(F.sum("quantity").alias("quantity")).join(looping_assemblies(bom_lines), "material", "left_anti")
     levels, wide = Layers(bom_lines.sparkSession), graph.wide_nodes(uses, "material", edges)

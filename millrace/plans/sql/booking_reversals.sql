@@ -1,4 +1,4 @@
--- A reversal closes the latest earlier booking at its own depth of nesting: first among equal times, then among the rest.
+-- A reversal closes the latest earlier booking at its own depth: first among equal times, then among the rest.
 WITH booking AS (
     SELECT row_seq, order_id, operation, work_center, end_ts, abs(hours_worked) AS hours, sign(hours_worked) AS sign,
            (order_id, operation, work_center, abs(hours_worked)) AS kind

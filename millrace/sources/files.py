@@ -32,7 +32,10 @@ class Location:
         file_system, path = self.resolve()
         if not file_system.exists(path):
             return []
-        return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
+        # Joined in the JVM, a listing takes one call however long it is.
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+        listing = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(entry.rpartition("/")[2] for entry in listing.split("\0") if entry)
 
     def read_text(self) -> str:
         file_system, path = self.resolve()

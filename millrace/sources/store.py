@@ -9,8 +9,9 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import json
+import math
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import takewhile
 from os import PathLike
@@ -30,9 +31,12 @@ SNAPSHOT, APPEND, MERGE, COMPACTION = "snapshot", "append", "merge", "compaction
 FOLDERS_PER_COMPACTION = 8
 
 IDS_PER_PARTITION_SETTING = "spark.millrace.idsPerPartition"
-DEFAULT_IDS_PER_PARTITION = 10_000_000
+MIN_IDS_PER_PARTITION = 10_000
 UNPARTITIONED = "0"
 
+# SQL for a whole number that follows from a row's key, or a function that chooses it from a table's first rows.
+Partitioning = str | Callable[[DataFrame], str]
+
 _NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 _COMMIT = re.compile(r"version-([0-9]+)-([a-z]+)-?(.*)")
 _GENERATION = "generation="
@@ -47,10 +51,22 @@ def checked_name(name: str) -> str:
     return name
 
 
-def id_range(spark: SparkSession, column: str) -> str:
-    """SQL that partitions by the number in an id. Ids are issued in order, so a delivery touches few ranges."""
-    width = int(spark.conf.get(IDS_PER_PARTITION_SETTING, str(DEFAULT_IDS_PER_PARTITION)))
-    return f"try_cast(regexp_substr(string({column}), '[0-9]{{1,18}}') AS BIGINT) div {width}"
+def id_range(column: str) -> Partitioning:
+    """Ranges of the number in an id. Ids are issued in order, so a delivery touches few of them.
+
+    Unless the setting fixes their width, the first n rows are spread over about sqrt(n) / 16 ranges. Neither the
+    number of folders nor the rows in one then grows as fast as the plant.
+    """
+    number = f"try_cast(regexp_substr({column}, '[0-9]{{1,18}}') AS BIGINT)"
+
+    def choose(rows: DataFrame) -> str:
+        if not (width := rows.sparkSession.conf.get(IDS_PER_PARTITION_SETTING, None)):
+            count, quartiles = rows.agg(F.count("*"), F.percentile_approx(F.expr(number), [0.25, 0.75], 100)).first()
+            spread = 2 * (quartiles[1] - quartiles[0]) if quartiles else 0
+            width = max(MIN_IDS_PER_PARTITION, spread // (1 + math.isqrt(count) // 16))
+        return f"{number} div {int(width)}"
+
+    return choose
 
 
 class Commit(NamedTuple):
@@ -87,8 +103,7 @@ class _Contents(NamedTuple):
 class Table:
     """A result table.
 
-    `append` and `merge` take ``partition_by``, SQL for a whole number that follows from the key. A table keeps the
-    partitioning of its first write, and one made by `replace` is a single partition.
+    It keeps the `Partitioning` of its first append or merge. A table made by `replace` is a single partition.
     """
 
     def __init__(self, location: Location):
@@ -152,7 +167,7 @@ class Table:
         self._known = {commit: _snapshot(commit, rows.schema)}
         return self.read_commit(commit)
 
-    def append(self, rows: DataFrame, label: str = "", partition_by: str = UNPARTITIONED) -> None:
+    def append(self, rows: DataFrame, label: str = "", partition_by: Partitioning = UNPARTITIONED) -> None:
         """Add ``rows``, unless a write with this label has already landed."""
         if not (label and self.has(label)):
             self._compact(self._write(rows, APPEND, label, self._base(rows, partition_by)), label)
@@ -163,7 +178,7 @@ class Table:
         key: Sequence[str],
         label: str = "",
         deleted: DataFrame | None = None,
-        partition_by: str = UNPARTITIONED,
+        partition_by: Partitioning = UNPARTITIONED,
     ) -> None:
         """Replace all stored rows of each key in ``rows``, and remove those of the keys in ``deleted``.
 
@@ -171,9 +186,9 @@ class Table:
         """
         if label and self.has(label):
             return
+        rows = save(rows)
         contents, stale = self._base(rows, partition_by), []
         if contents.partitions:
-            rows = save(rows)
             keys = key_set(rows.select(*key) if deleted is None else rows.select(*key).union(deleted.select(*key)))
             stale = contents.folders(contents.touched_by(keys))
             rows = join_null_safe(self._scan(contents, stale), keys, key, "left_anti").unionByName(rows)
@@ -204,8 +219,10 @@ class Table:
         self._known = {commit: contents}
         return contents
 
-    def _base(self, rows: DataFrame, partition_by: str) -> _Contents:
-        return self._contents() if self.exists() else _Contents(partition_by, rows.schema.jsonValue(), {})
+    def _base(self, rows: DataFrame, partition_by: Partitioning) -> _Contents:
+        if self.exists():
+            return self._contents()
+        return _Contents(partition_by(rows) if callable(partition_by) else partition_by, rows.schema.jsonValue(), {})
 
     def _contents(self, before: str | None = None) -> _Contents:
         if not (commit := self.latest(before)):

@@ -37,7 +37,7 @@ def track_order_progress(labor: DataFrame, store: Store, interval: str | None =
     )
     latest = {"last_ts": "end_ts", "current_operation": "operation", "current_work_center": "work_center"}
     progress = orders.withColumns({name: F.col("latest")[field] for name, field in latest.items()}).drop("latest")
-    return start_upserts(progress, store, ORDER_PROGRESS, ["order_id"], id_range(store.spark, "order_id"), interval)
+    return start_upserts(progress, store, ORDER_PROGRESS, ["order_id"], id_range("order_id"), interval)
 
 
 def track_order_sessions(
@@ -48,7 +48,7 @@ def track_order_sessions(
     A late booking can join two stored sessions, which Spark's session windows cannot report without
     a watermark. So each batch merges its bookings with the stored sessions and replaces those.
     """
-    sessions, by_order = store.table(ORDER_SESSIONS), id_range(store.spark, "order_id")
+    sessions, by_order = store.table(ORDER_SESSIONS), id_range("order_id")
 
     def write(batch: DataFrame, label: str) -> None:
         # Bookings in one slot of the gap's length always share a session, so they can be added up first.
@@ -89,7 +89,7 @@ def alert_on_overruns(
         )
         orders, overran = save(orders), F.col("overrun").isNotNull()
         so_far = orders.withColumn("alerted", F.col("alerted") | overran).drop("overrun")
-        totals.merge(so_far, _ORDER, label, partition_by=id_range(store.spark, "order_id"))
+        totals.merge(so_far, _ORDER, label, partition_by=id_range("order_id"))
         alerts.append(orders.where(overran & ~F.col("alerted")).select(*_ORDER, "overrun.*"), label)
 
     bookings = keep_assigned(labor, *_ORDER).select(

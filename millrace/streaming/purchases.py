@@ -42,7 +42,7 @@ def alert_on_price_spikes(purchase_history: DataFrame, store: Store, interval: s
         )
         prices = F.col("amount").cast("double").alias("price"), F.col("before").cast("double").alias("previous_price")
         newest = keep_last(batch, ["material"], ["row_seq"])
-        last_prices.merge(newest, ["material"], label, partition_by=id_range(store.spark, "material"))
+        last_prices.merge(newest, ["material"], label, partition_by=id_range("material"))
         spikes.append(tenfold.select("row_seq", *_PURCHASE, *prices), label)
 
     amounts = with_parsed(_usable(purchase_history), amount=amount_text("price_text")).drop("price_text")

@@ -110,7 +110,9 @@ def test_end_products_depend_on_current_vendors_even_through_loops(bill, supplie
 
 def test_demand_falls_in_the_quarter_that_an_order_started(bill, labor):
     bookings = [("A", "1", "2023-03-31", 10), ("A", "1", "2023-04-01", 8), ("B", "2", "2023-01-01", 1)]
-    made = labor("material order_id end_ts operation_qty", [*bookings, ("B", "#", "2023-01-01", 5), ("B", "3", None, 5)])
+    made = labor(
+        "material order_id end_ts operation_qty", [*bookings, ("B", "#", "2023-01-01", 5), ("B", "3", None, 5)]
+    )
     assert_rows(bills.component_demand(bill, made), [("S", 2023, 1, 1, 20), ("P", 2023, 1, 2, 12)])
 
 
@@ -134,7 +136,13 @@ def test_the_backlog_holds_the_steps_after_the_highest_booked(spark, labor, rout
     week = date(2023, 1, 2)
     assert_rows(
         planning.work_center_backlog(sales, bookings, steps, rates([])),
-        [("A", None, 1, 10, 10), ("B", week, 1, 6, 6), ("B", None, 1, 30, 36), ("#", week, 1, 0, 0), ("#", None, 1, 0, 0)],
+        [
+            ("A", None, 1, 10, 10),
+            ("B", week, 1, 6, 6),
+            ("B", None, 1, 30, 36),
+            ("#", week, 1, 0, 0),
+            ("#", None, 1, 0, 0),
+        ],
     )
 
 
@@ -153,10 +161,14 @@ def test_a_vendor_alone_adds_no_quote_and_infinite_hours_give_no_conversion_cost
 
 
 def test_conformance_counts_skipped_unplanned_and_backward_steps(labor, routing):
-    steps = [("30", "2023-01-01"), ("0010", "2023-01-02"), ("10", "2023-01-09"), ("99", "2023-01-02"), ("20A", "2023-01-03")]
+    steps = [
+        ("30", "2023-01-01"), ("0010", "2023-01-02"), ("10", "2023-01-09"), ("99", "2023-01-02"), ("20A", "2023-01-03")
+    ]
     bookings = labor("material operation end_ts", [*(("M", *step) for step in steps), ("N", "10", "2023-01-01")])
     planned = routing("operation", zip([10, 10, 20, 30, None]))
-    assert_rows(order_flow.routing_conformance(bookings, planned), [("1", "M", 3, 3, 1, 1, 1), ("1", "N", 1, 0, 0, 1, 0)])
+    assert_rows(
+        order_flow.routing_conformance(bookings, planned), [("1", "M", 3, 3, 1, 1, 1), ("1", "N", 1, 0, 0, 1, 0)]
+    )
 
 
 def test_paths_drop_direct_repeats_and_rank_ties_by_text(labor):
@@ -189,7 +201,9 @@ def test_an_order_is_open_on_its_first_and_last_day_and_idle_days_appear(labor):
 
 
 def test_cycle_times_are_whole_days_and_at_least_one(labor):
-    days = [("1", "2023-01-01"), ("2", "2023-01-01"), ("2", "2023-01-03 23:59"), ("3", "2023-01-01"), ("3", "2023-01-13")]
+    days = [
+        ("1", "2023-01-01"), ("2", "2023-01-01"), ("2", "2023-01-03 23:59"), ("3", "2023-01-01"), ("3", "2023-01-13")
+    ]
     assert_rows(order_flow.order_cycle_times(labor("order_id end_ts", days)), [("M", 3, 2, 10, 12)])
 
 
@@ -205,7 +219,9 @@ def test_large_orders_weigh_more_against_the_plan(spark, order_hours):
 def test_the_trend_skips_gaps_and_counts_the_year_end_period(order_hours):
     periods = [("Period 13 2021", 0), ("Period 02 2022", 4), ("Period 02 2022", 8), ("Period 01 2023", 3), ("#", 9)]
     assert_rows(
-        labor_hours.hours_per_unit_trend(order_hours([(period, "1", "M", 2, hours, None) for period, hours in periods])),
+        labor_hours.hours_per_unit_trend(
+            order_hours([(period, "1", "M", 2, hours, None) for period, hours in periods])
+        ),
         [("M", 2021, 13, 1, 0, None, None), ("M", 2022, 2, 2, 3, 0, None), ("M", 2023, 1, 1, 1.5, 3, 0.5)],
     )
 
@@ -223,7 +239,9 @@ def test_a_learning_curve_needs_five_orders(labor):
     lots = [("M", str(n), size, size * 10 * 0.8**n) for n, size in enumerate([1, 1, 2, 4, 8])]
     orders = [*lots, ("M", "9", 0, 5), *(("N", *lot[1:]) for lot in lots[:4])]
     assert_rows(
-        standards.learning_curves(labor("material order_id operation_qty hours_worked", orders)), [("M", 5, 16, 10, 0.8)]
+        standards.learning_curves(labor("material order_id operation_qty hours_worked", orders)), [
+            ("M", 5, 16, 10, 0.8)
+        ]
     )
 
 
@@ -242,7 +260,9 @@ def test_null_groups_stay_apart_from_subtotals(labor):
 
 
 def test_an_hour_counts_in_the_first_class_that_fits(labor, rates):
-    bookings = [("#", "zero", 1), (None, "mixed", 2), ("1", None, 4), ("1", "new", 8), ("1", "zero", 16), ("1", "mixed", 32)]
+    bookings = [
+        ("#", "zero", 1), (None, "mixed", 2), ("1", None, 4), ("1", "new", 8), ("1", "zero", 16), ("1", "mixed", 32)
+    ]
     listed = rates([("zero", 0), ("zero", 0), ("mixed", 0), ("mixed", None), (None, 5)])
     assert_rows(
         work_centers.labor_hours_breakdown(labor("order_id std_text_key hours_worked", bookings), listed),
@@ -288,7 +308,9 @@ def test_the_two_readings_of_a_period_can_disagree(labor, outside):
 def test_a_booking_is_late_from_seven_whole_days(labor):
     arrivals = [("2023-02-07", 1), ("2023-01-31 00:01", 2), ("2023-01-31", 4), ("2023-01-01", None), (None, 8)]
     assert_rows(
-        audits.late_booking_report(labor("end_ts hours_worked", arrivals)), [(FEBRUARY, 1, 0, 0, 0), (JANUARY, 3, 2, 4, 37)]
+        audits.late_booking_report(labor("end_ts hours_worked", arrivals)), [
+            (FEBRUARY, 1, 0, 0, 0), (JANUARY, 3, 2, 4, 37)
+        ]
     )
 
 
@@ -330,14 +352,21 @@ def test_miskeyed_ids_are_found_in_the_lists_and_bills_too(spark, tmp_path):
 def test_a_reversal_cancels_an_earlier_booking_and_prefers_its_own_time(labor):
     monday, friday = "2023-01-02", "2023-01-06"
     bookings = [
-        *((1, "same time", monday, 2), (2, "same time", friday, 2), (3, "same time", None, 2), (4, "same time", friday, -2)),
+        *(
+            (1, "same time", monday, 2),
+            (2, "same time", friday, 2),
+            (3, "same time", None, 2),
+            (4, "same time", friday, -2),
+        ),
         *((5, "too early", monday, -2), (6, "too early", monday, 2), (7, "too early", monday, -2)),
         *((8, "#", monday, 2), (9, "#", friday, -2), (10, "#", monday, -2)),
         *((11, "other time", monday, 2), (12, "other time", None, -2), (13, "other time", friday, -2)),
     ]
     pairs = audits.booking_reversals(labor("row_seq order_id end_ts hours_worked", bookings))
     assert_rows(
-        pairs.select("row_seq", "cancelled_row_seq"), [(4, 2), (5, None), (7, 6), (9, None), (10, 8), (12, 11), (13, None)]
+        pairs.select("row_seq", "cancelled_row_seq"), [
+            (4, 2), (5, None), (7, 6), (9, None), (10, 8), (12, 11), (13, None)
+        ]
     )
 
 
@@ -395,7 +424,9 @@ def test_a_mean_on_a_half_cent_rounds_alike_in_every_order_and_partitioning(spar
 
 
 def test_a_price_is_carried_only_through_periods_that_occur(purchases):
-    paid = [("042022", "P", "$2"), ("042022", "P", "$4"), ("042022", "P", "$0"), ("022023", "P", "*"), ("032023", "P", "5")]
+    paid = [
+        ("042022", "P", "$2"), ("042022", "P", "$4"), ("042022", "P", "$0"), ("022023", "P", "*"), ("032023", "P", "5")
+    ]
     assert_rows(
         prices.price_carry_forward(purchases([*paid, ("012022", "#", "$1"), ("DRAFT", "P", "$9")])),
         [("P", "042022", 3, "042022", 0), ("P", "022023", 3, "042022", 1), ("P", "032023", 5, "032023", 0)],
@@ -403,7 +434,9 @@ def test_a_price_is_carried_only_through_periods_that_occur(purchases):
 
 
 def test_the_index_links_only_materials_bought_twice_in_a_row(purchases):
-    paid = [("012023", "P", "1"), ("012023", "Q", "9"), ("012023", "R", "1"), ("022023", "P", "4"), ("022023", "Q", "9")]
+    paid = [
+        ("012023", "P", "1"), ("012023", "Q", "9"), ("012023", "R", "1"), ("022023", "P", "4"), ("022023", "Q", "9")
+    ]
     assert_rows(
         prices.purchase_price_index(purchases([*paid, ("032023", "R", "50")])),
         [("012023", 0, 1, 100), ("022023", 2, 2, 200), ("032023", 0, 1, 200)],
@@ -411,7 +444,9 @@ def test_the_index_links_only_materials_bought_twice_in_a_row(purchases):
 
 
 def test_a_price_on_the_fence_stays_and_so_does_a_single_one(purchases):
-    paid = [*(("012023", "P", price) for price in ("-2", "2", "3", "4", "7")), ("012001", "#", "0"), ("DRAFT", "P", "3")]
+    paid = [
+        *(("012023", "P", price) for price in ("-2", "2", "3", "4", "7")), ("012001", "#", "0"), ("DRAFT", "P", "3")
+    ]
     assert_rows(
         price_rules.apply_price_rule(purchases(paid)),
         [(20, "P", 2, 2, 4), (30, "P", 3, 2, 4), (40, "P", 4, 2, 4), (50, "P", 7, 2, 4), (60, "#", 0, 0, 0)],
@@ -419,7 +454,9 @@ def test_a_price_on_the_fence_stays_and_so_does_a_single_one(purchases):
 
 
 def test_one_outlier_can_hide_another(purchases):
-    paid = [*(("012023", "P", str(price)) for price in (1, 2, 3, 4, 9, 100)), ("012023", "Q", "-5"), ("012023", None, "1")]
+    paid = [
+        *(("012023", "P", str(price)) for price in (1, 2, 3, 4, 9, 100)), ("012023", "Q", "-5"), ("012023", None, "1")
+    ]
     assert_rows(price_rules.material_cost_converged(purchases(paid)), [("P", 6, 4, 2, 2.5), ("Q", 1, 1, 0, -5)])
 
 
@@ -437,7 +474,9 @@ def test_spellings_are_chained_and_the_most_used_is_the_standard(supplies):
 def test_the_first_listed_vendor_of_the_newest_period_is_current(supplies):
     rows = [("042022", "P", "W"), ("012023", "P", "V"), ("012023", "P", "W"), ("022021", "Q", "V"), ("DRAFT", "Q", "W")]
     assert_rows(
-        vendors.vendor_scorecard(supplies(rows)), [("V", 2, 2, 1, "022021", "012023"), ("W", 1, 0, 0, "042022", "012023")]
+        vendors.vendor_scorecard(supplies(rows)), [
+            ("V", 2, 2, 1, "022021", "012023"), ("W", 1, 0, 0, "042022", "012023")
+        ]
     )
 
 

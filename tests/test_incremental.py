@@ -5,8 +5,8 @@ import pytest
 from millrace.jobs import incremental
 from millrace.sources.extracts import Extracts
 from millrace.sources.schemas import BURDEN_RATES, LABOR, PERIOD_PRICES, VENDOR_HISTORY
-from millrace.sources.store import IDS_PER_PARTITION_SETTING, Store
-from tests.support import assert_rows, extract, settings, watched
+from millrace.sources.store import Store
+from tests.support import assert_rows, extract, watched
 
 JANUARY, MARCH = "Period 01 2023", "Period 03 2023"
 
@@ -41,16 +41,17 @@ def test_a_delivery_cut_off_midway_is_finished_by_the_next(deliver, stop_after,
 def test_a_delivery_reads_no_more_when_the_history_is_ten_times_as_long(spark, tmp_path):
     def rows_read(orders):
         store, rates = Store(spark, tmp_path / f"store{orders}"), extract(spark, BURDEN_RATES)
-        history = extract(spark, LABOR, "row_seq order_id", [(n, str(n)) for n in range(orders)])
-        delivery = extract(spark, LABOR, "row_seq order_id", [(orders + n, str(orders - 5 + n)) for n in range(10)])
-        incremental.merge_labor_delivery(history, rates, store)
+        history = extract(spark, LABOR, "row_seq order_id", [(n, str(20 * n)) for n in range(orders)])
+        recent = [(n + 5, str(20 * n)) for n in range(orders - 5, orders + 5)]
+        delivery = extract(spark, LABOR, "row_seq order_id", recent)
+        for earlier in ("row_seq < 250", "row_seq >= 250"):
+            incremental.merge_labor_delivery(history.where(earlier), rates, store)
         with watched(spark, tmp_path / f"log{orders}") as activity:
             hours = incremental.merge_labor_delivery(delivery, rates, store)
         assert hours.read().count() == orders + 5
         return sum(task.rows_read for task in activity.tasks)
 
-    with settings(spark, {IDS_PER_PARTITION_SETTING: "500"}):
-        assert rows_read(5000) <= 1.1 * rows_read(500)
+    assert rows_read(5000) <= 1.1 * rows_read(500)
 
 
 def test_a_new_period_inserts_updates_and_deletes_costs(spark, empty_dir, store, tmp_path):
