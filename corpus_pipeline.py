@@ -7,13 +7,15 @@ is stated by the operator that it calls; an empty corpus passes through all of t
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.decontamination import drop_contaminated
 from millrace.llm.language import build_dictionaries, drop_unidentified
 from millrace.llm.near_duplicates import drop_near_duplicates
-from millrace.llm.packing import pack_documents
+from millrace.llm.packing import assemble_sequences, pack_documents
 from millrace.llm.queries import (
     MAX_DIFFERING_BITS,
     REPEAT_BYTES,
@@ -24,6 +26,7 @@ from millrace.llm.queries import (
 )
 from millrace.llm.repeated_spans import remove_repeated_spans
 from millrace.scratch import scratch_path, scratch_scope
+from millrace.session import build_session
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,3 +73,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, docs, sf_dir).write.parquet(result)
         docs = spark.read.parquet(result)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("sequences", help="new folder to write the sequences to")
+    options = parser.parse_args()
+    with scratch_scope():
+        pieces = run(build_session("corpus-pipeline"), options.corpus)
+        assemble_sequences(pieces, SEQUENCE_TOKENS).write.parquet(options.sequences)
+
+
+if __name__ == "__main__":
+    main()
