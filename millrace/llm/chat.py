@@ -78,7 +78,9 @@ def fold_events(events: DataFrame, block_bits: int = 10) -> DataFrame:
     seq = F.coalesce(F.col("seq").cast("long"), F.lit(_LAST_SEQ))
     change = _change(seq, kind == DELTA, kind == DELETE, F.col("role"), F.coalesce("text", F.lit("")))
     known = events.where(kind.isin(START, DELTA, EDIT, REGENERATE, DELETE))
-    changes = known.select("conv_id", "message_id", F.shiftright(seq, block_bits).alias("block"), change.alias("change"))
+    changes = known.select(
+        "conv_id", "message_id", F.shiftright(seq, block_bits).alias("block"), change.alias("change")
+    )
     folded = let(F.sort_array(F.collect_set("change")), _fold).alias("change")
     blocks = changes.groupBy("conv_id", "message_id", "block").agg(folded)
     final = blocks.groupBy("conv_id", "message_id").agg(folded).select("conv_id", "message_id", "change.*")
@@ -86,7 +88,9 @@ def fold_events(events: DataFrame, block_bits: int = 10) -> DataFrame:
     messages = final.where(~F.col("deletes"))
     hot = find_hot_keys(messages, ["conv_id"], count)
     numbered = scan_groups(messages, ["conv_id"], ["seq", "message_id"], hot, rank=rank_in_group())
-    return numbered.select("conv_id", (F.col("rank") - 1).alias("position"), F.coalesce("role", F.lit("")).alias("role"), "text")
+    return numbered.select(
+        "conv_id", (F.col("rank") - 1).alias("position"), F.coalesce("role", F.lit("")).alias("role"), "text"
+    )
 
 
 def render_conversations(
@@ -99,7 +103,9 @@ def render_conversations(
     """
     head = F.concat(F.lit(template.opening), template.escape(F.col("role")), F.lit(template.separator))
     trained = F.col("role").eqNullSafe(trained_role)
-    turn = F.struct("position", head.alias("head"), template.escape(F.col("text")).alias("body"), trained.alias("trained"))
+    turn = F.struct(
+        "position", head.alias("head"), template.escape(F.col("text")).alias("body"), trained.alias("trained")
+    )
     parts = messages.groupBy("conv_id", F.floor(F.col("position") / part_turns).alias("part"))
     parts = parts.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
@@ -110,8 +116,12 @@ def render_conversations(
         return F.struct((start + length + len(template.closing)).alias("at"), spans.alias("spans"))
 
     begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, length: int>>").alias("spans"))
-    text = F.array_join(F.transform("turns", lambda turn: F.concat(turn["head"], turn["body"], F.lit(template.closing))), "")
-    return parts.select("conv_id", "part", text.alias("text"), F.aggregate("turns", begin, advance)["spans"].alias("loss_spans"))
+    text = F.array_join(
+        F.transform("turns", lambda turn: F.concat(turn["head"], turn["body"], F.lit(template.closing))), ""
+    )
+    return parts.select(
+        "conv_id", "part", text.alias("text"), F.aggregate("turns", begin, advance)["spans"].alias("loss_spans")
+    )
 
 
 def digest_conversations(rendered: DataFrame, template: Template = Template()) -> DataFrame:
@@ -126,7 +136,9 @@ def digest_conversations(rendered: DataFrame, template: Template = Template()) -
         return F.array_join(F.sort_array(F.collect_list(F.struct("part", name)))[name], "")
 
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    masked = F.transform("loss_spans", lambda span: template.unescape(F.substring("text", span["start"] + 1, span["length"])))
+    masked = F.transform(
+        "loss_spans", lambda span: template.unescape(F.substring("text", span["start"] + 1, span["length"]))
+    )
     read = rendered.withColumn("turns", template.parse(F.col("text")))
     read = read.withColumns({"lines": F.array_join(lines, ""), "loss": F.array_join(masked, "")})
     return read.groupBy("conv_id").agg(
@@ -140,7 +152,9 @@ def digest_conversations(rendered: DataFrame, template: Template = Template()) -
 
 def _change(seq: Column, appends: Column, deletes: Column, role: Column, text: Column) -> Column:
     """What one event, or a run of them, does to a message."""
-    return F.struct(seq.alias("seq"), appends.alias("appends"), deletes.alias("deletes"), role.alias("role"), text.alias("text"))
+    return F.struct(
+        seq.alias("seq"), appends.alias("appends"), deletes.alias("deletes"), role.alias("role"), text.alias("text")
+    )
 
 
 def _fold(changes: Column) -> Column:

@@ -84,7 +84,8 @@ def balanced_parts(neighbors: np.ndarray, halvings: int, random: np.random.Gener
         gain = pull.max(axis=1) - pull[np.arange(nodes), labels]
         # Only half may move at a time, or two neighbors would keep changing places.
         movers = np.flatnonzero((gain > 0) & (random.random(nodes) < 0.5))
-        old, new, excess = labels[movers], pull[movers].argmax(axis=1), np.bincount(labels, minlength=parts) - nodes / parts
+        old, new = labels[movers], pull[movers].argmax(axis=1)
+        excess = np.bincount(labels, minlength=parts) - nodes / parts
         may_enter = excess[new] + _rank_within(new, -gain[movers]) + 1 <= _IMBALANCE * nodes / parts
         may_leave = _rank_within(old, -gain[movers]) + 1 - excess[old] <= _IMBALANCE * nodes / parts
         labels[movers] = np.where(may_enter & may_leave, new, old)

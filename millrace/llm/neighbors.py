@@ -28,7 +28,7 @@ _FOUND_COLUMNS = "query_id long, vec_id long, score double, partition int"
 
 @dataclass(frozen=True)
 class NeighborIndex:
-    """All ``vectors`` with their partitions, the number of those that a query ``probes``, and the measured ``recall``."""
+    """All ``vectors`` with their partitions, how many of those a query ``probes``, and the measured ``recall``."""
 
     vectors: DataFrame
     router: Router
@@ -77,7 +77,11 @@ def nearest_neighbors(index: NeighborIndex, queries: DataFrame, k: int = 10, til
     routed, _ = stage(asked.withColumn("visits", _most_probable(index.router, index.probes, sizes, k + 1)))
     visits = routed.select("vec_id", "vector", F.explode("visits").alias("partition"))
     grids = [
-        {"partition": partition, "rows": math.ceil(sizes[partition] / tile_rows), "columns": math.ceil(count / tile_rows)}
+        {
+            "partition": partition,
+            "rows": math.ceil(sizes[partition] / tile_rows),
+            "columns": math.ceil(count / tile_rows),
+        }
         for partition, count in visits.groupBy("partition").count().collect()
         if partition in sizes
     ]
@@ -86,7 +90,9 @@ def nearest_neighbors(index: NeighborIndex, queries: DataFrame, k: int = 10, til
 
     def in_tiles(df: DataFrame, one: str, every: str, is_query: bool) -> DataFrame:
         placed = df.join(grids, "partition").withColumn(one, F.pmod(F.hash("vec_id"), F.col(one)))
-        return placed.withColumns({every: F.explode(F.sequence(F.lit(0), F.col(every) - 1)), "is_query": F.lit(is_query)})
+        return placed.withColumns(
+            {every: F.explode(F.sequence(F.lit(0), F.col(every) - 1)), "is_query": F.lit(is_query)}
+        )
 
     def search(tile: pa.Table) -> pa.Table:
         is_query = tile["is_query"].to_numpy()

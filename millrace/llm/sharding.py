@@ -128,6 +128,7 @@ def _weighted_medians(points: DataFrame, dimensions: int) -> pa.Table:
     holds the median. The search is exact: it ends at a single key, which goes to the side that balances better.
     """
     search = _widest_axes(points.where(F.col("leaves") > 1), dimensions)
+    bin_number = F.expr(f"(key - low) div ((high - low) div {_BINS} + 1)")
     so_far = F.sum("weight").over(Window.partitionBy("shard").orderBy("bin"))
     while True:
         state = search.toArrow()
@@ -136,7 +137,7 @@ def _weighted_medians(points: DataFrame, dimensions: int) -> pa.Table:
             cut = F.col("low") + (2 * F.col("wanted") >= F.col("weight")).cast("long")
             return search.select("shard", "axis", cut.alias("cut")).toArrow()
         keyed = points.join(F.broadcast(search.drop("weight")), "shard").withColumn("key", _key())
-        binned = keyed.where("key BETWEEN low AND high").withColumn("bin", F.expr(f"(key - low) div ((high - low) div {_BINS} + 1)"))
+        binned = keyed.where("key BETWEEN low AND high").withColumn("bin", bin_number)
         bins = binned.groupBy("shard", "axis", "wanted", "bin").agg(
             F.sum("weight").alias("weight"), F.min("key").alias("low"), F.max("key").alias("high")
         )
@@ -149,7 +150,9 @@ def _widest_axes(points: DataFrame, dimensions: int) -> DataFrame:
 
     def extent(axis: int) -> Column:
         low, high = F.min(F.col("cells")[axis]), F.max(F.col("cells")[axis])
-        return F.struct((low - high).alias("narrowness"), F.lit(axis).alias("axis"), low.alias("low"), high.alias("high"))
+        return F.struct(
+            (low - high).alias("narrowness"), F.lit(axis).alias("axis"), low.alias("low"), high.alias("high")
+        )
 
     widest = F.array_min(F.array(*map(extent, range(dimensions)))).alias("widest")
     return points.groupBy("shard", "leaves").agg(F.sum("weight").alias("weight"), widest).select(

@@ -82,7 +82,9 @@ def mine_rules(
     growth = FPGrowth(itemsCol="tokens", minSupport=(needed - 0.5) / count, numPartitions=partitions)
     frequent = growth.fit(baskets).freqItemsets.where(F.size("items") <= max_rule_tokens)
     candidates = sorted(tuple(sorted(tokens)) for tokens, _ in frequent.collect())
-    covered = pages.select(F.explode(_contained(labelled.sparkSession, candidates, F.col("tokens"))).alias("rule"), "bad")
+    covered = pages.select(
+        F.explode(_contained(labelled.sparkSession, candidates, F.col("tokens"))).alias("rule"), "bad"
+    )
     confident = {
         candidates[rule]: AssociationRule(candidates[rule], bad, bad / seen)
         for rule, bad, seen in covered.groupBy("rule").agg(F.count_if("bad"), F.count("*")).collect()
@@ -121,7 +123,9 @@ def judge_urls(pages: DataFrame, listed: Mapping[str, str], mined: Sequence[Asso
     ruled = parts.withColumn("rule", _longest_fit(listed))
     blocking = F.col("rule").isin([rule for rule, verdict in listed.items() if verdict == BLOCK])
     blocked = F.when(F.col("rule").isNull(), F.col("mined_rule").isNotNull()).otherwise(blocking)
-    return ruled.select("page", "host", "path", "rule", F.when(blocked, BLOCK).otherwise(ALLOW).alias("verdict"), "mined_rule")
+    return ruled.select(
+        "page", "host", "path", "rule", F.when(blocked, BLOCK).otherwise(ALLOW).alias("verdict"), "mined_rule"
+    )
 
 
 def _part(url: Column, number: int) -> Column:
@@ -144,7 +148,9 @@ def _baskets(pages: DataFrame, bad_pages: int, needed: float, size: int) -> Data
     """Of each bad page's frequent ``tokens``, those with the greatest share of bad pages."""
     uses = pages.select("page", "bad", F.explode("tokens").alias("token"))
     counts = uses.groupBy("token").agg(F.count_if("bad").alias("bad_pages"), F.count("*").alias("pages"))
-    frequent = counts.where(F.col("bad_pages") >= needed).select("token", (-F.col("bad_pages") / F.col("pages")).alias("rank"))
+    frequent = counts.where(F.col("bad_pages") >= needed).select(
+        "token", (-F.col("bad_pages") / F.col("pages")).alias("rank")
+    )
     ranked = look_up(uses.where("bad"), bad_pages, frequent, ["token"]).groupBy("page")
     telling = F.slice(F.sort_array(F.collect_list(F.struct("rank", "token"))), 1, size)
     return ranked.agg(telling["token"].alias("tokens"))

@@ -49,12 +49,17 @@ def test_the_mask_covers_the_assistants_text_and_no_marker(spark):
 @pytest.mark.parametrize("template", [Template(), Template("<|start|>", "<|say|>", "<|end|>\n", ())])
 def test_hostile_turns_are_read_back_unchanged_without_python(spark, tmp_path, template):
     rng = random.Random(0)
-    parts = ["<s>", "</s>", "[INST]", "[/INST]", "<|end|>\n", "<|say|>", "<", "/s>", "\\", "\\\\", "\n", "\r", "$1", "🔧", "x"]
+    parts = [
+        "<s>", "</s>", "[INST]", "[/INST]", "<|end|>\n", "<|say|>", "<", "/s>", "\\", "\\\\", "\n", "\r", "$1", "🔧", "x"
+    ]
 
     def hostile():
         return "".join(rng.choices(parts, k=rng.randrange(6)))
 
-    talks = {n: [(rng.choice(["user", "assistant", hostile()]), hostile()) for _ in range(n or 9)] for n in (None, *range(30))}
+    talks = {
+        n: [(rng.choice(["user", "assistant", hostile()]), hostile()) for _ in range(n or 9)]
+        for n in (None, *range(30))
+    }
     messages = [(conv_id, position, *turn) for conv_id, turns in talks.items() for position, turn in enumerate(turns)]
 
     def digests(turns):

@@ -45,10 +45,14 @@ def matches_by_brute_force(text, items, search):
     ]
 
 
-@pytest.mark.parametrize("search", [Search(), Search(2, 0.5, radius=11, blocks=4, part_rows=500)], ids=["usual", "loose"])
+@pytest.mark.parametrize(
+    "search", [Search(), Search(2, 0.5, radius=11, blocks=4, part_rows=500)], ids=["usual", "loose"]
+)
 def test_matches_are_those_of_all_windows(spark, search):
     rng = random.Random(0)
-    items = [*((n, prose(n, 12 + 9 * n)) for n in range(7)), (7, "A rare pair"), (8, None), (9, "?!"), (1, prose(1, 21))]
+    items = [
+        *((n, prose(n, 12 + 9 * n)) for n in range(7)), (7, "A rare pair"), (8, None), (9, "?!"), (1, prose(1, 21))
+    ]
 
     def leak(edits):
         words = rng.choice(items[:7])[1].split()

@@ -10,7 +10,9 @@ from tests.support import assert_rows, tuples
 @pytest.fixture(scope="module")
 def labelled(spark):
     rows = [(n, prose(n, 80, lang), lang) for lang in SYLLABLES for n in range(40)]
-    return documents(spark, [*rows, *[rows[0]] * 60, (1, None, "xx"), (2, "123", "yy"), (3, "words", None)], "lang string")
+    return documents(
+        spark, [*rows, *[rows[0]] * 60, (1, None, "xx"), (2, "123", "yy"), (3, "words", None)], "lang string"
+    )
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +23,9 @@ def dictionaries(labelled):
 def test_unseen_texts_get_their_language_whatever_their_case_or_label(spark, dictionaries):
     rows = [(n, prose(n, n % 90 + 15, lang), lang) for lang in SYLLABLES for n in range(100, 160)]
     rows += [(1, prose(7, 50).upper().replace(" ", "!! "), "en"), (2, prose(8, 60, "de") + " " + prose(9, 9000), "en")]
-    judged = identify_languages(documents(spark, [(*row, "fr") for row in rows], "truth string, lang string"), dictionaries)
+    judged = identify_languages(
+        documents(spark, [(*row, "fr") for row in rows], "truth string, lang string"), dictionaries
+    )
     for truth, guess, margin, rejected in tuples(judged.select("document.truth", "lang_pred", "margin", "rejected")):
         assert guess == truth and 0 < margin <= 1 and not rejected
 

@@ -93,7 +93,9 @@ def test_groups_equal_those_of_all_pairs(spark):
 
 def test_one_whole_row_of_each_group_stays(spark):
     one, other = prose(1, 50), prose(2, 50)
-    docs = documents(spark, [(None, one), (2, one), (2, one), (3, one), (2, other), (7, None), (6, ""), (None, "alone")])
+    docs = documents(
+        spark, [(None, one), (2, one), (2, one), (3, one), (2, other), (7, None), (6, ""), (None, "alone")]
+    )
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert_rows(kept.select("doc_id", "text"), [(2, one), (2, other), (6, ""), (None, "alone")])

@@ -17,7 +17,9 @@ from millrace.llm.queries import word_vocabulary
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_rows, frame, tuples
 
-TRICKY = [*"aZéÉßÿΣİ'.,!-;<>|$7 \t\n\x0b\x1c\x85\u00a0\u0301\u2003検🔧", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>", "thing"]
+TRICKY = [
+    *"aZéÉßÿΣİ'.,!-;<>|$7 \t\n\x0b\x1c\x85\u00a0\u0301\u2003検🔧", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>", "thing"
+]
 
 
 @pytest.fixture(scope="module")

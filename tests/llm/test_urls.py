@@ -21,8 +21,10 @@ def crawl(seed, count):
     """A page is bad on one host, and wherever two words that are harmless apart come together."""
     rng = random.Random(seed)
     for number in range(count):
-        host, words = rng.choice(["news", "news", "wiki", "blog", "spam"]), rng.sample(["free", "prize", "a", "b", "c"], 2)
-        yield f"https://{host}.test/{words[0]}-{words[1]}/{seed}{number}", host == "spam" or {*words} == {"free", "prize"}
+        host = rng.choice(["news", "news", "wiki", "blog", "spam"])
+        words = rng.sample(["free", "prize", "a", "b", "c"], 2)
+        bad = host == "spam" or {*words} == {"free", "prize"}
+        yield f"https://{host}.test/{words[0]}-{words[1]}/{seed}{number}", bad
 
 
 def test_the_longest_listed_rule_decides_before_any_mined_one(spark):
@@ -54,7 +56,9 @@ def test_mined_rules_are_the_minimal_confident_ones_and_judge_unseen_pages(spark
     confident = {subset for subset, count in bad_seen.items() if count >= 10 and count / seen[subset] >= 0.8}
     minimal = {subset for subset in confident if not any({*other} < {*subset} for other in confident)}
     rules = mine_rules(labelled(spark, [*rows, *[("https://spam.test/", None)] * 500]))
-    assert set(rules) == {AssociationRule(tokens, bad_seen[tokens], bad_seen[tokens] / seen[tokens]) for tokens in minimal}
+    assert set(rules) == {
+        AssociationRule(tokens, bad_seen[tokens], bad_seen[tokens] / seen[tokens]) for tokens in minimal
+    }
     assert [rule.tokens for rule in rules] == [("path:free", "path:prize"), ("host:spam",)]
     unseen = list(crawl(2, 200))
     verdicts = judge_urls(labelled(spark, unseen), {}, rules).select("page.url", "verdict")
