@@ -23,11 +23,15 @@ def slices_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches to about ``max_bytes`` of ``column``, since Spark sizes them by rows."""
+    """Cut batches to about ``max_bytes`` of ``column``, since Spark sizes them by rows.
+
+    Workers are reused, so Arrow is told to give back what it no longer needs.
+    """
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy() + ROW_BYTES
         for rows in slices_by_weight(sizes, max_bytes):
             yield batch[rows]
+        pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -14,13 +14,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.batches import ROW_BYTES, flat_bytes, opens_run, small_batches, split_words
@@ -33,10 +32,10 @@ _END = "\n"
 # A gram and the number of its text are sorted as one 64-bit number. The greatest number marks padding.
 _ROW_BITS = 64 - 8 * (_CONTEXT_BYTES + 1)
 _PADDING = (1 << _ROW_BITS) - 1
-_BYTES_AT_ONCE = ROW_BYTES << _ROW_BITS - 1
+_BYTES_AT_ONCE = ROW_BYTES << _ROW_BITS - 3
 
 _GRAMS_AT_ONCE = 1 << 11
-_GRAMS_HELD = 1 << 21
+_GRAMS_HELD = 1 << 20
 _GRAMS_PER_LEARNER = 1 << 17
 _STEPS_PER_LEARNER = 512
 _LEARNING_RATE = 0.05
@@ -71,7 +70,7 @@ def train_context_mixer(docs: DataFrame, max_table_bits: int = 22) -> MixingMode
     local = docs.select("text").mapInArrow(_count_grams, "gram long, times long")
     grams, distinct = stage(local.groupBy("gram").agg(F.sum("times").alias("times")))
     slots = 1 << min(max_table_bits, max(16 * distinct, 1 << 16).bit_length())
-    counts = add_up(grams, partial(_count_bits, slots=slots), (slots, 2)).astype(np.float32)
+    counts = add_up(grams, _count_bits, (slots, 2)).astype(np.float32)
     counts = docs.sparkSession.sparkContext.broadcast(counts)
 
     def learn(stream: pa.Table) -> pa.Table:
@@ -94,38 +93,41 @@ def score_by_context_mixing(docs: DataFrame, model: MixingModel) -> DataFrame:
     ``n_bytes``, their total ``bits``, ``bits_per_byte`` and the ``log10_probability``. A null or blank text is just
     the end byte. Each row is scored alone, repeats too, and an empty table gives an empty result.
     """
-    counts, parameters = model.counts, model.parameters
+    return docs.select(F.struct("*").alias("document"), F.inline(F.array(code_length(F.col("text"), model))))
 
-    @F.arrow_udf("n_bytes long, bits double")
-    def code_length(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        costs = _GramCosts(counts.value, parameters)
-        for batch in small_batches((pa.record_batch({"text": texts}) for texts in batches), "text", _BYTES_AT_ONCE):
-            sizes, bits = np.zeros(len(batch), np.int64), np.zeros(len(batch))
+
+def code_length(text: Column, model: MixingModel) -> Column:
+    """The figures of `score_by_context_mixing` as a struct. It shares a Python worker with the columns beside it."""
+    costs = _GramCosts(model)
+
+    @F.arrow_udf("n_bytes long, bits double, bits_per_byte double, log10_probability double")
+    def encode(texts: pa.Array) -> pa.Array:
+        sizes, bits, first = np.zeros(len(texts), np.int64), np.zeros(len(texts)), 0
+        for batch in small_batches([pa.record_batch({"text": texts})], "text", _BYTES_AT_ONCE):
+            own, first = slice(first, first + len(batch)), first + len(batch)
             for grams, times, rows in _sorted_grams(batch["text"]):
-                sizes += np.bincount(rows, minlength=len(batch))
-                bits += np.bincount(rows, costs.of(grams).repeat(times), len(batch))
-            yield pa.StructArray.from_arrays([sizes, bits], ["n_bytes", "bits"])
+                sizes[own] += np.bincount(rows, minlength=len(batch))
+                bits[own] += np.bincount(rows, costs.of(grams).repeat(times), len(batch))
+        figures = [sizes, bits, bits / sizes, -bits * math.log10(2)]
+        return pa.StructArray.from_arrays(figures, ["n_bytes", "bits", "bits_per_byte", "log10_probability"])
 
-    coded = docs.select(F.struct("*").alias("document"), code_length.asNondeterministic()("text").alias("code"))
-    bits = F.col("code.bits")
-    rates = (bits / F.col("code.n_bytes")).alias("bits_per_byte"), (-bits * math.log10(2)).alias("log10_probability")
-    return coded.select("document", "code.*", *rates)
+    return encode(text)
 
 
 class _GramCosts:
     """The bits that the last byte of a gram costs. A bounded number of them is remembered within a task."""
 
-    def __init__(self, counts: np.ndarray, parameters: np.ndarray):
-        self._counts, self._parameters = counts, parameters
+    def __init__(self, model: MixingModel):
+        self._model = model
         self._grams, self._bits = np.array([np.iinfo(np.int64).max]), np.zeros(1)
 
     def of(self, grams: np.ndarray) -> np.ndarray:
-        places = np.searchsorted(self._grams, grams)
+        counts, places = self._model.counts.value, np.searchsorted(self._grams, grams)
         bits, new = self._bits[places], np.flatnonzero(self._grams[places] != grams)
         for start in range(0, len(new), _GRAMS_AT_ONCE):
             some = new[start : start + _GRAMS_AT_ONCE]
-            slots, beginnings, outcomes = _bit_contexts(grams[some], len(self._counts))
-            log_odds = _Prediction(self._counts.take(slots, axis=0), beginnings, self._parameters).refined
+            slots, beginnings, outcomes = _bit_contexts(grams[some], len(counts))
+            log_odds = _Prediction(counts.take(slots, axis=0), beginnings, self._model.parameters).refined
             bits[some] = np.log2(1 + np.exp(np.where(outcomes, -log_odds, log_odds), dtype=np.float64)).sum(axis=1)
         if len(self._grams) < _GRAMS_HELD:
             self._grams = np.insert(self._grams, places[new], grams[new])
@@ -188,10 +190,10 @@ def _bit_contexts(grams: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray
     return hashes.view(np.int64)[:, :, None] ^ beginnings, beginnings, prefixes & 1
 
 
-def _count_bits(batch: pa.RecordBatch, slots: int) -> np.ndarray:
-    places, _, outcomes = _bit_contexts(batch["gram"].to_numpy(), slots)
-    times = np.broadcast_to(batch["times"].to_numpy()[:, None], places.shape)
-    return np.bincount((2 * places + outcomes).ravel(), times.ravel(), 2 * slots).reshape(slots, 2)
+def _count_bits(batch: pa.RecordBatch, counts: np.ndarray) -> None:
+    slots, _, outcomes = _bit_contexts(batch["gram"].to_numpy(), len(counts))
+    times = np.broadcast_to(batch["times"].to_numpy()[:, None].astype(float), slots.shape)
+    np.add.at(counts.ravel(), (2 * slots + outcomes).ravel(), times.ravel())
 
 
 def _sorted_grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

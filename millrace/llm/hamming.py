@@ -136,14 +136,14 @@ def _blocks(bits: Bits) -> list[Bits]:
     return [bits[start : start + _BLOCK_BITS] for start in range(0, len(bits), _BLOCK_BITS)]
 
 
-def _bit_pairs(batch: pa.RecordBatch) -> np.ndarray:
+def _bit_pairs(batch: pa.RecordBatch, both_set: np.ndarray) -> None:
     unpacked = _unpacked(batch).astype(np.float64)
-    return unpacked.T @ unpacked
+    both_set += unpacked.T @ unpacked
 
 
-def _block_counts(batch: pa.RecordBatch, blocks: Sequence[Bits]) -> np.ndarray:
+def _block_counts(batch: pa.RecordBatch, counts: np.ndarray, blocks: Sequence[Bits]) -> None:
     unpacked = _unpacked(batch)
-    return np.array([np.bincount(_key(unpacked, block), minlength=1 << _BLOCK_BITS) for block in blocks])
+    counts += [np.bincount(_key(unpacked, block), minlength=1 << _BLOCK_BITS) for block in blocks]
 
 
 def _rings(counts: np.ndarray, max_distance: int) -> np.ndarray:

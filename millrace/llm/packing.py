@@ -25,10 +25,12 @@ from millrace.llm.rows import stage
 from millrace.llm.tokens import Vocabulary
 from millrace.operators.ordered import running_sum, scan_ranges
 
-_TEXT_BYTES_AT_ONCE = 8 << 20
+_TEXT_BYTES_AT_ONCE = 10 << 20
 _ID_BYTES_AT_ONCE = 1 << 20
 
-_PIECES = "doc_id long, source string, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+_PIECES = (
+    "doc_id long, source string, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+)
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.context_mixing import score_by_context_mixing, train_context_mixer
+from millrace.llm.context_mixing import code_length, train_context_mixer
 from millrace.llm.decontamination import flag_contaminated
 from millrace.llm.language import build_dictionaries, identify_languages
 from millrace.llm.near_duplicates import near_duplicate_groups
@@ -57,8 +57,8 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's log10 probability by context mixing and by word counts, both learned from six sevenths."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", _in_fold(2, of=7).alias("held_out"))
     training = docs.where(~F.col("held_out"))
-    counts, mixed = count_words(training), score_by_context_mixing(docs, train_context_mixer(training))
-    mixed = mixed.select("document.*", F.col("log10_probability").alias("score"), "bits_per_byte")
+    counts = count_words(training)
+    mixed = docs.withColumn("mixed", code_length(F.col("text"), train_context_mixer(training)))
     return score_by_word_counts(mixed, counts).select(
         "document.doc_id",
         "document.held_out",
@@ -66,8 +66,8 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
         "n_known",
         F.lit(counts.tokens).cast("long").alias("train_tokens"),
         F.col("log10_probability").alias("base_score"),
-        "document.score",
-        "document.bits_per_byte",
+        F.col("document.mixed.log10_probability").alias("score"),
+        "document.mixed.bits_per_byte",
     )
 
 
@@ -108,7 +108,9 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of every document, learned from two thirds of them. The score is the margin of the choice."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang", _in_fold(1, of=3).alias("held_out"))
     judged = identify_languages(docs, build_dictionaries(docs.where(~F.col("held_out"))))
-    return judged.select("document.doc_id", "document.held_out", "lang_pred", F.col("margin").alias("score"), "rejected")
+    return judged.select(
+        "document.doc_id", "document.held_out", "lang_pred", F.col("margin").alias("score"), "rejected"
+    )
 
 
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,8 +15,14 @@ from millrace.scratch import save_counting
 
 DOCUMENT_KEY = ["id_hash", "text_hash"]
 
-_CELLS_AT_ONCE = 1 << 16
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CELLS_AT_ONCE = 1 << 18
+
+# Left alone, shuffle files stay until a garbage collection, so a job of many steps holds them all at once. And a
+# batch of 10,000 texts is buffered several times over on its way to Python, outside the memory that Spark manages.
+_STAGE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
 
 
 def document_key() -> list[Column]:
@@ -29,7 +35,7 @@ def stage(df: DataFrame, weight: Column | None = None) -> tuple[DataFrame, int]:
 
     Returns the saved table and its number of rows, or their total ``weight``.
     """
-    with _freeing_shuffles(df.sparkSession):
+    with _stage_settings(df.sparkSession):
         return save_counting(df, weight)
 
 
@@ -38,15 +44,16 @@ def look_up(facts: DataFrame, rows: int, lookup: DataFrame, on: Sequence[str], h
     return salted_join(facts, lookup, on, how, find_hot_keys(facts, on, rows))
 
 
-def add_up(df: DataFrame, tally: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
-    """The sum of ``tally``, an array of that ``shape``, over all batches of ``df``. Only the sum is collected."""
+def add_up(df: DataFrame, tally: Callable[[pa.RecordBatch, np.ndarray], None], shape: tuple[int, ...]) -> np.ndarray:
+    """An array of that ``shape`` to which ``tally`` has added every batch of ``df``. Only the sum is collected."""
 
     def subtotal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = np.zeros(shape)
         for batch in batches:
-            own += tally(batch)
-        cells = np.flatnonzero(own).astype(np.int32)
-        yield from pa.table({"cell": cells, "value": own.take(cells)}).to_batches(_CELLS_AT_ONCE)
+            tally(batch, own)
+        for start in range(0, own.size, _CELLS_AT_ONCE):
+            cells = start + np.flatnonzero(own.ravel()[start : start + _CELLS_AT_ONCE] != 0).astype(np.int32)
+            yield pa.record_batch({"cell": cells, "value": own.take(cells)})
 
     sums = df.mapInArrow(subtotal, "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value"))
     total = np.zeros(shape)
@@ -61,12 +68,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Left alone, shuffle files stay until a garbage collection, and a job of many steps holds them all at once."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _stage_settings(spark: SparkSession) -> Iterator[None]:
+    changed = {name: old for name, new in _STAGE_SETTINGS.items() if (old := spark.conf.get(name)) != new}
+    for name in changed:
+        spark.conf.set(name, _STAGE_SETTINGS[name])
     try:
         yield
     finally:
-        if before != "true":
-            spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, old in changed.items():
+            spark.conf.set(name, old)

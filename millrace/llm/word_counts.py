@@ -21,7 +21,8 @@ from millrace.llm.rows import look_up, stage
 # No word is empty, so this can stand for the end token.
 _END = ""
 
-_BYTES_AT_ONCE = 8 << 20
+_BYTES_AT_ONCE = 5 << 20
+_WORDS_HELD = 1 << 20
 _MAX_COMMON_WORD_BYTES = 64
 
 
@@ -43,7 +44,7 @@ def count_words(docs: DataFrame) -> WordCounts:
     return WordCounts(table, tokens or 0, distinct, texts or 0)
 
 
-def score_by_word_counts(docs: DataFrame, counts: WordCounts, common_words: int = 1 << 19) -> DataFrame:
+def score_by_word_counts(docs: DataFrame, counts: WordCounts, common_words: int = 1 << 18) -> DataFrame:
     """For each row: ``document``, a struct of ``doc_id`` and the other columns but ``text``, and three figures.
 
     They are ``n_tokens``; ``n_known``, those that were counted; and ``log10_probability``, the sum over the tokens
@@ -56,15 +57,19 @@ def score_by_word_counts(docs: DataFrame, counts: WordCounts, common_words: int
     common = docs.sparkSession.sparkContext.broadcast(_most_common(counts.table, common_words))
 
     @F.arrow_udf("words long, log_times double, rare array<string>")
-    def score_common(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in small_batches((pa.record_batch({"text": texts}) for texts in batches), "text", _BYTES_AT_ONCE):
-            yield _score_common(batch["text"], common.value)
+    def score_common(texts: pa.Array) -> pa.Array:
+        batches = small_batches([pa.record_batch({"text": texts})], "text", 2 * _BYTES_AT_ONCE)
+        return pa.concat_arrays([_score_common(batch["text"], common.value) for batch in batches])
 
     document = F.struct("*").dropFields("text").alias("document")
     scored = docs.select(document, score_common.asNondeterministic()("text").alias("common"))
-    rows, rare_words = stage(scored.select("document", "common.*", F.monotonically_increasing_id().alias("row")), F.size("rare"))
+    rows, rare_words = stage(
+        scored.select("document", "common.*", F.monotonically_increasing_id().alias("row")), F.size("rare")
+    )
     known = look_up(rows.select("row", F.explode("rare").alias("word")), rare_words, counts.table, ["word"])
-    sums = known.groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("times") + 1)).alias("rare_log"))
+    sums = known.groupBy("row").agg(
+        F.count("*").alias("rare_known"), F.sum(F.log10(F.col("times") + 1)).alias("rare_log")
+    )
     whole = rows.withColumn("rare", F.size("rare")).join(sums, "row", "left").fillna(0, ["rare_known", "rare_log"])
     tokens = F.col("words") + 1
     log_times = F.col("log_times") + F.col("rare_log") + math.log10(counts.texts + 1)
@@ -87,13 +92,23 @@ def _most_common(table: DataFrame, most: int) -> pa.Table:
 
 
 def _count_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for whole in small_batches(batches, "text", 4 * _BYTES_AT_ONCE):
-        parts = [pa.table({"word": [_END], "times": [len(whole)]})]
-        for batch in small_batches([whole], "text", _BYTES_AT_ONCE):
-            words, _ = split_words(pc.ascii_lower(batch["text"].cast(pa.string())))
-            parts.append(pa.table(words.value_counts().flatten(), ["word", "times"]))
-        totals = pa.concat_tables(parts).group_by("word", use_threads=False).aggregate([("times", "sum")])
-        yield from totals.rename_columns({"times_sum": "times"}).to_batches(1 << 16)
+    """Add up within the task, a bounded number of words at a time."""
+
+    def totals(parts: list[pa.Table]) -> list[pa.RecordBatch]:
+        sums = pa.concat_tables(parts).group_by("word", use_threads=False).aggregate([("times", "sum")])
+        return sums.rename_columns({"times_sum": "times"}).to_batches(1 << 16)
+
+    held = []
+    for batch in small_batches(batches, "text", _BYTES_AT_ONCE):
+        words, _ = split_words(pc.ascii_lower(batch["text"].cast(pa.string())))
+        held += [
+            pa.table(words.value_counts().flatten(), ["word", "times"]),
+            pa.table({"word": [_END], "times": [len(batch)]}),
+        ]
+        if sum(map(len, held)) > _WORDS_HELD:
+            yield from totals(held)
+            held = []
+    yield from totals(held) if held else ()
 
 
 def _score_common(texts: pa.Array, common: pa.Table) -> pa.StructArray:

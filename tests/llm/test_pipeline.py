@@ -13,7 +13,7 @@ from millrace.scratch import save
 from tests.llm.corpus import SYLLABLES, documents, prose
 from tests.llm.test_near_duplicates import ALL_BITS, plain_simhash
 from tests.llm.test_repeated_spans import by_brute_force
-from tests.support import assert_rows, data_dir, frame, tuples
+from tests.support import assert_rows, data_dir, frame, tuples, watched
 
 METADATA = "lang string, source string, n_chars long"
 
@@ -65,8 +65,10 @@ def test_held_out_documents_get_their_language(spark, folder, sample):
     assert sum(right) >= 0.95 * len(right)
 
 
-def test_only_the_training_fold_is_counted(spark, folder, sample):
-    rows = queries.language_model_scores(spark, folder).collect()
+def test_only_the_training_fold_is_counted_and_one_worker_gives_both_scores(spark, folder, sample, tmp_path):
+    with watched(spark, tmp_path / "log") as activity:
+        rows = queries.language_model_scores(spark, folder).collect()
+    assert "".join(activity.plans).count(") ArrowEvalPython") == 1
     assert {row.doc_id: row.held_out for row in rows} == {doc_id: fold(doc_id, 7) == 2 for doc_id in sample}
     assert {row.train_tokens for row in rows} == {sum(row.n_tokens for row in rows if not row.held_out)}
     assert all(row.score < 0 and (row.held_out or row.n_known == row.n_tokens) for row in rows)
@@ -95,5 +97,7 @@ def test_the_verbatim_leaks_are_flagged(spark, folder, sample):
 def test_every_document_is_in_one_of_the_shards(spark, folder, sample):
     rows = tuples(queries.document_shards(spark, folder))
     contents = {doc_id: row["text"].encode() for doc_id, row in sample.items()}
-    assert sorted(row[:3] for row in rows) == sorted((n, len(text) + 8, zlib.crc32(text)) for n, text in contents.items())
+    assert sorted(row[:3] for row in rows) == sorted(
+        (n, len(text) + 8, zlib.crc32(text)) for n, text in contents.items()
+    )
     assert {row[4] for row in rows} == set(range(queries.SHARDS))

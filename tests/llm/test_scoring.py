@@ -50,7 +50,9 @@ def test_word_scores_do_not_depend_on_which_words_are_broadcast(spark, training,
 
 def test_held_out_text_costs_less_than_scrambled_or_foreign_text(spark, model):
     text = prose(500, 400)
-    own, scrambled, foreign = rates(spark, model, [text, "".join(random.Random(0).sample(text, len(text))), prose(1, 400, "de")])
+    own, scrambled, foreign = rates(
+        spark, model, [text, "".join(random.Random(0).sample(text, len(text))), prose(1, 400, "de")]
+    )
     letter_entropy = -sum(count * math.log2(count / len(text)) for count in Counter(text).values()) / len(text)
     assert own < 0.55 * letter_entropy < letter_entropy < min(scrambled, foreign)
 
@@ -63,13 +65,13 @@ def test_learned_weights_beat_a_plain_average_of_the_predictors(spark, model):
 @pytest.mark.parametrize("context", [b"thing", b"\n\n\n\n\n", b"\xff\x00abc"])
 def test_the_chances_of_all_next_bytes_add_up_to_one(model, context):
     grams = np.array([int.from_bytes(context + bytes([byte]), "little") for byte in range(256)])
-    bits = context_mixing._GramCosts(model.counts.value, model.parameters).of(grams)
+    bits = context_mixing._GramCosts(model).of(grams)
     assert (0.5**bits).sum() == pytest.approx(1)
 
 
 def test_a_text_costs_the_sum_of_its_bytes_whatever_lies_beside_it(spark, model):
     rows = [*odd_rows(), (1, "x " * 2_200_000), (2, " THING\n\ning ")]
-    costs = context_mixing._GramCosts(model.counts.value, model.parameters)
+    costs = context_mixing._GramCosts(model)
 
     def figures(text):
         line = b"\n" * 5 + b" ".join(tokens_of(text)[:-1]) + b"\n"
