@@ -6,11 +6,13 @@ own language, because that is where it finds its words.
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
@@ -40,19 +42,24 @@ def build_dictionaries(
 ) -> dict[str, bytes]:
     """A raw-content dictionary for each ``lang``, from the ``text`` of its rows.
 
-    It holds ``sample_chars`` from the middle of each of ``samples`` texts. They are chosen by hash, so the order
-    of the rows does not matter and copies count once. Rows with a null language or without a letter teach nothing.
-    The three parameters bound what is collected and broadcast; more than ``max_languages`` is an error.
+    It holds ``sample_chars`` from the middle of each of up to ``samples`` texts. They are chosen by hash, so the
+    order of the rows does not matter and copies count once. Rows with a null language or without a letter teach
+    nothing. The three parameters bound what is collected and broadcast; more than ``max_languages`` is an error.
     """
-    start = F.greatest(F.shiftright(F.length("text") - sample_chars, 1), F.lit(0)) + 1
-    usable = labelled.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
-    excerpts = usable.select("lang", F.substring("text", start, F.lit(sample_chars)).alias("excerpt")).distinct()
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("excerpt"), "excerpt"))
-    chosen = excerpts.withColumn("place", place).where(F.col("place") <= samples)
-    languages = chosen.groupBy("lang").agg(F.sort_array(F.collect_list("excerpt"))).take(max_languages + 1)
-    if len(languages) > max_languages:
+    named = labelled.where(F.col("lang").isNotNull())
+    sizes = dict(named.groupBy("lang").count().take(max_languages + 1))
+    if len(sizes) > max_languages:
         raise ValueError(f"The labels name more than {max_languages} languages")
-    return {lang: _letters(" ".join(excerpts)) for lang, excerpts in sorted(languages)}
+    start = F.greatest(F.shiftright(F.length("text") - sample_chars, 1), F.lit(0)) + 1
+    excerpt = F.substring("text", start, F.lit(sample_chars))
+    lot = F.shiftrightunsigned(F.xxhash64(excerpt), 1) / 2.0**63
+    size = F.from_json(F.lit(json.dumps(sizes)), "map<string, bigint>")[F.col("lang")]
+    # About twice the wanted number is drawn where the texts lie, so no language has to meet in one task.
+    drawn = named.where((lot * size <= 2 * samples) & _has_letter(F.col("text"))).select("lang", lot, excerpt)
+    excerpts = defaultdict(list)
+    for lang, _, text in sorted(drawn.distinct().take((3 * samples + 64) * len(sizes))):
+        excerpts[lang].append(text)
+    return {lang: _letters(" ".join(texts[:samples])) for lang, texts in excerpts.items()}
 
 
 def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.01) -> DataFrame:
