@@ -21,6 +21,7 @@ from millrace.llm.hamming import flip_masks
 from millrace.llm.rows import DOCUMENT_KEY, document_key, let, stage
 from millrace.operators.columns import union_all
 from millrace.operators.ordered import running_sum, scan_ranges
+from millrace.session import shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -31,15 +32,16 @@ class Search:
     has characters, so a run of short function words counts for little. Similarity is the weight of the shingles
     that a window and an item share over the weight of all that either has.
 
-    Fingerprints at similarity 0.8 differ in about 10 bits, and those of a verbatim passage in none. The benchmark
-    is broadcast in parts of about ``part_rows`` index entries and words, and the corpus is read once for each part.
+    Fingerprints at similarity 0.8 differ in about 10 bits, and those of a verbatim passage in none. What is
+    broadcast comes in parts of about ``part_rows`` shingles or index entries. The corpus is read once for each part
+    of the shingles, which is once for a benchmark of some 50,000 items.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
     radius: int = 17
     blocks: int = 6
-    part_rows: int = 4_000_000
+    part_rows: int = 2_000_000
 
     def __post_init__(self):
         if self.shingle_words < 1 or not 0 < self.min_similarity <= 1 or self.radius < 0 or not 2 <= self.blocks <= 64:
@@ -77,13 +79,14 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Se
 
 def _matches(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
     items = _items(benchmark, search)
-    parts = items.select("width", "part").distinct().collect() or [(search.shingle_words, 0)]
-    texts = docs.select(*document_key(), _words(F.col("text")).alias("words"))
-    found = []
-    for width, part in parts:
-        some = items.where((F.col("width") == width) & (F.col("part") == part))
-        windows = _windows(_stretches(texts, some, width), width)
-        found.append(stage(_verified(_candidates(windows, some, search), some, width, search))[0])
+    readings = items.groupBy("width", "reading").agg(F.collect_set("part")).collect()
+    texts, found = docs.select(*document_key(), _words(F.col("text")).alias("words")), []
+    for width, reading, parts in readings or [(search.shingle_words, 0, [0])]:
+        sought = items.where((F.col("width") == width) & (F.col("reading") == reading))
+        stretches, _ = stage(_stretches(texts, sought, width))
+        for some in (sought.where(F.col("part") == part) for part in parts):
+            candidates = _candidates(_windows(stretches, some, width), some, search)
+            found.append(stage(_verified(candidates, some, width, search))[0])
     ranked = F.struct((-F.col("similarity")).alias("rank"), "first_word", "distance")
     best = union_all(found).groupBy(*DOCUMENT_KEY, "item_id").agg(F.min(ranked).alias("best"))
     ordered = F.sort_array(F.collect_list(F.struct("best.rank", "item_id", "best.first_word", "best.distance")))
@@ -92,19 +95,23 @@ def _matches(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame
 
 
 def _items(benchmark: DataFrame, search: Search) -> DataFrame:
-    """The distinct items with their shingles and fingerprint, in parts of one shingle ``width`` and bounded size."""
+    """The distinct items with their shingles and fingerprint, in order of ``size`` within each shingle ``width``.
+
+    A ``reading`` of them has a bounded number of shingles, and a ``part`` a bounded number of index entries.
+    """
     items = benchmark.select("item_id", _words(F.col("text")).alias("words")).distinct()
     size = F.size("words")
     sized = {"item": F.xxhash64("item_id", "words"), "size": size, "width": F.least(size, F.lit(search.shingle_words))}
     load = F.col("size") + sum(map(len, search.flips()))
-    items = scan_ranges(items.where(size > 0).withColumns(sized), ["width"], ["item"], through=running_sum(load))
+    so_far = {"reading": running_sum("size"), "part": running_sum(load)}
+    items = scan_ranges(items.where(size > 0).withColumns(sized), ["width"], ["size", "item"], **so_far)
     shingles = _shingles(F.col("words"), F.col("width"))
     described = {
-        "part": F.floor((F.col("through") - load) / search.part_rows),
+        **{name: F.floor(F.col(name) / search.part_rows) for name in so_far},
         "shingles": F.array_distinct(shingles),
         "item_print": _fingerprints(shingles, F.col("size") - F.col("width") + 1)[0],
     }
-    return stage(items.withColumns(described).drop("through"))[0]
+    return stage(items.withColumns(described))[0]
 
 
 def _stretches(texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
@@ -128,10 +135,13 @@ def _stretches(texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
     return tiles.select(*DOCUMENT_KEY, "size", "origin", stretch.alias("stretch")).distinct()
 
 
-def _windows(stretches: DataFrame, width: int) -> DataFrame:
+def _windows(stretches: DataFrame, items: DataFrame, width: int) -> DataFrame:
+    """The windows of these items' sizes. Stretches are small but costly, so they are spread over all tasks."""
+    sized = stretches.join(F.broadcast(items.select("size").distinct()), "size")
+    spread = sized.repartition(shuffle_partitions(items.sparkSession), *DOCUMENT_KEY, "origin")
     shingles = _shingles(F.split("stretch", " "), F.lit(width))
     prints = F.posexplode(_fingerprints(shingles, F.col("size") - width + 1))
-    return stretches.select("*", prints.alias("offset", "window_print"))
+    return spread.select("*", prints.alias("offset", "window_print"))
 
 
 def _candidates(windows: DataFrame, items: DataFrame, search: Search) -> DataFrame:
