@@ -12,13 +12,14 @@ text are passed over without being fingerprinted, which changes no result. No te
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.hamming import flip_masks
-from millrace.llm.rows import DOCUMENT_KEY, document_key, let, stage
+from millrace.llm.rows import DOCUMENT_KEY, document_key, let, stage, with_findings
 from millrace.operators.columns import union_all
 from millrace.operators.ordered import running_sum, scan_ranges
 from millrace.session import shuffle_partitions
@@ -66,15 +67,12 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Se
     and one shorter than a shingle is a single shingle. Ids may be null, and items with one id count as versions
     of one item. Repeated rows each get their row. An empty benchmark flags nothing.
     """
-    rows = docs.select(*document_key(), F.struct("*").alias("document"))
-    flagged = rows.join(_matches(docs, benchmark, search), DOCUMENT_KEY, "left")
-    return flagged.select("document", F.coalesce("matches", F.array()).alias("matches"))
+    return with_findings(docs, "matches", partial(_matches, docs, benchmark, search))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """The rows of ``docs`` in which `flag_contaminated` finds nothing, with all their columns unchanged."""
-    rows = docs.select(*document_key(), F.struct("*").alias("document"))
-    return rows.join(_matches(docs, benchmark, search), DOCUMENT_KEY, "left_anti").select("document.*")
+    return flag_contaminated(docs, benchmark, search).where(F.size("matches") == 0).select("document.*")
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
@@ -91,7 +89,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame
     best = union_all(found).groupBy(*DOCUMENT_KEY, "item_id").agg(F.min(ranked).alias("best"))
     ordered = F.sort_array(F.collect_list(F.struct("best.rank", "item_id", "best.first_word", "best.distance")))
     matches = F.transform(ordered, lambda match: match.withField("similarity", -match["rank"]).dropFields("rank"))
-    return stage(best.groupBy(*DOCUMENT_KEY).agg(matches.alias("matches")))[0]
+    return best.groupBy(*DOCUMENT_KEY).agg(matches.alias("matches"))
 
 
 def _items(benchmark: DataFrame, search: Search) -> DataFrame:

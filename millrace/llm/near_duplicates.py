@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from millrace.llm.hamming import hamming_links
-from millrace.llm.rows import DOCUMENT_KEY, document_key, look_up, stage
+from millrace.llm.rows import DOCUMENT_KEY, distill, document_key, look_up, stage
 from millrace.operators.graph import connected_components
 
 # The seed of Spark's own xxhash64, so that a fingerprint can also be worked out in SQL.
@@ -70,7 +70,7 @@ def _leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Da
     texts = docs.select("doc_id", *document_key(), F.col("text").cast("binary").alias("text"))
     schema = texts.drop("text").withColumn("fingerprint", F.lit(None).cast("long")).schema
     prints, count = stage(texts.mapInArrow(partial(_fingerprinted, shingle_words=shingle_words), schema))
-    links, _ = stage(hamming_links(prints, max_distance))
+    links, _ = distill(partial(hamming_links, prints, max_distance))
     labels = connected_components(links).toDF("fingerprint", "label")
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *DOCUMENT_KEY, "fingerprint")
     firsts = prints.groupBy("fingerprint").agg(F.min(row).alias("first"))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from millrace.llm.batches import binary_array, flat_bytes, opens_run, slices_by_weight, small_batches
-from millrace.llm.rows import DOCUMENT_KEY, document_key, let, look_up, stage
+from millrace.llm.rows import DOCUMENT_KEY, distill, document_key, let, look_up, stage, with_findings
 from millrace.llm.suffix_arrays import MAX_SYMBOLS, SEPARATOR, common_prefixes, records_in_several, suffix_array
 from millrace.session import shuffle_partitions
 
@@ -60,18 +60,7 @@ def find_repeated_spans(docs: DataFrame, min_bytes: int = 400, shard_bytes: int
     """
     if not 1 <= min_bytes <= _STRETCH_WINDOWS or not 1 <= shard_bytes <= MAX_SYMBOLS:
         raise ValueError(f"min_bytes must be 1 to {_STRETCH_WINDOWS}, and shard_bytes 1 to {MAX_SYMBOLS}")
-    texts = docs.select(*document_key(), F.col("text").cast("binary").alias("bytes"))
-    texts = texts.where(F.length("bytes") >= min_bytes)
-    segments, count = _segments_with_shared_anchors(texts, min_bytes)
-    repeats = _repeated_windows(texts, segments, min_bytes, shard_bytes)
-    span = F.struct(
-        (F.col("start") + F.col("first_window")).alias("start"),
-        (F.col("start") + F.col("last_window") + min_bytes).alias("stop"),
-    )
-    covered = look_up(segments, count, repeats, _DIGEST).groupBy(*DOCUMENT_KEY).agg(F.collect_set(span).alias("spans"))
-    spans, _ = stage(_joined_spans(covered))
-    rows = docs.select(*document_key(), F.struct("*").alias("document")).join(spans, DOCUMENT_KEY, "left")
-    rows = rows.select("document", F.coalesce("spans", F.array()).alias("spans"))
+    rows = with_findings(docs, "spans", partial(_spans, docs, min_bytes, shard_bytes))
     return rows.withColumn("kept", _around(F.col("document.text"), F.col("spans")))
 
 
@@ -88,11 +77,24 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 400, shard_bytes: in
     return cut.where(F.col("untouched") | (F.col("document.text") != "")).select("document.*")
 
 
-def _segments_with_shared_anchors(texts: DataFrame, min_bytes: int) -> tuple[DataFrame, int]:
+def _spans(docs: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
+    texts = docs.select(*document_key(), F.col("text").cast("binary").alias("bytes"))
+    texts = texts.where(F.length("bytes") >= min_bytes)
+    segments, count = distill(partial(_segments_with_shared_anchors, texts, min_bytes))
+    repeats = _repeated_windows(texts, segments, min_bytes, shard_bytes)
+    span = F.struct(
+        (F.col("start") + F.col("first_window")).alias("start"),
+        (F.col("start") + F.col("last_window") + min_bytes).alias("stop"),
+    )
+    covered = look_up(segments, count, repeats, _DIGEST).groupBy(*DOCUMENT_KEY).agg(F.collect_set(span).alias("spans"))
+    return _joined_spans(covered)
+
+
+def _segments_with_shared_anchors(texts: DataFrame, min_bytes: int) -> DataFrame:
     segments, count = stage(texts.mapInArrow(partial(_cut_segments, min_bytes=min_bytes), _SEGMENTS))
     anchors = segments.groupBy("anchor").agg(F.sum(F.col("recurs") + 1).alias("occurrences"))
     shared = anchors.where(F.col("occurrences") > 1).select("anchor")
-    return stage(look_up(segments.drop("recurs"), count, shared, ["anchor"], "left_semi"))
+    return look_up(segments.drop("recurs"), count, shared, ["anchor"], "left_semi")
 
 
 def _repeated_windows(texts: DataFrame, segments: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:

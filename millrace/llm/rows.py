@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import copy_context
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.operators.joins import MAX_BROADCAST_BYTES
 from millrace.operators.skew import find_hot_keys, salted_join
-from millrace.scratch import save_counting
+from millrace.scratch import save_counting, scratch_scope
 
 DOCUMENT_KEY = ["id_hash", "text_hash"]
 
 _CELLS_AT_ONCE = 1 << 18
+_BYTES_PER_KEY = 64
 
 # Left alone, shuffle files stay until a garbage collection, so a job of many steps holds them all at once. And a
 # batch of 10,000 texts is buffered several times over on its way to Python, outside the memory that Spark manages.
@@ -39,6 +42,24 @@ def stage(df: DataFrame, weight: Column | None = None) -> tuple[DataFrame, int]:
         return save_counting(df, weight)
 
 
+def distill(build: Callable[[], DataFrame], weight: Column | None = None) -> tuple[DataFrame, int]:
+    """`stage` what ``build`` returns, and remove the tables that it staged on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(stage, build(), weight)
+
+
+def with_findings(docs: DataFrame, name: str, search: Callable[[], DataFrame]) -> DataFrame:
+    """Each row of ``docs`` as the struct ``document``, with the array ``name`` that ``search`` has for its key.
+
+    The findings are broadcast if their measured size allows it. Only beyond that are the texts shuffled to them.
+    """
+    found, size = distill(search, _BYTES_PER_KEY + F.octet_length(F.to_json(name)))
+    rows = docs.select(*document_key(), F.struct("*").alias("document"))
+    rows = rows.join(F.broadcast(found) if size <= MAX_BROADCAST_BYTES else found, DOCUMENT_KEY, "left")
+    return rows.select("document", F.coalesce(name, F.array()).alias(name))
+
+
 def look_up(facts: DataFrame, rows: int, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a staged table of at most so many ``rows`` to ``lookup``, with its hot keys salted."""
     return salted_join(facts, lookup, on, how, find_hot_keys(facts, on, rows))

@@ -89,3 +89,13 @@ def test_cutting_takes_broken_characters_along_and_drops_emptied_rows(spark):
 
 def test_an_empty_table_has_no_repeats(spark):
     assert_exact(spark, [], 400)
+
+
+def test_spans_beyond_the_broadcast_limit_are_joined_by_a_shuffle(spark, monkeypatch, capsys):
+    monkeypatch.setattr("millrace.llm.rows.MAX_BROADCAST_BYTES", 100)
+    rows = [(1, "one same text"), (2, "the same text"), (3, None)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = find_repeated_spans(documents(spark, rows), 8)
+        found.explain()
+        assert_rows(found.select("document.doc_id", "spans", "kept"), by_brute_force(rows, 8))
+    assert "Broadcast" not in capsys.readouterr().out
