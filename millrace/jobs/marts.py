@@ -32,6 +32,12 @@ class Mart:
 # These are most of a booking's bytes, so the quarantine goes without them. Its row_seq leads back to the source.
 _FREE_TEXT = ("material_text", "operation_text")
 
+# What plans must know of a whole extract before they can filter it: the newest booking, and the period keys.
+_FACTS = {
+    "labor": order_flow.newest_step_end,
+    "purchase_history": lambda: F.collect_set(F.when(is_period_key(), F.col("period_key"))),
+}
+
 _OVS_INPUTS = ("ovs_orders", "routing", "quarter_calendar")
 _PRICE_INPUTS = ("purchase_history", "frames", "extra_exclusions")
 
@@ -72,40 +78,44 @@ def build_marts(extracts: Extracts, names: Sequence[str]) -> dict[str, DataFrame
 
 
 def publish_marts(
-    extracts: Extracts, names: Sequence[str], results: Store, quarantine: Store | None = None, label: str = ""
+    extracts: Extracts,
+    names: Sequence[str],
+    results: Store,
+    quarantine: Store | None = None,
+    label: str = "",
+    fewest_scans: bool = False,
 ) -> None:
     """Replace the tables of these marts in ``results`` and leave its other tables alone.
 
     Rows skipped for a malformed number replace the table of their extract's name in ``quarantine``.
+    With ``fewest_scans``, that pass also finds the newest booking or the period keys. The marts then
+    wait for it, which suits a run whose other tasks keep the cluster busy meanwhile.
     """
 
     def publish(table: str, build: Callable[[], DataFrame]) -> None:
         results.table(table).replace(build(), label)
 
+    def set_aside(source: str, fact: Column | None = None) -> object:
+        rows, seen = getattr(extracts, source).drop(*_FREE_TEXT), Observation()
+        rows = rows if fact is None else rows.observe(seen, fact.alias("fact"))
+        quarantine.table(source).replace(rows_with_malformed_numbers(rows, source), label)
+        return None if fact is None else seen.get["fact"]
+
     parsed = {MARTS[name].parses for name in names if quarantine and MARTS[name].parses}
-    sinks = {source: partial(quarantine.table(source).replace, label=label) for source in parsed}
-    inspections = _inspections(extracts, **sinks)
+    on_the_way = {source: fact() for source, fact in _FACTS.items() if fewest_scans and source in parsed}
+    passes = {source: once(partial(set_aside, source, on_the_way.get(source))) for source in parsed}
+    inspections = _inspections(extracts) | {source: passes[source] for source in on_the_way}
     writes = (partial(publish, *pair) for pair in _builders(extracts, names, inspections).items())
-    concurrently(extracts.spark, *(inspections[source] for source in parsed), *writes)
+    concurrently(extracts.spark, *passes.values(), *writes)
 
 
-def _inspections(extracts: Extracts, **sinks: Callable[[DataFrame], object]) -> dict[str, Callable[[], object]]:
-    """For each extract, the one pass that finds what plans need to know of it and sends malformed rows to its sink."""
-    key = F.col("period_key")
-    facts = {
-        "labor": order_flow.newest_step_end,
-        "purchase_history": lambda: F.collect_set(F.when(is_period_key(key), key)),
-        "ovs_orders": lambda: F.count("*"),
-    }
+def _inspections(extracts: Extracts) -> dict[str, Callable[[], object]]:
+    """Functions that find the `_FACTS`, each by a narrow scan of its own and at most once."""
 
     def inspect(source: str) -> object:
-        rows, fact, seen = getattr(extracts, source), facts[source]().alias("fact"), Observation()
-        if source not in sinks:
-            return rows.agg(fact).first()["fact"]
-        sinks[source](rows_with_malformed_numbers(rows.drop(*_FREE_TEXT).observe(seen, fact), source))
-        return seen.get["fact"]
+        return getattr(extracts, source).agg(_FACTS[source]()).first()[0]
 
-    return {source: once(partial(inspect, source)) for source in facts}
+    return {source: once(partial(inspect, source)) for source in _FACTS}
 
 
 def _builders(

@@ -75,7 +75,7 @@ def refresh_marts(
     def run_task(task: str, marts: tuple[str, ...]) -> None:
         for retries_left in range(RETRIES, -1, -1):
             try:
-                publish_marts(extracts, marts, results, quarantine, label=f"{run_id}.{attempt}")
+                publish_marts(extracts, marts, results, quarantine, f"{run_id}.{attempt}", fewest_scans=True)
                 break
             except Exception as error:
                 if not retries_left:
