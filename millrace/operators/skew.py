@@ -28,6 +28,8 @@ _SAMPLED_ROWS_AT_LIMIT = 100
 # This many pieces spread a key evenly over all tasks. More would only multiply its lookup rows.
 _PIECES_PER_PARTITION = 8
 
+_UNFIT_FOR_SALT = re.compile(r"\b(double|float|map|variant)\b(?!:)")
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -91,7 +93,8 @@ def salted_join(
 
     Only the lookup rows of hot keys are copied. ``hot`` may be on a subset of ``on``. The salt is a hash
     of the row, so that a retried task repeats it, and the rows of a hot key should therefore differ.
-    Floating-point columns are left out of it, since a recomputed sum can change in its last digit.
+    Floating-point columns are left out of it, since a recomputed sum can change in its last digit,
+    and so are maps and variants, which Spark does not hash.
     """
     hot = find_hot_keys(facts, on) if hot is None else hot
     salted, copied, keys = _salt(facts, lookup, on, hot)
@@ -122,7 +125,7 @@ def _salt(
         raise TypeError(f"The keys {mismatched} must have the same type on both sides, or they hash differently")
     if not hot:
         return facts, lookup, list(on)
-    stable = [name for name, kind in fact_types.items() if name in on or not re.search("double|float", kind)]
+    stable = [name for name, kind in fact_types.items() if name in on or not _UNFIT_FOR_SALT.search(kind)]
     salt = F.pmod(F.xxhash64(*stable), F.col("_pieces"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
     salted = hot.with_pieces(facts).withColumn("_salt", salt).drop("_pieces")

@@ -121,6 +121,14 @@ def test_salted_join_equals_a_plain_join(spark, how):
     assert_rows(salted_join(facts, lookup, ["key"], how), tuples(facts.join(lookup, "key", how)))
 
 
+def test_salted_join_carries_columns_that_cannot_be_hashed(spark):
+    unhashable = {"tags": F.create_map(F.lit("a"), "id"), "extra": F.parse_json(F.lit("{}"))}
+    facts = skewed(spark).withColumns(unhashable).withColumn("id", F.struct(F.col("id").alias("map")))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = salted_join(facts, spark.range(-1, 900).toDF("key"), ["key"]).drop("extra")
+        assert joined.count() == facts.count() and largest_share(joined) < 1 / 5
+
+
 def test_a_small_join_with_a_large_result_is_spread(spark):
     arrivals, exits = (spark.range(rows, numPartitions=1).toDF(name) for name, rows in (("start", 20), ("end", 2000)))
     arrivals, exits = (save(side.withColumn("node", F.lit("hub"))) for side in (arrivals, exits))
