@@ -53,10 +53,16 @@ def with_findings(docs: DataFrame, name: str, search: Callable[[], DataFrame]) -
     """Each row of ``docs`` as the struct ``document``, with the array ``name`` that ``search`` has for its key.
 
     The findings are broadcast if their measured size allows it. Only beyond that are the texts shuffled to them.
+    The rows of a hot id may be equal in every column, so they are salted by the partition that they come from,
+    which a retried task repeats.
     """
     found, size = distill(search, _BYTES_PER_KEY + F.octet_length(F.to_json(name)))
     rows = docs.select(*document_key(), F.struct("*").alias("document"))
-    rows = rows.join(F.broadcast(found) if size <= MAX_BROADCAST_BYTES else found, DOCUMENT_KEY, "left")
+    if size <= MAX_BROADCAST_BYTES:
+        rows = rows.join(F.broadcast(found), DOCUMENT_KEY, "left")
+    else:
+        hot = find_hot_keys(rows, ["id_hash"])
+        rows = salted_join(rows.withColumn("origin", F.spark_partition_id()), found, DOCUMENT_KEY, "left", hot)
     return rows.select("document", F.coalesce(name, F.array()).alias(name))
 
 
