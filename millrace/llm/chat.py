@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.rows import let, stage
-from millrace.operators.ordered import rank_in_group, scan_groups
-from millrace.operators.skew import find_hot_keys
+from millrace.operators.ordered import rank_in_group, scan_ranges
+from millrace.operators.skew import find_hot_keys, max_group_rows
 
 START, DELTA, EDIT, REGENERATE, DELETE = "start", "delta", "edit", "regenerate", "delete"
 
 _LAST_SEQ = (1 << 63) - 1
 
+# A conversation of more events is busy: too large to be held as one array.
+_EVENTS_AT_ONCE = 1 << 14
+
 
 @dataclass(frozen=True)
 class Template:
@@ -71,25 +75,18 @@ def fold_events(events: DataFrame, block_bits: int = 10) -> DataFrame:
     in a fixed order, deltas last, and a null number comes after all others. A null text or role is empty, null ids
     are ids like any other, and a null or unknown kind is ignored, as are other columns. An empty log gives no rows.
 
-    Folding is associative. So blocks of ``2 ** block_bits`` numbers are folded apart and then folded together, and no
-    task gets all events of a busy conversation.
+    An ordinary conversation is shuffled once, and rendering it needs no further shuffle. A busy one must not meet in
+    one task. Folding is associative, so its blocks of ``2 ** block_bits`` numbers are folded apart and then together.
     """
     kind = F.col("kind")
     seq = F.coalesce(F.col("seq").cast("long"), F.lit(_LAST_SEQ))
     change = _change(seq, kind == DELTA, kind == DELETE, F.col("role"), F.coalesce("text", F.lit("")))
     known = events.where(kind.isin(START, DELTA, EDIT, REGENERATE, DELETE))
-    changes = known.select(
-        "conv_id", "message_id", F.shiftright(seq, block_bits).alias("block"), change.alias("change")
-    )
-    folded = let(F.sort_array(F.collect_set("change")), _fold).alias("change")
-    blocks = changes.groupBy("conv_id", "message_id", "block").agg(folded)
-    final = blocks.groupBy("conv_id", "message_id").agg(folded).select("conv_id", "message_id", "change.*")
-    final, count = stage(final)
-    messages = final.where(~F.col("deletes"))
-    hot = find_hot_keys(messages, ["conv_id"], count)
-    numbered = scan_groups(messages, ["conv_id"], ["seq", "message_id"], hot, rank=rank_in_group())
-    return numbered.select(
-        "conv_id", (F.col("rank") - 1).alias("position"), F.coalesce("role", F.lit("")).alias("role"), "text"
+    changes = known.select("conv_id", "message_id", change.alias("change"))
+    busy = find_hot_keys(events, ["conv_id"], limit=min(_EVENTS_AT_ONCE, max_group_rows(events.sparkSession)))
+    messages = busy.route(changes, _fold_whole, partial(_fold_in_blocks, block_bits=block_bits))
+    return messages.select(
+        "conv_id", F.col("position").cast("long"), F.coalesce("role", F.lit("")).alias("role"), "text"
     )
 
 
@@ -157,6 +154,39 @@ def _change(seq: Column, appends: Column, deletes: Column, role: Column, text: C
     )
 
 
+def _fold_whole(changes: DataFrame) -> DataFrame:
+    """The messages of conversations that fit an array. Sorted, it has each message's changes side by side."""
+
+    def messages(log: Column) -> Column:
+        def at_edge(step: int) -> Column:
+            def is_edge(n: Column) -> Column:
+                neighbor = F.get(log, n + step)
+                return neighbor.isNull() | ~neighbor["message_id"].eqNullSafe(log[n]["message_id"])
+
+            return F.filter(F.sequence(F.lit(0), F.size(log) - 1), is_edge)
+
+        def message(first: Column, last: Column) -> Column:
+            final = let(F.transform(F.sequence(first, last), lambda n: log[n]["change"]), _fold)
+            return F.struct(log[first]["change"]["seq"], log[first]["message_id"], final.alias("final"))
+
+        ordered = F.sort_array(F.zip_with(at_edge(-1), at_edge(1), message))
+        return F.filter(ordered["final"], lambda final: ~final["deletes"])
+
+    logs = changes.groupBy("conv_id").agg(F.sort_array(F.collect_set(F.struct("message_id", "change"))).alias("log"))
+    numbered = logs.select("conv_id", F.posexplode(messages(F.col("log"))).alias("position", "final"))
+    return numbered.select("conv_id", "position", "final.role", "final.text")
+
+
+def _fold_in_blocks(changes: DataFrame, block_bits: int) -> DataFrame:
+    """The same as `_fold_whole`, for conversations of any size."""
+    folded = let(F.sort_array(F.collect_set("change")), _fold).alias("change")
+    blocks = changes.groupBy("conv_id", "message_id", F.shiftright("change.seq", block_bits)).agg(folded)
+    final = blocks.groupBy("conv_id", "message_id").agg(folded).select("conv_id", "message_id", "change.*")
+    staying = stage(final)[0].where(~F.col("deletes"))
+    numbered = scan_ranges(staying, ["conv_id"], ["seq", "message_id"], rank=rank_in_group())
+    return numbered.select("conv_id", (F.col("rank") - 1).alias("position"), "role", "text")
+
+
 def _fold(changes: Column) -> Column:
     """Sorted changes as one: the last that replaces the text, with all that append after it."""
 

@@ -8,6 +8,7 @@ from hashlib import sha256
 import pytest
 
 from millrace.llm.chat import Template, digest_conversations, fold_events, render_conversations
+from millrace.operators.skew import GROUP_ROWS_SETTING
 from tests.llm.corpus import with_clashing_columns
 from tests.support import SPLIT_SMALL_GROUPS, assert_rows, frame, settings, watched
 
@@ -28,18 +29,38 @@ def replay(events):
         yield from ((conv_id, position, *message) for position, message in enumerate(staying))
 
 
-@pytest.mark.parametrize("block_bits", [0, 4, 20])
-def test_a_shuffled_log_with_repeats_folds_to_its_replay(spark, block_bits):
+@pytest.mark.parametrize("block_bits, busy_from", [(0, "25"), (4, "25"), (20, "25"), (5, "650"), (10, "200000")])
+def test_a_shuffled_log_with_repeats_folds_to_its_replay(spark, block_bits, busy_from):
     rng = random.Random(block_bits)
     kinds = ["start", "edit", "regenerate", "delete", "typing", None, *["delta"] * 8]
     choices = [None, *range(60)], kinds, ["user", "assistant", None, None], ["a", "🔧 ", "", None]
     events = [(rng.choice([1, 1, 2, None]), seq, *map(rng.choice, choices)) for seq in range(1, 1500)]
     events += [(1, None, 0, "delta", None, "last " * 50_000), *rng.sample(events, 300)]
     rng.shuffle(events)
-    with settings(spark, SPLIT_SMALL_GROUPS):
+    with settings(spark, {**SPLIT_SMALL_GROUPS, GROUP_ROWS_SETTING: busy_from}):
         assert_rows(fold_events(with_clashing_columns(frame(spark, EVENTS, events)), block_bits), replay(events))
 
 
+@pytest.mark.parametrize("busy_from", ["1", "200000"])
+def test_events_with_one_number_apply_deltas_last_and_order_messages_by_id(spark, busy_from):
+    events = [
+        *((1, 5, 2, "delta", None, "b"), (1, 5, 2, "start", "assistant", "a"), (1, 5, 1, "start", "user", "q")),
+        *((1, 5, None, "start", None, None), (2, 1, 1, "start", "user", "gone"), (2, 2, 1, "delete", None, None)),
+    ]
+    with settings(spark, {GROUP_ROWS_SETTING: busy_from}):
+        folded = fold_events(frame(spark, EVENTS, events))
+        assert_rows(folded, [(1, 0, "", ""), (1, 1, "user", "q"), (1, 2, "assistant", "ab")])
+
+
+def test_ordinary_conversations_are_shuffled_once_from_log_to_digest(spark, tmp_path):
+    events = [(seq % 50, seq, seq // 150, "delta", "assistant", "word ") for seq in range(900)]
+    with watched(spark, tmp_path / "log") as activity:
+        digests = digest_conversations(render_conversations(fold_events(frame(spark, EVENTS, events))))
+        assert_rows(digests.select("conv_id", "n_turns", "loss_chars"), [(conv_id, 6, 90) for conv_id in range(50)])
+    assert len(re.findall(r"\(\d+\) Exchange", activity.plans[-1])) == 1
+    assert not re.search("EvalPython|InArrow|InPandas", "".join(activity.plans))
+
+
 def test_the_mask_covers_the_assistants_text_and_no_marker(spark):
     messages = frame(spark, MESSAGES, [(1, 1, "assistant", "🔧</s>"), (1, 0, "user", "a\\b")])
     text = "<s>[INST]user[/INST]a\\\\b</s><s>[INST]assistant[/INST]🔧<\\/s></s>"
