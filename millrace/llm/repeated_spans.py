@@ -69,9 +69,36 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 400, shard_bytes: in
 
     A character that a span cuts through goes with it. Null and empty texts, and all other columns, stay as they are.
     """
-    found = find_repeated_spans(docs, min_bytes, shard_bytes)
+    return _without_spans(find_repeated_spans(docs, min_bytes, shard_bytes))
+
+
+def remove_repeated_passages(
+    docs: DataFrame, min_bytes: int = 400, min_words: int = 51, match_bytes: int = 250
+) -> DataFrame:
+    """Like `remove_repeated_spans`, but a passage under ``min_bytes`` goes too if it has ``min_words``.
+
+    Spans are found with strings of ``match_bytes``, and those that reach neither size stay. So nothing shorter than
+    that is ever cut; the default is fifty words of four letters. Words are the runs between ASCII white space, and
+    a part of one at either end of a span counts.
+    """
+    if match_bytes > min_bytes:
+        raise ValueError("match_bytes must not exceed min_bytes")
+
+    def passages(content: Column) -> Column:
+        def is_passage(span: Column) -> Column:
+            size = span["stop"] - span["start"]
+            words = F.regexp_count(F.substring(content, span["start"] + 1, size).cast("string"), F.lit(r"\S+"))
+            return (size >= min_bytes) | (words >= min_words)
+
+        return F.filter("spans", is_passage)
+
+    found = find_repeated_spans(docs, match_bytes)
+    return _without_spans(found.withColumn("spans", let(F.col("document.text").cast("binary"), passages)))
+
+
+def _without_spans(found: DataFrame) -> DataFrame:
     untouched = F.size("spans") == 0
-    rest = F.array_join(F.transform("kept", _whole_characters), "")
+    rest = F.array_join(F.transform(_around(F.col("document.text"), F.col("spans")), _whole_characters), "")
     text = F.when(untouched, F.col("document.text")).otherwise(rest)
     cut = found.select(F.col("document").withField("text", text).alias("document"), untouched.alias("untouched"))
     return cut.where(F.col("untouched") | (F.col("document.text") != "")).select("document.*")

@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 
-from millrace.llm.repeated_spans import find_repeated_spans, remove_repeated_spans
+from millrace.llm.repeated_spans import find_repeated_spans, remove_repeated_passages, remove_repeated_spans
 from millrace.llm.suffix_arrays import SEPARATOR, common_prefixes, records_in_several, suffix_array
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import SPLIT_SMALL_GROUPS, assert_rows, settings
@@ -87,8 +87,23 @@ def test_cutting_takes_broken_characters_along_and_drops_emptied_rows(spark):
     assert_rows(cut.select("doc_id", "text"), [(1, "one  end"), (2, "two  fin"), (5, None), (6, "")])
 
 
+def test_a_passage_goes_from_51_words_or_400_bytes_on(spark):
+    def words(letter, count):
+        return " ".join(f"{letter}{n:04}" for n in range(count))
+
+    going, staying = [words("a", 51), words("b", 99).replace(" ", "")[:400]], [words("c", 50), "d" + "検" * 83]
+    rows = [(n, frame.format(text)) for n, text in enumerate(going + staying) for frame in ("<{}>", "({})")]
+    rows += [(5, f"é{words('e', 51)}🔧"), (6, f"ũ{words('e', 51)}🔨"), *odd_rows()]
+    left = [(n, text[0] + text[-1] if n in (0, 1) else text) for n, text in rows if n not in (5, 6, 904)]
+    docs = documents(spark, rows)
+    cut = remove_repeated_passages(docs)
+    assert cut.dtypes == docs.dtypes
+    assert_rows(cut.select("doc_id", "text"), left)
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert_exact(spark, [], 400)
+    assert_rows(remove_repeated_passages(documents(spark, [])), [])
 
 
 def test_spans_beyond_the_broadcast_limit_are_joined_by_a_shuffle(spark, monkeypatch, capsys):
