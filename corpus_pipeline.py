@@ -24,7 +24,7 @@ from millrace.llm.queries import (
     read_table,
     word_vocabulary,
 )
-from millrace.llm.repeated_spans import remove_repeated_spans
+from millrace.llm.repeated_spans import remove_repeated_passages
 from millrace.scratch import scratch_path, scratch_scope
 from millrace.session import build_session
 
@@ -40,8 +40,8 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that occur more than once, and count the characters anew. Documents left empty go."""
-    cut = remove_repeated_spans(docs, REPEAT_BYTES)
+    """Cut out repeated passages of 400 bytes or over 50 words, and count the characters anew. Emptied documents go."""
+    cut = remove_repeated_passages(docs, REPEAT_BYTES)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
