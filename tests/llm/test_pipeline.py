@@ -38,6 +38,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     clean |= {None: (prose(50, 100), None), 51: (prose(51, 30_000), "en")}
     planted = {20: None, 21: "12 34", 22: clean[0][0], 23: clean[3][0] + " more", 26: f"{prose(26, 80)} {item}"}
     planted |= {24: f"{prose(24, 150)}({passage})", 25: f"[{passage}]{prose(25, 150)}"}
+    brief = " ".join(word[:5].ljust(5, "e") for word in prose(102, 52).split())
+    planted |= {27: f"{prose(27, 150)}({brief})", 28: f"[{brief}]{prose(28, 150)}"}
     texts = clean | {n: (text, "en") for n, text in planted.items()}
     rows = [(n, text, lang, lang, text and len(text)) for n, (text, lang) in texts.items()]
     frame(spark, "item_id long, text string", [(0, item)]).write.parquet(str(tmp_path / "benchmark.parquet"))
@@ -48,6 +50,7 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
         assert docs.dtypes == before.dtypes
         assert_rows(docs.select("doc_id"), zip(staying.elements()))
     left = {n: text for n, (text, _) in clean.items()} | {24: f"{prose(24, 150)}()", 25: f"[]{prose(25, 150)}"}
+    left |= {27: f"{prose(27, 150)}()", 28: f"[]{prose(28, 150)}"}
     assert_rows(docs.select("doc_id", "text", "n_chars"), [(n, text, len(text)) for n, text in left.items()])
     assert_rows(corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).select("doc_id").distinct(), zip(left))
 
