@@ -2,8 +2,9 @@
 
 It follows Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression" (2005). One predictor for each
 context of 0 to 5 bytes looks up, in a hashed table, how often a 0 and a 1 came next. A mixer adds up their log odds
-with one of many sets of weights, gated by the bit's place and by how well the longest context is known. An adaptive
-probability map then refines the sum. Weights and map learn online, from the error of each prediction.
+with gated weights: a predictor's weight is chosen by how well its own context and the longest one are known, and by
+whether its context has only ever seen one outcome. An adaptive probability map then refines the sum. Weights and map
+learn online, from the error of each prediction.
 
 A byte's eight predictions depend only on its *gram*: itself and the five bytes before it. So the corpus is reduced
 to its grams with their counts, and the bits of a gram are worked through once however often it occurs.
@@ -42,7 +43,7 @@ _LEARNING_RATE = 0.05
 
 _PRIOR_COUNT = np.float32(0.4)
 _CONFIDENCE_LEVELS = 10
-_GATES = 8 * _CONFIDENCE_LEVELS
+_GATES = 2 * _CONFIDENCE_LEVELS**2
 _WEIGHTS = len(_ORDERS) * _GATES
 
 # The map has a point at every whole log odds within this bound, for each of the 255 beginnings of a byte.
@@ -141,8 +142,10 @@ class _Prediction:
     def __init__(self, counts: np.ndarray, beginnings: np.ndarray, parameters: np.ndarray):
         zeros, ones = counts[..., 0], counts[..., 1]
         self.inputs = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT))
-        confidence = np.minimum(np.log2(zeros[-1] + ones[-1] + 1), _CONFIDENCE_LEVELS - 1).astype(np.int64)
-        self.weights = 8 * confidence + np.arange(8) + _GATES * np.array(_ORDERS)[:, None, None]
+        confidence = np.minimum(np.log2(zeros + ones + 1), _CONFIDENCE_LEVELS - 1).astype(np.uint8)
+        # The longest context is in every gate, so its own predictor looks at the next shorter one instead.
+        pairs = _CONFIDENCE_LEVELS * confidence[-1] + confidence[np.minimum(_ORDERS, _CONTEXT_BYTES - 1)]
+        self.weights = 2 * pairs + (np.minimum(zeros, ones) == 0) + _GATES * np.array(_ORDERS)[:, None, None]
         self.mixed = (parameters[self.weights] * self.inputs).sum(axis=0).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
         self.between, point = np.modf(self.mixed + _MAX_LOG_ODDS)
         self.point = _WEIGHTS + _MAP_POINTS * beginnings + point.astype(np.int64)
