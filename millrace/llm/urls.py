@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain, combinations
+from itertools import chain, combinations, islice
 
 import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.rows import let, look_up, stage
+from millrace.llm.rows import let, stage
 from millrace.session import shuffle_partitions
 
 ALLOW, BLOCK = "allow", "block"
@@ -21,6 +22,12 @@ _ADDRESS = r"(?s)://([^/?#]*)([^?#]*)([^#]*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _MAX_TOKEN_CHARS = 80
 
+# FP-growth lists all subsets of a frequent basket, so wider ones are counted level by level. No result depends on it.
+_SHORT_BASKET_TOKENS = 10
+_COMBINATIONS_AT_ONCE = 1 << 14
+
+_Tokens = tuple[str, ...]
+
 
 @dataclass(frozen=True)
 class AssociationRule:
@@ -59,43 +66,53 @@ def mine_rules(
     min_support: float = 0.005,
     min_pages: int = 10,
     max_rule_tokens: int = 3,
-    basket_tokens: int = 10,
 ) -> list[AssociationRule]:
     """The token combinations that mark a ``url`` as ``bad``, the most confident first.
 
-    FP-growth finds the combinations in a ``min_support`` share of the bad pages, and in ``min_pages`` at least. All
-    labelled pages are then counted for each. A rule needs ``min_confidence``, and goes if a part of it is a rule too.
+    A rule has up to ``max_rule_tokens`` that occur together in a ``min_support`` share of the bad pages, and in
+    ``min_pages`` at least. It needs ``min_confidence`` among all labelled pages, and no part of it may be a rule too.
+    All such rules are found, however many tokens an address has.
 
-    FP-growth lists all subsets of a frequent address, so it is given each bad page's ``basket_tokens`` most telling
-    tokens. That bounds the combinations at ``C(basket_tokens, n) / min_support`` for each length n, whatever the input.
+    Combinations grow by a token at a time. A rule grows no further, and nor does a combination that has the same
+    pages as one of its parts: any rule with it would hold with just that part.
     Rows with a null label are ignored, a null address has no tokens, and repeated rows count each time.
     """
     pages = labelled.where(F.col("bad").isNotNull()).select(url_tokens(F.col("url")).alias("tokens"), "bad")
-    pages, bad_pages = stage(pages.withColumn("page", F.monotonically_increasing_id()), F.col("bad"))
-    needed = max(min_pages, min_support * bad_pages, 1)
-    if bad_pages < needed:
+    pages, bad_pages = stage(pages, F.col("bad"))
+    needed, rules = max(min_pages, min_support * bad_pages, 1), []
+    if bad_pages < needed or max_rule_tokens < 1:
         return []
-    baskets, count = stage(_baskets(pages, bad_pages, needed, basket_tokens))
-    if count < needed:
-        return []
-    partitions = shuffle_partitions(labelled.sparkSession)
-    growth = FPGrowth(itemsCol="tokens", minSupport=(needed - 0.5) / count, numPartitions=partitions)
-    frequent = growth.fit(baskets).freqItemsets.where(F.size("items") <= max_rule_tokens)
-    candidates = sorted(tuple(sorted(tokens)) for tokens, _ in frequent.collect())
-    covered = pages.select(
-        F.explode(_contained(labelled.sparkSession, candidates, F.col("tokens"))).alias("rule"), "bad"
-    )
-    confident = {
-        candidates[rule]: AssociationRule(candidates[rule], bad, bad / seen)
-        for rule, bad, seen in covered.groupBy("rule").agg(F.count_if("bad"), F.count("*")).collect()
-        if bad >= needed and bad / seen >= min_confidence
-    }
-    minimal = [
-        rule
-        for tokens, rule in confident.items()
-        if not any(part in confident for size in range(1, len(tokens)) for part in combinations(tokens, size))
-    ]
-    return sorted(minimal, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
+
+    def frequent(df: DataFrame, held: Column) -> list[Row]:
+        uses = df.select(F.explode(held).alias("held"), "bad").groupBy("held")
+        return uses.agg(F.count_if("bad").alias("bad"), F.count("*")).where(F.col("bad") >= needed).collect()
+
+    def sift(counts: list[tuple[_Tokens, int, int]]) -> dict[_Tokens, int]:
+        """Take the rules out, and return the other combinations with their numbers of pages."""
+        judged = [(AssociationRule(tokens, bad, bad / seen), seen) for tokens, bad, seen in counts]
+        rules.extend(rule for rule, _ in judged if rule.confidence >= min_confidence)
+        return {rule.tokens: seen for rule, seen in judged if rule.confidence < min_confidence}
+
+    growing = sift([((token,), bad, seen) for token, bad, seen in frequent(pages, F.col("tokens"))])
+    if len(growing) > 1 and max_rule_tokens > 1:
+        undecided = F.filter("tokens", lambda token: token.isin(*chain.from_iterable(growing)))
+        baskets = pages.withColumn("tokens", F.sort_array(undecided))
+        is_wide = F.size("tokens") > _SHORT_BASKET_TOKENS
+        baskets, wide_bad = stage(baskets.where(F.size("tokens") > 1), is_wide & F.col("bad"))
+        # A combination that falls short in both the wide and the short baskets falls short of the support in all.
+        in_wide = math.ceil(needed / 2)
+        in_short = math.ceil(needed) - min(wide_bad, in_wide - 1)
+        short = _frequent_in_short(baskets.where(~is_wide & F.col("bad")), in_short, max_rule_tokens)
+        for size in range(2, max_rule_tokens + 1):
+            found = {tokens for tokens in short if len(tokens) == size and _rarest_part(tokens, growing)}
+            if growing and wide_bad >= in_wide:
+                found.update(_frequent_in_wide(baskets.where(is_wide), in_wide, size, growing))
+            if not (candidates := sorted(found)):
+                break
+            counts = frequent(baskets, _contained(labelled.sparkSession, candidates, F.col("tokens")))
+            named = ((candidates[number], bad, seen) for number, bad, seen in counts)
+            growing = sift([(tokens, bad, seen) for tokens, bad, seen in named if seen < _rarest_part(tokens, growing)])
+    return sorted(rules, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
 
 
 def judge_urls(pages: DataFrame, listed: Mapping[str, str], mined: Sequence[AssociationRule]) -> DataFrame:
@@ -144,16 +161,55 @@ def _longest_fit(rules: Mapping[str, str]) -> Column:
     return F.get(F.filter(F.lit(longest_first).cast("array<string>"), fits), 0)
 
 
-def _baskets(pages: DataFrame, bad_pages: int, needed: float, size: int) -> DataFrame:
-    """Of each bad page's frequent ``tokens``, those with the greatest share of bad pages."""
-    uses = pages.select("page", "bad", F.explode("tokens").alias("token"))
-    counts = uses.groupBy("token").agg(F.count_if("bad").alias("bad_pages"), F.count("*").alias("pages"))
-    frequent = counts.where(F.col("bad_pages") >= needed).select(
-        "token", (-F.col("bad_pages") / F.col("pages")).alias("rank")
-    )
-    ranked = look_up(uses.where("bad"), bad_pages, frequent, ["token"]).groupBy("page")
-    telling = F.slice(F.sort_array(F.collect_list(F.struct("rank", "token"))), 1, size)
-    return ranked.agg(telling["token"].alias("tokens"))
+def _rarest_part(tokens: _Tokens, growing: Mapping[_Tokens, int]) -> int:
+    """The fewest pages that ``tokens`` less one of them has, or 0 unless all those parts are ``growing``."""
+    return min(growing.get(part, 0) for part in combinations(tokens, len(tokens) - 1))
+
+
+def _frequent_in_short(baskets: DataFrame, needed: int, max_size: int) -> list[_Tokens]:
+    """The combinations of up to ``max_size`` that lie in so many baskets, by FP-growth."""
+    if (count := baskets.count()) < needed:
+        return []
+    partitions = shuffle_partitions(baskets.sparkSession)
+    growth = FPGrowth(itemsCol="tokens", minSupport=(needed - 0.5) / count, numPartitions=partitions)
+    frequent = growth.fit(baskets).freqItemsets.where(F.size("items").between(2, max_size))
+    return [tuple(sorted(tokens)) for tokens, _ in frequent.collect()]
+
+
+def _frequent_in_wide(baskets: DataFrame, needed: int, size: int, growing: Mapping[_Tokens, int]) -> list[_Tokens]:
+    """The combinations of that ``size`` in so many bad baskets, whose parts are all ``growing`` and on more pages.
+
+    Equal baskets are worked through once.
+    """
+    beginnings = {tokens[:length] for tokens in growing for length in range(1, size)}
+    shared = baskets.sparkSession.sparkContext.broadcast((growing, beginnings))
+
+    def combine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, starts = shared.value
+
+        def grow(start: _Tokens, rest: list[str]) -> Iterator[_Tokens]:
+            for after, token in enumerate(rest, 1):
+                if len(longer := (*start, token)) == size:
+                    yield longer
+                elif longer in starts:
+                    yield from grow(longer, rest[after:])
+
+        rows = (
+            basket | {"tokens": tokens, "rarest_part": rarest}
+            for batch in batches
+            for basket in batch.to_pylist()
+            for tokens in grow((), sorted(basket["tokens"]))
+            if (rarest := _rarest_part(tokens, parts))
+        )
+        while some := list(islice(rows, _COMBINATIONS_AT_ONCE)):
+            yield pa.RecordBatch.from_pylist(some)
+
+    distinct = baskets.groupBy("tokens").agg(F.count_if("bad").alias("bad"), F.count("*").alias("seen"))
+    spread = distinct.where(F.col("bad") > 0).repartition(shuffle_partitions(baskets.sparkSession), "tokens")
+    uses = spread.mapInArrow(combine, "tokens array<string>, bad long, seen long, rarest_part long")
+    counts = uses.groupBy("tokens", "rarest_part").agg(F.sum("bad").alias("bad"), F.sum("seen").alias("seen"))
+    frequent = counts.where((F.col("bad") >= needed) & (F.col("seen") < F.col("rarest_part")))
+    return [tuple(tokens) for (tokens,) in frequent.select("tokens").collect()]
 
 
 def _contained(spark: SparkSession, token_sets: Sequence[tuple[str, ...]], tokens: Column) -> Column:

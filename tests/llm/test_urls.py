@@ -68,7 +68,36 @@ def test_mined_rules_are_the_minimal_confident_ones_and_judge_unseen_pages(spark
 def test_a_frequent_address_with_very_many_tokens_does_not_blow_up(spark):
     wordy = "https://ads.test/" + "/".join(map(str, range(900_000, 900_200)))
     rules = mine_rules(labelled(spark, [(wordy, True)] * 100 + [(url, False) for url, _ in crawl(1, 200)]))
-    assert len(rules) == 10 and rules[0] == AssociationRule(("host:ads",), 100, 1.0)
+    assert len(rules) == 201 and rules[0] == AssociationRule(("host:ads",), 100, 1.0)
+    assert mine_rules(labelled(spark, [(wordy, True), (wordy, False)] * 100)) == []
+
+
+@pytest.mark.parametrize("max_tokens", [3, 4])
+def test_wide_addresses_give_every_minimal_rule(spark, max_tokens):
+    rng, filler, pages = random.Random(0), list("abcdefghijklmnop"), []
+    for _ in range(400):
+        words = {*rng.sample(filler, rng.choice([2, 13])), *rng.sample(["free", "prize", "x", "y", "z", "news"], 3)}
+        pages.append((words, words >= {"free", "prize"} or words >= {"x", "y", "z"} or rng.random() < 0.1))
+    # These pairs reach the support of ten only with their wide and short addresses together.
+    for wide in (1, 4, 5, 9):
+        pair = [f"{wide}0", f"{wide}1"]
+        pages += [({*pair, *filler}, True)] * wide + [({*pair}, True)] * (10 - wide)
+        pages += [({word}, False) for word in pair] * 40
+    seen, bad_seen = Counter(), Counter()
+    for words, bad in pages:
+        tokens = ["host:test", *sorted(f"path:{word}" for word in words)]
+        subsets = [subset for size in range(max_tokens) for subset in combinations(tokens, size + 1)]
+        seen.update(subsets)
+        bad_seen.update(subsets * bad)
+    confident = {subset for subset, count in bad_seen.items() if count >= 10 and count / seen[subset] >= 0.8}
+    expected = [
+        AssociationRule(tokens, bad_seen[tokens], bad_seen[tokens] / seen[tokens])
+        for tokens in confident
+        if not any(part in confident for size in range(1, len(tokens)) for part in combinations(tokens, size))
+    ]
+    assert {("path:x", "path:y", "path:z"), ("path:40", "path:41")} <= {rule.tokens for rule in expected}
+    rows = [("https://test/" + "/".join(sorted(words)), bad) for words, bad in pages]
+    assert Counter(mine_rules(labelled(spark, rows), max_rule_tokens=max_tokens)) == Counter(expected)
 
 
 def test_without_labels_or_pages_there_are_no_rules_or_verdicts(spark):
