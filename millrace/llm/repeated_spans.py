@@ -72,17 +72,13 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 400, shard_bytes: in
     return _without_spans(find_repeated_spans(docs, min_bytes, shard_bytes))
 
 
-def remove_repeated_passages(
-    docs: DataFrame, min_bytes: int = 400, min_words: int = 51, match_bytes: int = 250
-) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, min_words: int = 51) -> DataFrame:
     """Like `remove_repeated_spans`, but a passage under ``min_bytes`` goes too if it has ``min_words``.
 
-    Spans are found with strings of ``match_bytes``, and those that reach neither size stay. So nothing shorter than
-    that is ever cut; the default is fifty words of four letters. Words are the runs between ASCII white space, and
-    a part of one at either end of a span counts.
+    Spans are found with strings of the fewest bytes that so many words can fill, so no passage is missed. Repeats
+    that touch form one span, and spans that reach neither size stay. Words are the runs between ASCII white space,
+    and a part of one at either end of a span counts.
     """
-    if match_bytes > min_bytes:
-        raise ValueError("match_bytes must not exceed min_bytes")
 
     def passages(content: Column) -> Column:
         def is_passage(span: Column) -> Column:
@@ -92,7 +88,7 @@ def remove_repeated_passages(
 
         return F.filter("spans", is_passage)
 
-    found = find_repeated_spans(docs, match_bytes)
+    found = find_repeated_spans(docs, min(min_bytes, 2 * min_words - 1))
     return _without_spans(found.withColumn("spans", let(F.col("document.text").cast("binary"), passages)))
 
 

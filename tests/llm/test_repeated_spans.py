@@ -101,6 +101,18 @@ def test_a_passage_goes_from_51_words_or_400_bytes_on(spark):
     assert_rows(cut.select("doc_id", "text"), left)
 
 
+def test_a_passage_of_51_words_goes_however_short_they_are(spark):
+    rng = random.Random(0)
+
+    def words(count, letters):
+        return " ".join("".join(rng.choices("abcdefgh", k=letters)) for _ in range(count))
+
+    passages = [words(51, 1), words(51, 3), words(50, 1), words(50, 3)]
+    rows = [(n, frame.format(text)) for n, text in enumerate(passages) for frame in ("<{}>", "({})")]
+    cut = remove_repeated_passages(documents(spark, rows))
+    assert_rows(cut.select("doc_id", "text"), [(n, text[0] + text[-1] if n < 2 else text) for n, text in rows])
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert_exact(spark, [], 400)
     assert_rows(remove_repeated_passages(documents(spark, [])), [])
