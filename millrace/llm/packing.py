@@ -7,6 +7,9 @@ given up form one stream, which is cut into windows.
 What a queue has given up before any turn, and so the deficit that it carries into that turn, follows from the turn's
 number alone. Every task therefore takes up the one schedule exactly where its documents lie, and only the very
 last sequence has padding.
+
+There may be any number of small sources, so they take their turns in a second round-robin that Spark works out as a
+table. Each has its own quantum and deficit there, and the stream that they form is queue 0 of the first.
 """
 
 from __future__ import annotations
@@ -17,16 +20,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.batches import binary_array, bounds_of, flat_bytes, opens_run, ranges, small_batches
-from millrace.llm.rows import stage
+from millrace.llm.batches import binary_array, bounds_of, flat_bytes, opens_run, ranges, slices_by_weight, small_batches
+from millrace.llm.rows import look_up, stage
 from millrace.llm.tokens import Vocabulary
 from millrace.operators.ordered import running_sum, scan_ranges
+from millrace.session import shuffle_partitions
 
 _TEXT_BYTES_AT_ONCE = 10 << 20
 _ID_BYTES_AT_ONCE = 1 << 20
+_SERVED_TOKENS_AT_ONCE = 1 << 18
 
 _PIECES = (
     "doc_id long, source string, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -67,8 +72,9 @@ def pack_documents(
 
     ``shares`` gives sources their share of every window. The others divide the rest by their numbers of tokens,
     so without ``shares`` every window mirrors the corpus. When a queue runs out, the rest fill the windows in their
-    proportions: nothing is dropped or repeated. Null sources, and those without a share that hold under one part
-    in ``max_queues`` of the tokens, stand in one queue. A queue's order is a hash of id and text.
+    proportions: nothing is dropped or repeated. Null counts as one source. It and those without a share that hold
+    under one part in ``max_queues`` of the tokens are served by the second round-robin, which bounds the schedule
+    that every task holds. A source's order is a hash of id and text.
 
     Returns a row per piece: ``doc_id``, ``source``, its ``start`` in the document, ``length``, the document's
     ``doc_tokens``, ``sequence_id``, its ``offset`` there, and its ``ids`` as little-endian 32-bit numbers.
@@ -88,9 +94,13 @@ def pack_documents(
     encoded, total = stage(encoded.withColumns({"row": F.monotonically_increasing_id(), "tokens": tokens}), tokens)
     sources, schedule = _plan_queues(encoded, total, window, shares, max_queues)
     queue = F.coalesce(F.array_position(F.lit(sources).cast("array<string>"), F.col("source")), F.lit(0))
-    queued = encoded.select("row", "lot", "tokens", queue.alias("queue"))
-    queued = scan_ranges(queued, ["queue"], ["lot", "row"], through=running_sum("tokens"))
-    places = queued.select("row", "queue", (F.col("through") - F.col("tokens")).alias("before"))
+    small_source = F.when(queue == 0, F.to_json(F.array("source"))).otherwise("")
+    queued = encoded.select("row", "lot", "tokens", queue.alias("queue"), small_source.alias("small_source"))
+    queued = scan_ranges(queued, ["queue", "small_source"], ["lot", "row"], through=running_sum("tokens"))
+    places = queued.where(F.col("queue") > 0).select("row", "queue", F.array(_stretch()).alias("stretches"))
+    if schedule.tokens[0]:
+        small = queued.where(F.col("queue") == 0).select("row", "small_source", "tokens", "through")
+        places = places.unionByName(_interleave(small, float(schedule.quantum[0]), int(schedule.tokens[0])))
     placed = encoded.select("row", "doc_id", "source", "ids").join(places, "row")
     return placed.mapInArrow(partial(_cut_pieces, schedule=schedule, window=window, id_type=id_type), _PIECES)
 
@@ -130,13 +140,47 @@ def _plan_queues(
     return list(own), RoundRobin(tokens, window * (fixed + rest * free / max(free.sum(), 1)))
 
 
+def _stretch() -> Column:
+    """So many ``tokens`` that lie side by side in a queue, and the number ``before`` them."""
+    return F.struct((F.col("through") - F.col("tokens")).alias("before"), "tokens")
+
+
+def _interleave(small: DataFrame, quantum: float, total: int) -> DataFrame:
+    """The ``stretches`` of queue 0 that each document fills. Its sources divide its ``quantum`` by their tokens."""
+    small, count = stage(small)
+    sizes = small.groupBy("small_source").agg(F.sum("tokens").alias("source_tokens"))
+    credited = look_up(small, count, sizes, ["small_source"])
+    credited = credited.withColumn("quantum", F.col("source_tokens") * quantum / total)
+    servings = credited.repartition(shuffle_partitions(small.sparkSession), "row").mapInArrow(
+        _list_servings, "row long, small_source string, turn long, first long, tokens long"
+    )
+    stream = stage(servings)[0].withColumn("queue", F.lit(0))
+    stream = scan_ranges(stream, ["queue"], ["turn", "small_source", "first"], through=running_sum("tokens"))
+    return stream.groupBy("row", "queue").agg(F.sort_array(F.collect_list(_stretch())).alias("stretches"))
+
+
+def _list_servings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for whole in batches:
+        for some in slices_by_weight(whole["tokens"].to_numpy(), _SERVED_TOKENS_AT_ONCE):
+            batch = whole[some]
+            schedule = RoundRobin(batch["source_tokens"].to_numpy(), batch["quantum"].to_numpy())
+            sizes, through = batch["tokens"].to_numpy(), batch["through"].to_numpy()
+            rows, *servings = _servings(schedule, np.arange(len(batch)), through - sizes, sizes)
+            owners = batch.select(["row", "small_source"]).take(rows)
+            yield pa.record_batch([*owners.columns, *servings], [*owners.column_names, "turn", "first", "tokens"])
+
+
 def _cut_pieces(
     batches: Iterable[pa.RecordBatch], schedule: RoundRobin, window: int, id_type: np.dtype
 ) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "ids", _ID_BYTES_AT_ONCE):
         content, bounds = flat_bytes(batch["ids"])
         ids, bounds = content.view(id_type).astype("<u4"), bounds // id_type.itemsize
-        rows, positions, lengths = _servings(schedule, batch["queue"].to_numpy(), batch["before"].to_numpy(), bounds)
+        owners = np.repeat(np.arange(len(batch)), batch["stretches"].value_lengths().to_numpy())
+        queues = batch["queue"].to_numpy()[owners]
+        before, sizes = (field.to_numpy() for field in batch["stretches"].flatten().flatten())
+        stretches, _, first, lengths = _servings(schedule, queues, before, sizes)
+        rows, positions = owners[stretches], schedule.position(queues[stretches], first)
         spanned = (positions + lengths - 1) // window - positions // window + 1
         sequences = ranges(positions // window, spanned)
         begins = np.maximum(positions.repeat(spanned), sequences * window)
@@ -157,13 +201,13 @@ def _cut_pieces(
 
 
 def _servings(
-    schedule: RoundRobin, queues: np.ndarray, before: np.ndarray, bounds: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """What each turn takes from each document, in document order: its row, its position in the stream, its length.
+    schedule: RoundRobin, queues: np.ndarray, before: np.ndarray, sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """What each turn takes from each stretch of a queue, in their order: the stretch, turn, first token and length.
 
     A turn that takes anything takes at least a whole quantum, so looking at tokens a quantum apart misses none.
     """
-    sizes, stride = np.diff(bounds), np.maximum(schedule.quantum.astype(np.int64) - 1, 1)[queues]
+    stride = np.maximum(schedule.quantum.astype(np.int64) - 1, 1)[queues]
     looks = (sizes - 1) // stride + 2
     rows = np.repeat(np.arange(len(sizes)), looks)
     seen = before[rows] + np.minimum(ranges(np.zeros_like(looks), looks) * stride[rows], sizes[rows] - 1)
@@ -172,4 +216,4 @@ def _servings(
     rows, turns = rows[new], turns[new]
     first = np.maximum(schedule.served(queues[rows], turns), before[rows])
     stop = np.minimum(schedule.served(queues[rows], turns + 1), (before + sizes)[rows])
-    return rows, schedule.position(queues[rows], first), stop - first
+    return rows, turns, first, stop - first

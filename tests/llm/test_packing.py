@@ -92,6 +92,16 @@ def test_every_window_has_the_set_mixture_until_a_queue_runs_out(spark, vocabula
         pack_documents(docs, vocabulary, 100, {"a": 1.0})
 
 
+def test_hundreds_of_small_sources_each_get_their_share_of_every_window(spark, vocabulary, ids_of):
+    text = " ".join(["the"] * 39)
+    sources = ["large"] * 150 + [None, "", *(f"small{n}" for n in range(298))]
+    docs = documents(spark, [(n, text, source) for n, source in enumerate(sources * 2)], "source string")
+    windows = defaultdict(Counter)
+    for piece in pack_documents(docs, vocabulary, 2 * len(sources)).collect():
+        windows[piece.sequence_id][piece.source] += piece.length
+    assert windows == {number: Counter(sources * 2) for number in range(len(ids_of(text)))}
+
+
 def test_sequences_are_padded_except_at_a_power_of_two(spark):
     def ids(*values):
         return np.array(values, "<u4").tobytes()
