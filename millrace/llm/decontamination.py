@@ -63,9 +63,9 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Se
     There is one match for each ``item_id`` found, the most similar first: the ``similarity`` of its best window,
     that window's ``first_word`` from 0 (the earliest of equals), and the ``distance`` of the fingerprints.
 
-    A null text, or one with fewer words than an item, does not match it. An item without words matches nothing,
-    and one shorter than a shingle is a single shingle. Ids may be null, and items with one id count as versions
-    of one item. Repeated rows each get their row. An empty benchmark flags nothing.
+    A text with fewer words than an item is held against it as one window. A null text and an item without words
+    match nothing, and an item shorter than a shingle is a single shingle. Ids may be null, and items with one id
+    count as versions of one item. Repeated rows each get their row. An empty benchmark flags nothing.
     """
     return with_findings(docs, "matches", partial(_matches, docs, benchmark, search))
 
@@ -134,11 +134,15 @@ def _stretches(texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
 
 
 def _windows(stretches: DataFrame, items: DataFrame, width: int) -> DataFrame:
-    """The windows of these items' sizes. Stretches are small but costly, so they are spread over all tasks."""
+    """The windows of these items' sizes. Stretches are small but costly, so they are spread over all tasks.
+
+    A stretch from word 0 that falls short of the size is a whole text, and is its own only window.
+    """
     sized = stretches.join(F.broadcast(items.select("size").distinct()), "size")
     spread = sized.repartition(shuffle_partitions(items.sparkSession), *DOCUMENT_KEY, "origin")
     shingles = _shingles(F.split("stretch", " "), F.lit(width))
-    prints = F.posexplode(_fingerprints(shingles, F.col("size") - width + 1))
+    words = F.when(F.col("origin") == 0, F.least("size", F.size(F.split("stretch", " ")))).otherwise(F.col("size"))
+    prints = F.posexplode(let(words - width + 1, partial(_fingerprints, shingles)))
     return spread.select("*", prints.alias("offset", "window_print"))
 
 

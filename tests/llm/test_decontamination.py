@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from millrace.llm.decontamination import Search, drop_contaminated, flag_contaminated
@@ -33,7 +34,7 @@ def matches_by_brute_force(text, items, search):
     words, best = words_of(text), {}
     for item_id, item in ((item_id, words_of(item)) for item_id, item in items if words_of(item)):
         wanted = shingles_of(item, search.shingle_words)
-        for first in range(len(words) - len(item) + 1):
+        for first in range(max(len(words) - len(item), 0) + 1):
             window = shingles_of(words[first : first + len(item)], search.shingle_words)
             similarity = sum(map(len, {*window} & {*wanted})) / sum(map(len, {*window, *wanted}))
             if similarity >= search.min_similarity:
@@ -69,6 +70,22 @@ def test_matches_are_those_of_all_windows(spark, search):
     assert_rows(flagged.select("document.doc_id", "matches"), expected)
 
 
+def test_shortened_and_edited_items_are_found_as_by_their_similarity_alone(spark):
+    items, rows, expected = [(n, prose(n, 50 + n)) for n in range(40)], [], []
+    for item_id, item in items:
+        words = item.split()
+        edited = [*words[:item_id], "changed", *words[item_id + 1 :]]
+        for text in (words[:-1], words[3:], words[2:-2], words[:20], words[:3], edited):
+            own, wanted = {*shingles_of(text, 5)}, {*shingles_of(words, 5)}
+            if (similarity := sum(map(len, own & wanted)) / sum(map(len, own | wanted))) >= 0.8:
+                expected.append((len(rows), item_id, similarity))
+            rows.append((len(rows), " ".join(text)))
+    assert len(expected) > 3 * len(items)
+    flagged = flag_contaminated(documents(spark, rows), benchmark(spark, items))
+    found = flagged.select("document.doc_id", F.inline("matches"))
+    assert_rows(found.select("doc_id", "item_id", "similarity"), expected)
+
+
 def test_a_leak_at_the_end_of_a_long_text_is_dropped_without_python(spark, tmp_path):
     item = prose(1, 30)
     docs = documents(spark, [(1, f"{prose(2, 30_000)} {item}"), *odd_rows()])
