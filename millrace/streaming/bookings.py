@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.scratch import save
+from millrace.operators.joins import broadcast_if_small
 from millrace.sources.schemas import LABOR
 from millrace.sources.store import Store
 from millrace.streaming.sinks import start_batches
@@ -15,25 +15,37 @@ CLEAN_BOOKINGS = "clean_bookings"
 
 _CONTENT = [name for name in LABOR.columns if name != "row_seq"]
 _BY_MONTH = "year(end_ts) * 100 + month(end_ts)"
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def pass_first_arrivals(labor: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Append the first arrival of every booking to a clean table, however late its repeats come.
 
     The clean table itself is the memory, so there is no second copy of all bookings as state. It is
-    partitioned by the month of work, which a repeat shares, and holds each booking's SHA-256 as
-    ``content_digest``. A batch reads only the times and digests of the months that it touches.
+    partitioned by the month of work, which a repeat shares, and a batch reads only the months that it touches.
     """
     clean = store.table(CLEAN_BOOKINGS)
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*_CONTENT), _EXACT_TIMES), 256)).alias("content_digest")
 
     def write(batch: DataFrame, label: str) -> None:
-        firsts = batch.groupBy(*_CONTENT).agg(F.min("row_seq").alias("row_seq")).select(*batch.columns, digest)
-        if clean.exists():
-            firsts = save(firsts)
-            seen = clean.read(matching=firsts.select("end_ts", "content_digest"))
-            firsts = firsts.join(seen, "content_digest", "left_anti").select(*firsts.columns)
-        clean.append(firsts, label, _BY_MONTH)
+        stored = clean.read(near=batch).select(*batch.columns) if clean.exists() else batch.limit(0)
+        clean.append(_first_arrivals(batch, stored), label, _BY_MONTH)
 
     return start_batches(labor, store, CLEAN_BOOKINGS, write, interval)
+
+
+def _first_arrivals(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The first row of each booking in ``batch`` that ``stored`` lacks.
+
+    A row whose hash no other row has is new, which is settled by shuffling hashes alone. Only rows that share
+    a hash are brought together. They are compared in all columns, so a collision loses nothing.
+    """
+    new, old = (
+        rows.withColumns({"content_hash": F.xxhash64(*_CONTENT), "is_new": F.lit(is_new)})
+        for rows, is_new in ((batch, True), (stored, False))
+    )
+    both = new.union(old)
+    hashes = both.groupBy("content_hash").agg(((F.count("*") > 1) & F.bool_or("is_new")).alias("is_shared"))
+    shared = broadcast_if_small(hashes.where("is_shared").select("content_hash"))
+    alike = both.join(shared, "content_hash", "left_semi").groupBy(*_CONTENT)
+    firsts = alike.agg(F.min("row_seq").alias("row_seq"), F.bool_and("is_new").alias("is_new")).where("is_new")
+    alone = new.join(shared, "content_hash", "left_anti")
+    return alone.select(*batch.columns).union(firsts.select(*batch.columns))

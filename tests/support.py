@@ -118,11 +118,12 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 
 class Task(NamedTuple):
-    """A finished task, with the rows that it read from files and from a shuffle."""
+    """A finished task, with the rows that it read from files and from a shuffle, and the bytes that it wrote."""
 
     stage: int
     rows_read: int
     rows_shuffled: int
+    bytes_written: int
 
 
 class Activity:
@@ -163,7 +164,9 @@ def watched(spark: SparkSession, folder: Path) -> Iterator[Activity]:
             activity.plans.append(event["physicalPlanDescription"])
         elif metrics := event.get("Task Metrics"):
             read = metrics["Input Metrics"]["Records Read"], metrics["Shuffle Read Metrics"]["Total Records Read"]
-            activity.tasks.append(Task(event["Stage ID"], *read))
+            shuffled = metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+            written = shuffled + metrics["Disk Bytes Spilled"] + metrics["Output Metrics"]["Bytes Written"]
+            activity.tasks.append(Task(event["Stage ID"], *read, written))
 
 
 def run_queries(spark: SparkSession, queries: dict[str, Callable], folder: str) -> dict[str, Future]:

@@ -5,6 +5,7 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from millrace.sources.extracts import read_feed
 from millrace.sources.schemas import BURDEN_RATES, LABOR, PURCHASE_HISTORY, VENDOR_HISTORY
@@ -64,6 +65,32 @@ def test_only_first_arrivals_pass(store, replay_labor):
     assert_rows(clean.select("row_seq"), [(1,), (3,), (6,), (7,)])
 
 
+def test_different_bookings_with_one_hash_all_pass(store, replay_labor):
+    # A null leaves Spark's hash as it is, so moving the 1 between these columns does not change it.
+    first = [(1, 1, None, None), (2, None, 1, None), (3, 1, None, None)]
+    second = [(4, None, None, 1), (4, None, None, 1), (5, None, 1, None)]
+    columns = "row_seq hours_worked labor_rate labor_cost"
+    replay_labor(bookings.pass_first_arrivals, columns, first, second, bookings.CLEAN_BOOKINGS)
+    assert_rows(store.table(bookings.CLEAN_BOOKINGS).read().select("row_seq"), [(1,), (2,), (4,)])
+
+
+def test_the_sign_of_a_zero_makes_no_new_booking(store, replay_labor):
+    replay_labor(bookings.pass_first_arrivals, "row_seq hours_worked", [(1, -0.0)], [(2, 0.0)], bookings.CLEAN_BOOKINGS)
+    assert_rows(store.table(bookings.CLEAN_BOOKINGS).read().select("row_seq"), [(1,)])
+
+
+def test_finding_first_arrivals_writes_little_more_than_storing_them(spark, store, tmp_path):
+    booking, feed, size = extract(spark, LABOR, "row_seq", [(0,)]), tmp_path / "feed", 20_000
+    for number in range(2):
+        rows = spark.range(number * size, (number + 1) * size, numPartitions=2).crossJoin(booking)
+        order = (F.col("id") % (2 * size - 100)).cast("string")
+        rows.withColumns({"row_seq": F.col("id"), "order_id": order}).drop("id").write.parquet(str(feed), "append")
+        with watched(spark, tmp_path / f"log{number}") as activity:
+            bookings.pass_first_arrivals(read_feed(spark, feed, LABOR), store).awaitTermination()
+    assert store.table(bookings.CLEAN_BOOKINGS).read().count() == 2 * size - 100
+    assert sum(task.bytes_written for task in activity.tasks) < 100 * size
+
+
 def test_an_empty_first_delivery_does_not_block_later_ones(store, replay_labor):
     replay_labor(bookings.pass_first_arrivals, "row_seq", [], [(1,), (2,)], bookings.CLEAN_BOOKINGS)
     assert_rows(store.table(bookings.CLEAN_BOOKINGS).read().select("row_seq"), [(1,)])
