@@ -1,7 +1,8 @@
 """The planning system's text export: comma-separated with RFC 4180 quoting and a header in each file.
 
 An empty field is null and ``""`` is empty text. Fields may hold line breaks, so Spark reads the
-files in parallel but cannot split one; a large export should come as many files.
+files in parallel but cannot split one; a large export should come as many files. For the same
+reason, packing them with gzip costs no parallelism.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from millrace.sources.schemas import Layout
 
 BROKEN_RECORD = "broken_record"
+ROWS_PER_FILE = 100_000
 
 _FORMAT = {
     "header": True,
@@ -27,8 +29,12 @@ _FORMAT = {
 
 
 def write_export(df: DataFrame, path: str | PathLike, **options: str) -> None:
-    """Write ``df`` to a new folder in the export's format."""
-    df.write.options(**{**_FORMAT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", **options}).csv(str(path))
+    """Write ``df`` to a new folder in the export's format, with Spark's CSV ``options`` such as ``compression``.
+
+    A new file begins every `ROWS_PER_FILE` rows, so the export can be read in parallel however ``df`` is partitioned.
+    """
+    settings = {**_FORMAT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "maxRecordsPerFile": ROWS_PER_FILE}
+    df.write.options(**{**settings, **options}).csv(str(path))
 
 
 def read_export(spark: SparkSession, path: str | PathLike, layout: Layout, **options: str) -> DataFrame:

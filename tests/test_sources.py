@@ -83,6 +83,15 @@ def test_any_text_survives_the_export(spark, tmp_path):
     )
 
 
+def test_one_large_partition_is_exported_as_several_files(spark, tmp_path):
+    history = spark.range(150_000, numPartitions=1).toDF("row_seq")
+    history = history.withColumns({name: F.lit('a "b"\n') for name in ("period_key", "material", "vendor")})
+    write_export(history, tmp_path / "export", compression="gzip")
+    assert len(list((tmp_path / "export").glob("*.csv.gz"))) == 2
+    read = read_export(spark, tmp_path / "export", VENDOR_HISTORY)
+    assert_rows(read.groupBy("vendor").agg(F.count_distinct("row_seq")), [('a "b"\n', 150_000)])
+
+
 def test_bookings_survive_the_database_and_replace_what_was_there(spark, database, awkward_dir):
     labor = Extracts(spark, awkward_dir).labor
     database.replace("labor", spark.range(3))
