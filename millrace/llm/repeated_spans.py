@@ -11,23 +11,33 @@ anywhere else. Comparing every shard with every other would be quadratic, so sha
 3. An anchor at the edge of a shard may go on in others, and a passage that many documents share fills many.
    Each shard lists the classes of those anchors as a sorted run, and the runs are merged by binary search.
 
-Segments, and windows in different shards, count as equal if their 128-bit digests are.
+Segments, and windows in different shards, count as equal if their 128-bit digests are. Passages of so many words are
+found by the same steps, with a word's 64-bit hash in the place of a byte.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
-
-from millrace.llm.batches import binary_array, flat_bytes, opens_run, slices_by_weight, small_batches
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
+
+from millrace.llm.batches import (
+    binary_array,
+    bounds_of,
+    flat_bytes,
+    opens_run,
+    slices_by_weight,
+    small_batches,
+    split_words,
+)
 from millrace.llm.rows import DOCUMENT_KEY, distill, document_key, let, look_up, stage, with_findings
 from millrace.llm.suffix_arrays import MAX_SYMBOLS, SEPARATOR, common_prefixes, records_in_several, suffix_array
 from millrace.session import shuffle_partitions
@@ -36,6 +46,8 @@ from millrace.session import shuffle_partitions
 _STRETCH_WINDOWS = 1 << 16
 _MERGED_WINDOWS = 1 << 20
 _BATCH_BYTES = 4 << 20
+# Short texts are hashed together, in blocks that stay in the processor's cache.
+_BLOCK_UNITS = 1 << 14
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 _DIGEST = ["digest_high", "digest_low"]
@@ -48,19 +60,61 @@ _SHARD_RESULTS = f"{_REPEATS}, key_range long, run binary"
 _CLASS = np.dtype([("key", "S16"), ("digest_high", "<i8"), ("digest_low", "<i8"), ("window", "<i4")])
 
 
-def find_repeated_spans(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 << 19) -> DataFrame:
+class _Unit(NamedTuple):
+    """What windows and positions are counted in.
+
+    In a task, ``read`` gives the units of texts back to back with the bounds between the texts, and ``number`` makes
+    symbols of them. In Spark, ``split`` prepares a text, and ``excerpt`` takes so many units from a position on.
+    """
+
+    read: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+    number: Callable[[np.ndarray], np.ndarray]
+    split: Callable[[Column], Column]
+    excerpt: Callable[[Column, Column, Column], Column]
+
+
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    words, bounds = split_words(texts.cast(pa.string(), safe=False))
+    coded = words.cast(pa.binary()).dictionary_encode()
+    hashes = np.fromiter(map(xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
+    return hashes[coded.indices.to_numpy()], bounds
+
+
+_BYTES = _Unit(flat_bytes, lambda content: content.astype(np.int16), lambda text: text, F.substring)
+_WORDS = _Unit(
+    _word_hashes,
+    lambda hashes: pa.array(hashes).dictionary_encode().indices.to_numpy() + (SEPARATOR + 1),
+    lambda text: F.regexp_extract_all(text.cast("string"), F.lit(r"\S+"), 0),
+    lambda words, start, length: F.array_join(F.slice(words, start, length), " ").cast("binary"),
+)
+
+
+def find_repeated_spans(
+    docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 << 19, min_words: int | None = None
+) -> DataFrame:
     """For each row of ``docs``, the bytes covered by a string of ``min_bytes`` that also starts elsewhere.
 
     Returns ``document``, a struct of all input columns; ``spans``, the maximal covered runs of the UTF-8
     ``text`` as ``start`` and ``stop`` from 0; and ``kept``, the binary stretches around the spans.
 
+    With ``min_words`` there is also ``passages``: the maximal runs of words, counted from 0, that are covered by so
+    many words in a row that also stand elsewhere, however few bytes they fill. Words are the runs between ASCII white
+    space, whose kind and amount do not matter. Passages change neither ``spans`` nor ``kept``.
+
     Every occurrence is covered, the first too, and it may overlap its repeat or share its document. Matches
     never cross documents. A null or short text has no spans. Repeated rows are copies of each other, and each
     gets its row. ``doc_id`` may be null or repeated. An empty table gives an empty result.
     """
     if not 1 <= min_bytes <= _STRETCH_WINDOWS or not 1 <= shard_bytes <= MAX_SYMBOLS:
         raise ValueError(f"min_bytes must be 1 to {_STRETCH_WINDOWS}, and shard_bytes 1 to {MAX_SYMBOLS}")
-    rows = with_findings(docs, "spans", partial(_spans, docs, min_bytes, shard_bytes))
+    if min_words is None:
+        rows = with_findings(docs, "spans", partial(_spans, docs, _BYTES, min_bytes, shard_bytes))
+    elif 1 <= min_words <= _STRETCH_WINDOWS:
+        both = with_findings(docs, "both", partial(_spans_and_passages, docs, min_bytes, min_words, shard_bytes))
+        spans, passages = (F.coalesce(F.get("both", n), F.array()) for n in range(2))
+        rows = both.select("document", spans.alias("spans"), passages.alias("passages"))
+    else:
+        raise ValueError(f"min_words must be 1 to {_STRETCH_WINDOWS}")
     return rows.withColumn("kept", _around(F.col("document.text"), F.col("spans")))
 
 
@@ -100,38 +154,46 @@ def _without_spans(found: DataFrame) -> DataFrame:
     return cut.where(F.col("untouched") | (F.col("document.text") != "")).select("document.*")
 
 
-def _spans(docs: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
+def _spans_and_passages(docs: DataFrame, min_bytes: int, min_words: int, shard_bytes: int) -> DataFrame:
+    """Both kinds of runs side by side, so that the texts are joined to them only once."""
+    spans, _ = distill(partial(_spans, docs, _BYTES, min_bytes, shard_bytes))
+    passages = _spans(docs, _WORDS, min_words, shard_bytes).withColumnRenamed("spans", "passages")
+    return spans.join(passages, DOCUMENT_KEY, "full").select(*DOCUMENT_KEY, F.array("spans", "passages").alias("both"))
+
+
+def _spans(docs: DataFrame, unit: _Unit, size: int, shard_bytes: int) -> DataFrame:
     texts = docs.select(*document_key(), F.col("text").cast("binary").alias("bytes"))
-    texts = texts.where(F.length("bytes") >= min_bytes)
-    segments, count = distill(partial(_segments_with_shared_anchors, texts, min_bytes))
-    repeats = _repeated_windows(texts, segments, min_bytes, shard_bytes)
+    texts = texts.where(F.length("bytes") >= size)
+    segments, count = distill(partial(_segments_with_shared_anchors, texts, unit, size))
+    repeats = _repeated_windows(texts, segments, unit, size, shard_bytes)
     span = F.struct(
         (F.col("start") + F.col("first_window")).alias("start"),
-        (F.col("start") + F.col("last_window") + min_bytes).alias("stop"),
+        (F.col("start") + F.col("last_window") + size).alias("stop"),
     )
     covered = look_up(segments, count, repeats, _DIGEST).groupBy(*DOCUMENT_KEY).agg(F.collect_set(span).alias("spans"))
     return _joined_spans(covered)
 
 
-def _segments_with_shared_anchors(texts: DataFrame, min_bytes: int) -> DataFrame:
-    segments, count = stage(texts.mapInArrow(partial(_cut_segments, min_bytes=min_bytes), _SEGMENTS))
+def _segments_with_shared_anchors(texts: DataFrame, unit: _Unit, size: int) -> DataFrame:
+    segments, count = stage(texts.mapInArrow(partial(_cut_segments, unit=unit, size=size), _SEGMENTS))
     anchors = segments.groupBy("anchor").agg(F.sum(F.col("recurs") + 1).alias("occurrences"))
     shared = anchors.where(F.col("occurrences") > 1).select("anchor")
     return look_up(segments.drop("recurs"), count, shared, ["anchor"], "left_semi")
 
 
-def _repeated_windows(texts: DataFrame, segments: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
+def _repeated_windows(texts: DataFrame, segments: DataFrame, unit: _Unit, size: int, shard_bytes: int) -> DataFrame:
     """For each distinct segment, its runs of repeated windows from ``first_window`` to ``last_window``."""
     place = F.min(F.struct(*DOCUMENT_KEY, "anchor", "start", "length")).alias("place")
     distinct = segments.groupBy(*_DIGEST).agg(place, F.count("*").alias("copies")).select(*_DIGEST, "copies", "place.*")
-    distinct, windows = stage(distinct, F.col("length") - min_bytes + 1)
+    distinct, windows = stage(distinct, F.col("length") - size + 1)
     wanted = F.collect_list(F.struct("anchor", *_DIGEST, "copies", "start", "length")).alias("wanted")
     sources = texts.dropDuplicates(DOCUMENT_KEY).join(distinct.groupBy(*DOCUMENT_KEY).agg(wanted), DOCUMENT_KEY)
-    content = F.substring("bytes", F.col("start") + 1, F.col("length")).alias("bytes")
-    filled = sources.select("bytes", F.inline("wanted")).select("anchor", *_DIGEST, "copies", content)
+    sources = sources.select(unit.split(F.col("bytes")).alias("units"), "wanted")
+    content = unit.excerpt(F.col("units"), F.col("start") + 1, F.col("length")).alias("bytes")
+    filled = sources.select("units", F.inline("wanted")).select("anchor", *_DIGEST, "copies", content)
     ordered = filled.repartitionByRange(shuffle_partitions(texts.sparkSession), "anchor", *_DIGEST)
     ranges = 1 + windows // _MERGED_WINDOWS
-    search = partial(_search_shards, min_bytes=min_bytes, shard_bytes=shard_bytes, ranges=ranges)
+    search = partial(_search_shards, unit=unit, size=size, shard_bytes=shard_bytes, ranges=ranges)
     results, _ = stage(ordered.sortWithinPartitions("anchor", *_DIGEST).mapInArrow(search, _SHARD_RESULTS))
     in_a_run = F.col("key_range").isNotNull()
     across = results.where(in_a_run).select("key_range", "run").groupBy("key_range").applyInArrow(_merge_runs, _REPEATS)
@@ -168,60 +230,76 @@ def _whole_characters(stretch: Column) -> Column:
     return F.substring(stretch, (orphaned + 1).cast("int"), length.cast("int")).cast("string")
 
 
-def _cut_segments(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+def _cut_segments(batches: Iterable[pa.RecordBatch], unit: _Unit, size: int) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "bytes", _BATCH_BYTES):
-        rows, found = [], []
-        for row, text in enumerate(batch["bytes"].to_pylist()):
-            for origin in range(0, len(text) - min_bytes + 1, _STRETCH_WINDOWS):
-                found.append(_segments_of(text[origin : origin + _STRETCH_WINDOWS + min_bytes - 1], origin, min_bytes))
-                rows.append(row)
-        keys = batch.select(DOCUMENT_KEY).take(np.repeat(rows, [part.shape[1] for part in found]))
+        content, bounds = unit.read(batch["bytes"])
+        places, stretches = [], []
+        for row, (start, stop) in enumerate(pairwise(bounds.tolist())):
+            for origin in range(start, stop - size + 1, _STRETCH_WINDOWS):
+                stretches.append(content[origin : min(stop, origin + _STRETCH_WINDOWS + size - 1)])
+                places.append((row, origin - start))
+        if not stretches:
+            continue
+        blocks = slices_by_weight(np.array([len(stretch) for stretch in stretches]), _BLOCK_UNITS)
+        rows, *found = np.hstack([_segments_of(stretches[block], places[block], size) for block in blocks])
         names = [*DOCUMENT_KEY, "anchor", "recurs", "start", "length", *_DIGEST]
-        yield pa.record_batch([*keys.columns, *np.hstack(found)], names)
+        yield pa.record_batch([*batch.select(DOCUMENT_KEY).take(rows).columns, *found], names)
 
 
-def _segments_of(stretch: bytes, origin: int, min_bytes: int) -> np.ndarray:
-    """Six rows: each segment's anchor, whether that recurs in the stretch, start, length, and digest in two halves."""
-    hashes, gram = np.frombuffer(stretch, np.uint8).astype(np.uint64), 1
-    while 4 * gram <= min_bytes:
+def _segments_of(stretches: list[np.ndarray], places: list[tuple[int, int]], size: int) -> np.ndarray:
+    """Seven rows: each segment's text, anchor, whether that recurs nearby, start, length, and digest in two halves.
+
+    ``places`` has each stretch's text and its start there. Windows that cross into the next stretch are left out.
+    """
+    units, bounds = np.concatenate(stretches), bounds_of([len(stretch) for stretch in stretches])
+    hashes, gram = units.astype(np.uint64), 1
+    while 4 * gram <= size:
         mixed = hashes[:-gram] * _MULTIPLIER
         hashes, gram = (mixed ^ mixed >> np.uint64(29)) + hashes[gram:] * np.uint64(2 * gram + 1), 2 * gram
-    least, covered, grams_in_window = hashes, 1, min_bytes - gram + 1
+    least, covered, grams_in_window = hashes, 1, size - gram + 1
     while covered < grams_in_window:
         step = min(covered, grams_in_window - covered)
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    starts = np.flatnonzero(opens_run(least))
-    anchors, stops = least[starts], np.append(starts[1:], len(least)) + (min_bytes - 1)
+    opens = opens_run(least)
+    opens[bounds[:-1]] = True
+    starts = np.flatnonzero(opens)
+    owners = bounds.searchsorted(starts, "right") - 1
+    stops = np.minimum(np.append(starts[1:], len(least)) + (size - 1), bounds[owners + 1])
+    starts, stops, owners = np.array([starts, stops, owners])[:, stops - starts >= size]
+    anchors = least[starts]
     low = np.sort(hashes[hashes <= anchors.max()])
-    recurs = low.searchsorted(anchors, "right") - low.searchsorted(anchors) > 1
-    digests = np.frombuffer(_digests(stretch, starts, stops), np.int64)
-    return np.array([anchors.view(np.int64), recurs, starts + origin, stops - starts, digests[::2], digests[1::2]])
+    again = low[~opens_run(low)]
+    recurs = again.searchsorted(anchors, "right") > again.searchsorted(anchors)
+    digests = np.frombuffer(_digests(units, starts, stops), np.int64).reshape(-1, 2).T
+    rows, origins = np.array(places)[owners].T
+    return np.array([rows, anchors.view(np.int64), recurs, starts - bounds[owners] + origins, stops - starts, *digests])
 
 
-def _digests(content: bytes, starts: np.ndarray, stops: np.ndarray) -> bytes:
+def _digests(units: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> bytes:
+    content, starts, stops = units.tobytes(), starts * units.itemsize, stops * units.itemsize
     return b"".join([xxh3_128_digest(content[start:stop]) for start, stop in zip(starts.tolist(), stops.tolist())])
 
 
 def _search_shards(
-    batches: Iterable[pa.RecordBatch], min_bytes: int, shard_bytes: int, ranges: int
+    batches: Iterable[pa.RecordBatch], unit: _Unit, size: int, shard_bytes: int, ranges: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in slices_by_weight(pc.binary_length(batch["bytes"]).to_numpy() + 1, shard_bytes):
-            results = _search_shard(batch[rows], min_bytes, ranges)
+            results = _search_shard(batch[rows], unit, size, ranges)
             yield from pa.concat_tables(results, promote_options="default").to_batches()
 
 
-def _search_shard(shard: pa.RecordBatch, min_bytes: int, ranges: int) -> tuple[pa.Table, pa.Table]:
+def _search_shard(shard: pa.RecordBatch, unit: _Unit, size: int, ranges: int) -> tuple[pa.Table, pa.Table]:
     """The runs of windows that repeat within the shard, and the sorted run of its edges cut into key ranges."""
-    content, bounds = flat_bytes(shard["bytes"])
-    symbols = np.insert(content.astype(np.int16), bounds[1:], SEPARATOR)
+    content, bounds = unit.read(shard["bytes"])
+    symbols = np.insert(unit.number(content), bounds[1:], SEPARATOR)
     begins = bounds + np.arange(len(bounds))
     segment_at = np.repeat(np.arange(len(shard), dtype=np.int32), np.diff(begins))
-    starts_window = np.arange(len(symbols)) + min_bytes < begins[1:][segment_at]
+    starts_window = np.arange(len(symbols)) + size < begins[1:][segment_at]
 
     order = suffix_array(symbols)
     slots = np.flatnonzero(starts_window[order])
-    windows, opens = order[slots], common_prefixes(symbols, order)[slots] < min_bytes
+    windows, opens = order[slots], common_prefixes(symbols, order)[slots] < size
     classes, segments = np.cumsum(opens) - 1, segment_at[windows]
     repeated = (np.bincount(classes, shard["copies"].to_numpy()[segments]) > 1)[classes]
 
@@ -236,7 +314,7 @@ def _search_shard(shard: pa.RecordBatch, min_bytes: int, ranges: int) -> tuple[p
     at_edge = np.flatnonzero(opens & np.isin(anchors, anchors[[0, -1]])[segments])
     windows, segments = windows[at_edge], segments[at_edge]
     run = np.empty(len(at_edge), _CLASS)
-    run["key"] = np.frombuffer(_digests(content.tobytes(), windows - segments, windows - segments + min_bytes), "S16")
+    run["key"] = np.frombuffer(_digests(content, windows - segments, windows - segments + size), "S16")
     run["window"] = np.where(repeated[at_edge], -1, windows - begins[segments])
     for name in _DIGEST:
         run[name] = shard[name].to_numpy()[segments]

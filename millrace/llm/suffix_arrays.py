@@ -13,9 +13,8 @@ from millrace.llm.batches import opens_run
 _POSITION_BITS = 21
 MAX_SYMBOLS = (1 << _POSITION_BITS) - 1
 
-# Symbols are the 256 bytes and this separator. Nine bits hold one of them or the end of the text.
+# Symbols are the 256 bytes, this separator, and above it the numbers of a shard's words.
 SEPARATOR = 256
-_SYMBOL_BITS = 9
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -24,7 +23,7 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     Suffixes that agree so far form a group and share its rank. A pass sorts each group by the rank of
     the suffix ``depth`` symbols further on, which doubles the depth. Groups of one are never touched again.
     """
-    size, depth = len(symbols), 4
+    size, depth = len(symbols), 2 * _POSITION_BITS // _symbol_bits(symbols)
     if size > MAX_SYMBOLS:
         raise ValueError(f"A shard holds at most {MAX_SYMBOLS} symbols")
     order, rank = np.empty(size, np.int32), np.zeros(size + 1, np.int32)
@@ -47,14 +46,15 @@ def common_prefixes(symbols: np.ndarray, order: np.ndarray) -> np.ndarray:
 
     In text order, a suffix shares at least one symbol less than the previous suffix did, and exactly that
     if it and its neighbor follow the same symbol. Only the other suffixes are compared, all at once and
-    seven symbols a step. A running maximum then carries their lengths on to the rest.
+    63 bits of symbols a step. A running maximum then carries their lengths on to the rest.
     """
-    size, step = len(symbols), 7
+    bits = _symbol_bits(symbols)
+    size, step = len(symbols), 63 // bits
     words = _leading(symbols, step)
     preceding = np.append(-1, symbols[:-1])[order]
     fresh = np.flatnonzero(preceding[1:] != preceding[:-1])
     starts, neighbors = order[fresh + 1], order[fresh]
-    symbol_steps = 1 << _SYMBOL_BITS * np.arange(step)
+    symbol_steps = 1 << bits * np.arange(step)
     match_ends, shared = np.arange(size), 0
     while len(starts):
         difference = words[starts + shared] ^ words[neighbors + shared]
@@ -81,11 +81,16 @@ def records_in_several(runs: Iterable[np.ndarray]) -> np.ndarray:
     return merged[~(opens & np.append(opens[1:], True))]
 
 
+def _symbol_bits(symbols: np.ndarray) -> int:
+    """How many bits hold any of ``symbols`` or the end of the text: nine for bytes."""
+    return (int(symbols.max(initial=SEPARATOR)) + 1).bit_length()
+
+
 def _leading(symbols: np.ndarray, count: int) -> np.ndarray:
     """The first ``count`` symbols of every suffix, the empty one included, as a number that sorts like them."""
     padded = np.concatenate([symbols.astype(np.int64) + 1, np.zeros(count, np.int64)])
-    packed = np.zeros(len(symbols) + 1, np.int64)
+    packed, bits = np.zeros(len(symbols) + 1, np.int64), _symbol_bits(symbols)
     for offset in range(count):
-        packed <<= _SYMBOL_BITS
+        packed <<= bits
         packed |= padded[offset : offset + len(packed)]
     return packed

@@ -12,7 +12,7 @@ from millrace.llm import queries
 from millrace.scratch import save
 from tests.llm.corpus import SYLLABLES, documents, prose
 from tests.llm.test_near_duplicates import ALL_BITS, plain_simhash
-from tests.llm.test_repeated_spans import by_brute_force
+from tests.llm.test_repeated_spans import by_brute_force, passages_by_brute_force
 from tests.support import assert_rows, data_dir, frame, tuples, watched
 
 METADATA = "lang string, source string, n_chars long"
@@ -87,7 +87,9 @@ def test_the_digest_is_that_of_the_bytes_that_stay(spark, folder, sample):
         size, rest = len(sample[doc_id]["text"].encode()), b"".join(kept)
         return doc_id, size, size - len(rest), len(spans), sha256(rest).hexdigest()
 
-    expected = [report(*found) for found in by_brute_force([(n, row["text"]) for n, row in sample.items()], 400)]
+    rows = [(n, row["text"]) for n, row in sample.items()]
+    words = [sum(run["stop"] - run["start"] for run in runs) for runs in passages_by_brute_force(rows, 51)]
+    expected = [(*report(*found), count > 0, count) for found, count in zip(by_brute_force(rows, 400), words)]
     assert_rows(queries.repeated_span_report(spark, folder), expected)
 
 

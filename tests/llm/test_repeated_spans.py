@@ -4,6 +4,7 @@ import os
 import random
 import re
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 
+from millrace.llm.queries import repeated_span_report
 from millrace.llm.repeated_spans import find_repeated_spans, remove_repeated_passages, remove_repeated_spans
 from millrace.llm.suffix_arrays import SEPARATOR, common_prefixes, records_in_several, suffix_array
 from tests.llm.corpus import documents, odd_rows, prose
@@ -113,6 +115,53 @@ def test_a_passage_of_51_words_goes_however_short_they_are(spark):
     assert_rows(cut.select("doc_id", "text"), [(n, text[0] + text[-1] if n < 2 else text) for n, text in rows])
 
 
+@examples(deadline=None, database=None)
+@given(st.lists(st.sampled_from([SEPARATOR, 257, 511, 512, 70_000, 1 << 20]), min_size=1, max_size=60))
+def test_the_numbers_of_words_are_sorted_like_bytes(symbols):
+    symbols = symbols * 2
+    order = suffix_array(np.array(symbols, np.int32))
+    suffixes = [symbols[start:] for start in order]
+    assert suffixes == sorted(symbols[start:] for start in range(len(symbols)))
+    shared = [len(os.path.commonprefix(pair)) for pair in zip([[], *suffixes], suffixes)]
+    assert common_prefixes(np.array(symbols, np.int32), order).tolist() == shared
+
+
+def passages_by_brute_force(rows, size):
+    texts = [tuple((text or "").encode().split()) for _, text in rows]
+    seen = Counter(text[start : start + size] for text in texts for start in range(len(text) - size + 1))
+    for text in texts:
+        covered = bytearray(len(text))
+        for start in range(len(text) - size + 1):
+            if seen[text[start : start + size]] > 1:
+                covered[start : start + size] = b"x" * size
+        yield [{"start": run.start(), "stop": run.end()} for run in re.finditer(b"x+", covered)]
+
+
+def assert_exact_passages(spark, rows, **options):
+    found = find_repeated_spans(documents(spark, rows), 400, min_words=51, **options)
+    expected = [(*row, runs) for row, runs in zip(by_brute_force(rows, 400), passages_by_brute_force(rows, 51))]
+    assert_rows(found.select("document.doc_id", "spans", "kept", "passages"), expected)
+
+
+def test_passages_are_exact_across_shards_and_in_very_long_texts(spark):
+    passage, long = prose(0, 60).split(), prose(1, 66_000).split()
+    rows = [(n, " ".join([prose(n, n % 9), *passage[n % 7 : 60 - n % 5], prose(n + 99, n % 4)])) for n in range(2, 60)]
+    rows += [(60, " ".join(long)), (61, "\n" + "\t \x0b".join(long[65_500:65_600])), (62, "a" * 401), (63, "a " * 52)]
+    assert_exact_passages(spark, [*rows, *odd_rows()], shard_bytes=1000)
+
+
+def test_texts_of_few_words_have_no_passages(spark):
+    assert_exact_passages(spark, [(1, " " * 500), (2, prose(2, 50)), (3, prose(2, 50))])
+
+
+def test_the_report_shows_passages_that_are_too_short_to_remove(spark, tmp_path):
+    over, under = (" ".join(f"{letter}{n}" for n in range(count)) for letter, count in (("a", 51), ("b", 50)))
+    rows = [(1, f"one {over} end"), (2, f"two {over} fin"), (3, f"one {under} end"), (4, f"two {under} fin")]
+    documents(spark, rows).select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(n, len(text), 0, 0, sha256(text.encode()).hexdigest(), n < 3, 51 * (n < 3)) for n, text in rows]
+    assert_rows(repeated_span_report(spark, str(tmp_path)), expected)
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert_exact(spark, [], 400)
     assert_rows(remove_repeated_passages(documents(spark, [])), [])
