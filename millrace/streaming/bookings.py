@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from millrace.functions.temporal import month_start
 from millrace.operators.joins import broadcast_if_small
 from millrace.sources.schemas import LABOR
 from millrace.sources.store import Store
@@ -22,30 +23,40 @@ def pass_first_arrivals(labor: DataFrame, store: Store, interval: str | None = N
 
     The clean table itself is the memory, so there is no second copy of all bookings as state. It is
     partitioned by the month of work, which a repeat shares, and a batch reads only the months that it touches.
+    Those months and each row's hash are worked out once, in the pass that saves the batch.
     """
     clean = store.table(CLEAN_BOOKINGS)
 
-    def write(batch: DataFrame, label: str) -> None:
-        stored = clean.read(near=batch).select(*batch.columns) if clean.exists() else batch.limit(0)
-        clean.append(_first_arrivals(batch, stored), label, _BY_MONTH)
+    def write(batch: DataFrame, label: str, months: list[str]) -> None:
+        stored = clean.read(near=_one_row_each(batch.sparkSession, months)) if clean.exists() else batch.limit(0)
+        clean.append(_first_arrivals(batch, _hashed(stored.select(*labor.columns))), label, _BY_MONTH)
 
-    return start_batches(labor, store, CLEAN_BOOKINGS, write, interval)
+    # A set leaves out null, and bookings without a time have a partition too.
+    month = F.coalesce(month_start("end_ts").cast("string"), F.lit("undated"))
+    return start_batches(_hashed(labor), store, CLEAN_BOOKINGS, write, interval, months=F.collect_set(month))
+
+
+def _hashed(bookings: DataFrame) -> DataFrame:
+    return bookings.withColumn("content_hash", F.xxhash64(*_CONTENT))
+
+
+def _one_row_each(spark: SparkSession, months: list[str]) -> DataFrame:
+    """An ``end_ts`` in each of ``months``; null for the undated bookings."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(months).try_cast("array<date>")).alias("end_ts"))
 
 
 def _first_arrivals(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The first row of each booking in ``batch`` that ``stored`` lacks.
+    """The first row of each booking in ``batch`` that ``stored`` lacks. Both come with their ``content_hash``.
 
     A row whose hash no other row has is new, which is settled by shuffling hashes alone. Only rows that share
     a hash are brought together. They are compared in all columns, so a collision loses nothing.
     """
-    new, old = (
-        rows.withColumns({"content_hash": F.xxhash64(*_CONTENT), "is_new": F.lit(is_new)})
-        for rows, is_new in ((batch, True), (stored, False))
-    )
+    columns = batch.drop("content_hash").columns
+    new, old = batch.withColumn("is_new", F.lit(True)), stored.withColumn("is_new", F.lit(False))
     both = new.union(old)
     hashes = both.groupBy("content_hash").agg(((F.count("*") > 1) & F.bool_or("is_new")).alias("is_shared"))
     shared = broadcast_if_small(hashes.where("is_shared").select("content_hash"))
     alike = both.join(shared, "content_hash", "left_semi").groupBy(*_CONTENT)
     firsts = alike.agg(F.min("row_seq").alias("row_seq"), F.bool_and("is_new").alias("is_new")).where("is_new")
     alone = new.join(shared, "content_hash", "left_anti")
-    return alone.select(*batch.columns).union(firsts.select(*batch.columns))
+    return alone.select(*columns).union(firsts.select(*columns))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,15 +17,19 @@ def start_batches(
     stream: DataFrame,
     store: Store,
     table: str,
-    write: Callable[[DataFrame, str], None],
+    write: Callable[..., None],
     interval: str | None = None,
     output_mode: str = "append",
+    **summaries: Column,
 ) -> StreamingQuery:
     """Call ``write`` with each batch, computed once, and its label. Its last write must go to ``table`` under that.
 
     After a stop Spark repeats the open batch with the same label, and writes that have landed are
     skipped. Progress is kept in the store, with the tables it belongs to. Without an ``interval``,
     such as ``"10 minutes"``, the query takes what has arrived and ends.
+
+    ``summaries`` are aggregates with small results. They are taken while the batch is saved, which
+    spares a scan, and ``write`` gets their values under the same keywords.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -34,8 +38,12 @@ def start_batches(
             # Spark's own state only advances if the batch is run.
             batch.write.format("noop").mode("append").save()
         else:
+            seen = Observation()
+            if summaries:
+                batch = batch.observe(seen, *(summary.alias(name) for name, summary in summaries.items()))
             with scratch_scope():
-                write(save(batch), label)
+                saved = save(batch)
+                write(saved, label, **{name: seen.get[name] for name in summaries})
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)

@@ -91,6 +91,29 @@ def test_finding_first_arrivals_writes_little_more_than_storing_them(spark, stor
     assert sum(task.bytes_written for task in activity.tasks) < 100 * size
 
 
+def test_a_batch_is_not_read_again_for_its_months_or_hashed_again(spark, store, tmp_path):
+    feed, size = tmp_path / "feed", 1000
+    for number, count in enumerate([1, size]):
+        extract(spark, LABOR, "order_id", [(str(n),) for n in range(count)]).write.parquet(str(feed), "append")
+        with watched(spark, tmp_path / f"log{number}") as activity:
+            bookings.pass_first_arrivals(read_feed(spark, feed, LABOR), store).awaitTermination()
+    clean = store.table(bookings.CLEAN_BOOKINGS).read()
+    assert clean.columns == LABOR.columns and clean.count() == size
+    assert sum(task.rows_read for task in activity.tasks) < 4.1 * size
+    (counting,) = (plan for plan in activity.plans if "partial_count" in plan)
+    assert "ReadSchema: struct<content_hash:bigint>" in counting
+
+
+def test_repeats_are_found_at_the_edges_of_months_and_of_the_calendar(spark, store, tmp_path):
+    times = [None, "2023-01-31 23:59:59.999999", "2023-03-01", "1582-10-10", "-0044-03-15", "+12023-01-01"]
+    feed, firsts = tmp_path / "feed", list(enumerate(times))
+    for rows in (firsts + firsts, [], [(number + 10, time) for number, time in firsts] + [(20, "2023-02-01")]):
+        labor = extract(spark, LABOR, "row_seq operation_text", rows)
+        labor.withColumn("end_ts", F.col("operation_text").cast("timestamp_ntz")).write.parquet(str(feed), "append")
+        bookings.pass_first_arrivals(read_feed(spark, feed, LABOR), store).awaitTermination()
+    assert_rows(store.table(bookings.CLEAN_BOOKINGS).read().select("row_seq"), [(n,) for n in (0, 1, 2, 3, 4, 5, 20)])
+
+
 def test_an_empty_first_delivery_does_not_block_later_ones(store, replay_labor):
     replay_labor(bookings.pass_first_arrivals, "row_seq", [], [(1,), (2,)], bookings.CLEAN_BOOKINGS)
     assert_rows(store.table(bookings.CLEAN_BOOKINGS).read().select("row_seq"), [(1,)])
