@@ -50,10 +50,10 @@ def ingest_labor_export(
     Returns everything loaded so far, with a null ``reject_reason`` on the accepted rows.
     """
     spark = accepted.location.spark
-    bookings = save(type_bookings(read_export(spark, export, LABOR, **csv_options), timestamp_format))
-    is_usable = F.col("reject_reason").isNull()
-    usable = bookings.where(is_usable).drop("reject_reason", "raw")
-    unusable = bookings.where(~is_usable)
+    bookings = type_bookings(read_export(spark, export, LABOR, **csv_options), timestamp_format)
+    saved = save(bookings.withColumn("is_usable", F.col("reject_reason").isNull()), split_by="is_usable")
+    usable = saved.where("is_usable").drop("is_usable", "reject_reason", "raw")
+    unusable = saved.where("NOT is_usable").drop("is_usable")
     if rejected.exists():
         unusable = unusable.join(rejected.read().select("raw"), "raw", "left_anti").select(*bookings.columns)
     concurrently(spark, lambda: append_unseen(usable, accepted), lambda: rejected.append(unusable))

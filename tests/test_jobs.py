@@ -18,10 +18,11 @@ from millrace.jobs.refresh import TaskFailed, refresh_marts
 from millrace.jobs.validation import MALFORMED_VALUES, validate_inputs
 from millrace.plans.audits import DataQualityError, lookup_key_audit
 from millrace.sources import schemas
+from millrace.sources.delimited import write_export
 from millrace.sources.extracts import Extracts, RawStore
 from millrace.sources.schemas import LABOR, SchemaError
 from millrace.sources.store import Table
-from tests.support import SPLIT_SMALL_GROUPS, assert_matches_sql, assert_rows, extract, settings, tuples
+from tests.support import SPLIT_SMALL_GROUPS, assert_matches_sql, assert_rows, extract, settings, tuples, watched
 
 
 def test_the_daily_run_retries_skips_what_follows_a_failure_and_resumes(
@@ -179,6 +180,35 @@ def test_ingest_sorts_rows_out_and_loads_them_once(spark, store, quarantine, tmp
         ingest_labor_export(tmp_path / "narrow.csv", *tables)
 
 
+def test_ingest_reads_a_parsed_row_once_and_splits_without_sorting(spark, store, quarantine, tmp_path):
+    size, open_files = 1000, "spark.sql.maxConcurrentOutputFileWriters"
+    # Made-up bookings; every tenth has a corrupt order number.
+    labor = extract(spark, LABOR, "order_id", [(str(n) if n % 10 else f"{n}-R",) for n in range(size)])
+    write_export(labor, tmp_path / "export")
+    tables, before = (store.table("labor"), quarantine.table("labor")), spark.conf.get(open_files)
+    with watched(spark, tmp_path / "log") as activity:
+        ingest_labor_export(tmp_path / "export", *tables)
+    assert [table.read().count() for table in tables] == [900, 100]
+    assert sum(task.rows_read for task in activity.tasks) < 2.1 * size
+    (parsing,) = (plan for plan in activity.plans if "Scan csv" in plan)
+    assert "Sort" not in parsing and "Exchange" not in parsing
+    assert spark.conf.get(open_files) == before
+
+
+@pytest.mark.parametrize("good, bad", [(0, 0), (2, 0), (0, 2), (2, 2)])
+def test_ingest_keeps_nulls_and_repeats_though_a_side_is_empty(spark, store, quarantine, tmp_path, good, bad):
+    # The corrupt order number is made up for the test.
+    labor = extract(spark, LABOR, "row_seq order_id", [(1, None)] * good + [(2, "7-R")] * bad)
+    write_export(labor, tmp_path / "export")
+    accepted, rejected = store.table("labor"), quarantine.table("labor")
+    ingest_labor_export(tmp_path / "export", accepted, rejected)
+    typed = [*LABOR.columns, "order_number", "operation_number"]
+    assert accepted.read().columns == typed
+    assert sorted(rejected.read().columns) == sorted([*typed, "reject_reason", "raw"])
+    assert_rows(accepted.read().select("row_seq", "order_id"), [(1, None)] * good)
+    assert_rows(rejected.read().select("row_seq", "reject_reason"), [(2, "order_id")] * bad)
+
+
 def test_strict_validation_fails_after_setting_the_values_aside(spark, awkward_dir, empty_dir, quarantine):
     validate_inputs(Extracts(spark, empty_dir), quarantine, strict=True)
     with pytest.raises(DataQualityError, match="malformed numbers"):
