purchase_price_change: shuffle purchases once, by material

Symptom: Purchases were shuffled once to drop repeated prices and again to order each material's series, and a hot material made the first step run twice.
Evidence: On 1 million purchases (9 MB) the query wrote and read 43 MB of shuffle, 19 MB for the grouping and 24 MB for the window, with 42 MB of peak task memory.
Fix: Hot materials part at the scan and keep their range path; the others share one shuffle by material for repeats, frames and series, over twice the shuffle partitions because a task sorts twice. purchase_price_trend gets the same plan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 386 -> 401 s, shuffle 0.66 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 136 -> 120 MB; at 6 GB of input CPU 1469 -> 832 s, shuffle 6.43 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 403 -> 352 MB; with hot keys, at 1 GB of input CPU 435 -> 383 s, shuffle 0.61 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 136 -> 120 MB.

@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from millrace.functions.fiscal import is_period_key, period_order
 from millrace.functions.numeric import or_zero, relative_change, round_scaled
 from millrace.functions.text import parse_currency
+from millrace.operators.aggregates import keep_first
 from millrace.operators.columns import with_parsed
 from millrace.operators.filters import keep_assigned, keep_present
 from millrace.operators.joins import exclude_listed, override_by_key
-from millrace.operators.ordered import following, previous, scan_groups
+from millrace.operators.ordered import following, previous, scan_groups, scan_ranges
 from millrace.operators.periods import Periods, list_periods, take_periods
 from millrace.operators.quantiles import group_quantiles, group_robust_mean
 from millrace.operators.skew import HotKeys, find_hot_keys, salted_join
 from millrace.scratch import save
+from millrace.session import shuffle_partitions
 
 COST_PERIODS = 5
 INDEX_BASE = 100
@@ -46,17 +48,32 @@ def price_changes(
     """
     purchases = keep_present(purchase_history.where(is_period_key()), "material")
     hot = hot_materials(purchase_history) if hot is None else hot
-    firsts = purchases.groupBy("period_key", "material", "price_text").agg(F.min("row_seq").alias("row_seq"))
     listed = frames.toDF(exclude_on).distinct()
-    if exclude_on == "material":
-        firsts = salted_join(firsts, listed, ["material"], "left_anti", hot)
-    else:
-        # Only six-digit entries can match, which bounds what is broadcast.
-        firsts = firsts.join(F.broadcast(listed.where(is_period_key())), "period_key", "left_anti")
-    priced = with_parsed(firsts, price=parse_currency("price_text"), period_order=period_order())
-    readable = priced.where(F.col("price").isNotNull() | F.col("price_text").isNull()).drop("price_text")
+    keys, order, same_price = ["material"], ["period_order", "row_seq"], ["material", "period_key", "price_text"]
     neighbor = {"next": following, "previous": previous}[compare_to]("price")
-    series = scan_groups(readable, ["material"], ["period_order", "row_seq"], hot, neighbor_cost=neighbor)
+
+    def readable(firsts: DataFrame, salted: HotKeys) -> DataFrame:
+        if exclude_on == "material":
+            firsts = salted_join(firsts, listed, keys, "left_anti", salted)
+        else:
+            # Only six-digit entries can match, which bounds what is broadcast.
+            firsts = firsts.join(F.broadcast(listed.where(is_period_key())), "period_key", "left_anti")
+        priced = with_parsed(firsts, price=parse_currency("price_text"), period_order=period_order())
+        return priced.where(F.col("price").isNotNull() | F.col("price_text").isNull()).drop("price_text")
+
+    def ordinary(rows: DataFrame) -> DataFrame:
+        # One shuffle by material serves the repeats, the frames and the series. A task then sorts its rows
+        # twice, so it is given half as many.
+        together = rows.repartition(2 * shuffle_partitions(rows.sparkSession), *keys)
+        firsts = keep_first(together, same_price, [F.isnull("row_seq"), "row_seq"])
+        return scan_groups(readable(firsts, HotKeys(keys)), keys, order, HotKeys(keys), neighbor_cost=neighbor)
+
+    def spread(rows: DataFrame) -> DataFrame:
+        # A hot material must not meet in one task, so its repeats are combined before the shuffle.
+        firsts = rows.groupBy(*same_price).agg(F.min("row_seq").alias("row_seq"))
+        return scan_ranges(readable(firsts, hot), keys, order, neighbor_cost=neighbor)
+
+    series = hot.route(purchases.select(*same_price, "row_seq"), ordinary, spread)
     return series.select(
         "row_seq",
         "period_key",

@@ -16,7 +16,7 @@ from millrace.sources.schemas import (
     ROUTING,
     VENDOR_HISTORY,
 )
-from tests.support import assert_rows, extract
+from tests.support import SPLIT_SMALL_GROUPS, assert_rows, extract, settings
 
 QUARTERS = [f"{quarter:02d}{year}" for year in (2021, 2022, 2023) for quarter in (1, 2, 3, 4)]
 
@@ -114,6 +114,30 @@ def test_price_trend_looks_ahead_and_keeps_frames_unless_told_otherwise(spark):
     )
 
 
+@pytest.mark.parametrize("copies", [2, 10], ids=["ordinary", "hot"])
+def test_price_change_keeps_the_first_of_equal_rows_among_nulls_and_odd_text(spark, copies):
+    # Made-up purchases, some with corrupt prices and period keys.
+    purchases = [(9, "012023", "P", "$4"), (1, "012023", "P", "$4"), (None, "012023", "P", "$4")]
+    purchases += [(2, "012023", "P", "$2"), (3, "012023", "P", "*"), (4, "012023", "P", "4.0")]
+    purchases += [(6, "022023", "P", None), (5, "022023", "P", None), (7, "022023", "P", "$8")]
+    purchases += [(8, "122022", "P", "$1"), (10, "012023", None, "$1"), (11, None, "#", "$1")]
+    purchases += [(12, "12023", "#", "$1"), (13, "012023", "#", "$1"), (14, "012023", "F", "$1")]
+    history = extract(spark, PURCHASE_HISTORY, "row_seq period_key material price_text", purchases * copies)
+    with settings(spark, SPLIT_SMALL_GROUPS):
+        assert_rows(
+            prices.purchase_price_change(history, part_list(spark, "F", "F", None)),
+            [
+                (8, "122022", "P", 1, None, 0),
+                (1, "012023", "P", 4, 1, 3),
+                (2, "012023", "P", 2, 4, -0.5),
+                (4, "012023", "P", 4, 2, 1),
+                (5, "022023", "P", None, 4, 0),
+                (7, "022023", "P", 8, None, 0),
+                (13, "012023", "#", 1, None, 0),
+            ],
+        )
+
+
 def test_material_cost_drops_old_prices_outliers_and_listed_parts(spark):
     purchases = [(key, "P", f"${price}") for key, price in zip(QUARTERS, (9, 10, 11, 12, 13, 100))]
     purchases += [(QUARTERS[5], material, "$7") for material in "RFE"]

@@ -9,8 +9,9 @@ from millrace.jobs.refresh import refresh_marts
 from millrace.plans.bills import bill_edges
 from millrace.plans.order_flow import step_days
 from millrace.plans.price_rules import material_cost_converged
+from millrace.plans.prices import purchase_price_change
 from millrace.sources.extracts import Extracts
-from millrace.sources.schemas import LABOR, NAN_SETTING
+from millrace.sources.schemas import FRAMES, LABOR, NAN_SETTING, PURCHASE_HISTORY
 from tests.support import SPLIT_SMALL_GROUPS, data_dir, extract, settings, watched
 
 
@@ -72,6 +73,19 @@ def test_the_converged_cost_needs_no_python(spark, awkward_dir, tmp_path):
     assert activity.plans and not re.search("EvalPython|InArrow|InPandas", "".join(activity.plans))
 
 
+@pytest.mark.parametrize("hot_rows, broadcast_bytes", [(0, "10m"), (0, "-1"), (100, "-1")])
+def test_price_changes_shuffle_an_ordinary_purchase_once(spark, tmp_path, hot_rows, broadcast_bytes):
+    size = 2000
+    purchases = [(f"M{n // 10}", f"${n}") for n in range(size)] + [("hot", f"${n}") for n in range(hot_rows)]
+    history = extract(spark, PURCHASE_HISTORY, "material price_text", purchases)
+    frames = extract(spark, FRAMES, "part_number", [("M0",)])
+    chosen = {**SPLIT_SMALL_GROUPS, "spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}
+    with settings(spark, chosen), watched(spark, tmp_path / "log") as activity:
+        assert len(purchase_price_change(history, frames).toArrow()) == size - 10 + hot_rows
+    assert sum(task.rows_shuffled for task in activity.tasks) < 1.5 * size + 6 * hot_rows
+    assert activity.largest_share(size // 2) < 0.2
+
+
 def test_bookings_without_an_order_number_start_no_hot_path(spark, capsys):
     labor = extract(spark, LABOR, "order_id operation", [(None, str(step)) for step in range(100)])
     with settings(spark, SPLIT_SMALL_GROUPS):
